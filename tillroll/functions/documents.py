@@ -1,43 +1,64 @@
 """Strict reading of JSON objects, with one parse per row.
 
-On its own ``from_json`` is too forgiving for validation: it reads ``"5"`` and ``5`` alike,
-respells numbers (``0.0001`` becomes ``1.0E-4``) and ignores whatever follows the first value.
-So the text is prepared first. Each string value gets a leading mark, each number is quoted as
-it stands, and the document is set between two fences that only a single whole value leaves in
-place. One parse into a map then tells which keys exist, their JSON types and their exact text.
+On its own ``from_json`` is too forgiving for validation: it reads ``"5"`` and ``5`` alike, and a
+null like a missing key; it respells numbers (``0.0001`` becomes ``1.0E-4``); and it ignores
+whatever follows the first value. So the text is prepared before it is parsed:
+
+* A number, boolean or null is quoted behind a mark: ``5`` becomes ``":5"``.
+* A string that could be taken for such a value, an array or an object gets two marks.
+* A seal goes before the last brace, where it is read only if that brace closes the first value.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
 from tillroll.functions import ColumnOrName
-from tillroll.schemas import FLAG, INT, TEXT, column_name
-
-_STRING_MARK = ":"
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_SPACE = r"[ \t\r\n]*+"
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_INTEGER = r"\A-?\d+\z"
-
-# Each match runs from the end of the last one through the next string or number value, so a
-# colon inside a string is never taken for a separator. A string's own colon serves as its mark.
-_UP_TO_VALUE = rf'(?s)\G((?:[^":]++|"{_CHARACTERS}"|:(?!{_SPACE}["\d-]))*+)'
-_MARK = (rf'{_UP_TO_VALUE}(?:(:){_SPACE}"({_CHARACTERS})"|:{_SPACE}({_NUMBER}))', '$1:"$2$3$4"')
-_UNMARK = (rf'{_UP_TO_VALUE}:(?:("):({_CHARACTERS})"|"({_CHARACTERS})")', "$1:$2$3$2$4")
-
-# Marked text never holds an empty value, so a document cannot imitate the fence.
-_FENCE = '{"":""}'
-_FENCED_SCHEMA = "values array<map<string,string>>, error string"
+from tillroll.schemas import FLAG, INT, TEXT, column_name, record
+
+_CHARACTERS = r'[^"\\]*(?:\\.[^"\\]*)*+'
+_WHITE_SPACE = " \t\r\n"
+_SPACE = f"[{_WHITE_SPACE}]*"
+_BARE_VALUE = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null"
+
+
+def _rewriting(values: str, into: str, starting: str) -> tuple[str, str]:
+    """Pattern and replacement for the values that start a certain way.
+
+    Each match runs on from the last and steps over whole strings, so a colon inside a string is
+    never taken for a separator.
+    """
+    return rf'(?s)\G((?:"{_CHARACTERS}"|[^":]+|:(?!{starting}))*+)(?:{values})', f"$1:{into}"
+
+
+# A string's second mark is its own colon, since a replacement cannot choose between texts.
+_MARK = _rewriting(
+    rf'(:){_SPACE}"({_CHARACTERS})"|:{_SPACE}({_BARE_VALUE})',
+    into='":$2$3$4"',
+    starting=rf'{_SPACE}(?:[-\dtfn]|"[:\[{{\\])',
+)
+_UNMARK = _rewriting(rf':(")::({_CHARACTERS})"|:":([^"]*)"', into="$2$3$2$4", starting='":')
+
+# No value is a mark alone, so a document cannot imitate the seal.
+_SEAL = "_seal"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
+    "columnNameOfCorruptRecord": "_error",
 }
 
 
+def _is_nested(member: Column) -> Column:
+    return member.startswith("[") | member.startswith("{")
+
+
+def _is_bare(member: Column) -> Column:
+    return member.startswith(":") & ~member.startswith("::")
+
+
 @dataclass(frozen=True)
 class Document:
     """Typed access to the top-level keys of a parsed object. Keys compare exactly."""
@@ -49,40 +70,49 @@ class Document:
 
     def has(self, key: str) -> Column:
         """Whether the key is there, even with a null value."""
-        return F.map_contains_key(self.members, key)
+        return self.members[key].isNotNull()
+
+    def is_null(self, key: str) -> Column:
+        """Whether the key is absent or null."""
+        return ~self.has(key) | (self.members[key] == ":null")
 
     def text(self, key: str) -> Column:
         """A string's content, or the JSON text of any other value; null if absent or null."""
-        value = self.members[key]
+        member = self.members[key]
+        # As a lambda, this rare case keeps the generated code short enough for the JIT compiler.
+        nested = F.transform(F.array(member), lambda value: F.regexp_replace(value, *_UNMARK))[0]
         return (
-            F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
-            .when(F.left(value, F.lit(1)).isin("[", "{"), F.regexp_replace(value, *_UNMARK))
-            .otherwise(value)
+            F.when(member.startswith("::"), F.substr(member, F.lit(3)))
+            .when(member.startswith(":"), F.when(member != ":null", F.substr(member, F.lit(2))))
+            .when(_is_nested(member), nested)
+            .otherwise(member)
         )
 
     def int32(self, key: str) -> Column:
         """The value if it is written without quotes, dot or exponent and fits 32 bits."""
-        return self.members[key].try_cast("int")
+        member = self.members[key]
+        return F.when(_is_bare(member), F.substr(member, F.lit(2)).try_cast("int"))
 
     def boolean(self, key: str) -> Column:
         """The value if it is a JSON boolean."""
-        value = self.members[key]
-        return F.when(value.isin("true", "false"), value == "true")
+        member = self.members[key]
+        return F.when(member.isin(":true", ":false"), member == ":true")
 
     def is_int32_or_null(self, key: str) -> Column:
-        return self.members[key].isNull() | self.int32(key).isNotNull()
+        return self.is_null(key) | self.int32(key).isNotNull()
 
     def is_filled_string(self, key: str) -> Column:
         """Whether the value is a JSON string of at least one character."""
-        value = F.coalesce(self.members[key], F.lit(""))
-        return value.startswith(_STRING_MARK) & (value != _STRING_MARK)
+        member = self.members[key]
+        return self.has(key) & (member != "") & ~_is_bare(member) & ~_is_nested(member)
 
     def elements(self, key: str) -> Column:
         """The members of each element of an array, null for elements that are no objects.
 
         Null where the value is no array.
         """
-        array = F.try_parse_json(self.members[key])
+        member = self.members[key]
+        array = F.try_parse_json(F.when(member.startswith("["), member))
         return F.try_variant_get(array, "$", "array<map<string,string>>")
 
     def columns(self, schema: StructType) -> list[Column]:
@@ -91,34 +121,44 @@ class Document:
         return [readers[key.dataType](key.name).alias(column_name(key.name)) for key in schema]
 
 
-def parse_documents(rows: DataFrame, text: ColumnOrName) -> tuple[DataFrame, Document]:
-    """Parse a text column; returns the rows and the accessor for their documents."""
-    marked = F.regexp_replace(text, *_MARK)
-    fenced = F.concat(F.lit(f'{{"values":[{_FENCE},'), marked, F.lit(f",{_FENCE}]}}"))
+def parse_documents(
+    rows: DataFrame, text: ColumnOrName, keys: Sequence[str] | None = None
+) -> tuple[DataFrame, Document]:
+    """Parse a text column; returns the rows and the accessor for their documents.
+
+    The members are a struct of ``keys`` or, without them, a map of all keys that were sent.
+    """
+    trimmed = F.rtrim(text, F.lit(_WHITE_SPACE))
+    unclosed = F.when(trimmed.endswith("}"), F.left(trimmed, F.length(trimmed) - 1))
+    rows = rows.withColumn("_unclosed", F.rtrim(unclosed, F.lit(_WHITE_SPACE)))
+    comma = F.when(F.col("_unclosed").endswith("{"), "").otherwise(",")
+    sealed = F.concat(F.regexp_replace("_unclosed", *_MARK), comma, F.lit(f'"{_SEAL}":":"}}'))
+
+    parsed = F.col("_parsed")
+    if keys is None:
+        sealed = F.concat(F.lit('{"all":'), sealed, F.lit("}"))
+        schema = record(all=MapType(TEXT, TEXT), _error=TEXT)
+        seal = F.array_contains(F.map_values(parsed["all"]), ":")
+        members = F.map_filter(parsed["all"], lambda _, member: member != ":")
+    else:
+        schema = record(**dict.fromkeys([*keys, _SEAL, "_error"], TEXT))
+        seal, members = parsed[_SEAL] == ":", parsed
     # Filters are not pushed below a generator, so no use of the result repeats the parse.
-    once = F.explode(F.array(F.from_json(fenced, _FENCED_SCHEMA, _STRICT)))
-    values = F.col("_parsed.values")
-    intact = (
-        F.col("_parsed.error").isNull()
-        & (F.size(values) == 3)
-        & (F.get(values, 0)[""] == "")
-        & (F.get(values, 2)[""] == "")
-    )
-    parsed = rows.withColumn("_parsed", once)
-    parsed = parsed.withColumn("_members", F.when(intact, F.get(values, 1))).drop("_parsed")
-    return parsed, Document(F.col("_members"))
+    rows = rows.withColumn("_parsed", F.explode(F.array(F.from_json(sealed, schema, _STRICT))))
+    rows = rows.withColumn("_members", F.when(parsed["_error"].isNull() & seal, members))
+    return rows.drop("_unclosed", "_parsed"), Document(F.col("_members"))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of one value of :attr:`Document.members`."""
+def json_type(member: Column) -> Column:
+    """The JSON type of one of :attr:`Document.members`."""
     return (
-        F.when(value.isNull(), "null")
-        .when(value.startswith(_STRING_MARK), "string")
-        .when(value.startswith("["), "array")
-        .when(value.startswith("{"), "object")
-        .when(value.isin("true", "false"), "boolean")
-        .when(value.rlike(_INTEGER), "integer")
-        .otherwise("float")
+        F.when(member.startswith("["), "array")
+        .when(member.startswith("{"), "object")
+        .when(~_is_bare(member), "string")
+        .when(member == ":null", "null")
+        .when(member.isin(":true", ":false"), "boolean")
+        .when(member.rlike("[.eE]"), "float")
+        .otherwise("integer")
     )
 
 

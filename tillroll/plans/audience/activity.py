@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import percent_of
 from tillroll.functions.times import is_plausible_use, received_date, timestamp_at, utc_seconds
+from tillroll.jobs import job
 from tillroll.operators.spans import assign_sessions
 from tillroll.sources.dimensions import read_feed
 from tillroll.workspace import materialize
@@ -71,11 +72,13 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's visits, separated by more than 30 idle minutes."""
     return visits(read_feed(spark, tables_dir))
 
 
+@job
 def user_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly retention of each week's new users."""
     return weekly_retention(read_feed(spark, tables_dir))

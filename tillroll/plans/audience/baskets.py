@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import ratio
 from tillroll.functions.times import received_date
+from tillroll.jobs import job
 from tillroll.operators.companions import BULK_SIZE, top_companions
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.joins import lookup
@@ -58,11 +59,13 @@ def bundles(events: DataFrame, min_baskets: int = 5, one_in: int = 5_000) -> Dat
     )
 
 
+@job
 def resources_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each resource, the five others that the same user most often buys on the same day."""
     return bought_together(read_feed(spark, tables_dir))
 
 
+@job
 def frequent_resource_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sets of resources that are often bought together, as candidates for bundles."""
     return bundles(read_feed(spark, tables_dir))

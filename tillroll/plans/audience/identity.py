@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import folded
+from tillroll.jobs import job
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.joins import lookup
 from tillroll.sources.tables import read_table
@@ -31,6 +32,7 @@ def persons(profiles: DataFrame) -> DataFrame:
     return lookup(placed, summary, ["person"]).drop("person")
 
 
+@job
 def user_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the user documents that belong to one person."""
     return persons(read_table(spark, tables_dir, "user_profiles"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import total
+from tillroll.jobs import job
 from tillroll.operators.graphs import page_rank
 from tillroll.operators.ordered import OrderedGroups, previous
 from tillroll.sources.dimensions import read_feed
@@ -36,6 +37,7 @@ def journey_rank(events: DataFrame, iterations: int = 20, damping: float = 0.85)
     return ranked.withColumnRenamed("node", "resource_id")
 
 
+@job
 def resource_journey_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank resources by how strongly purchase journeys lead to them."""
     return journey_rank(read_feed(spark, tables_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import amount
 from tillroll.functions.text import catalog_category_id
+from tillroll.jobs import job
 from tillroll.operators.latest import latest_per_key
 from tillroll.operators.ordered import OrderedGroups, following
 from tillroll.sinks.batches import write_snapshot
@@ -87,6 +88,7 @@ def rate_periods(responses: DataFrame) -> DataFrame:
     )
 
 
+@job
 def category_envelope_load(
     spark: SparkSession, tables_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -95,6 +97,7 @@ def category_envelope_load(
     return load_envelopes(responses, f"{out or new_folder(spark, 'envelopes')}/quarantine")
 
 
+@job
 def category_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A log of added, removed, renamed and re-rated categories."""
     return change_log(read_table(spark, tables_dir, "category_responses"))

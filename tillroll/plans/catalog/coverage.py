@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import folded
+from tillroll.jobs import job
 from tillroll.sources.dimensions import read_catalog, read_categories, read_feed
 from tillroll.sources.tables import read_table
 
@@ -51,12 +52,14 @@ def orphans(events: DataFrame, kind: str, dimension: DataFrame) -> DataFrame:
     )
 
 
+@job
 def catalog_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories without resources, resources in unlisted categories, and those never sold."""
     inputs = [read(spark, tables_dir) for read in (read_catalog, read_categories, read_feed)]
     return coverage(*inputs)
 
 
+@job
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Resource and user ids that events mention but the stored dimensions lack."""
     feed = read_feed(spark, tables_dir)

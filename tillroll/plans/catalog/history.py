@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.jobs import job
 from tillroll.operators.ordered import OrderedGroups, following, previous, row_number
 from tillroll.plans.ingest.landing import name_batch
 from tillroll.schemas import LONG, RESOURCE_DOCUMENT, TIME, columns_of, record
@@ -56,6 +57,7 @@ def record_history(stored: DataFrame, requests: DataFrame, out: str) -> DataFram
     return write_snapshot(versions(states.read()), f"{out}/history")
 
 
+@job
 def resource_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write and return one row per real change of each resource."""
     stored = read_table(spark, tables_dir, "resource_docs")

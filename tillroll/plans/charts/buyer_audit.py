@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.jobs import job
 from tillroll.operators.joins import join_groups
 from tillroll.operators.ranking import ranked_values, top_k_per_group
 from tillroll.plans.charts.top_sellers import CHART_SIZE, daily_sales, with_category
@@ -35,6 +36,7 @@ def audit_buyers(events: DataFrame, catalog: DataFrame, k: int = CHART_SIZE) ->
     )
 
 
+@job
 def top_ten_buyer_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The buyers behind every place in the daily top ten."""
     return audit_buyers(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))

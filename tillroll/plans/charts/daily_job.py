@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import received_before
+from tillroll.jobs import job
 from tillroll.plans.charts.top_sellers import CHART_SIZE, category_charts, daily_sales
 from tillroll.plans.ingest.landing import land_events, upsert_documents
 from tillroll.schemas import INT, TEXT, record
@@ -80,6 +81,7 @@ def publish_from_feed(
     publish_top_ten(daily_sales(feed), catalog, categories, out, day, k)
 
 
+@job
 def top_ten_daily_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """From bucket to CSV: each category's ten best sellers of each day, as published."""
     categories = newest_category_lines(read_table(spark, tables_dir, "category_responses"))
@@ -93,6 +95,7 @@ def top_ten_daily_report(spark: SparkSession, tables_dir: str, out: str | None =
     return TOP_TEN.read(spark, out)
 
 
+@job
 def requests_to_top_ten(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The whole daily path: land the events, upsert the catalog, publish the charts.
 
@@ -109,6 +112,7 @@ def requests_to_top_ten(spark: SparkSession, tables_dir: str, out: str | None =
     return charts
 
 
+@job
 def top_ten_day_rerun(
     spark: SparkSession,
     tables_dir: str,

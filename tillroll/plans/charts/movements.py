@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import ratio, total
 from tillroll.functions.times import real_date
+from tillroll.jobs import job
 from tillroll.operators.joins import join_groups
 from tillroll.plans.charts.daily_job import TOP_TEN
 from tillroll.plans.charts.top_sellers import calendar_charts, calendar_sales
@@ -100,12 +101,14 @@ def spikes(
     )
 
 
+@job
 def top_ten_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New entries, exits, climbers and fallers of each day's top ten."""
     charts = calendar_charts(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))
     return day_to_day_moves(materialize(charts, "charts"))
 
 
+@job
 def top_ten_archive_streaks(
     spark: SparkSession, tables_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -116,6 +119,7 @@ def top_ten_archive_streaks(
     return streaks(POSITION_ARCHIVE.read(spark, out))
 
 
+@job
 def sales_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trending resources: a day's share of purchases far above that of the four weeks before."""
     return spikes(read_feed(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import total
 from tillroll.functions.times import real_date, report_date, report_month
+from tillroll.jobs import job
 from tillroll.operators.joins import join_groups
 from tillroll.operators.ranking import ranked_values, top_k_per_group
 from tillroll.sources.dimensions import read_catalog, read_categories, read_feed
@@ -107,6 +108,7 @@ def trailing_charts(
     return chart.join(dates, "report_date", "left_semi")
 
 
+@job
 def top_sellers_daily(spark: SparkSession, tables_dir: str, k: int = CHART_SIZE) -> DataFrame:
     """The best-selling resources of each category and day in the feed, with their purchases."""
     return category_charts(
@@ -117,11 +119,13 @@ def top_sellers_daily(spark: SparkSession, tables_dir: str, k: int = CHART_SIZE)
     )
 
 
+@job
 def top_sellers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's monthly best sellers, and how they rank worldwide."""
     return country_charts(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
+@job
 def top_sellers_trailing_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A steadier daily chart, by purchases over the last seven days."""
     return trailing_charts(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))

@@ -32,10 +32,10 @@ def write_dump(rows: DataFrame, dataset: str, folder: str) -> None:
 
 
 def load_dump(spark: SparkSession, dataset: str, path: str, quarantine: str) -> DataFrame:
-    """The lines at ``path`` that fit the dataset's schema; the others go to ``quarantine``."""
+    """The lines at ``path`` that fit the dataset's schema; the others are quarantined."""
     lines = materialize(read_json_lines(spark, path, line_schema(dataset)), dataset)
     fits = F.col("misfit").isNull()
-    write_snapshot(lines.where(~fits).select("misfit.*"), quarantine)
+    write_snapshot(lines.where(~fits).select("misfit.*"), f"{quarantine}/{dataset}")
     return lines.where(fits).drop("misfit")
 
 
@@ -65,6 +65,5 @@ def _cells(dataset: str, rows: DataFrame) -> DataFrame:
 
 def load_dumps(spark: SparkSession, paths: Mapping[str, str], quarantine: str) -> DataFrame:
     """Load the dump of each dataset in ``paths`` and return the control totals."""
-    return control_totals(
-        {name: load_dump(spark, name, path, f"{quarantine}/{name}") for name, path in paths.items()}
-    )
+    loaded = {name: load_dump(spark, name, path, quarantine) for name, path in paths.items()}
+    return control_totals({name: rows.drop("line_no") for name, rows in loaded.items()})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillroll.functions.times import report_date, report_month, time_zone
+from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.operators.latest import SIGN, latest_per_key
 from tillroll.schemas import EVENT_COLUMNS, FEED, INT
@@ -50,11 +51,13 @@ def enrich(feed: DataFrame, catalog: DataFrame, categories: DataFrame) -> DataFr
     return lookup(events, resources, ["resource_id"])
 
 
+@job
 def event_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed reduced to the last delivered version of each event."""
     return last_deliveries(read_feed(spark, tables_dir))
 
 
+@job
 def events_enriched(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write every event with its periods, resource and category, and register the SQL views."""
     inputs = [read(spark, tables_dir) for read in (read_feed, read_catalog, read_categories)]

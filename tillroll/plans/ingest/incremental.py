@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import month_after, received_before, received_date, report_date
+from tillroll.jobs import job
 from tillroll.schemas import LONG, TEXT, record
 from tillroll.sinks.batches import BatchLog
 from tillroll.sinks.tables import RunningTotals
@@ -25,6 +26,7 @@ def merge_load(table: RunningTotals, name: str, load: DataFrame) -> None:
     table.add(name, load.select(report_date(), "resource_id", F.lit(1).alias("purchases"), last))
 
 
+@job
 def daily_sales_incremental(
     spark: SparkSession, tables_dir: str, out: str | None = None
 ) -> DataFrame:

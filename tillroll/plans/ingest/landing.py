@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.numbers import amount
 from tillroll.functions.times import day_of, report_month
+from tillroll.jobs import job
 from tillroll.operators.latest import latest_per_key
 from tillroll.schemas import EVENT_COLUMNS, LONG, TEXT, TIME, columns_of, json_key, record
 from tillroll.sinks.batches import BatchLog
@@ -146,6 +147,7 @@ def upsert_documents(
     return store.current()
 
 
+@job
 def event_landing(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Land the event requests and return the last accepted version of each event."""
     requests = read_table(spark, tables_dir, EVENTS.table)
@@ -153,6 +155,7 @@ def event_landing(spark: SparkSession, tables_dir: str, out: str | None = None)
     return store.current().withColumn("item_price", amount("item_price"))
 
 
+@job
 def resource_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Merge the resource requests into the stored catalog, by id, and return the catalog."""
     stored = read_table(spark, tables_dir, "resource_docs")
@@ -160,6 +163,7 @@ def resource_upsert(spark: SparkSession, tables_dir: str, out: str | None = None
     return upsert_documents(RESOURCES, stored, requests, out or new_folder(spark, "store"))
 
 
+@job
 def user_upsert(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Merge the user requests into the stored users, by email, and return the users."""
     stored = read_table(spark, tables_dir, "user_profiles")

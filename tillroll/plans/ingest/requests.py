@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.documents import json_type, parse_documents
 from tillroll.functions.numbers import ratio
+from tillroll.jobs import job
 from tillroll.operators.ordered import OrderedGroups, following, row_number
 from tillroll.sinks.batches import write_snapshot
 from tillroll.sources.requests import ENDPOINTS, Endpoint, accepted, rejected, screen
@@ -27,6 +28,7 @@ def _of_all_endpoints(
     return reduce(DataFrame.unionByName, parts)
 
 
+@job
 def request_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write and return every rejected request with its reason, for callers to fix and resend."""
     failures = _of_all_endpoints(
@@ -35,6 +37,7 @@ def request_quarantine(spark: SparkSession, tables_dir: str, out: str | None = N
     return write_snapshot(failures, out or new_folder(spark, "quarantine"))
 
 
+@job
 def request_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every accepted request with its record's key, its version and the request that followed."""
 
@@ -47,6 +50,7 @@ def request_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return by_record.with_columns(version=row_number(), superseded_by=following("request_id")).rows
 
 
+@job
 def payload_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each top-level key and JSON type that callers really send: how often, since and until when."""
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import money_total, total
 from tillroll.functions.times import received_date
+from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.plans.revenue.royalties import price
 from tillroll.sources.dimensions import current_events, read_catalog, read_feed
@@ -94,6 +95,7 @@ def score_accounts(feed: DataFrame, catalog: DataFrame, profiles: DataFrame) ->
     )
 
 
+@job
 def abusive_account_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score accounts for patterns such as bursts of very short uses, for people to look into."""
     profiles = read_table(spark, tables_dir, "user_profiles")

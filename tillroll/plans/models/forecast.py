@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import received_before, received_date
+from tillroll.jobs import job
 from tillroll.plans.models.training import DEFAULT_CUTOFF
 from tillroll.sources.dimensions import read_catalog, read_feed
 from tillroll.workspace import materialize
@@ -75,6 +76,7 @@ def forecast_categories(
     )
 
 
+@job
 def category_sales_forecast(
     spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:

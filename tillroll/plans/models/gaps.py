@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import DAY, is_plausible_use
+from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.sources.dimensions import read_catalog, read_categories, read_feed
 from tillroll.workspace import materialize, materialize_measuring
@@ -104,6 +105,7 @@ def estimate_durations(feed: DataFrame, catalog: DataFrame, hold_out: Column) ->
     return estimated.select("delivery_id", "held_out", within_a_day.alias("estimated_seconds"))
 
 
+@job
 def resource_category_suggestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggest a category for resources in no listed one; ids ending in 0 or 5 are held out."""
     hold_out = F.right("resource_id", F.lit(1)).isin("0", "5")
@@ -111,6 +113,7 @@ def resource_category_suggestion(spark: SparkSession, tables_dir: str) -> DataFr
     return suggest_categories(catalog, categories, hold_out)
 
 
+@job
 def duration_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the usage time of events without a duration; ids starting with a are held out."""
     hold_out = F.col("event_id").startswith("a")

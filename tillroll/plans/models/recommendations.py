@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import received_before
+from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import OrderedGroups, row_number
 from tillroll.operators.ranking import first_k_per_group
@@ -95,6 +96,7 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     return best.select("user_id", "position", "resource_id", "score")
 
 
+@job
 def resource_recommendations(
     spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import total
 from tillroll.functions.times import is_plausible_use, received_before, received_date
+from tillroll.jobs import job
 from tillroll.plans.models.training import DEFAULT_CUTOFF, SEED, training_set
 from tillroll.sources.dimensions import read_feed
 from tillroll.workspace import materialize
@@ -102,6 +103,7 @@ def segments(events: DataFrame, k: int = 6) -> DataFrame:
     return model.transform(users.withColumn("features", array_to_vector(point))).drop("features")
 
 
+@job
 def user_churn_scores(
     spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -109,6 +111,7 @@ def user_churn_scores(
     return churn_scores(read_feed(spark, tables_dir), cutoff)
 
 
+@job
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Six segments of users, by frequency, length and recency of use."""
     return segments(read_feed(spark, tables_dir))

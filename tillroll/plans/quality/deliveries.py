@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import AMOUNT_PATTERN, percent_of, total
 from tillroll.functions.times import DAY, received_date, report_date, utc_seconds
+from tillroll.jobs import job
 from tillroll.operators.ordered import OrderedGroups, following, previous
 from tillroll.schemas import EVENT_COLUMNS
 from tillroll.sources.dimensions import read_feed
@@ -77,11 +78,13 @@ def field_scorecard(feed: DataFrame) -> DataFrame:
     )
 
 
+@job
 def event_redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much replays, retries and corrections inflate each day's reports."""
     return redeliveries(read_feed(spark, tables_dir))
 
 
+@job
 def event_field_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A daily scorecard of null and malformed values in the fields that the reports use."""
     return field_scorecard(read_feed(spark, tables_dir))

@@ -16,6 +16,7 @@ from tillroll.functions.times import (
     timestamp_at,
     utc_seconds,
 )
+from tillroll.jobs import job
 from tillroll.operators.joins import join_groups
 from tillroll.operators.ordered import OrderedGroups, running_sum
 from tillroll.sources.dimensions import read_feed
@@ -79,16 +80,19 @@ def processing_lag(events: DataFrame, percentiles: Sequence[int] = (50, 95, 99))
     )
 
 
+@job
 def report_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The days and months that have a report, with size and freshness, for planning runs."""
     return periods(read_feed(spark, tables_dir))
 
 
+@job
 def period_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why daily and monthly reports disagree: events by local, UTC and processing month."""
     return reconcile_months(read_feed(spark, tables_dir))
 
 
+@job
 def processing_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late events are processed on each day."""
     return processing_lag(read_feed(spark, tables_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import received_date
+from tillroll.jobs import job
 from tillroll.plans.revenue.royalties import price
 from tillroll.sources.dimensions import read_feed
 
@@ -38,6 +39,7 @@ def price_spells(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def resource_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resource's list-price history, as its sales show it."""
     return price_spells(read_feed(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import amount, money_total, royalty_on, total
 from tillroll.functions.times import month_before, real_month, received_date, report_month
+from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.latest import latest_per_key
 from tillroll.plans.catalog.categories import rate_periods
@@ -142,6 +143,7 @@ def late_adjustments(feed: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+@job
 def royalties_monthly(
     spark: SparkSession, tables_dir: str, out: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -151,6 +153,7 @@ def royalties_monthly(
     return STATEMENTS.read(spark, out)
 
 
+@job
 def royalties_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly royalties under the catalog and the rates as they were when each event arrived."""
     return historical_royalties(
@@ -160,6 +163,7 @@ def royalties_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def royalty_late_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each provider is owed, or owes back, for events that came or changed after a close."""
     return late_adjustments(read_feed(spark, tables_dir), read_terms(spark, tables_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import money_total, percent_of, ratio
 from tillroll.functions.times import received_date
+from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.joins import join_groups, lookup
 from tillroll.operators.ranking import top_k_per_group
@@ -87,16 +88,19 @@ def sales_by_promotion(events: DataFrame, states: DataFrame) -> DataFrame:
     return totals.select("resource_id", "promotion", "purchases", "selling_days", per_day, "revenue")
 
 
+@job
 def top_providers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten providers that sell most in each category and month, with their share of it."""
     return top_providers(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
+@job
 def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, refunds and buyers for every combination of month, category and country."""
     return cube(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
+@job
 def promotion_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resource's sales while it was promoted, beside those while it was not."""
     return sales_by_promotion(read_feed(spark, tables_dir), read_resource_states(spark, tables_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import received_date, report_month
+from tillroll.jobs import job
 from tillroll.operators.ordered import OrderedGroups, row_number
 from tillroll.schemas import BYTES, LONG, TEXT, record
 from tillroll.sinks.periods import PeriodReport
@@ -92,6 +93,7 @@ def category_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+@job
 def approx_resource_audience(
     spark: SparkSession, tables_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -101,11 +103,13 @@ def approx_resource_audience(
     return audiences(AUDIENCES.read(spark, out))
 
 
+@job
 def approx_rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated daily, weekly and monthly active users for each country and day."""
     return active_users(read_feed(spark, tables_dir))
 
 
+@job
 def approx_category_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate how many users each pair of categories has in common."""
     return category_overlap(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))

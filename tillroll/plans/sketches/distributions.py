@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import report_month
+from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.sources.dimensions import read_catalog, read_feed
 
@@ -47,11 +48,13 @@ def heavy_sellers(events: DataFrame, one_in: int = 100) -> DataFrame:
     )
 
 
+@job
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of duration per month and category."""
     return duration_quantiles(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
+@job
 def approx_heavy_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The resources that take at least 1% of a month's purchases."""
     return heavy_sellers(read_feed(spark, tables_dir))

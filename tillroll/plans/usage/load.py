@@ -12,6 +12,7 @@ from tillroll.functions.times import (
     timestamp_at,
     utc_seconds,
 )
+from tillroll.jobs import job
 from tillroll.operators.spans import split_spans
 from tillroll.sources.dimensions import current_events, read_feed
 
@@ -64,11 +65,13 @@ def daily_peaks(feed: DataFrame) -> DataFrame:
     )
 
 
+@job
 def usage_local_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When people use the platform in their own time, per country, weekday and hour."""
     return usage_by_local_hour(read_feed(spark, tables_dir))
 
 
+@job
 def peak_concurrent_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day's greatest number of simultaneous uses, for capacity planning."""
     return daily_peaks(read_feed(spark, tables_dir))

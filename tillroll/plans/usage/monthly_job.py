@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import received_before
+from tillroll.jobs import job
 from tillroll.plans.ingest.landing import land_events
 from tillroll.plans.usage.shares import usage_shares
 from tillroll.plans.usage.totals import usage_cells
@@ -100,6 +101,7 @@ def publish_from_feed(feed: DataFrame, out: str, month: str | None = None) -> No
         _publish_months(cells, out, month)
 
 
+@job
 def platform_usage_reports(
     spark: SparkSession, tables_dir: str, out: str | None = None
 ) -> DataFrame:
@@ -109,6 +111,7 @@ def platform_usage_reports(
     return read_usage(spark, out)
 
 
+@job
 def requests_to_usage(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The whole monthly path: land the event requests, then publish both usage reports.
 
@@ -122,6 +125,7 @@ def requests_to_usage(spark: SparkSession, tables_dir: str, out: str | None = No
     return read_usage(spark, out)
 
 
+@job
 def usage_month_rerun(
     spark: SparkSession,
     tables_dir: str,

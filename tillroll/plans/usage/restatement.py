@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import received_before
+from tillroll.jobs import job
 from tillroll.operators.latest import SIGN
 from tillroll.plans.ingest.feed import event_versions
 from tillroll.plans.usage.shares import uses
@@ -95,6 +96,7 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+@job
 def usage_late_restatement(
     spark: SparkSession,
     tables_dir: str,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import percent_of, total
 from tillroll.functions.times import real_month, report_month, time_zone
+from tillroll.jobs import job
 from tillroll.operators.joins import join_groups, lookup
 from tillroll.operators.ordered import OrderedGroups, row_number, running_sum
 from tillroll.operators.shares import with_share_totals
@@ -122,29 +123,34 @@ def concentration(events: DataFrame) -> DataFrame:
     )
 
 
+@job
 def usage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resource's monthly share of usage time, overall and within each country."""
     shares = usage_shares(uses(read_feed(spark, tables_dir)), "country_code")
     return shares.withColumnRenamed("usage_percent_relative", "usage_percent_relative_country")
 
 
+@job
 def usage_by_timezone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each resource's monthly share of usage time, overall and within each UTC offset."""
     shares = usage_shares(uses(read_feed(spark, tables_dir)), "time_zone")
     return shares.withColumnRenamed("usage_percent_relative", "usage_percent_relative_tz")
 
 
+@job
 def usage_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each category's monthly share of usage time, overall and within each age band."""
     profiles = read_table(spark, tables_dir, "user_profiles")
     return age_band_shares(read_feed(spark, tables_dir), read_catalog(spark, tables_dir), profiles)
 
 
+@job
 def provider_usage_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each provider's monthly share of usage and its change from the month before."""
     return provider_trend(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
+@job
 def usage_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The long-tail curve of each month's usage."""
     return concentration(read_feed(spark, tables_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.jobs import job
 from tillroll.operators.joins import join_groups, lookup
 from tillroll.plans.usage.shares import uses
 from tillroll.sources.dimensions import read_feed
@@ -79,11 +80,13 @@ def _total_over(*keys: str) -> Column:
     return F.when(F.concat(*keys).isNotNull(), F.sum("seconds").over(Window.partitionBy(*keys)))
 
 
+@job
 def usage_totals_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary table of monthly purchases and usage time at all six grains."""
     return totals_by_grain(read_feed(spark, tables_dir))
 
 
+@job
 def event_usage_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event beside the six monthly totals it belongs to, also the SQL view ``usage``."""
     usage = with_monthly_totals(read_feed(spark, tables_dir))

@@ -34,7 +34,7 @@ class BatchLog:
 
     def folder_of(self, batch: str) -> str | None:
         """Where the batch of this name lies, if it was finished."""
-        return next((folder for folder in self.folders() if batch_name(folder) == batch), None)
+        return next((folder for folder in self.folders() if is_batch(folder, batch)), None)
 
     def append(self, batch: str, rows: DataFrame) -> str:
         """Write a batch unless it is there already, and return its folder."""
@@ -44,7 +44,7 @@ class BatchLog:
         """Write ``rows`` after all batches so far, finished or not, and return the folder."""
         begun = glob(self.spark, f"{self.path}/batch=*")
         number = 1 + max(map(_batch_number, begun), default=0)
-        folder = f"{self.path}/batch={number:09d}-{batch}"
+        folder = f"{self.path}/batch={number:09d}-{label_of(batch)}"
         rows = rows.select(*[rows[f.name].cast(f.dataType) for f in self.schema])
         if self.period is None:
             writer = rows.write
@@ -67,9 +67,9 @@ class BatchLog:
         return reader.option("recursiveFileLookup", "true").load(paths)
 
 
-def batch_name(folder: str) -> str:
-    """The name under which a batch folder was written."""
-    return folder.rpartition("/batch=")[2].partition("-")[2]
+def is_batch(folder: str, batch: str) -> bool:
+    """Whether a folder was written under the name ``batch``."""
+    return folder.rpartition("/batch=")[2].partition("-")[2] == label_of(batch)
 
 
 def _batch_number(folder: str) -> int:

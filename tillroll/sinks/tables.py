@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import narrow_to_keys
 from tillroll.operators.latest import SIGN, latest_per_key, version_changes
-from tillroll.sinks.batches import BatchLog, batch_name
+from tillroll.sinks.batches import BatchLog, is_batch
 from tillroll.sinks.files import labels_in
 from tillroll.workspace import cached
 
@@ -59,7 +59,7 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         folders = self.log.folders()
-        whole = [at for at, folder in enumerate(folders) if batch_name(folder) == _WHOLE]
+        whole = [at for at, folder in enumerate(folders) if is_batch(folder, _WHOLE)]
         return folders[max(whole, default=0) :]
 
 

@@ -15,16 +15,20 @@ def read_json_lines(spark: SparkSession, path: str, document: StructType) -> Dat
     """One row per line that is not blank, with the document's keys as snake-case columns.
 
     Missing keys read as null. Where a line is no JSON object, or an integer or boolean key holds
-    another type, the column ``misfit`` has its file and text.
+    another type, the column ``misfit`` has its file and text. ``line_no`` sorts the lines by file
+    and by their place in it.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
-    parsed, line = parse_documents(lines.where(F.col("value").rlike(r"\S")), "value")
+    file = F.col("_metadata.file_path").alias("file")
+    row = F.monotonically_increasing_id().alias("row")
+    line_no = F.struct(file, "_metadata.file_block_start", row).alias("line_no")
+    lines = spark.read.text(path).select(line_no, "value").where(F.col("value").rlike(r"\S"))
+    parsed, line = parse_documents(lines, "value", document.names)
     columns = line.columns(document)
     typed = [
-        line.members[key.name].isNull() | value.isNotNull()
+        line.is_null(key.name) | value.isNotNull()
         for key, value in zip(document, columns)
         if key.dataType != TEXT
     ]
     fits = reduce(and_, typed, line.is_object())
-    misfit = F.when(~fits, F.struct("file", F.col("value").alias("line")))
-    return parsed.select(*columns, misfit.alias("misfit"))
+    misfit = F.when(~fits, F.struct("line_no.file", F.col("value").alias("line")))
+    return parsed.select(*columns, "line_no", misfit.alias("misfit"))

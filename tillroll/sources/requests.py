@@ -49,9 +49,10 @@ def screen(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
     A required key may be null but not absent. Keys that the endpoint does not store are dropped,
     and only rejected requests keep their body.
     """
-    parsed, document = parse_documents(requests, "body")
+    parsed, document = parse_documents(requests, "body", endpoint.document.names)
     absent = [F.when(~document.has(key), key) for key in endpoint.document.names]
-    missing = F.nullif(F.concat_ws(",", *absent), F.lit(""))
+    parsed = parsed.withColumn("_missing", F.concat_ws(",", *absent))
+    missing = F.when(document.is_object() & (F.col("_missing") != ""), F.col("_missing"))
     reason = (
         F.when(~document.is_object(), "not_json_object")
         .when(missing.isNotNull(), "missing_keys")

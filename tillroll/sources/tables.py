@@ -19,8 +19,14 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table as a stream of its files; a backlog is taken in batches of bounded size."""
+    """The table ``name`` in a folder of tables, as a stream of its files."""
+    return stream_as(spark, f"{tables_dir}/{name}.parquet", name)
+
+
+def stream_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet at any path as a stream; a backlog is taken in batches of bounded size."""
     limit = spark.conf.get(MAX_BATCH_BYTES_SETTING, str(DEFAULT_MAX_BATCH_BYTES))
     reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", limit)
     # A stream refuses the path of a single file, but takes a pattern that matches one.
-    return reader.parquet(f"{tables_dir}/{{{name}.parquet}}")
+    folder, slash, last = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{folder}{slash}{{{last}}}")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.numbers import royalty_on, total
 from tillroll.functions.times import HOUR, report_month, timestamp_at, utc_seconds
+from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.operators.latest import SIGN
 from tillroll.plans.revenue.royalties import price, read_terms
@@ -81,6 +82,7 @@ def royalty_balances(ledger: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_hourly_usage(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -90,6 +92,7 @@ def stream_hourly_usage(
     return hourly_table(spark, out).read()
 
 
+@job
 def stream_royalty_accrual(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.numbers import amount
+from tillroll.jobs import job
 from tillroll.operators.latest import latest_per_key
 from tillroll.plans.ingest.landing import DocumentStore, EventStore, Store
 from tillroll.sources.requests import EVENTS, RESOURCES, USERS
@@ -18,6 +19,7 @@ def start_landing(requests: DataFrame, store: Store, every: str | None = None) -
     return start(requests, f"{store.endpoint.name}-landing", store.root, store.land, every)
 
 
+@job
 def stream_event_landing(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -30,6 +32,7 @@ def stream_event_landing(
     return current.withColumn("item_price", amount("item_price"))
 
 
+@job
 def stream_dimension_upserts(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.schemas import LONG, TEXT, TIME, record
 from tillroll.sinks.batches import BatchLog
@@ -81,6 +82,7 @@ def start_matching(
     return start(both, "pending-resources", room.out, room.admit, every)
 
 
+@job
 def stream_pending_resources(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.times import report_date
+from tillroll.jobs import job
 from tillroll.operators.latest import SIGN
 from tillroll.plans.charts.daily_job import TOP_TEN
 from tillroll.plans.charts.top_sellers import category_charts
@@ -55,6 +56,7 @@ def start_usage_refresh(feed: DataFrame, out: str, every: str | None = None) ->
     return start(feed, "usage", out, refresh, every)
 
 
+@job
 def stream_top_ten_refresh(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
@@ -66,6 +68,7 @@ def stream_top_ten_refresh(
     return TOP_TEN.read(spark, out)
 
 
+@job
 def stream_usage_refresh(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.numbers import total
 from tillroll.functions.times import received_date, start_of
+from tillroll.jobs import job
 from tillroll.operators.joins import narrow_to_keys
 from tillroll.operators.spans import assign_sessions
 from tillroll.schemas import LONG, TEXT, TIME, record
@@ -83,6 +84,7 @@ def _session_changes(spans: DataFrame) -> DataFrame:
     )
 
 
+@job
 def stream_user_sessions(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
