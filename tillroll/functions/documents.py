@@ -1,12 +1,10 @@
-"""Strict reading of JSON objects, with one parse per row.
+"""Strict reading of JSON objects, with one ``from_json`` per row.
 
-On its own ``from_json`` is too forgiving for validation: it reads ``"5"`` and ``5`` alike, and a
-null like a missing key; it respells numbers (``0.0001`` becomes ``1.0E-4``); and it ignores
-whatever follows the first value. So the text is prepared before it is parsed:
+On its own ``from_json`` is too forgiving for validation. It reads ``"5"`` and ``5`` alike and a
+null like a missing key, and it respells numbers: ``0.0001`` becomes ``1.0E-4``. So before the
+parse, each member that is no string gets a note with its first token as it was written::
 
-* A number, boolean or null is quoted behind a mark: ``5`` becomes ``":5"``.
-* A string that could be taken for such a value, an array or an object gets two marks.
-* A seal goes before the last brace, where it is read only if that brace closes the first value.
+    {"id": "a", "price": 4.50}   becomes   {"id": "a", "price#token":"4.50","price": 4.50}
 """
 
 from collections.abc import Sequence
@@ -14,51 +12,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
-from tillroll.functions import ColumnOrName
 from tillroll.schemas import FLAG, INT, TEXT, column_name, record
 
-_CHARACTERS = r'[^"\\]*(?:\\.[^"\\]*)*+'
-_WHITE_SPACE = " \t\r\n"
-_SPACE = f"[{_WHITE_SPACE}]*"
-_BARE_VALUE = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|true|false|null"
+_TOKEN = "#token"
+# Within a string every quote follows a backslash, so this matches nothing but whole keys.
+_KEY_BEFORE_TOKEN = r'"(?<!\\")(\w++)"(?=\s*:\s*([\[{]|[-+.\w]+))'
+_NOTE = rf'"\w+{_TOKEN}":"[^"]*",'
+_LONG_INTEGER = r"(:\s*-?[1-9]\d{17})\d+(?=\s*[,}])"
 
-
-def _rewriting(values: str, into: str, starting: str) -> tuple[str, str]:
-    """Pattern and replacement for the values that start a certain way.
-
-    Each match runs on from the last and steps over whole strings, so a colon inside a string is
-    never taken for a separator.
-    """
-    return rf'(?s)\G((?:"{_CHARACTERS}"|[^":]+|:(?!{starting}))*+)(?:{values})', f"$1:{into}"
-
-
-# A string's second mark is its own colon, since a replacement cannot choose between texts.
-_MARK = _rewriting(
-    rf'(:){_SPACE}"({_CHARACTERS})"|:{_SPACE}({_BARE_VALUE})',
-    into='":$2$3$4"',
-    starting=rf'{_SPACE}(?:[-\dtfn]|"[:\[{{\\])',
-)
-_UNMARK = _rewriting(rf':(")::({_CHARACTERS})"|:":([^"]*)"', into="$2$3$2$4", starting='":')
-
-# No value is a mark alone, so a document cannot imitate the seal.
-_SEAL = "_seal"
+_END = "#end"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_error",
+    "columnNameOfCorruptRecord": "error",
 }
 
 
-def _is_nested(member: Column) -> Column:
-    return member.startswith("[") | member.startswith("{")
-
-
-def _is_bare(member: Column) -> Column:
-    return member.startswith(":") & ~member.startswith("::")
-
-
 @dataclass(frozen=True)
 class Document:
     """Typed access to the top-level keys of a parsed object. Keys compare exactly."""
@@ -66,53 +37,51 @@ class Document:
     members: Column
 
     def is_object(self) -> Column:
+        """Whether the text was one JSON object and nothing else."""
         return self.members.isNotNull()
 
     def has(self, key: str) -> Column:
         """Whether the key is there, even with a null value."""
-        return self.members[key].isNotNull()
+        return F.coalesce(self.members[key], self._token(key)).isNotNull()
 
     def is_null(self, key: str) -> Column:
         """Whether the key is absent or null."""
-        return ~self.has(key) | (self.members[key] == ":null")
+        return self.members[key].isNull()
+
+    def is_int32_or_null(self, key: str) -> Column:
+        """Whether the value fits a nullable 32-bit integer column."""
+        return self.is_null(key) | self.int32(key).isNotNull()
+
+    def is_filled_string(self, key: str) -> Column:
+        """Whether the value is a JSON string of at least one character."""
+        return ~self.is_null(key) & self._token(key).isNull() & (self.members[key] != "")
 
     def text(self, key: str) -> Column:
         """A string's content, or the JSON text of any other value; null if absent or null."""
-        member = self.members[key]
+        member, token = self.members[key], self._token(key)
         # As a lambda, this rare case keeps the generated code short enough for the JIT compiler.
-        nested = F.transform(F.array(member), lambda value: F.regexp_replace(value, *_UNMARK))[0]
+        nested = F.transform(F.array(member), lambda json: F.regexp_replace(json, _NOTE, ""))[0]
         return (
-            F.when(member.startswith("::"), F.substr(member, F.lit(3)))
-            .when(member.startswith(":"), F.when(member != ":null", F.substr(member, F.lit(2))))
-            .when(_is_nested(member), nested)
-            .otherwise(member)
+            F.when(token.isNull(), member)
+            .when(token.isin("[", "{"), nested)
+            .when(token != "null", token)
         )
 
     def int32(self, key: str) -> Column:
         """The value if it is written without quotes, dot or exponent and fits 32 bits."""
-        member = self.members[key]
-        return F.when(_is_bare(member), F.substr(member, F.lit(2)).try_cast("int"))
+        return self._token(key).try_cast("int")
 
     def boolean(self, key: str) -> Column:
         """The value if it is a JSON boolean."""
-        member = self.members[key]
-        return F.when(member.isin(":true", ":false"), member == ":true")
-
-    def is_int32_or_null(self, key: str) -> Column:
-        return self.is_null(key) | self.int32(key).isNotNull()
-
-    def is_filled_string(self, key: str) -> Column:
-        """Whether the value is a JSON string of at least one character."""
-        member = self.members[key]
-        return self.has(key) & (member != "") & ~_is_bare(member) & ~_is_nested(member)
+        token = self._token(key)
+        return F.when(token.isin("true", "false"), token == "true")
 
     def elements(self, key: str) -> Column:
         """The members of each element of an array, null for elements that are no objects.
 
         Null where the value is no array.
         """
-        member = self.members[key]
-        array = F.try_parse_json(F.when(member.startswith("["), member))
+        array = F.try_parse_json(F.when(self._token(key) == "[", self.members[key]))
         return F.try_variant_get(array, "$", "array<map<string,string>>")
 
     def columns(self, schema: StructType) -> list[Column]:
@@ -120,46 +89,55 @@ class Document:
         readers = {TEXT: self.text, INT: self.int32, FLAG: self.boolean}
         return [readers[key.dataType](key.name).alias(column_name(key.name)) for key in schema]
 
+    def _token(self, key: str) -> Column:
+        return self.members[key + _TOKEN]
+
+
+def parse_documents(rows: DataFrame, text: str, keys: Sequence[str]) -> tuple[DataFrame, Document]:
+    """Parse the column ``text``; returns the rows and the accessor for these keys of it."""
+    noted = F.regexp_replace(text, _KEY_BEFORE_TOKEN, f'"$1{_TOKEN}":"$2","$1"')
+    fields = [*keys, *[key + _TOKEN for key in keys], _END]
+    rows, members = _parse_object(rows, noted, record(**dict.fromkeys(fields, TEXT)))
+    return rows, Document(members)
+
+
+def parse_key_types(rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
+    """Parse the column ``text``; returns the rows and a map from each top-level key to its type.
+
+    The types are string, integer, float, boolean, null, array and object.
+    """
+    # An integer beyond 64 bits would be read as a decimal; its first digits tell the same type.
+    shortened = F.regexp_replace(text, _LONG_INTEGER, "$1")
+    rows, members = _parse_object(rows, shortened, MapType(TEXT, VariantType()))
+
+    def json_type(_: Column, value: Column) -> Column:
+        name = F.schema_of_variant(value)
+        return (
+            F.when(name == "STRING", "string")
+            .when(name == "BIGINT", "integer")
+            .when(name == "BOOLEAN", "boolean")
+            .when(name == "VOID", "null")
+            .when(name.startswith("ARRAY"), "array")
+            .when(name.startswith("OBJECT"), "object")
+            .otherwise("float")
+        )
+
+    return rows, F.transform_values(members, json_type)
+
 
-def parse_documents(
-    rows: DataFrame, text: ColumnOrName, keys: Sequence[str] | None = None
-) -> tuple[DataFrame, Document]:
-    """Parse a text column; returns the rows and the accessor for their documents.
+def _parse_object(rows: DataFrame, text: Column, members: DataType) -> tuple[DataFrame, Column]:
+    """The rows and their parsed object, which is null unless ``text`` is exactly one.
 
-    The members are a struct of ``keys`` or, without them, a map of all keys that were sent.
+    The parser ignores what follows a complete value. Inside an array it must read on, and an end
+    marker comes second only if nothing stood between.
     """
-    trimmed = F.rtrim(text, F.lit(_WHITE_SPACE))
-    unclosed = F.when(trimmed.endswith("}"), F.left(trimmed, F.length(trimmed) - 1))
-    rows = rows.withColumn("_unclosed", F.rtrim(unclosed, F.lit(_WHITE_SPACE)))
-    comma = F.when(F.col("_unclosed").endswith("{"), "").otherwise(",")
-    sealed = F.concat(F.regexp_replace("_unclosed", *_MARK), comma, F.lit(f'"{_SEAL}":":"}}'))
-
-    parsed = F.col("_parsed")
-    if keys is None:
-        sealed = F.concat(F.lit('{"all":'), sealed, F.lit("}"))
-        schema = record(all=MapType(TEXT, TEXT), _error=TEXT)
-        seal = F.array_contains(F.map_values(parsed["all"]), ":")
-        members = F.map_filter(parsed["all"], lambda _, member: member != ":")
-    else:
-        schema = record(**dict.fromkeys([*keys, _SEAL, "_error"], TEXT))
-        seal, members = parsed[_SEAL] == ":", parsed
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    parsed = F.from_json(wrapped, record(pair=ArrayType(members), error=TEXT), _STRICT)
     # Filters are not pushed below a generator, so no use of the result repeats the parse.
-    rows = rows.withColumn("_parsed", F.explode(F.array(F.from_json(sealed, schema, _STRICT))))
-    rows = rows.withColumn("_members", F.when(parsed["_error"].isNull() & seal, members))
-    return rows.drop("_unclosed", "_parsed"), Document(F.col("_members"))
-
-
-def json_type(member: Column) -> Column:
-    """The JSON type of one of :attr:`Document.members`."""
-    return (
-        F.when(member.startswith("["), "array")
-        .when(member.startswith("{"), "object")
-        .when(~_is_bare(member), "string")
-        .when(member == ":null", "null")
-        .when(member.isin(":true", ":false"), "boolean")
-        .when(member.rlike("[.eE]"), "float")
-        .otherwise("integer")
-    )
+    rows = rows.select("*", F.explode(F.array(parsed)).alias("_parsed"))
+    is_whole = F.isnull("_parsed.error") & F.get("_parsed.pair", 1)[_END].isNotNull()
+    rows = rows.withColumn("_members", F.when(is_whole, F.get("_parsed.pair", 0)))
+    return rows.drop("_parsed"), F.col("_members")
 
 
 def to_document(schema: StructType) -> Column:

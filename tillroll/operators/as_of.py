@@ -1,34 +1,43 @@
 """Joining each row to the version that was in force at its time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordered import OrderedGroups, running_max
-from tillroll.workspace import materialize
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, sequence: str
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    sequence: str,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Attach the version with the greatest ``sequence`` among those not later than the row.
 
-    Both sides have ``key`` and ``time``; a version with a null time has always been there, and a
+    Both sides have ``keys`` and ``time``; a version with a null time has always been there, and a
     null sequence loses to any other. Rows without such a version get nulls. Rows and versions
     are merged into one timeline per key instead of being paired, so a key with many of both
-    costs their sum and not their product. Equal rows stay in one task: aggregate them first.
+    costs their sum and not their product.
+
+    Hot keys are looked for in ``versions``, which should be cheap to read, and in ``rows`` or in
+    ``like``: a cheaper frame with much the same keys and times.
     """
-    values = [name for name in versions.columns if name not in (key, time, sequence)]
-    asking = rows.withColumns({"_is_row": F.lit(True), "_tie": F.xxhash64(*rows.columns)})
-    telling = versions.where(F.col(key).isNotNull()).select(
-        key,
-        time,
-        F.lit(False).alias("_is_row"),
-        F.xxhash64(sequence).alias("_tie"),
-        F.struct(sequence, *values).alias("_version"),
+    values = [name for name in versions.columns if name not in (*keys, time, sequence)]
+    telling = versions.dropna(subset=list(keys)).select(
+        *keys, time, F.struct(sequence, *values).alias("_version")
     )
-    timeline = materialize(asking.unionByName(telling, allowMissingColumns=True), "timeline")
-    answered = OrderedGroups.of(timeline, [key], [time, "_is_row", "_tie"]).with_columns(
+    # Chance decides only where a run of equal times is cut into slices, never a result.
+    order = {"_is_row": F.isnull("_version"), "_tie": F.rand(seed=1)}
+
+    def timeline(asking: DataFrame) -> DataFrame:
+        return asking.unionByName(telling, allowMissingColumns=True).withColumns(order)
+
+    outline = timeline((rows if like is None else like).select(*keys, time))
+    answered = OrderedGroups.of(timeline(rows), keys, [time, *order], like=outline).with_columns(
         _in_force=running_max("_version")
     )
-    in_force = [F.col("_in_force")[name].alias(name) for name in values]
-    return answered.rows.where("_is_row").select(*rows.columns, *in_force)
+    return answered.rows.where("_is_row").select(*rows.columns, "_in_force.*")

@@ -1,47 +1,85 @@
 """Frequent itemsets, grown one item at a time as DataFrame aggregations.
 
-Nothing is held in memory per item, unlike a pattern tree, so neither a very common item nor a
-very long basket has to fit one task.
+Each row is a basket seen from one frequent set: the ``itemset``, and the ``rest`` of the basket's
+items that could still extend it. Unlike a pattern tree this keeps nothing in memory per item, so
+neither a very common item nor a very long basket has to fit one task.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.companions import BULK_SIZE
 from tillroll.operators.joins import lookup
+from tillroll.operators.skew import shuffle_partitions
 from tillroll.workspace import materialize, materialize_measuring
 
 
-def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
+def frequent_itemsets(
+    members: DataFrame, min_baskets: int, bulk_size: int = BULK_SIZE
+) -> DataFrame:
     """Each sorted ``itemset`` of two or more items, and the ``baskets`` that hold it.
 
-    ``members`` holds distinct rows of ``basket`` and ``item``. Rare items go first. Where the
-    threshold is one basket in n, at most n times the mean basket size of items remain, whatever
-    the size of the input; that bounds every basket collected below.
+    ``members`` holds distinct rows of ``basket`` and ``item`` and is read more than once.
+    ``bulk_size`` decides which way a basket is handled, and has no effect on the result.
+    """
+    growing, left = _single_items(members, min_baskets, bulk_size), True
+    levels = []
+    while left:
+        levels.append(_extensions(growing, min_baskets))
+        narrowed = _narrowed(growing, levels[-1]).where(F.size("rest") > 1)
+        narrowed, left = materialize_measuring(narrowed, "growing", F.count("*"))
+        growing = _extended(narrowed)
+    found = reduce(DataFrame.unionByName, levels)
+    return found.select(F.array_append("itemset", F.col("item")).alias("itemset"), "baskets")
+
+
+def _single_items(members: DataFrame, min_baskets: int, bulk_size: int) -> DataFrame:
+    """The baskets seen from each frequent item; equal baskets are one row with their ``copies``.
+
+    Where the threshold is one basket in n, at most n times the mean basket size of items are
+    frequent, whatever the size of the input. That bounds every list collected in this module.
     """
-    enough = F.col("baskets") >= min_baskets
-    common = members.groupBy("item").agg(F.count("*").alias("baskets")).where(enough)
-    contents = (
-        lookup(members, common, ["item"])
+    support = members.groupBy("item").agg(F.count("*").alias("baskets"))
+    is_bulk = F.col("size") > bulk_size
+    contents, bulk_baskets = materialize_measuring(
+        lookup(members, support.where(F.col("baskets") >= min_baskets), ["item"])
         .where(F.col("baskets").isNotNull())
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
         .where(F.size("rest") > 1)
-        .groupBy("rest")
-        .agg(F.count("*").alias("copies"))
+        .groupBy("rest", F.size("rest").alias("size"))
+        .agg(F.count("*").alias("copies")),
+        "basket-contents",
+        F.sum(F.when(is_bulk, F.col("copies"))),
     )
-    contents = materialize(contents, "basket-contents")
-
-    # One row per frequent set and basket, with the basket's items after the set's last.
-    growing = _extended(contents.withColumn("itemset", F.slice("rest", 1, 0)))
-    found = None
-    while True:
-        growing = _extended(growing)
-        counted = growing.groupBy("itemset").agg(F.sum("copies").alias("baskets"))
-        level, size = materialize_measuring(counted.where(enough), "itemsets", F.count("*"))
-        found = level if found is None else found.unionByName(level)
-        if not size:
-            return found
-        growing = growing.join(level, "itemset", "left_semi")
+    contents = contents.withColumn("itemset", F.slice("rest", 1, 0))
+    ordinary, bulk = _extended(contents.where(~is_bulk)), _extended(contents.where(is_bulk))
+    if not bulk_baskets:
+        return ordinary
+    if bulk_baskets < min_baskets:
+        # Too few to make a pair frequent on their own: they only confirm the others' pairs.
+        bulk = _narrowed(bulk, _extensions(ordinary, min_baskets - bulk_baskets))
+    tasks = shuffle_partitions(members.sparkSession)
+    return ordinary.unionByName(bulk.repartition(tasks, "itemset"))
+
+
+def _extensions(growing: DataFrame, min_baskets: int) -> DataFrame:
+    """Each ``item`` that enough ``baskets`` hold together with an ``itemset``."""
+    counted = (
+        growing.withColumn("item", F.explode("rest"))
+        .groupBy("itemset", "item")
+        .agg(F.sum("copies").alias("baskets"))
+    )
+    return materialize(counted.where(F.col("baskets") >= min_baskets), "itemsets")
+
+
+def _narrowed(growing: DataFrame, extensions: DataFrame) -> DataFrame:
+    """Drop the items that do not extend a set; they cannot extend any superset of it either."""
+    usable = extensions.groupBy("itemset").agg(F.collect_list("item").alias("usable"))
+    rest = F.array_intersect("rest", "usable").alias("rest")
+    return lookup(growing, usable, ["itemset"]).select("itemset", rest, "copies")
 
 
 def _extended(growing: DataFrame) -> DataFrame:

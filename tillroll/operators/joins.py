@@ -22,14 +22,22 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame:
     """Left-join a table with one row per key to rows of which one key may hold most.
 
-    Hot keys are salted, so the join stays even when the table is too large to broadcast. They
-    are looked for in ``rows``, or in ``like``: a cheaper frame with much the same keys.
+    A table that is small enough is broadcast. Otherwise hot keys are salted; they are looked for
+    in ``rows``, or in ``like``: a cheaper frame with much the same keys. Null matches null.
     """
+    if fits_broadcast(table):
+        return join_groups(rows, F.broadcast(table), keys, "left")
     salting = Salting.measure(rows if like is None else like, keys)
     joined = join_groups(salting.spread(rows), salting.replicate(table), salting.join_keys, "left")
     return joined.drop(SALT)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import ColumnOrName, as_column
 from tillroll.operators.joins import join_groups
 from tillroll.operators.skew import slice_number
+from tillroll.workspace import materialize
 
 _SLICE = "_slice"
 
@@ -107,16 +108,31 @@ class OrderedGroups:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """``order`` must be unique within a group, and ``rows`` cheap to read more than once."""
-        number = slice_number(rows, keys, order)
-        return cls(rows if number is None else rows.withColumn(_SLICE, number), keys, order)
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+    ) -> "OrderedGroups":
+        """Find and slice the oversized groups; ``order`` must be unique within a group.
+
+        That takes several reads. Where ``rows`` are costly to compute, pass as ``like`` a cheap
+        frame with much the same keys and order; ``rows`` are then computed only once.
+        """
+        number = slice_number(rows if like is None else like, keys, order)
+        if number is None:
+            return cls(rows, keys, order)
+        sliced = rows.withColumn(_SLICE, number)
+        return cls(sliced if like is None else materialize(sliced, "slices"), keys, order)
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns added so far."""
         return self._rows.drop(_SLICE)
 
     def where(self, condition: Column) -> "OrderedGroups":
+        """The same groups with only the rows that meet ``condition``."""
         return replace(self, _rows=self._rows.where(condition))
 
     def with_columns(self, **functions: OrderedFunction) -> "OrderedGroups":

@@ -1,10 +1,9 @@
 """Cutting spans of time apart, and merging those that lie close together."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import ColumnOrName
 from tillroll.operators.ordered import OrderedGroups, max_before, running_max
 
 
@@ -16,23 +15,24 @@ def split_spans(spans: DataFrame, start: str, length: str, unit: int) -> DataFra
     begin, end = F.col(start), F.col(start) + F.col(length)
     boundaries = F.sequence(begin - F.pmod(begin, unit), end - 1, F.lit(unit).cast("bigint"))
     boundary = F.col("_boundary")
-    pieces = {"piece_start": F.greatest(begin, boundary), "piece_end": F.least(end, boundary + unit)}
-    return spans.withColumn("_boundary", F.explode(boundaries)).withColumns(pieces).drop("_boundary")
+    return (
+        spans.withColumn("_boundary", F.explode(boundaries))
+        .withColumn("piece_start", F.greatest(begin, boundary))
+        .withColumn("piece_end", F.least(end, boundary + unit))
+        .drop("_boundary")
+    )
 
 
-def assign_sessions(
-    spans: DataFrame, key: str, start: str, end: str, gap: Column, ties: Sequence[str] = ()
-) -> DataFrame:
+def assign_sessions(spans: OrderedGroups, end: ColumnOrName, gap: Column) -> DataFrame:
     """Add ``session_start``: the start of the session that each span belongs to.
 
-    A span opens a session if it starts more than ``gap`` after the latest end of its key's
-    earlier spans. ``start`` and ``ties`` together must be unique within a key.
+    The spans are ordered by their start. One opens a session if it starts more than ``gap``
+    after the latest end of its group's earlier spans.
     """
-    reach = F.col("_reach")
-    opens = reach.isNull() | (F.col(start) > reach + gap)
+    start, reach = F.col(spans.order[0]), F.col("_reach")
+    opens = reach.isNull() | (start > reach + gap)
     return (
-        OrderedGroups.of(spans, [key], [start, *ties])
-        .with_columns(_reach=max_before(end))
-        .with_columns(session_start=running_max(F.when(opens, F.col(start))))
+        spans.with_columns(_reach=max_before(end))
+        .with_columns(session_start=running_max(F.when(opens, start)))
         .rows.drop("_reach")
     )

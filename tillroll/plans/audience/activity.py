@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import percent_of
 from tillroll.functions.times import is_plausible_use, received_date, timestamp_at, utc_seconds
 from tillroll.jobs import job
+from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.spans import assign_sessions
 from tillroll.sources.dimensions import read_feed
 from tillroll.workspace import materialize
@@ -19,19 +20,16 @@ def visits(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     A use of unknown or implausible duration counts as an instant.
     """
     seconds = F.when(is_plausible_use("duration"), F.col("duration")).otherwise(0)
-    starts = (
-        events.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", utc_seconds("event_time").alias("start"), "resource_id")
-        .agg(
-            F.count("*").alias("purchases"),
-            F.sum(seconds).alias("seconds"),
-            F.max(seconds).alias("longest"),
-        )
+    uses = events.where(F.col("user_id").isNotNull()).withColumn("start", utc_seconds("event_time"))
+    spans = uses.groupBy("user_id", "start", "resource_id").agg(
+        F.count("*").alias("purchases"),
+        F.sum(seconds).alias("seconds"),
+        F.max(F.col("start") + seconds).alias("end"),
     )
-    spans = materialize(starts, "uses").where(F.col("start").isNotNull())
-    spans = spans.withColumn("end", F.col("start") + F.col("longest"))
+    timed = spans.where(F.col("end").isNotNull())
+    by_user = OrderedGroups.of(timed, ["user_id"], ["start", "resource_id"], like=uses)
     return (
-        assign_sessions(spans, "user_id", "start", "end", F.lit(idle_seconds), ["resource_id"])
+        assign_sessions(by_user, "end", F.lit(idle_seconds))
         .groupBy("user_id", timestamp_at("session_start").alias("session_start"))
         .agg(
             timestamp_at(F.max("end")).alias("session_end"),

@@ -17,7 +17,7 @@ def arrivals(events: DataFrame) -> DataFrame:
     ``source`` is null for a first purchase and for one that repeats the last.
     """
     purchases = events.select("user_id", "delivery_id", "resource_id").dropna().distinct()
-    journeys = OrderedGroups.of(materialize(purchases, "purchases"), ["user_id"], ["delivery_id"])
+    journeys = OrderedGroups.of(purchases, ["user_id"], ["delivery_id"], like=events)
     target = F.col("resource_id")
     return (
         journeys.with_columns(before=previous(target))

@@ -24,9 +24,10 @@ def resource_states(stored: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def read_resource_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """:func:`resource_states` of the stored catalog and the resource requests."""
+    """:func:`resource_states` of the stored catalog and the resource requests, parsed once."""
     stored = read_table(spark, tables_dir, "resource_docs")
-    return resource_states(stored, read_table(spark, tables_dir, RESOURCES.table))
+    requests = read_table(spark, tables_dir, RESOURCES.table)
+    return materialize(resource_states(stored, requests), "resource-states")
 
 
 def versions(states: DataFrame) -> DataFrame:

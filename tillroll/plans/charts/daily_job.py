@@ -104,7 +104,8 @@ def requests_to_top_ten(spark: SparkSession, tables_dir: str, out: str | None =
     out = out or new_folder(spark, "daily")
     events = land_events(read_table(spark, tables_dir, EVENTS.table), out)
     stored = read_table(spark, tables_dir, "resource_docs")
-    catalog = upsert_documents(RESOURCES, stored, read_table(spark, tables_dir, RESOURCES.table), out)
+    requests = read_table(spark, tables_dir, RESOURCES.table)
+    catalog = upsert_documents(RESOURCES, stored, requests, out)
     sales = daily_sales(events.current("process_time", "resource_id"))
     charts = category_charts(sales, clean_catalog(catalog), read_categories(spark, tables_dir))
     charts = write_snapshot(charts, f"{out}/charts")
@@ -120,10 +121,14 @@ def top_ten_day_rerun(
     day: str = "2024-03-22",
     first_run: date = date(2024, 3, 23),
 ) -> DataFrame:
-    """Publish what had arrived by ``first_run``, then rerun ``day`` alone with its late events."""
+    """Rerun the report for ``day`` alone, late events included; returns all that is published.
+
+    Where ``out`` holds no reports yet, they are first built as they stood on ``first_run``.
+    """
     out = out or new_folder(spark, "reports")
     feed = read_feed(spark, tables_dir)
     dimensions = read_catalog(spark, tables_dir), read_categories(spark, tables_dir)
-    publish_from_feed(feed.where(received_before(first_run)), *dimensions, out)
+    if not TOP_TEN.labels(spark, out):
+        publish_from_feed(feed.where(received_before(first_run)), *dimensions, out)
     publish_from_feed(feed, *dimensions, out, day)
     return TOP_TEN.read(spark, out)

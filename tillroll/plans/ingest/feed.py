@@ -15,10 +15,11 @@ from tillroll.sources.dimensions import read_catalog, read_categories, read_feed
 from tillroll.workspace import new_folder
 
 
-def event_versions(spark: SparkSession, out: str) -> VersionLog:
-    """The store of event versions from which incremental jobs learn what a batch replaces."""
-    schema = StructType([*FEED, StructField(SIGN, INT)])
-    return VersionLog(BatchLog(spark, f"{out}/event_versions", schema), ["event_id"], "delivery_id")
+def event_versions(spark: SparkSession, out: str, *columns: str) -> VersionLog:
+    """The store from which an incremental job learns what a batch replaces in its ``columns``."""
+    kept = [FEED[name] for name in ("event_id", "delivery_id", *columns)]
+    log = BatchLog(spark, f"{out}/event_versions", StructType([*kept, StructField(SIGN, INT)]))
+    return VersionLog(log, ["event_id"], "delivery_id")
 
 
 def last_deliveries(feed: DataFrame) -> DataFrame:
@@ -42,13 +43,14 @@ def register_views(feed: DataFrame, catalog: DataFrame, categories: DataFrame) -
 
 def enrich(feed: DataFrame, catalog: DataFrame, categories: DataFrame) -> DataFrame:
     """Every row of the feed, once, with its report periods, resource and category."""
-    resources = catalog.join(categories, "category_id", "left").select(
-        "resource_id", "resource_name", "category_id", "category_name", "provider_id", "promotion"
-    )
     events = with_periods(feed).select(
         "delivery_id", "event_id", "report_date", "report_month", "time_zone", "resource_id"
     )
-    return lookup(events, resources, ["resource_id"])
+    names = categories.select("category_id", "category_name")
+    resources = materialize(lookup(catalog, names, ["category_id"]), "resources")
+    return lookup(events, resources, ["resource_id"]).select(
+        *events.columns, "resource_name", "category_id", "category_name", "provider_id", "promotion"
+    )
 
 
 @job

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import month_after, received_before, received_date, report_date
+from tillroll.functions.times import (
+    month_after,
+    month_of,
+    received_before,
+    received_date,
+    report_date,
+)
 from tillroll.jobs import job
 from tillroll.schemas import LONG, TEXT, record
 from tillroll.sinks.batches import BatchLog
@@ -15,8 +21,8 @@ DAILY_SALES = record(report_date=TEXT, resource_id=TEXT, purchases=LONG, last_de
 
 
 def sales_table(spark: SparkSession, path: str) -> RunningTotals:
-    """Purchases per day and resource, in one folder per day."""
-    log = BatchLog(spark, path, DAILY_SALES, "report_date")
+    """Purchases per day and resource, in one folder per month."""
+    log = BatchLog(spark, path, DAILY_SALES, month_of("report_date"))
     return RunningTotals(log, "purchases", {"last_delivery_id": F.max})
 
 
@@ -26,15 +32,28 @@ def merge_load(table: RunningTotals, name: str, load: DataFrame) -> None:
     table.add(name, load.select(report_date(), "resource_id", F.lit(1).alias("purchases"), last))
 
 
+def catch_up(table: RunningTotals, feed: DataFrame) -> None:
+    """Merge what the table lacks, as one load per month of arrival, oldest first.
+
+    A load is named for its month and last delivery, so a month that was merged while it was
+    still open is topped up with the deliveries that have come since.
+    """
+    merged = table.log.names()
+    months = feed.groupBy(F.trunc(received_date(), "month")).agg(F.max("delivery_id")).collect()
+    for month, last in sorted(months):
+        load = feed.where(~received_before(month) & received_before(month_after(month)))
+        stem = f"{month:%Y-%m}-to-"
+        marks = [int(name.removeprefix(stem)) for name in merged if name.startswith(stem)]
+        if marks:
+            load = load.where(F.col("delivery_id") > max(marks))
+        merge_load(table, f"{stem}{last}", load)
+
+
 @job
 def daily_sales_incremental(
     spark: SparkSession, tables_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the daily sales table, one load per month of arrival, and return it."""
+    """Bring the table of purchases per day and resource up to date with the feed, and return it."""
     table = sales_table(spark, out or new_folder(spark, "daily-sales"))
-    feed = read_feed(spark, tables_dir)
-    months = feed.select(F.trunc(received_date(), "month")).distinct().collect()
-    for month in sorted(row[0] for row in months):
-        load = feed.where(~received_before(month) & received_before(month_after(month)))
-        merge_load(table, f"{month:%Y-%m}", load)
+    catch_up(table, read_feed(spark, tables_dir))
     return table.read()

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.documents import json_type, parse_documents
+from tillroll.functions.documents import parse_key_types
 from tillroll.functions.numbers import ratio
 from tillroll.jobs import job
 from tillroll.operators.ordered import OrderedGroups, following, row_number
@@ -55,18 +55,10 @@ def payload_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each top-level key and JSON type that callers really send: how often, since and until when."""
 
     def sightings(requests: DataFrame, _: Endpoint) -> DataFrame:
-        parsed, document = parse_documents(requests, "body")
+        parsed, types = parse_key_types(requests, "body")
         # A null entry per body lets the same aggregation count the bodies.
-        entries = F.array_append(F.map_entries(document.members), F.lit(None))
-        return (
-            parsed.where(document.is_object())
-            .select("received_at", F.inline(entries))
-            .select(
-                "received_at",
-                F.col("key").alias("field_name"),
-                json_type(F.col("value")).alias("json_type"),
-            )
-        )
+        entries = F.array_append(F.map_entries(types), F.lit(None))
+        return parsed.select("received_at", F.inline(entries).alias("field_name", "json_type"))
 
     profile = (
         _of_all_endpoints(spark, tables_dir, sightings)

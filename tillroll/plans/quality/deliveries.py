@@ -9,7 +9,6 @@ from tillroll.jobs import job
 from tillroll.operators.ordered import OrderedGroups, following, previous
 from tillroll.schemas import EVENT_COLUMNS
 from tillroll.sources.dimensions import read_feed
-from tillroll.workspace import materialize
 
 
 def redeliveries(feed: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def redeliveries(feed: DataFrame) -> DataFrame:
     """
     deliveries = feed.groupBy("delivery_id", *EVENT_COLUMNS).agg(F.count("*").alias("copies"))
     event = F.struct(*EVENT_COLUMNS)
-    by_event = OrderedGroups.of(materialize(deliveries, "deliveries"), ["event_id"], ["delivery_id"])
+    by_event = OrderedGroups.of(deliveries, ["event_id"], ["delivery_id"], like=feed)
     compared = by_event.with_columns(before=previous(event), after=following("delivery_id")).rows
 
     before = F.col("before")

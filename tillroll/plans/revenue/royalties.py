@@ -13,6 +13,7 @@ from tillroll.functions.numbers import amount, money_total, royalty_on, total
 from tillroll.functions.times import month_before, real_month, received_date, report_month
 from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
+from tillroll.operators.joins import lookup
 from tillroll.operators.latest import latest_per_key
 from tillroll.plans.catalog.categories import rate_periods
 from tillroll.plans.catalog.history import read_resource_states
@@ -43,8 +44,9 @@ def current_sales(feed: DataFrame, *more_columns: str) -> DataFrame:
 
 def royalty_terms(catalog: DataFrame, categories: DataFrame) -> DataFrame:
     """Who earns on each resource, and at what rate."""
-    terms = catalog.join(categories, "category_id", "left")
-    return terms.select("resource_id", "provider_id", "rate")
+    resources = catalog.select("resource_id", "provider_id", "category_id")
+    rated = lookup(resources, categories.select("category_id", "rate"), ["category_id"])
+    return rated.drop("category_id")
 
 
 def read_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def historical_royalties(feed: DataFrame, states: DataFrame, rates: DataFrame) -
         F.col("id").alias("resource_id"), "received_at", "request_id", "provider_id", "category_id"
     )
     sales = current_sales(feed, "received_at")
-    sales = as_of_join(sales, versions, "resource_id", "received_at", "request_id")
+    sales = as_of_join(sales, versions, ["resource_id"], "received_at", "request_id", like=feed)
     arrived = sales["received_at"]
     in_force = (
         (sales["category_id"] == rates["category_id"])

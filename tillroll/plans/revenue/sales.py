@@ -67,16 +67,12 @@ def cube(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def sales_by_promotion(events: DataFrame, states: DataFrame) -> DataFrame:
     """Each resource's sales by whether it was promoted when they arrived."""
-    moments = (
-        events.where(F.col("resource_id").isNotNull())
-        .groupBy("resource_id", "received_at")
-        .agg(F.count("*").alias("purchases"), F.sum(price()).alias("revenue"))
-    )
+    sales = events.dropna(subset=["resource_id"]).select("resource_id", "received_at", price())
     versions = states.select(
         F.col("id").alias("resource_id"), "received_at", "request_id", "promotion"
     )
     totals = (
-        as_of_join(moments, versions, "resource_id", "received_at", "request_id")
+        as_of_join(sales, versions, ["resource_id"], "received_at", "request_id")
         .groupBy("resource_id", "promotion")
         .agg(
             F.sum("purchases").alias("purchases"),
@@ -85,7 +81,9 @@ def sales_by_promotion(events: DataFrame, states: DataFrame) -> DataFrame:
         )
     )
     per_day = ratio("purchases", "selling_days").alias("purchases_per_day")
-    return totals.select("resource_id", "promotion", "purchases", "selling_days", per_day, "revenue")
+    return totals.select(
+        "resource_id", "promotion", "purchases", "selling_days", per_day, "revenue"
+    )
 
 
 @job

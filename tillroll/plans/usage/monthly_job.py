@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import received_before
 from tillroll.jobs import job
 from tillroll.plans.ingest.landing import land_events
-from tillroll.plans.usage.shares import usage_shares
+from tillroll.plans.usage.shares import USAGE_FIELDS, usage_shares
 from tillroll.plans.usage.totals import usage_cells
 from tillroll.schemas import DOUBLE, LONG, TEXT, column_name, record
 from tillroll.sinks.batches import write_snapshot
@@ -119,8 +119,7 @@ def requests_to_usage(spark: SparkSession, tables_dir: str, out: str | None = No
     """
     out = out or new_folder(spark, "monthly")
     store = land_events(read_table(spark, tables_dir, EVENTS.table), out)
-    events = store.current("event_time", "resource_id", "country_code", "duration")
-    with cached(usage_cells(events)) as cells:
+    with cached(usage_cells(store.current(*USAGE_FIELDS))) as cells:
         publish_usage(cells, out, store.months())
     return read_usage(spark, out)
 
@@ -133,9 +132,13 @@ def usage_month_rerun(
     month: str = "2024-02",
     first_run: date = date(2024, 3, 1),
 ) -> DataFrame:
-    """Publish what had arrived by ``first_run``, then rerun ``month`` alone with its late events."""
+    """Rerun both reports for ``month`` alone, late events included; returns all that is published.
+
+    Where ``out`` holds no reports yet, they are first built as they stood on ``first_run``.
+    """
     out = out or new_folder(spark, "reports")
     feed = read_feed(spark, tables_dir)
-    publish_from_feed(feed.where(received_before(first_run)), out)
+    if not BY_ZONE.layout.labels(spark, out):
+        publish_from_feed(feed.where(received_before(first_run)), out)
     publish_from_feed(feed, out, month)
     return read_usage(spark, out)

@@ -11,7 +11,7 @@ from tillroll.functions.times import received_before
 from tillroll.jobs import job
 from tillroll.operators.latest import SIGN
 from tillroll.plans.ingest.feed import event_versions
-from tillroll.plans.usage.shares import uses
+from tillroll.plans.usage.shares import USAGE_FIELDS, uses
 from tillroll.schemas import LONG, TEXT, record
 from tillroll.sinks.batches import BatchLog
 from tillroll.sinks.periods import PeriodReport
@@ -41,7 +41,8 @@ class UsageBook:
 
     def apply(self, batch: str, feed: DataFrame) -> set[str]:
         """Add new versions, take back those they replace, and return the months' labels."""
-        changes = uses(event_versions(self.spark, self.path).apply(batch, feed), SIGN)
+        versions = event_versions(self.spark, self.path, *USAGE_FIELDS)
+        changes = uses(versions.apply(batch, feed), SIGN)
         sign, seconds = F.col(SIGN).cast("bigint"), F.col("seconds")
         deltas = changes.select(
             "report_month",

@@ -13,6 +13,9 @@ from tillroll.sources.dimensions import read_catalog, read_feed
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize
 
+# All that the usage reports read of an event.
+USAGE_FIELDS = ("event_time", "resource_id", "country_code", "duration")
+
 AGE_BAND_YEARS = 10
 PLAUSIBLE_AGES = (1, 119)
 

@@ -32,6 +32,10 @@ class BatchLog:
         markers = glob(self.spark, f"{self.path}/batch=*{_FINISHED}")
         return [marker.removesuffix(_FINISHED) for marker in markers]
 
+    def names(self) -> list[str]:
+        """The names of the finished batches as their folders spell them, oldest first."""
+        return [_batch_name(folder) for folder in self.folders()]
+
     def folder_of(self, batch: str) -> str | None:
         """Where the batch of this name lies, if it was finished."""
         return next((folder for folder in self.folders() if is_batch(folder, batch)), None)
@@ -69,7 +73,11 @@ class BatchLog:
 
 def is_batch(folder: str, batch: str) -> bool:
     """Whether a folder was written under the name ``batch``."""
-    return folder.rpartition("/batch=")[2].partition("-")[2] == label_of(batch)
+    return _batch_name(folder) == label_of(batch)
+
+
+def _batch_name(folder: str) -> str:
+    return folder.rpartition("/batch=")[2].partition("-")[2]
 
 
 def _batch_number(folder: str) -> int:

@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,19 +41,20 @@ def labels_in(rows: DataFrame, period: ColumnOrName) -> set[str]:
     return {row[0] for row in labels.collect()}
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for ``path``."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match ``pattern``, in order."""
-    file_system, located = _locate(spark, pattern)
+    file_system, located = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """``path`` as Spark spells it in a file's metadata."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     plain = file_system.makeQualified(located).toString()
-    return _locate(spark, plain)[1].toUri().toString()
+    return locate(spark, plain)[1].toUri().toString()

@@ -33,8 +33,9 @@ def start_top_ten_refresh(
 ) -> StreamingQuery:
     """Keep the daily top-ten reports under ``out`` in step with the feed."""
     spark, state = feed.sparkSession, f"{out}/state/top_ten"
-    versions = event_versions(spark, state)
-    sales = RunningTotals(BatchLog(spark, f"{state}/sales", CURRENT_SALES, "report_date"), "purchases")
+    versions = event_versions(spark, state, "process_time", "resource_id")
+    by_day = BatchLog(spark, f"{state}/sales", CURRENT_SALES, "report_date")
+    sales = RunningTotals(by_day, "purchases")
 
     def refresh(rows: DataFrame, batch: str) -> None:
         changes = versions.apply(batch, rows)

@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.workspace import temporary_results
+
 
 def start(
     stream: DataFrame,
@@ -18,10 +20,15 @@ def start(
 
     The query ends when it has caught up, unless ``every`` gives an interval such as "5 minutes".
     """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with temporary_results(rows.sparkSession):
+            handle(rows, f"{name}-{number}")
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
+        .foreachBatch(run_batch)
         .option("checkpointLocation", f"{out}/checkpoints/{name}")
         .trigger(**trigger)
         .start()

@@ -10,6 +10,7 @@ from tillroll.functions.numbers import total
 from tillroll.functions.times import received_date, start_of
 from tillroll.jobs import job
 from tillroll.operators.joins import narrow_to_keys
+from tillroll.operators.ordered import OrderedGroups
 from tillroll.operators.spans import assign_sessions
 from tillroll.schemas import LONG, TEXT, TIME, record
 from tillroll.sinks.batches import BatchLog
@@ -70,9 +71,12 @@ def _session_changes(spans: DataFrame) -> DataFrame:
         return F.struct(F.col(first_at).alias("first_at"), *amounts)
 
     idle = F.expr(f"INTERVAL {IDLE_MINUTES} MINUTES")
-    moves = F.array(entry("session_start", F.lit(1)), entry("first_at", -F.col("stored").cast("int")))
+    taken = -F.col("stored").cast("int")
+    moves = F.array(entry("session_start", F.lit(1)), entry("first_at", taken))
+    # A user has at most one burst and one stored session per slot, so no group needs slicing.
+    by_user = OrderedGroups(spans, ["user_id"], ["first_at", "stored"])
     return (
-        assign_sessions(spans, "user_id", "first_at", "last_at", idle, ["stored"])
+        assign_sessions(by_user, "last_at", idle)
         .select("user_id", "last_at", F.inline(moves))
         .groupBy("user_id", "first_at")
         .agg(

@@ -4,12 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillroll.sinks.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -37,6 +42,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _temporary_folders.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,6 +53,20 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
     return written, observation.get["measure"]
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that :func:`materialize` has created within it."""
+    created: list[str] = []
+    outer = _temporary_folders.set(created)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in created:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several writes use them; lost blocks are recomputed."""
