@@ -75,9 +75,9 @@ def sales_by_promotion(events: DataFrame, states: DataFrame) -> DataFrame:
         as_of_join(sales, versions, ["resource_id"], "received_at", "request_id")
         .groupBy("resource_id", "promotion")
         .agg(
-            F.sum("purchases").alias("purchases"),
+            F.count("*").alias("purchases"),
             F.count_distinct(received_date()).alias("selling_days"),
-            money_total("revenue").alias("revenue"),
+            money_total("price").alias("revenue"),
         )
     )
     per_day = ratio("purchases", "selling_days").alias("purchases_per_day")
