@@ -1,104 +1,98 @@
-"""Strict reading of JSON objects, with one ``from_json`` per row.
+"""Strict reading of JSON objects, with one parse per row.
 
-On its own ``from_json`` is too forgiving for validation. It reads ``"5"`` and ``5`` alike and a
-null like a missing key, and it respells numbers: ``0.0001`` becomes ``1.0E-4``. So before the
-parse, each member that is no string gets a note with its first token as it was written::
-
-    {"id": "a", "price": 4.50}   becomes   {"id": "a", "price#token":"4.50","price": 4.50}
+Texts are parsed to Spark's variant type, which unlike ``from_json`` tells ``"5"`` from ``5`` and
+a null from a missing key. A schema then says which keys are read, and as what.
 """
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import StructType
 
-from tillroll.schemas import FLAG, INT, TEXT, column_name, record
+from tillroll.schemas import FLAG, INT, TEXT, column_name
 
-_TOKEN = "#token"
-# Within a string every quote follows a backslash, so this matches nothing but whole keys.
-_KEY_BEFORE_TOKEN = r'"(?<!\\")(\w++)"(?=\s*:\s*([\[{]|[-+.\w]+))'
-_NOTE = rf'"\w+{_TOKEN}":"[^"]*",'
-_LONG_INTEGER = r"(:\s*-?[1-9]\d{17})\d+(?=\s*[,}])"
+_WHITE_SPACE = " \t\r\n"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+_LONG_INTEGER = r'("\s*:\s*-?[1-9]\d{17})\d+'
 
-_END = "#end"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+# No sender can know this word, so no text can pretend to have ended.
+_END = secrets.token_hex(8)
 
 
 @dataclass(frozen=True)
 class Document:
-    """Typed access to the top-level keys of a parsed object. Keys compare exactly."""
+    """Typed access to the top-level keys of the object at ``path`` in a variant."""
 
-    members: Column
+    variant: Column
+    path: str = "$"
 
     def is_object(self) -> Column:
         """Whether the text was one JSON object and nothing else."""
-        return self.members.isNotNull()
+        return self.variant.isNotNull()
 
     def has(self, key: str) -> Column:
-        """Whether the key is there, even with a null value."""
-        return F.coalesce(self.members[key], self._token(key)).isNotNull()
+        """Whether the key is there, even with a null value. Keys compare exactly."""
+        return self._get(key, "variant").isNotNull()
 
     def is_null(self, key: str) -> Column:
         """Whether the key is absent or null."""
-        return self.members[key].isNull()
+        return self.text(key).isNull()
 
     def is_int32_or_null(self, key: str) -> Column:
         """Whether the value fits a nullable 32-bit integer column."""
-        return self.is_null(key) | self.int32(key).isNotNull()
-
-    def is_filled_string(self, key: str) -> Column:
-        """Whether the value is a JSON string of at least one character."""
-        return ~self.is_null(key) & self._token(key).isNull() & (self.members[key] != "")
+        return self.int32(key).isNotNull() | self.is_null(key)
 
     def text(self, key: str) -> Column:
         """A string's content, or the JSON text of any other value; null if absent or null."""
-        member, token = self.members[key], self._token(key)
-        # As a lambda, this rare case keeps the generated code short enough for the JIT compiler.
-        nested = F.transform(F.array(member), lambda json: F.regexp_replace(json, _NOTE, ""))[0]
-        return (
-            F.when(token.isNull(), member)
-            .when(token.isin("[", "{"), nested)
-            .when(token != "null", token)
-        )
+        return self._get(key, "string")
+
+    def string(self, key: str) -> Column:
+        """The value if it is a JSON string."""
+        return self._get_if(key, "STRING", "string")
 
     def int32(self, key: str) -> Column:
         """The value if it is written without quotes, dot or exponent and fits 32 bits."""
-        return self._token(key).try_cast("int")
+        return self._get_if(key, "BIGINT", "int")
 
     def boolean(self, key: str) -> Column:
         """The value if it is a JSON boolean."""
-        token = self._token(key)
-        return F.when(token.isin("true", "false"), token == "true")
+        return self._get_if(key, "BOOLEAN", "boolean")
 
     def elements(self, key: str) -> Column:
-        """The members of each element of an array, null for elements that are no objects.
-
-        Null where the value is no array.
-        """
-        array = F.try_parse_json(F.when(self._token(key) == "[", self.members[key]))
-        return F.try_variant_get(array, "$", "array<map<string,string>>")
+        """The value as an array of variants if it is a JSON array."""
+        return self._get(key, "array<variant>")
 
     def columns(self, schema: StructType) -> list[Column]:
         """One snake-case column per field of ``schema``; values of another type give null."""
         readers = {TEXT: self.text, INT: self.int32, FLAG: self.boolean}
         return [readers[key.dataType](key.name).alias(column_name(key.name)) for key in schema]
 
-    def _token(self, key: str) -> Column:
-        return self.members[key + _TOKEN]
+    def _get(self, key: str, kind: str) -> Column:
+        return F.try_variant_get(self.variant, f"{self.path}.{key}", kind)
+
+    def _get_if(self, key: str, sent_as: str, kind: str) -> Column:
+        was_sent_so = F.schema_of_variant(self._get(key, "variant")) == sent_as
+        return F.when(was_sent_so, self._get(key, kind))
+
 
+def text_keys(schema: StructType) -> list[str]:
+    """The keys of a document that are read as text."""
+    return [key.name for key in schema if key.dataType == TEXT]
 
-def parse_documents(rows: DataFrame, text: str, keys: Sequence[str]) -> tuple[DataFrame, Document]:
-    """Parse the column ``text``; returns the rows and the accessor for these keys of it."""
-    noted = F.regexp_replace(text, _KEY_BEFORE_TOKEN, f'"$1{_TOKEN}":"$2","$1"')
-    fields = [*keys, *[key + _TOKEN for key in keys], _END]
-    rows, members = _parse_object(rows, noted, record(**dict.fromkeys(fields, TEXT)))
-    return rows, Document(members)
+
+def parse_documents(
+    rows: DataFrame, text: str, as_text: Collection[str]
+) -> tuple[DataFrame, Document]:
+    """Parse the column ``text``; returns the rows and the accessor for their documents.
+
+    Numbers under the keys ``as_text`` are put in quotes first, so that ``4.50`` keeps its spelling.
+    """
+    # Looking for a digit before looking at the key makes the search twice as fast.
+    member = rf'"(?=\s*:\s*[-\d])(?<="(?:{"|".join(as_text)})")(\s*:\s*)({_NUMBER})'
+    return _parse_object(rows, text, F.regexp_replace(text, member, '"$1"$2"'))
 
 
 def parse_key_types(rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
@@ -107,37 +101,41 @@ def parse_key_types(rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
     The types are string, integer, float, boolean, null, array and object.
     """
     # An integer beyond 64 bits would be read as a decimal; its first digits tell the same type.
-    shortened = F.regexp_replace(text, _LONG_INTEGER, "$1")
-    rows, members = _parse_object(rows, shortened, MapType(TEXT, VariantType()))
+    rows, document = _parse_object(rows, text, F.regexp_replace(text, _LONG_INTEGER, "$1"))
+    members = F.try_variant_get(document.variant, document.path, "map<string,variant>")
+    return rows, F.transform_values(members, lambda _, value: _json_type(value))
 
-    def json_type(_: Column, value: Column) -> Column:
-        name = F.schema_of_variant(value)
-        return (
-            F.when(name == "STRING", "string")
-            .when(name == "BIGINT", "integer")
-            .when(name == "BOOLEAN", "boolean")
-            .when(name == "VOID", "null")
-            .when(name.startswith("ARRAY"), "array")
-            .when(name.startswith("OBJECT"), "object")
-            .otherwise("float")
-        )
 
-    return rows, F.transform_values(members, json_type)
+def _json_type(value: Column) -> Column:
+    name = F.schema_of_variant(value)
+    return (
+        F.when(name == "STRING", "string")
+        .when(name == "BIGINT", "integer")
+        .when(name == "BOOLEAN", "boolean")
+        .when(name == "VOID", "null")
+        .when(name.startswith("ARRAY"), "array")
+        .when(name.startswith("OBJECT"), "object")
+        .otherwise("float")
+    )
 
 
-def _parse_object(rows: DataFrame, text: Column, members: DataType) -> tuple[DataFrame, Column]:
-    """The rows and their parsed object, which is null unless ``text`` is exactly one.
+def _parse_object(rows: DataFrame, text: str, prepared: Column) -> tuple[DataFrame, Document]:
+    """The rows and their document, which is null unless ``text`` is exactly one object.
 
-    The parser ignores what follows a complete value. Inside an array it must read on, and an end
-    marker comes second only if nothing stood between.
+    The parser ignores what follows a complete value. Inside an array it must read on, and the
+    end word comes second only if nothing stood between.
     """
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(wrapped, record(pair=ArrayType(members), error=TEXT), _STRICT)
-    # Filters are not pushed below a generator, so no use of the result repeats the parse.
-    rows = rows.select("*", F.explode(F.array(parsed)).alias("_parsed"))
-    is_whole = F.isnull("_parsed.error") & F.get("_parsed.pair", 1)[_END].isNotNull()
-    rows = rows.withColumn("_members", F.when(is_whole, F.get("_parsed.pair", 0)))
-    return rows.drop("_parsed"), F.col("_members")
+    opens_object = F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
+    pair = F.try_parse_json(F.concat(F.lit("["), prepared, F.lit(f',"{_END}"]')))
+    rows = _computed_once(rows, "_pair", F.when(opens_object, pair))
+    is_whole = F.try_variant_get("_pair", "$[1]", "string") == _END
+    rows = _computed_once(rows, "_pair", F.when(is_whole, F.col("_pair")))
+    return rows, Document(F.col("_pair"), "$[0]")
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Filters are not pushed below a generator, so no use of the column repeats its work."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def to_document(schema: StructType) -> Column:

@@ -22,7 +22,7 @@ def read_envelope_files(spark: SparkSession, path: str) -> DataFrame:
 
 def open_envelopes(responses: DataFrame) -> DataFrame:
     """Add ``content``, which is null unless the body is an object with such an array."""
-    parsed, document = parse_documents(responses, "body", ["content"])
+    parsed, document = parse_documents(responses, "body", CATEGORY_DOCUMENT.names)
     return parsed.select(*responses.columns, document.elements("content").alias("content"))
 
 

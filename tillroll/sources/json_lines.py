@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.documents import parse_documents
+from tillroll.functions.documents import parse_documents, text_keys
 from tillroll.schemas import TEXT
 
 
@@ -22,7 +22,7 @@ def read_json_lines(spark: SparkSession, path: str, document: StructType) -> Dat
     row = F.monotonically_increasing_id().alias("row")
     line_no = F.struct(file, "_metadata.file_block_start", row).alias("line_no")
     lines = spark.read.text(path).select(line_no, "value").where(F.col("value").rlike(r"\S"))
-    parsed, line = parse_documents(lines, "value", document.names)
+    parsed, line = parse_documents(lines, "value", text_keys(document))
     columns = line.columns(document)
     typed = [
         line.is_null(key.name) | value.isNotNull()

@@ -1,26 +1,23 @@
 """The three endpoints, and the validation of the raw bodies sent to them."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.functions.documents import Document, parse_documents
+from tillroll.functions.documents import parse_documents, text_keys
 from tillroll.functions.times import in_utc
 from tillroll.schemas import EVENT_DOCUMENT, RESOURCE_DOCUMENT, USER_DOCUMENT, columns_of
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """What an endpoint requires of a body, and the column by which it stores it."""
+    """The keys that an endpoint requires of a body, and the column by which it stores it."""
 
     name: str
     document: StructType
     key: str
-    check: Callable[[Document], Column]
-    failure: str
 
     @property
     def table(self) -> str:
@@ -31,32 +28,32 @@ class Endpoint:
         return list(columns_of(self.document))
 
 
-EVENTS = Endpoint(
-    "event", EVENT_DOCUMENT, "event_id", lambda doc: doc.is_int32_or_null("duration"), "bad_duration"
-)
-RESOURCES = Endpoint(
-    "resource", RESOURCE_DOCUMENT, "id", lambda doc: doc.is_filled_string("id"), "bad_key"
-)
-USERS = Endpoint(
-    "user", USER_DOCUMENT, "email", lambda doc: doc.is_filled_string("email"), "bad_key"
-)
+EVENTS = Endpoint("event", EVENT_DOCUMENT, "event_id")
+RESOURCES = Endpoint("resource", RESOURCE_DOCUMENT, "id")
+USERS = Endpoint("user", USER_DOCUMENT, "email")
 ENDPOINTS = (EVENTS, RESOURCES, USERS)
 
 
 def screen(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Every request with its typed values and, if it is rejected, the first reason that applies.
 
-    A required key may be null but not absent. Keys that the endpoint does not store are dropped,
-    and only rejected requests keep their body.
+    A required key may be null but not absent. An event's duration must be null or an integer, and
+    the key of a resource or user a string that is not empty. Keys that the endpoint does not store
+    are dropped, and only rejected requests keep their body.
     """
-    parsed, document = parse_documents(requests, "body", endpoint.document.names)
+    as_text = [key for key in text_keys(endpoint.document) if key != endpoint.key]
+    parsed, document = parse_documents(requests, "body", as_text)
+    if endpoint == EVENTS:
+        bad_value = F.when(~document.is_int32_or_null("duration"), "bad_duration")
+    else:
+        bad_value = F.when(F.coalesce(document.string(endpoint.key), F.lit("")) == "", "bad_key")
     absent = [F.when(~document.has(key), key) for key in endpoint.document.names]
     parsed = parsed.withColumn("_missing", F.concat_ws(",", *absent))
     missing = F.when(document.is_object() & (F.col("_missing") != ""), F.col("_missing"))
     reason = (
         F.when(~document.is_object(), "not_json_object")
-        .when(missing.isNotNull(), "missing_keys")
-        .when(~endpoint.check(document), endpoint.failure)
+        .when(F.col("_missing") != "", "missing_keys")
+        .otherwise(bad_value)
     )
     screened = parsed.select(
         *requests.columns,
