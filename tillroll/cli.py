@@ -27,6 +27,7 @@ from tillroll.sources.requests import RESOURCES, USERS, read_inbox
 from tillroll.sources.tables import read_as, stream_as
 from tillroll.streaming.landing import start_landing
 from tillroll.streaming.runner import await_all
+from tillroll.workspace import temporary_results
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -41,7 +42,8 @@ def _objects(spark: SparkSession, args: Arguments) -> DataFrame | None:
 
 
 def _dump(spark: SparkSession, args: Arguments, dataset: str, path: str) -> DataFrame:
-    return load_dump(spark, dataset, path, f"{args.out}/quarantine")
+    numbered = dataset != "usage_events"
+    return load_dump(spark, dataset, path, f"{args.out}/quarantine", numbered)
 
 
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -142,7 +144,8 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 def run(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run any job over a folder of tables."""
     function = all_jobs()[args.job]
-    return function(spark, args.tables, **{o.name: getattr(args, o.name) for o in _options(function)})
+    options = {option.name: getattr(args, option.name) for option in _options(function)}
+    return function(spark, args.tables, **options)
 
 
 def _options(function: Callable) -> list[inspect.Parameter]:
@@ -205,12 +208,14 @@ def _add_ingest_commands(commands) -> None:
     documents.add_argument("table", choices=["resources", "users"])
     documents.add_argument("--start-as", help="Parquet documents that a new table begins with")
     for parser in (events, documents):
-        _one_of(parser, requests="Parquet table of requests", inbox="folder of <number>.json bodies")
+        _one_of(parser, requests="Parquet table of requests", inbox="folder of <number>.json files")
         parser.add_argument("--store", required=True, help="folder of the store")
         parser.add_argument("--stream", action="store_true", help="read only files not seen yet")
         parser.add_argument("--every", help="keep streaming at an interval such as '5 minutes'")
 
-    for parser in (_add_command(commands, merge_sales), _add_command(commands, restate_usage)):
+    restating = _add_command(commands, restate_usage)
+    _add_result(restating)
+    for parser in (_add_command(commands, merge_sales), restating):
         parser.add_argument("--feed", required=True, help="Parquet table of the load's events")
         parser.add_argument("--name", required=True, help="a load of the same name counts once")
         parser.add_argument("--out", required=True, help="folder that is kept between loads")
@@ -262,10 +267,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one."""
     args = build_parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or session_builder("tillroll").getOrCreate()
-    result = args.command(spark, args)
-    if result is None:
-        return
-    if args.result:
-        result.write.parquet(args.result)
-    else:
-        result.show(truncate=40)
+    with temporary_results(spark):
+        result = args.command(spark, args)
+        if result is None:
+            return
+        if args.result:
+            result.write.parquet(args.result)
+        else:
+            result.show(truncate=40)

@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The least nodes themselves are not listed. This alternates the large-star and small-star steps
     of Kiveris et al. (2014), which flatten a chain in logarithmically many steps.
     """
-    ends = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
+    ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     links = materialize(ends.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _are_stars(links):
         links = materialize(_small_star(_large_star(links), like=links), "links")
@@ -49,28 +49,44 @@ def _are_stars(links: DataFrame) -> bool:
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Add the weighted PageRank ``score`` to ``nodes``, which has one row per ``node``.
 
-    ``edges`` has ``source``, ``target`` and ``weight``; both inputs are read more than once. A
-    node without outgoing edges passes its score evenly to all. Since scores add up to 1, all that
-    does not flow along edges is the same for every node, and only the flows need to be kept.
+    ``edges`` has ``source``, ``target`` and ``weight`` and is read more than once. A node without
+    outgoing edges passes its score evenly to all. Since scores add up to 1, all that does not flow
+    along edges is the same for every node, and only the flows need to be kept.
     """
-    count = max(nodes.count(), 1)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = lookup(edges, outgoing, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
+    # The steps join and shuffle numbers, which is cheaper than names.
+    nodes, count = materialize_measuring(
+        nodes.withColumn("number", F.monotonically_increasing_id()), "nodes", F.count("*")
     )
-    hubs = Salting.measure(edges, ["source"])
+    count = max(count, 1)
+    shares = materialize(_numbered_shares(nodes, edges), "edges")
+    hubs = Salting.measure(shares, ["number"])
     keys = hubs.join_keys
     # The edges are partitioned and sorted once; each step shuffles only the flows.
     with cached(hubs.spread(shares).repartition(*keys).sortWithinPartitions(*keys)) as shares:
-        even, flows = 1 / count, edges.limit(0).select("source", F.lit(0.0).alias("flow"))
+        even, flows = 1 / count, nodes.limit(0).select("number", F.lit(0.0).alias("flow"))
         for _ in range(iterations):
-            passed = (even + F.zeroifnull("flow")) * F.col("share")
+            # With ``even`` outside the sums, the code compiled for the edges serves every step.
+            passed = even * F.sum("share") + total(F.col("flow") * F.col("share"))
             arriving = (
                 shares.join(hubs.replicate(flows), keys, "left")
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.sum(passed).alias("flow"))
+                .groupBy(F.col("to").alias("number"))
+                .agg((damping * passed).alias("flow"))
             )
             flows, flowing = materialize_measuring(arriving, "flows", total("flow"))
             even = (1 - flowing) / count
-    scored = nodes.join(flows.withColumnRenamed("source", "node"), "node", "left")
-    return scored.withColumn("score", even + F.zeroifnull("flow")).drop("flow")
+    scored = nodes.join(flows, "number", "left")
+    return scored.withColumn("score", even + F.zeroifnull("flow")).drop("number", "flow")
+
+
+def _numbered_shares(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``share`` of its score that node ``number`` passes ``to`` another."""
+    sources = (
+        edges.groupBy("source")
+        .agg(F.sum("weight").alias("outgoing"))
+        .join(nodes.select(F.col("node").alias("source"), "number"), "source")
+    )
+    targets = nodes.select(F.col("node").alias("target"), F.col("number").alias("to"))
+    leaving = lookup(edges, sources, ["source"])
+    return lookup(leaving, targets, ["target"], like=edges).select(
+        "number", "to", (F.col("weight") / F.col("outgoing")).alias("share")
+    )

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import join_groups
 
 
-def with_share_totals(rows: DataFrame, period: str, item: str, area: str, measure: str) -> DataFrame:
+def with_share_totals(
+    rows: DataFrame, period: str, item: str, area: str, measure: str
+) -> DataFrame:
     """Sum ``measure`` per period, item and area, and attach the three wider sums.
 
     They are ``item_total``, ``area_total`` and ``period_total``, all within the period. Null keys

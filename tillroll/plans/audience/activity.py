@@ -63,9 +63,8 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     return (
         cohorts.select("*", F.posexplode(weeks).alias("weeks_later", "week"))
         .join(active, ["cohort_week", "week"], "left")
-        .select(
-            "cohort_week", "weeks_later", "cohort_users", F.zeroifnull("users").alias("active_users")
-        )
+        .withColumn("active_users", F.zeroifnull("users"))
+        .select("cohort_week", "weeks_later", "cohort_users", "active_users")
         .withColumn("retention_percent", percent_of("active_users", "cohort_users"))
     )
 

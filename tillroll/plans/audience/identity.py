@@ -23,7 +23,8 @@ def persons(profiles: DataFrame) -> DataFrame:
     components = connected_components(lookup(identified, least, ["id"]).select("node", "least"))
 
     person = F.coalesce("component", "node").alias("person")
-    placed = materialize(lookup(addresses, components, ["node"]).select("email", "id", person), "persons")
+    placed = lookup(addresses, components, ["node"]).select("email", "id", person)
+    placed = materialize(placed, "persons")
     summary = placed.groupBy("person").agg(
         F.min("email").alias("person_email"),
         F.count("*").alias("profiles"),

@@ -39,7 +39,8 @@ def _listings(responses: DataFrame) -> DataFrame:
 def change_log(responses: DataFrame) -> DataFrame:
     """The categories that each usable fetch adds, removes or changes against the one before."""
     fetches = materialize(snapshots(responses).select("fetch_id"), "fetches")
-    succession = OrderedGroups.of(fetches, [], ["fetch_id"]).with_columns(next=following("fetch_id"))
+    in_order = OrderedGroups.of(fetches, [], ["fetch_id"])
+    succession = in_order.with_columns(next=following("fetch_id"))
     listing, nothing = F.struct("name", "rate"), F.lit(None)
     # A listing is the new side of its own fetch and the old side of the next.
     sides = F.array(

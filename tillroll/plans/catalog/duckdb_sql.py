@@ -6,7 +6,8 @@ RESOURCE_HISTORY = f"""
 WITH changes AS (
     SELECT *, to_json([name, category_id, provider_id, promotion::VARCHAR]) AS state
     FROM {sql.RESOURCE_STATES}
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY request_id NULLS FIRST))
+    QUALIFY state IS DISTINCT FROM
+        lag(state) OVER (PARTITION BY id ORDER BY request_id NULLS FIRST))
 SELECT id, row_number() OVER resource AS version, name, category_id, provider_id, promotion,
     received_at AS valid_from, lead(received_at) OVER resource AS valid_to,
     lead(id) OVER resource IS NULL AS is_current
@@ -29,7 +30,8 @@ earlier AS (
     SELECT next_id AS fetch_id, raw_id, name, rate, present
     FROM listings JOIN succession USING (fetch_id) WHERE next_id IS NOT NULL)
 SELECT fetch_id, raw_id,
-    CASE WHEN o.present IS NULL THEN 'added' WHEN n.present IS NULL THEN 'removed' ELSE 'changed' END
+    CASE WHEN o.present IS NULL THEN 'added' WHEN n.present IS NULL THEN 'removed'
+        ELSE 'changed' END
         AS change,
     o.name AS old_name, n.name AS new_name, o.rate AS old_rate, n.rate AS new_rate
 FROM earlier o FULL JOIN listings n USING (fetch_id, raw_id)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.times import received_before
 from tillroll.jobs import job
 from tillroll.plans.charts.top_sellers import CHART_SIZE, category_charts, daily_sales
@@ -63,8 +64,11 @@ def publish_from_bucket(
 ) -> None:
     """Publish from the bucket's documents; objects that are no events are quarantined."""
     sales, unreadable = summarize_objects(objects, daily_sales)
-    write_snapshot(unreadable, f"{out}/quarantine/objects")
-    publish_top_ten(sales, catalog, categories, out, day, k)
+    side_by_side(
+        objects.sparkSession,
+        lambda: write_snapshot(unreadable, f"{out}/quarantine/objects"),
+        lambda: publish_top_ten(sales, catalog, categories, out, day, k),
+    )
 
 
 def publish_from_feed(
@@ -102,10 +106,13 @@ def requests_to_top_ten(spark: SparkSession, tables_dir: str, out: str | None =
     Run again with the same ``out`` after a stop, it skips the writes that were finished.
     """
     out = out or new_folder(spark, "daily")
-    events = land_events(read_table(spark, tables_dir, EVENTS.table), out)
     stored = read_table(spark, tables_dir, "resource_docs")
     requests = read_table(spark, tables_dir, RESOURCES.table)
-    catalog = upsert_documents(RESOURCES, stored, requests, out)
+    events, catalog = side_by_side(
+        spark,
+        lambda: land_events(read_table(spark, tables_dir, EVENTS.table), out),
+        lambda: upsert_documents(RESOURCES, stored, requests, out),
+    )
     sales = daily_sales(events.current("process_time", "resource_id"))
     charts = category_charts(sales, clean_catalog(catalog), read_categories(spark, tables_dir))
     charts = write_snapshot(charts, f"{out}/charts")

@@ -4,7 +4,10 @@ from tillroll.plans import duckdb_sql as sql
 
 
 def counted_charts(
-    events: str, resources: str = "resource_docs", categories: str = sql.LISTED_CATEGORIES
+    events: str,
+    resources: str = "resource_docs",
+    categories: str = sql.LISTED_CATEGORIES,
+    period: str = "left(process_time, 10)",
 ) -> str:
     return f"""
 SELECT report_date,
@@ -12,9 +15,8 @@ SELECT report_date,
         ORDER BY purchases DESC NULLS LAST)::INT AS position,
     category_id, category_name, resource_id, r.name AS resource_name, purchases
 FROM (
-    SELECT left(process_time, 10) AS report_date, resource_id,
-        nullif(count(resource_id), 0) AS purchases
-    FROM {events} WHERE process_time IS NOT NULL GROUP BY ALL)
+    SELECT {period} AS report_date, resource_id, nullif(count(resource_id), 0) AS purchases
+    FROM {events} WHERE report_date IS NOT NULL GROUP BY ALL)
 LEFT JOIN {resources} r ON r.id = resource_id LEFT JOIN {categories} USING (category_id)
 QUALIFY position <= 10
 """
@@ -26,6 +28,11 @@ def published_charts(events: str, categories: str = sql.LISTED_CATEGORIES) -> st
 
 TOP_SELLERS_DAILY = counted_charts("usage_events")
 
+TOP_SELLERS_MONTHLY = f"""
+SELECT * RENAME (report_date AS report_month)
+FROM ({counted_charts("usage_events", period="left(event_time, 7)")})
+"""
+
 _NEWEST_LINES = f"""(FROM {sql.SNAPSHOT_LINES}
     WHERE fetch_id = (SELECT max(fetch_id) FROM {sql.SNAPSHOTS}))"""
 
@@ -50,11 +57,13 @@ SELECT report_month, country_code, resource_id, r.name AS resource_name, purchas
 FROM world LEFT JOIN resource_docs r ON r.id = resource_id QUALIFY position <= 10
 """
 
-_CALENDAR = f"""
+
+def _calendar(events: str) -> str:
+    return f"""
 sales AS (
     SELECT {sql.real_date("left(process_time, 10)")} AS report_date, category_id, resource_id,
         count(*) AS purchases
-    FROM usage_events LEFT JOIN resource_docs ON id = resource_id
+    FROM {events} LEFT JOIN resource_docs ON id = resource_id
     WHERE resource_id IS NOT NULL AND report_date IS NOT NULL GROUP BY ALL),
 days AS (SELECT report_date, sum(purchases)::BIGINT AS day_total FROM sales GROUP BY ALL),
 charts AS (
@@ -62,6 +71,9 @@ charts AS (
         AS position
     FROM sales QUALIFY position <= 10)"""
 
+
+_CALENDAR = _calendar("usage_events")
+
 TOP_SELLERS_TRAILING_WEEK = f"""
 WITH {_CALENDAR},
 weeks AS (
@@ -69,8 +81,8 @@ weeks AS (
         sum(if(s.report_date = d.report_date, purchases, 0))::BIGINT AS day_purchases
     FROM days d JOIN sales s ON s.report_date BETWEEN d.report_date - 6 AND d.report_date
     GROUP BY ALL)
-SELECT *, dense_rank() OVER (PARTITION BY report_date, category_id ORDER BY week_purchases DESC)::INT
-    AS position
+SELECT *, dense_rank() OVER (
+    PARTITION BY report_date, category_id ORDER BY week_purchases DESC)::INT AS position
 FROM weeks QUALIFY position <= 10
 """
 
@@ -87,6 +99,14 @@ SELECT report_date, coalesce(c.category_id, e.category_id) AS category_id, resou
 FROM charts c FULL JOIN earlier e USING (report_date, resource_id)
 """
 
+TOP_TEN_REPEAT_IMPACT = f"""
+WITH a AS (WITH {_CALENDAR} FROM charts), b AS (WITH {_calendar(sql.CURRENT_EVENTS)} FROM charts)
+SELECT report_date, coalesce(a.category_id, b.category_id) AS category_id, resource_id, a.position,
+    b.position AS position_counted_once
+FROM a FULL JOIN b USING (report_date, resource_id)
+WHERE a.position IS DISTINCT FROM b.position
+"""
+
 TOP_TEN_ARCHIVE_STREAKS = f"""
 WITH {_CALENDAR},
 marked AS (

@@ -12,7 +12,7 @@ from tillroll.operators.joins import join_groups
 from tillroll.plans.charts.daily_job import TOP_TEN
 from tillroll.plans.charts.top_sellers import calendar_charts, calendar_sales
 from tillroll.schemas import INT, TEXT, record
-from tillroll.sources.dimensions import read_catalog, read_feed
+from tillroll.sources.dimensions import current_events, read_catalog, read_feed
 from tillroll.workspace import materialize, new_folder
 
 POSITION_ARCHIVE = replace(
@@ -42,10 +42,25 @@ def day_to_day_moves(charts: DataFrame) -> DataFrame:
     )
 
 
+def moves_without_repeats(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The chart entries whose position changes if each event counts once, in its last version."""
+    once = calendar_charts(current_events(feed, "process_time", "resource_id"), catalog)
+    once = once.withColumnRenamed("position", "position_counted_once")
+    positions = ["position", "position_counted_once"]
+    return (
+        calendar_charts(feed, catalog)
+        .unionByName(once, allowMissingColumns=True)
+        .groupBy("report_date", "category_id", "resource_id")
+        .agg(*[F.max(name).alias(name) for name in positions])
+        .where(~F.equal_null(*positions))
+    )
+
+
 def streaks(archive: DataFrame) -> DataFrame:
     """Each resource's unbroken runs of calendar days in the published charts."""
     day = F.col("day")
-    entries = archive.withColumn("day", real_date("report_date")).dropna(subset=["day", "resource_id"])
+    dated = archive.withColumn("day", real_date("report_date"))
+    entries = dated.dropna(subset=["day", "resource_id"])
     # A resource has one entry a day at most, and within a run the day and its number rise alike.
     nth = F.row_number().over(Window.partitionBy("resource_id").orderBy(day))
     return (
@@ -87,8 +102,8 @@ def spikes(
     seen = F.col("purchases").cast("decimal(19,0)") * F.col("prior_total")
     usual = (F.col("prior_purchases") + 1).cast("decimal(19,0)") * F.col("day_total")
     return (
-        join_groups(candidates.where(F.col("purchases") >= min_purchases), platform, ["report_date"])
-        .where(seen >= usual * min_lift)
+        join_groups(candidates, platform, ["report_date"])
+        .where((F.col("purchases") >= min_purchases) & (seen >= usual * min_lift))
         .select(
             "report_date",
             "resource_id",
@@ -108,6 +123,12 @@ def top_ten_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return day_to_day_moves(materialize(charts, "charts"))
 
 
+@job
+def top_ten_repeat_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The places in the daily top ten that replays, retries and corrections have changed."""
+    return moves_without_repeats(read_feed(spark, tables_dir), read_catalog(spark, tables_dir))
+
+
 @job
 def top_ten_archive_streaks(
     spark: SparkSession, tables_dir: str, out: str | None = None

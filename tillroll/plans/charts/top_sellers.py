@@ -49,7 +49,8 @@ def category_charts(
     counted = sales.where(F.col(period).isNotNull()).withColumn(
         "purchases", F.when(F.col("resource_id").isNotNull(), F.col("purchases"))
     )
-    chart = top_k_per_group(with_category(counted, catalog), [period, "category_id"], "purchases", k)
+    placed = with_category(counted, catalog)
+    chart = top_k_per_group(placed, [period, "category_id"], "purchases", k)
     return (
         chart.join(catalog.select("resource_id", "resource_name"), "resource_id", "left")
         .join(categories, "category_id", "left")
@@ -97,7 +98,8 @@ def trailing_charts(
     by_resource = sales.repartition("resource_id").join(catalog, "resource_id", "left")
     windows = (
         by_resource.withColumn("age", F.explode(F.lit(list(range(days)))))
-        .groupBy(F.date_add("report_date", "age").alias("report_date"), "category_id", "resource_id")
+        .withColumn("report_date", F.date_add("report_date", "age"))
+        .groupBy("report_date", "category_id", "resource_id")
         .agg(
             F.sum("purchases").alias("week_purchases"),
             total(F.when(F.col("age") == 0, F.col("purchases"))).alias("day_purchases"),
@@ -119,6 +121,19 @@ def top_sellers_daily(spark: SparkSession, tables_dir: str, k: int = CHART_SIZE)
     )
 
 
+@job
+def top_sellers_monthly(spark: SparkSession, tables_dir: str, k: int = CHART_SIZE) -> DataFrame:
+    """The best-selling resources of each category over each month of the usage reports."""
+    by_month = read_feed(spark, tables_dir).groupBy(report_month(), "resource_id")
+    return category_charts(
+        by_month.agg(F.count("*").alias("purchases")),
+        read_catalog(spark, tables_dir),
+        read_categories(spark, tables_dir),
+        k,
+        period="report_month",
+    )
+
+
 @job
 def top_sellers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each country's monthly best sellers, and how they rank worldwide."""

@@ -4,6 +4,8 @@ Those modules state what the queries return, as plainly as possible, in SQL over
 the tables. The tests run them in DuckDB and compare; no job uses them.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from tillroll.schemas import EVENT_DOCUMENT, RESOURCE_DOCUMENT, USER_DOCUMENT
 
 
@@ -43,13 +45,14 @@ def utc_time(text: str) -> str:
 
 
 def folded(text: str) -> str:
-    return f"translate(trim({text}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 def parsed(table: str, text: str = "body") -> str:
     """The table with ``doc``, which is null unless the text is a JSON object."""
     return f"""(SELECT *, CASE WHEN json_valid({text})
-        THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text}::JSON END END AS doc FROM {table})"""
+        THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text}::JSON END END AS doc
+    FROM {table})"""
 
 
 def int32(key: str) -> str:

@@ -1,12 +1,13 @@
 """JSON-lines dumps of events, resources, categories and users, with control totals."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.documents import to_document
 from tillroll.functions.numbers import total
 from tillroll.schemas import TABLES, json_key, record
@@ -31,9 +32,15 @@ def write_dump(rows: DataFrame, dataset: str, folder: str) -> None:
     rows.select(to_document(line_schema(dataset))).write.text(folder)
 
 
-def load_dump(spark: SparkSession, dataset: str, path: str, quarantine: str) -> DataFrame:
-    """The lines at ``path`` that fit the dataset's schema; the others are quarantined."""
-    lines = materialize(read_json_lines(spark, path, line_schema(dataset)), dataset)
+def load_dump(
+    spark: SparkSession, dataset: str, path: str, quarantine: str, numbered: bool = False
+) -> DataFrame:
+    """The lines at ``path`` that fit the dataset's schema; the others are quarantined.
+
+    ``numbered`` adds ``line_no``, for dumps in which a later line replaces an earlier one.
+    """
+    lines = read_json_lines(spark, path, line_schema(dataset))
+    lines = materialize(lines if numbered else lines.drop("line_no"), dataset)
     fits = F.col("misfit").isNull()
     write_snapshot(lines.where(~fits).select("misfit.*"), f"{quarantine}/{dataset}")
     return lines.where(fits).drop("misfit")
@@ -65,5 +72,5 @@ def _cells(dataset: str, rows: DataFrame) -> DataFrame:
 
 def load_dumps(spark: SparkSession, paths: Mapping[str, str], quarantine: str) -> DataFrame:
     """Load the dump of each dataset in ``paths`` and return the control totals."""
-    loaded = {name: load_dump(spark, name, path, quarantine) for name, path in paths.items()}
-    return control_totals({name: rows.drop("line_no") for name, rows in loaded.items()})
+    loads = [partial(load_dump, spark, name, path, quarantine) for name, path in paths.items()]
+    return control_totals(dict(zip(paths, side_by_side(spark, *loads))))

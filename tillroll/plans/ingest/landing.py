@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.numbers import amount
 from tillroll.functions.times import day_of, report_month
 from tillroll.jobs import job
@@ -52,15 +53,18 @@ class Store:
     def land(self, requests: DataFrame, batch: str | None = None) -> None:
         """Validate, store, quarantine and acknowledge; a rerun does only the steps still open.
 
-        Acknowledging comes last, so that nothing is acknowledged before it is stored.
+        Storing comes first, so that nothing is acknowledged before it is safe.
         """
         batch = batch or name_batch(requests)
         with cached(screen(requests, self.endpoint)) as screened:
             valid = accepted(screened)
             self._store(batch, valid)
-            self.quarantine.upsert(batch, rejected(screened), unique=True)
             receipts = valid.withColumn("external_id", F.col(self.endpoint.key))
-            self.acknowledgements.upsert(batch, receipts, unique=True)
+            side_by_side(
+                self.spark,
+                lambda: self.quarantine.upsert(batch, rejected(screened), unique=True),
+                lambda: self.acknowledgements.upsert(batch, receipts, unique=True),
+            )
 
     def _store(self, batch: str, valid: DataFrame) -> None:
         raise NotImplementedError

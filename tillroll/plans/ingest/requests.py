@@ -52,7 +52,7 @@ def request_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def payload_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each top-level key and JSON type that callers really send: how often, since and until when."""
+    """Each top-level key and JSON type that callers really send, with how often and when."""
 
     def sightings(requests: DataFrame, _: Endpoint) -> DataFrame:
         parsed, types = parse_key_types(requests, "body")

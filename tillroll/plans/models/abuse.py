@@ -48,7 +48,7 @@ def account_activity(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     sums = [total(name).alias(name) for name in counts]
     sums.append(money_total("burst_revenue").alias("burst_revenue"))
     providers = catalog.select("resource_id", "provider_id")
-    favourite = F.max(F.when(F.col("provider_id").isNotNull(), F.struct("purchases", "provider_id")))
+    favourite = F.max(F.when(F.isnotnull("provider_id"), F.struct("purchases", "provider_id")))
     return (
         lookup(days.withColumns(in_bursts), providers, ["resource_id"], like=feed)
         .groupBy("user_id", "provider_id")

@@ -81,4 +81,5 @@ def category_sales_forecast(
     spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Each category's daily purchases in the two weeks from ``cutoff``."""
-    return forecast_categories(read_feed(spark, tables_dir), read_catalog(spark, tables_dir), cutoff)
+    feed, catalog = read_feed(spark, tables_dir), read_catalog(spark, tables_dir)
+    return forecast_categories(feed, catalog, cutoff)

@@ -76,8 +76,8 @@ def estimate_durations(feed: DataFrame, catalog: DataFrame, hold_out: Column) ->
         "user_id",
         F.when(measured & ~hold_out, F.log("duration")).alias("known"),
         F.when(measured & hold_out, True).when(F.col("duration").isNull(), False).alias("held_out"),
-    )
-    rows, overall = materialize_measuring(rows.distinct(), "durations", F.zeroifnull(F.avg("known")))
+    ).distinct()
+    rows, overall = materialize_measuring(rows, "durations", F.zeroifnull(F.avg("known")))
 
     resources = (
         rows.groupBy("resource_id")
@@ -117,4 +117,5 @@ def resource_category_suggestion(spark: SparkSession, tables_dir: str) -> DataFr
 def duration_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the usage time of events without a duration; ids starting with a are held out."""
     hold_out = F.col("event_id").startswith("a")
-    return estimate_durations(read_feed(spark, tables_dir), read_catalog(spark, tables_dir), hold_out)
+    feed, catalog = read_feed(spark, tables_dir), read_catalog(spark, tables_dir)
+    return estimate_durations(feed, catalog, hold_out)

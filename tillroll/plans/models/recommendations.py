@@ -7,7 +7,6 @@ whole catalog, nor a resource against another.
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,8 @@ from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import OrderedGroups, row_number
 from tillroll.operators.ranking import first_k_per_group
-from tillroll.plans.models.training import DEFAULT_CUTOFF, SEED, training_set
+from tillroll.operators.skew import shuffle_partitions
+from tillroll.plans.models.training import DEFAULT_CUTOFF, k_means, training_set
 from tillroll.sources.dimensions import read_feed
 from tillroll.workspace import materialize
 
@@ -43,9 +43,8 @@ def learn_tastes(owned: DataFrame, popularity: DataFrame) -> DataFrame:
             return users.select("user_id", F.lit(_EVERYONE).alias("taste"))
         weighted = IDF(inputCol="owned", outputCol="weighted").fit(users).transform(users)
         points = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-        clustering = KMeans(k=TASTES, initMode="random", maxIter=12, seed=SEED, predictionCol="taste")
-        tastes = clustering.fit(points).transform(points).select("user_id", "taste")
-        return materialize(tastes, "tastes")
+        model = k_means(TASTES, "taste", initMode="random", maxIter=12).fit(points)
+        return materialize(model.transform(points).select("user_id", "taste"), "tastes")
 
 
 def rank_by_taste(owned: DataFrame, tastes: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -64,33 +63,38 @@ def rank_by_taste(owned: DataFrame, tastes: DataFrame, popularity: DataFrame) ->
     return in_order.with_columns(place=row_number()).rows.drop("worse")
 
 
-def recommend(events: DataFrame, k: int = 10) -> DataFrame:
-    """For each user in ``events``, ``k`` resources that they have not bought, best first."""
-    owned = materialize(events.select("user_id", "resource_id").dropna().distinct(), "owned")
-    popularity = owned.groupBy("resource_id").agg(F.count("*").alias("buyers"))
-    tastes = learn_tastes(owned, popularity)
+def _places_to_offer(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """Whoever owns n resources finds ``k`` others within the first n + ``k`` places of a ranking.
 
-    # Whoever owns n resources finds k others within the first n + k places of a ranking.
+    That is the ranking of their taste if it is so long, and else everyone's.
+    """
     users = owned.groupBy("user_id").agg((F.count("*") + k).alias("depth"))
+    # One row per taste.
+    lengths = F.broadcast(rankings.groupBy("taste").agg(F.max("place").alias("length")))
     first, depth = F.col("first"), F.col("depth")
-    places = (
+    last = F.least(depth, first + _PLACES_PER_TASK - 1)
+    return (
         users.join(tastes, "user_id", "left")
-        .withColumn("taste", F.explode(F.array_compact(F.array("taste", F.lit(_EVERYONE)))))
+        .join(lengths, "taste", "left")
+        .withColumn("taste", F.when(depth <= F.col("length"), F.col("taste")).otherwise(_EVERYONE))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))))
-        .repartition("user_id", first)
-        .select(
-            "user_id",
-            "taste",
-            F.explode(F.sequence(first, F.least(depth, first + _PLACES_PER_TASK - 1))).alias("place"),
-        )
+        .repartition(shuffle_partitions(owned.sparkSession), "user_id", first)
+        .select("user_id", "taste", F.explode(F.sequence(first, last)).alias("place"))
     )
-    places = materialize(places, "places")
+
+
+def recommend(events: DataFrame, k: int = 10) -> DataFrame:
+    """For each user in ``events``, ``k`` resources that they have not bought, best first."""
+    owned = materialize(events.select("user_id", "resource_id").dropna().distinct(), "owned")
+    popularity = owned.groupBy("resource_id").agg(F.count("*").alias("buyers"))
+    popularity = materialize(popularity, "popularity")
+    tastes = learn_tastes(owned, popularity)
+    rankings = materialize(rank_by_taste(owned, tastes, popularity), "rankings")
+    places = materialize(_places_to_offer(owned, tastes, rankings, k), "places")
     offers = (
-        lookup(places, rank_by_taste(owned, tastes, popularity), ["taste", "place"])
-        .where(F.col("resource_id").isNotNull())
-        .groupBy("user_id", "resource_id")
-        .agg(F.max("score").alias("score"))
+        lookup(places, rankings, ["taste", "place"])
         .join(owned, ["user_id", "resource_id"], "left_anti")
+        .where(F.col("resource_id").isNotNull())
     )
     best = first_k_per_group(offers, ["user_id"], [F.desc("score"), F.asc("resource_id")], k)
     return best.select("user_id", "position", "resource_id", "score")

@@ -3,6 +3,7 @@
 from contextlib import AbstractContextManager
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
 from tillroll.operators.skew import shuffle_partitions
@@ -17,3 +18,9 @@ def training_set(examples: DataFrame, *keys: str) -> AbstractContextManager[Data
     """The examples, cached in an order that only their keys decide, so that a fit repeats."""
     partitions = shuffle_partitions(examples.sparkSession)
     return cached(examples.repartition(partitions, *keys).sortWithinPartitions(*keys))
+
+
+def k_means(k: int, label: str, **settings) -> KMeans:
+    """A clustering of the column ``features`` that names each row's cluster in ``label``."""
+    # The block solver fails where there are fewer distinct points than clusters.
+    return KMeans(k=k, predictionCol=label, solver="row", seed=SEED, **settings)

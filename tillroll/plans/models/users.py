@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import total
 from tillroll.functions.times import is_plausible_use, received_before, received_date
 from tillroll.jobs import job
-from tillroll.plans.models.training import DEFAULT_CUTOFF, SEED, training_set
+from tillroll.plans.models.training import DEFAULT_CUTOFF, k_means, training_set
 from tillroll.sources.dimensions import read_feed
 from tillroll.workspace import materialize
 
@@ -59,12 +58,14 @@ def churn_scores(events: DataFrame, cutoff: date, horizon: int = 14) -> DataFram
     if 0 < churned < count:
         regression = LogisticRegression(regParam=0.001, tol=1e-4)
         model = regression.fit(known.withColumn("features", array_to_vector("signals")))
-        terms = [F.col("signals")[at] * w for at, w in enumerate(model.coefficients.toArray().tolist())]
+        weights = model.coefficients.toArray().tolist()
+        terms = [F.col("signals")[at] * weight for at, weight in enumerate(weights)]
         score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         score = F.lit((churned + 1) / (count + 2))
     # Rounding hides the order in which tasks happened to add up their gradients.
-    return current.select("user_id", "purchases", "idle_days", F.round(score, 6).alias("churn_score"))
+    rounded = F.round(score, 6).alias("churn_score")
+    return current.select("user_id", "purchases", "idle_days", rounded)
 
 
 def _standardized(rows: DataFrame, values: list[Column]) -> list[Column]:
@@ -99,7 +100,7 @@ def segments(events: DataFrame, k: int = 6) -> DataFrame:
     with training_set(users.withColumn("features", array_to_vector(point)), "user_id") as points:
         if points.isEmpty():
             return users.withColumn("segment", F.lit(0))
-        model = KMeans(k=k, maxIter=40, tol=0.01, seed=SEED, predictionCol="segment").fit(points)
+        model = k_means(k, "segment", maxIter=40, tol=0.01).fit(points)
     return model.transform(users.withColumn("features", array_to_vector(point))).drop("features")
 
 

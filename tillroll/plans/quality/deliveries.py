@@ -41,7 +41,8 @@ def redeliveries(feed: DataFrame) -> DataFrame:
 
 
 def _share(kind: Column, rows: Column, survives: Column) -> Column:
-    return F.struct(kind.alias("kind"), rows.cast("bigint").alias("rows"), survives.alias("survives"))
+    rows = rows.cast("bigint")
+    return F.struct(kind.alias("kind"), rows.alias("rows"), survives.alias("survives"))
 
 
 def field_rules() -> dict[str, Column]:

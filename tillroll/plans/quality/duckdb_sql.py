@@ -71,3 +71,17 @@ SELECT report_date, count(*) AS purchases,
     count(*) FILTER (lag > 86400) AS over_a_day
 FROM lags GROUP BY report_date
 """
+
+REPORT_DAY_COMPLETENESS = f"""
+WITH arrivals AS (
+    SELECT {sql.real_date("left(process_time, 10)")} AS report_date,
+        received_at::DATE - report_date AS late
+    FROM usage_events)
+SELECT report_date, count(*) AS purchases,
+    100 * count_if(late <= 0) / purchases AS percent_after_0d,
+    100 * count_if(late <= 1) / purchases AS percent_after_1d,
+    100 * count_if(late <= 3) / purchases AS percent_after_3d,
+    100 * count_if(late <= 7) / purchases AS percent_after_7d,
+    max(late)::INT AS days_to_complete
+FROM arrivals WHERE report_date IS NOT NULL GROUP BY report_date
+"""

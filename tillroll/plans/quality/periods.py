@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import total
+from tillroll.functions.numbers import percent_of, total
 from tillroll.functions.times import (
     DAY,
     month_of,
     real_date,
     real_month,
+    received_date,
     report_date,
     report_month,
     timestamp_at,
@@ -80,6 +81,24 @@ def processing_lag(events: DataFrame, percentiles: Sequence[int] = (50, 95, 99))
     )
 
 
+def completeness(events: DataFrame, waits: Sequence[int] = (0, 1, 3, 7)) -> DataFrame:
+    """For each real day, the share of its rows that had arrived so many days after it ended."""
+    arrivals = events.groupBy(report_date(), received_date()).count()
+    late = F.datediff("received_date", "report_date")
+    arrived = {days: total(F.when(late <= days, F.col("count"))) for days in waits}
+    purchases = F.sum("count")
+    return (
+        arrivals.withColumn("report_date", real_date("report_date"))
+        .groupBy("report_date")
+        .agg(
+            purchases.alias("purchases"),
+            *[percent_of(n, purchases).alias(f"percent_after_{d}d") for d, n in arrived.items()],
+            F.max(late).alias("days_to_complete"),
+        )
+        .where(F.col("days_to_complete").isNotNull())
+    )
+
+
 @job
 def report_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The days and months that have a report, with size and freshness, for planning runs."""
@@ -96,3 +115,9 @@ def period_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def processing_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late events are processed on each day."""
     return processing_lag(read_feed(spark, tables_dir))
+
+
+@job
+def report_day_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each day's report would be if run at once or days later, to time reruns."""
+    return completeness(read_feed(spark, tables_dir))

@@ -1 +1 @@
-"""Money: royalties owed to providers, revenue and prices. All sums are exact decimals."""
+"""Money: royalties and payouts owed to providers, revenue, refunds and prices."""

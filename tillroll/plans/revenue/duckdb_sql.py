@@ -4,8 +4,8 @@ from tillroll.plans import duckdb_sql as sql
 
 
 def _sales(events: str) -> str:
-    return f"""(SELECT e.*, left(event_time, 7) AS report_month, {sql.amount("item_price")} AS price,
-        category_id, provider_id, rate
+    return f"""(SELECT e.*, left(event_time, 7) AS report_month,
+        {sql.amount("item_price")} AS price, category_id, provider_id, rate
     FROM {events} e LEFT JOIN resource_docs ON id = resource_id
     LEFT JOIN {sql.LISTED_CATEGORIES} USING (category_id) WHERE event_time IS NOT NULL)"""
 
@@ -81,7 +81,8 @@ FROM {_CURRENT_SALES} GROUP BY CUBE (report_month, category_id, country_code) HA
 
 PROMOTION_SALES = f"""
 SELECT resource_id, promotion, count(*) AS purchases,
-    count(DISTINCT received_at::DATE) AS selling_days, purchases / selling_days AS purchases_per_day,
+    count(DISTINCT received_at::DATE) AS selling_days,
+    purchases / selling_days AS purchases_per_day,
     coalesce(sum({sql.amount("item_price")}), 0) AS revenue
 FROM {_with_state_in_force("usage_events")}
 WHERE resource_id IS NOT NULL GROUP BY resource_id, promotion
@@ -102,3 +103,46 @@ SELECT resource_id, min(day) AS first_date, max(day) AS last_date, count(*) AS s
     lag(price) OVER (PARTITION BY resource_id ORDER BY min(day)) AS previous_price
 FROM runs GROUP BY resource_id, price, run
 """
+
+PROVIDER_PAYOUTS = f"""
+WITH RECURSIVE due AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY provider_id ORDER BY report_month) AS nth
+    FROM ({ROYALTIES_MONTHLY})
+    WHERE provider_id IS NOT NULL AND {sql.real_date("report_month || '-01'")} IS NOT NULL),
+accounts AS (
+    SELECT provider_id, nth, 0::DECIMAL(38,8) AS brought_forward FROM due WHERE nth = 1
+    UNION ALL SELECT provider_id, nth + 1, balance - if(balance >= 25, trunc(balance, 2), 0)
+    FROM (SELECT *, brought_forward + royalty AS balance FROM accounts NATURAL JOIN due))
+SELECT report_month, provider_id, brought_forward, royalty,
+    if(brought_forward + royalty >= 25, trunc(brought_forward + royalty, 2), 0) AS paid,
+    brought_forward + royalty - paid AS carried_forward
+FROM accounts NATURAL JOIN due
+"""
+
+REVENUE_BY_USAGE_TIME = f"""
+WITH divided AS (
+    SELECT *, duration * (sum(price) OVER own / sum(duration) OVER own) AS per_user,
+        duration * (sum(price) OVER pool / sum(duration) OVER pool) AS pooled
+    FROM {_CURRENT_SALES}
+    WHERE user_id IS NOT NULL AND price IS NOT NULL AND duration BETWEEN 1 AND 86400
+    WINDOW own AS (PARTITION BY report_month, user_id), pool AS (PARTITION BY report_month))
+SELECT report_month, provider_id, sum(duration)::BIGINT AS seconds, sum(price) AS sold_revenue,
+    sum(per_user) AS per_user_revenue, sum(pooled) AS pooled_revenue
+FROM divided GROUP BY ALL
+"""
+
+REFUND_MATCHES = f"""
+WITH events AS MATERIALIZED (
+    SELECT *, {sql.amount("item_price")} AS price, {sql.utc_time("event_time")} AS instant
+    FROM {sql.CURRENT_EVENTS})
+SELECT r.delivery_id, r.user_id, r.resource_id, -r.price AS refunded,
+    p.delivery_id AS purchase_delivery_id, p.price AS paid,
+    date_diff('second', p.instant, r.instant) AS seconds_later,
+    CASE WHEN paid IS NULL THEN 'unmatched' WHEN refunded < paid THEN 'partial'
+        WHEN refunded > paid THEN 'excess' ELSE 'full' END AS status
+FROM events r LEFT JOIN (FROM events WHERE price > 0) p
+    ON p.user_id = r.user_id AND p.resource_id = r.resource_id AND p.instant <= r.instant
+WHERE r.price < 0
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY r.delivery_id ORDER BY p.instant DESC, p.delivery_id DESC)
+"""

@@ -4,7 +4,8 @@ from tillroll.plans import duckdb_sql as sql
 
 
 def _uses(events: str) -> str:
-    return f"""(SELECT *, left(event_time, 7) AS report_month, substr(event_time, 20, 6) AS time_zone
+    return f"""(SELECT *, left(event_time, 7) AS report_month,
+        substr(event_time, 20, 6) AS time_zone
         FROM {events})"""
 
 
@@ -66,7 +67,8 @@ GROUP BY ALL
 
 
 def _resource_totals(events: str) -> str:
-    return f"""(SELECT report_month, resource_id, count(*) AS events, sum(duration)::BIGINT AS seconds
+    return f"""(SELECT report_month, resource_id, count(*) AS events,
+        sum(duration)::BIGINT AS seconds
         FROM {_uses(sql.last_of(events, "event_id", "delivery_id"))}
         WHERE report_month IS NOT NULL AND resource_id IS NOT NULL GROUP BY ALL)"""
 
@@ -104,7 +106,8 @@ WITH months AS (
     FROM {_uses("usage_events")} LEFT JOIN resource_docs ON id = resource_id
     WHERE first_day IS NOT NULL GROUP BY ALL),
 shares AS (
-    SELECT *, {sql.percent("seconds", "sum(seconds) OVER (PARTITION BY first_day)")} AS usage_percent
+    SELECT *, {sql.percent("seconds", "sum(seconds) OVER (PARTITION BY first_day)")}
+        AS usage_percent
     FROM months)
 SELECT s.report_month, s.provider_id, s.seconds, s.usage_percent, p.seconds AS previous_seconds,
     p.usage_percent AS previous_percent,

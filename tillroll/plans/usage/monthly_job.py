@@ -3,10 +3,12 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.times import received_before
 from tillroll.jobs import job
 from tillroll.plans.ingest.landing import land_events
@@ -20,7 +22,7 @@ from tillroll.sources.bucket import summarize_objects
 from tillroll.sources.dimensions import read_feed
 from tillroll.sources.requests import EVENTS
 from tillroll.sources.tables import read_table
-from tillroll.workspace import cached, new_folder
+from tillroll.workspace import materialize, new_folder
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,8 @@ BY_ZONE = UsageReport("timezone", "timeZone", "usagePercentRelativeTz")
 
 def publish_usage(cells: DataFrame, out: str, covering: Collection[str] = ()) -> None:
     """Replace both reports for the months in ``cells``, which should be cheap to read twice."""
-    for report in (BY_COUNTRY, BY_ZONE):
-        report.publish(cells, out, covering)
+    steps = [partial(report.publish, cells, out, covering) for report in (BY_COUNTRY, BY_ZONE)]
+    side_by_side(cells.sparkSession, *steps)
 
 
 def read_usage(spark: SparkSession, out: str) -> DataFrame:
@@ -89,16 +91,18 @@ def _publish_months(cells: DataFrame, out: str, month: str | None) -> None:
 def publish_from_bucket(objects: DataFrame, out: str, month: str | None = None) -> None:
     """Publish all months or one from the bucket; objects that are no events are quarantined."""
     cells, unreadable = summarize_objects(objects, usage_cells)
-    write_snapshot(unreadable, f"{out}/quarantine/objects")
-    _publish_months(cells, out, month)
+    side_by_side(
+        objects.sparkSession,
+        lambda: write_snapshot(unreadable, f"{out}/quarantine/objects"),
+        lambda: _publish_months(cells, out, month),
+    )
 
 
 def publish_from_feed(feed: DataFrame, out: str, month: str | None = None) -> None:
     """Publish all months or one from typed events; for one, the scan skips the others."""
     if month is not None:
         feed = feed.where(F.col("event_time").startswith(month))
-    with cached(usage_cells(feed)) as cells:
-        _publish_months(cells, out, month)
+    _publish_months(materialize(usage_cells(feed), "usage-cells"), out, month)
 
 
 @job
@@ -119,8 +123,8 @@ def requests_to_usage(spark: SparkSession, tables_dir: str, out: str | None = No
     """
     out = out or new_folder(spark, "monthly")
     store = land_events(read_table(spark, tables_dir, EVENTS.table), out)
-    with cached(usage_cells(store.current(*USAGE_FIELDS))) as cells:
-        publish_usage(cells, out, store.months())
+    cells = materialize(usage_cells(store.current(*USAGE_FIELDS)), "usage-cells")
+    publish_usage(cells, out, store.months())
     return read_usage(spark, out)
 
 
@@ -138,7 +142,7 @@ def usage_month_rerun(
     """
     out = out or new_folder(spark, "reports")
     feed = read_feed(spark, tables_dir)
-    if not BY_ZONE.layout.labels(spark, out):
+    if not all(report.layout.labels(spark, out) for report in (BY_COUNTRY, BY_ZONE)):
         publish_from_feed(feed.where(received_before(first_run)), out)
     publish_from_feed(feed, out, month)
     return read_usage(spark, out)

@@ -108,4 +108,5 @@ def usage_late_restatement(
     out = out or new_folder(spark, "restatement")
     feed = read_feed(spark, tables_dir)
     restate(feed.where(received_before(last_run)), f"before-{last_run}", out)
-    return restate(feed.where(~received_before(last_run)), f"since-{last_run}", out)
+    newest = feed.agg(F.max("delivery_id")).first()[0] or 0
+    return restate(feed.where(~received_before(last_run)), f"since-{last_run}-to-{newest}", out)

@@ -4,7 +4,7 @@ A folder counts once Spark has marked it with ``_SUCCESS``. Nothing is changed i
 stop at any moment leaves the table as it was. Each table has one writer at a time.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,12 @@ from tillroll.sinks.files import folder_label, glob, label_of
 
 PERIOD = "period"
 
+MAX_BATCHES_SETTING = "spark.tillroll.maxLiveBatches"
+DEFAULT_MAX_BATCHES = 32
+
 _FINISHED = "/_SUCCESS"
+_WHOLE = "whole"
+_DIGITS = 9
 
 
 @dataclass(frozen=True)
@@ -29,8 +34,15 @@ class BatchLog:
 
     def folders(self) -> list[str]:
         """The finished batches, oldest first."""
-        markers = glob(self.spark, f"{self.path}/batch=*{_FINISHED}")
-        return [marker.removesuffix(_FINISHED) for marker in markers]
+        return self._finished("*")
+
+    def live_folders(self, before: str | None = None) -> list[str]:
+        """The batches that make up the table now, or did just ``before`` a folder was written."""
+        folders = self.folders()
+        if before is not None:
+            folders = folders[: folders.index(before)]
+        wholes = [at for at, folder in enumerate(folders) if _batch_name(folder) == _WHOLE]
+        return folders[max(wholes, default=0) :]
 
     def names(self) -> list[str]:
         """The names of the finished batches as their folders spell them, oldest first."""
@@ -38,7 +50,9 @@ class BatchLog:
 
     def folder_of(self, batch: str) -> str | None:
         """Where the batch of this name lies, if it was finished."""
-        return next((folder for folder in self.folders() if is_batch(folder, batch)), None)
+        if batch == _WHOLE:
+            raise ValueError(f"the batch name {_WHOLE!r} is reserved")
+        return min(self._finished(f"{'?' * _DIGITS}-{label_of(batch)}"), default=None)
 
     def append(self, batch: str, rows: DataFrame) -> str:
         """Write a batch unless it is there already, and return its folder."""
@@ -48,7 +62,7 @@ class BatchLog:
         """Write ``rows`` after all batches so far, finished or not, and return the folder."""
         begun = glob(self.spark, f"{self.path}/batch=*")
         number = 1 + max(map(_batch_number, begun), default=0)
-        folder = f"{self.path}/batch={number:09d}-{label_of(batch)}"
+        folder = f"{self.path}/batch={number:0{_DIGITS}d}-{label_of(batch)}"
         rows = rows.select(*[rows[f.name].cast(f.dataType) for f in self.schema])
         if self.period is None:
             writer = rows.write
@@ -59,21 +73,30 @@ class BatchLog:
         marked.format(self.file_format).save(folder)
         return folder
 
+    def replace(self, rows: DataFrame) -> str:
+        """Write ``rows`` as the whole table; readers start from there."""
+        return self.write(_WHOLE, rows)
+
+    def compact_if_due(self, content: Callable[[], DataFrame]) -> None:
+        """Write the table whole once a reader would have to open too many batches."""
+        limit = int(self.spark.conf.get(MAX_BATCHES_SETTING, str(DEFAULT_MAX_BATCHES)))
+        if len(self.live_folders()) > limit:
+            self.replace(content())
+
     def period_folders(self, folder: str) -> dict[str, str]:
         """The subfolders of one batch, by label."""
         paths = glob(self.spark, f"{folder}/{PERIOD}=*")
         return {path.rpartition("=")[2]: path for path in paths}
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
-        """The rows in ``folders``, by default those of all finished batches."""
+        """The rows in ``folders``, by default those of all live batches."""
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        paths = self.folders() if folders is None else list(folders)
+        paths = self.live_folders() if folders is None else list(folders)
         return reader.option("recursiveFileLookup", "true").load(paths)
 
-
-def is_batch(folder: str, batch: str) -> bool:
-    """Whether a folder was written under the name ``batch``."""
-    return _batch_name(folder) == label_of(batch)
+    def _finished(self, pattern: str) -> list[str]:
+        markers = glob(self.spark, f"{self.path}/batch={pattern}{_FINISHED}")
+        return [marker.removesuffix(_FINISHED) for marker in markers]
 
 
 def _batch_name(folder: str) -> str:
@@ -89,7 +112,7 @@ def write_snapshot(
 ) -> DataFrame:
     """Make ``rows`` the new whole content of the table at ``path``, and read them back."""
     log = BatchLog(rows.sparkSession, path, rows.schema, period, file_format)
-    return log.read([log.write("snapshot", rows)])
+    return log.read([log.replace(rows)])
 
 
 def read_snapshot(

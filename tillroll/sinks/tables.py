@@ -1,4 +1,4 @@
-"""Tables that take one named batch at a time, at a cost that follows the batch's size.
+"""Parquet tables that take one named batch at a time and write only what it changes.
 
 Offering a batch again changes nothing, which is what makes the jobs on top restartable.
 """
@@ -11,36 +11,31 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import narrow_to_keys
 from tillroll.operators.latest import SIGN, latest_per_key, version_changes
-from tillroll.sinks.batches import BatchLog, is_batch
+from tillroll.sinks.batches import BatchLog
 from tillroll.sinks.files import labels_in
 from tillroll.workspace import cached
 
-_WHOLE = "whole"
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per key: the one with the greatest ``sequence``, whenever it was offered.
 
-    Upserts are appended and resolved on reading. After ``max_upserts`` of them the table is
-    written whole again, and readers start from there.
+    Upserts are appended and resolved on reading.
     """
 
     log: BatchLog
     keys: Sequence[str]
     sequence: Column | str
-    max_upserts: int = 32
 
     def start_as(self, rows: DataFrame) -> None:
         """Fill a table that does not exist yet with ``rows``, which are unique by key."""
         if not self.log.folders():
-            self.log.write(_WHOLE, rows)
+            self.log.replace(rows)
 
     def upsert(self, batch: str, rows: DataFrame, unique: bool = False) -> None:
         """Merge ``rows`` in; ``unique`` promises one row per key and saves the shuffle."""
         self.log.append(batch, rows if unique else self._resolved(rows))
-        if len(self._live_folders()) > self.max_upserts:
-            self.log.write(_WHOLE, self.read())
+        self.log.compact_if_due(self.read)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
@@ -48,7 +43,7 @@ class KeyedTable:
         With ``matching``, a frame of columns that never change for a key, rows that match none
         of it may be left out, which saves shuffling them.
         """
-        folders = self._live_folders()
+        folders = self.log.live_folders()
         rows = self.log.read(folders)
         if matching is not None and folders:
             rows = narrow_to_keys(rows, matching, matching.columns)
@@ -57,15 +52,13 @@ class KeyedTable:
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows.select(*self.log.schema.names), self.keys, self.sequence)
 
-    def _live_folders(self) -> list[str]:
-        folders = self.log.folders()
-        whole = [at for at, folder in enumerate(folders) if is_batch(folder, _WHOLE)]
-        return folders[max(whole, default=0) :]
-
 
 @dataclass(frozen=True)
 class VersionLog:
-    """Every version that was ever current, with ``sign`` 1 when it came and -1 when it went."""
+    """Versions with ``sign`` 1 when they became current and -1 when they were replaced.
+
+    The signed rows always add up to the current versions, which are all that compaction keeps.
+    """
 
     log: BatchLog
     keys: Sequence[str]
@@ -74,15 +67,18 @@ class VersionLog:
     def apply(self, batch: str, rows: DataFrame) -> DataFrame:
         """Record a batch and return its signed changes; a repeated batch returns the same."""
         folder = self.log.folder_of(batch) or self.log.write(batch, self._changes(rows))
+        self.log.compact_if_due(lambda: self._current(self.log.read()))
         return self.log.read([folder])
 
+    def _current(self, entries: DataFrame) -> DataFrame:
+        return latest_per_key(entries.where(F.col(SIGN) == 1), self.keys, self.sequence)
+
     def _changes(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in self.log.schema.names if name != SIGN]
         arriving = latest_per_key(rows.select(*columns), self.keys, self.sequence)
         if not self.log.folders():
             return arriving.withColumn(SIGN, F.lit(1))
-        known = narrow_to_keys(self.log.read().where(F.col(SIGN) == 1), rows, self.keys)
-        current = latest_per_key(known.drop(SIGN), self.keys, self.sequence)
+        current = self._current(narrow_to_keys(self.log.read(), rows, self.keys))
         return version_changes(current, arriving, self.keys, self.sequence)
 
 
@@ -101,17 +97,18 @@ class RunningTotals:
     def add(self, batch: str, deltas: DataFrame) -> set[str]:
         """Merge ``deltas`` in and return the labels of the periods that they touch."""
         folder = self.log.folder_of(batch) or self._write(batch, self._merged(deltas))
+        self.log.compact_if_due(self.read)
         return set(self.log.period_folders(folder))
 
     def read(self, labels: Collection[str] | None = None) -> DataFrame:
         """The current totals of all periods, or of those with the given labels."""
-        return self._as_of(self.log.folders(), labels)
+        return self._as_of(self.log.live_folders(), labels)
 
     def around(self, batch: str) -> tuple[DataFrame, DataFrame]:
         """The periods that ``batch`` touched, as they were just before it and just after."""
-        folders, own = self.log.folders(), self.log.folder_of(batch)
+        own = self.log.folder_of(batch)
         touched = self.log.period_folders(own)
-        return self._as_of(folders[: folders.index(own)], touched), self._as_of([own], touched)
+        return self._as_of(self.log.live_folders(before=own), touched), self._as_of([own], touched)
 
     def _as_of(self, folders: Sequence[str], labels: Collection[str] | None) -> DataFrame:
         newest: dict[str, str] = {}

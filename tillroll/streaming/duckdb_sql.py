@@ -31,7 +31,8 @@ SELECT report_month, provider_id, purchases, royalty FROM ({ROYALTIES_MONTHLY})
 
 STREAM_USER_SESSIONS = """
 WITH marked AS (
-    SELECT *, coalesce(received_at > lag(received_at) OVER arrival + INTERVAL 30 MINUTE, true) AS opens
+    SELECT *, coalesce(received_at > lag(received_at) OVER arrival + INTERVAL 30 MINUTE, true)
+        AS opens
     FROM usage_events WHERE user_id IS NOT NULL
     WINDOW arrival AS (PARTITION BY user_id ORDER BY received_at))
 SELECT user_id, first_at, max(received_at) AS last_at, count(*) AS purchases,
@@ -48,8 +49,8 @@ WITH registrations AS (
     FROM {sql.RESOURCE_REQUESTS} WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY request_id) = 1)
 SELECT DISTINCT delivery_id, resource_id,
-    CASE WHEN request_id IS NULL THEN 'unregistered' WHEN r.received_at > e.received_at THEN 'waited'
-        ELSE 'known' END AS status,
+    CASE WHEN request_id IS NULL THEN 'unregistered'
+        WHEN r.received_at > e.received_at THEN 'waited' ELSE 'known' END AS status,
     request_id, category_id, provider_id
 FROM usage_events e LEFT JOIN registrations r ON r.id = resource_id
 WHERE resource_id IS NOT NULL AND resource_id NOT IN (SELECT id FROM resource_docs)
