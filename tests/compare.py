@@ -46,3 +46,14 @@ def assert_matches_sql(frame: DataFrame, sql: str, tables_dir: str) -> None:
         result = connection.sql(sql)
         assert frame.columns == result.columns, f"{frame.columns} is not {result.columns}"
         assert_rows(frame, result.fetchall())
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    utils = frame.sparkSession._jvm.PythonSQLUtils
+    return utils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def files_in(folder: str) -> set[Path]:
+    """The data files in and below a folder; Spark gives every file it writes a new name."""
+    return set(Path(folder).rglob("part-*"))
