@@ -5,6 +5,7 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, files_in
 from tests.samples import (
@@ -56,7 +57,9 @@ def test_loads_may_overlap_and_the_store_is_laid_out_by_day(spark, out):
     land_events(requests(spark, *bodies[1:], first=2), out)
     store = land_events(requests(spark, *bodies), out)
     assert_rows(store.current("process_time"), [("e", 3, "2024-01-01T00:00:00Z")])
-    assert store.quarantine.read().count() == 1
+    assert_rows(store.versions().select("request_id"), [(1,), (3,)])
+    assert_rows(store.quarantine.read().select("request_id"), [(2,)])
+    assert store.current_where(F.col("process_time").startswith("2024-01-19")).isEmpty()
     assert store.days() == {"2024-01-01", "2024-01-19"}
     assert "userId" in spark.read.parquet(f"{out}/events").columns
 

@@ -15,8 +15,9 @@ from tillroll.operators.as_of import as_of_join
 from tillroll.operators.companions import top_companions
 from tillroll.operators.graphs import connected_components, page_rank
 from tillroll.operators.itemsets import frequent_itemsets
-from tillroll.operators.latest import latest_per_key
+from tillroll.operators.latest import latest_per_key, since_first
 from tillroll.operators.ranking import top_k_per_group
+from tillroll.operators.sizing import on_all_cores
 from tillroll.operators.spans import assign_sessions, split_spans
 
 MANY_TASKS = {
@@ -56,6 +57,19 @@ def test_the_last_write_wins_whole(spark):
     )
 
 
+def test_the_history_before_a_period_is_skipped_at_the_scan(spark, out):
+    spark.range(10).write.parquet(out)
+    recent = since_first(spark.read.parquet(out), F.col("id").isin(7, 8), "id")
+    assert "GreaterThanOrEqual(id,7)" in plan_of(recent)
+    assert_rows(recent, [(7,), (8,), (9,)])
+
+
+@pytest.mark.parametrize("rows, shuffles", [(10, False), (10**6, True), (10**12, False)])
+def test_only_an_input_that_leaves_cores_idle_is_dealt_out(spark, rows, shuffles):
+    enough_cores = spark.sparkContext.defaultParallelism >= 4
+    assert ("Exchange" in plan_of(on_all_cores(spark.range(rows)))) == (shuffles and enough_cores)
+
+
 @pytest.mark.parametrize("hot", ["a", None])
 def test_lookup_neither_loses_nor_multiplies_rows(spark, at_any_size, hot):
     keys, table = skewed_keys(300, hot), {"a": 1, "b": 2, None: 3}

@@ -7,6 +7,7 @@ from datetime import date
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.jobs import all_jobs
 from tillroll.operators.latest import latest_per_key
@@ -46,11 +47,11 @@ def _dump(spark: SparkSession, args: Arguments, dataset: str, path: str) -> Data
     return load_dump(spark, dataset, path, f"{args.out}/quarantine", numbered)
 
 
-def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
+def _feed(spark: SparkSession, args: Arguments, time: str, period: str | None) -> DataFrame:
     if args.event_lines:
         return _dump(spark, args, "usage_events", args.event_lines)
     if args.store:
-        return EventStore(spark, args.store).current()
+        return EventStore(spark, args.store).current_where(F.col(time).startswith(period or ""))
     return read_as(spark, args.feed, "usage_events")
 
 
@@ -81,7 +82,7 @@ def top_ten(spark: SparkSession, args: Arguments) -> None:
     if (objects := _objects(spark, args)) is not None:
         daily_job.publish_from_bucket(objects, *settings)
     else:
-        daily_job.publish_from_feed(_feed(spark, args), *settings)
+        daily_job.publish_from_feed(_feed(spark, args, "process_time", args.day), *settings)
 
 
 def usage(spark: SparkSession, args: Arguments) -> None:
@@ -89,7 +90,8 @@ def usage(spark: SparkSession, args: Arguments) -> None:
     if (objects := _objects(spark, args)) is not None:
         monthly_job.publish_from_bucket(objects, args.out, args.month)
     else:
-        monthly_job.publish_from_feed(_feed(spark, args), args.out, args.month)
+        feed = _feed(spark, args, "event_time", args.month)
+        monthly_job.publish_from_feed(feed, args.out, args.month)
 
 
 def _land(store: Store, args: Arguments) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import OrderedGroups, row_number
 from tillroll.operators.ranking import first_k_per_group
-from tillroll.operators.skew import shuffle_partitions
+from tillroll.operators.sizing import shuffle_partitions
 from tillroll.workspace import materialize, materialize_measuring
 
 BULK_SIZE = 128
@@ -92,7 +92,8 @@ def _search_bulk_baskets(
 ) -> DataFrame:
     """Each item's best companions by bulk baskets alone, in growing stretches of companion ids.
 
-    A later companion loses ties, so an item is done once ``k`` companions share all its baskets.
+    A later companion loses ties. It is counted only if it is in more baskets than the item shares
+    with the last on its list, and an item is done once that last one shares all its baskets.
     """
     able = OrderedGroups.of(reach.where(F.col("reach") >= min_together), [], ["item"])
     items, count = materialize_measuring(
@@ -102,24 +103,29 @@ def _search_bulk_baskets(
     ways = F.least(F.ceil(F.col("size") / bulk_size), F.lit(shuffle_partitions(bulk.sparkSession)))
     members = materialize(bulk.join(items, "item").withColumn("ways", ways), "bulk-search")
 
-    seeking = members.select("basket", "item", "reach", F.pmod(F.hash("item"), "ways").alias("way"))
+    way, needed = F.pmod(F.hash("item"), "ways").alias("way"), F.lit(min_together).alias("needed")
+    seeking = members.select("basket", "item", "reach", way, needed)
     best = _best(_count_pairs(members.limit(0)), k, min_together)
     seen, stretch = 0, bulk_size
     while seen < count and not seeking.isEmpty():
         offered = members.where(F.col("place").between(seen + 1, seen + stretch)).select(
             "basket",
             F.col("item").alias("companion"),
+            F.col("reach").alias("its_reach"),
             F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias("way"),
         )
         found = (
             seeking.repartition(shuffle_partitions(bulk.sparkSession), "basket", "way")
             .join(offered, ["basket", "way"])
-            .where(F.col("item") != F.col("companion"))
+            .where((F.col("its_reach") >= F.col("needed")) & (F.col("item") != F.col("companion")))
             .groupBy("item", "companion")
             .agg(F.count("*").alias("together"))
         )
         best = materialize(_best(best.drop("position").unionByName(found), k, min_together), "best")
-        last = best.where(F.col("position") == k).select("item", F.col("together").alias("reach"))
-        seeking = materialize(seeking.join(last, ["item", "reach"], "left_anti"), "seeking")
+        last = best.where(F.col("position") == k).select("item", "together")
+        raised = seeking.join(last, "item", "left").withColumn(
+            "needed", F.coalesce(F.col("together") + 1, "needed")
+        )
+        seeking = materialize(raised.drop("together").where("needed <= reach"), "seeking")
         seen, stretch = seen + stretch, stretch * _STRETCH_GROWTH
     return best

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.companions import BULK_SIZE
 from tillroll.operators.joins import lookup
-from tillroll.operators.skew import shuffle_partitions
+from tillroll.operators.sizing import shuffle_partitions
 from tillroll.workspace import materialize, materialize_measuring
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.sizing import fits_broadcast
 from tillroll.operators.skew import SALT, Salting
 
 MAX_BROADCAST_HASHES = 4_000_000
@@ -22,12 +23,6 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within the session's broadcast limit."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame | None = None
 ) -> DataFrame:

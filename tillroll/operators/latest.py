@@ -26,6 +26,15 @@ def latest_per_key(
     return winners.select(*keys, "_winner.*", *measures).select(*rows.columns, *measures)
 
 
+def since_first(rows: DataFrame, wanted: Column, sequence: str) -> DataFrame:
+    """The rows from the first ``wanted`` one on, which include all that can replace such a row.
+
+    The bound reaches the scan, so that the history before a period is neither read nor shuffled.
+    """
+    first = rows.where(wanted).agg(F.min(sequence)).first()[0]
+    return rows.where(F.col(sequence) >= F.lit(first))
+
+
 def version_changes(
     current: DataFrame, arriving: DataFrame, keys: Sequence[str], sequence: str
 ) -> DataFrame:

@@ -4,13 +4,16 @@ A sample only decides where the work is divided; results never depend on it. The
 and all that is collected from it, is bounded by the number of shuffle partitions.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillroll.operators.sizing import shuffle_partitions
+
 MIN_SLICE_ROWS_SETTING = "spark.tillroll.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 SLICES_PER_PARTITION = 4
@@ -21,12 +24,6 @@ SALT = "_salt"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
     """A sample and the number of its rows that stand for one slice; None if all fit one slice."""
     spark = rows.sparkSession
@@ -41,41 +38,41 @@ def _sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
 
 @dataclass(frozen=True)
 class Salting:
-    """Spreads the rows of hot keys over ``ways`` join keys; other keys are left alone."""
+    """Spreads the rows of each hot key over several join keys; other keys are left alone."""
 
     keys: Sequence[str]
-    hot_hashes: Sequence[int] = ()
-    ways: int = 1
+    hot: Mapping[int, Sequence[int]]
+    """The hashes of the hot keys, by the power of two of ways in which they are spread."""
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
         """Find the keys that hold more than one slice of ``rows``."""
-        sampled = _sample(rows.select(F.xxhash64(*keys).alias("hash")))
-        if sampled is None:
-            return cls(keys)
-        sample, per_slice = sampled
-        hits = dict(sample.groupBy("hash").count().where(F.col("count") > per_slice).collect())
-        return cls(keys, sorted(hits), 1 + max(hits.values(), default=0) // per_slice)
+        hot = defaultdict(list)
+        if sampled := _sample(rows.select(F.xxhash64(*keys).alias("hash"))):
+            sample, per_slice = sampled
+            frequent = sample.groupBy("hash").count().where(F.col("count") > per_slice)
+            for key_hash, hits in sorted(frequent.collect()):
+                hot[1 << (hits // per_slice).bit_length()].append(key_hash)
+        return cls(keys, hot)
 
     @property
     def join_keys(self) -> list[str]:
-        return [*self.keys, SALT] if self.hot_hashes else list(self.keys)
+        return [*self.keys, SALT] if self.hot else list(self.keys)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. A retried task picks the same; equal rows still part ways."""
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.ways)
-        return self._salted(rows, F.when(self._is_hot(), salt).otherwise(0))
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._ways())
+        return rows.withColumn(SALT, salt) if self.hot else rows
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per salt."""
-        last = F.when(self._is_hot(), self.ways - 1).otherwise(0)
-        return self._salted(table, F.explode(F.sequence(F.lit(0), last)))
-
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hot_hashes)
+        salts = F.sequence(F.lit(0), self._ways() - 1)
+        return table.withColumn(SALT, F.explode(salts)) if self.hot else table
 
-    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        return rows.withColumn(SALT, salt) if self.hot_hashes else rows
+    def _ways(self) -> Column:
+        key_hash = F.xxhash64(*self.keys)
+        tiers = [F.when(key_hash.isin(*hashes), ways) for ways, hashes in self.hot.items()]
+        return F.coalesce(*tiers, F.lit(1))
 
 
 def slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:

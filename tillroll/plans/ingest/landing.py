@@ -4,9 +4,10 @@ A store folder holds ``events/``, ``resources/`` and ``users/``, and for each en
 ``quarantine/<endpoint>/`` and ``acknowledgements/<endpoint>/``.
 """
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,14 +15,14 @@ from tillroll.concurrency import side_by_side
 from tillroll.functions.numbers import amount
 from tillroll.functions.times import day_of, report_month
 from tillroll.jobs import job
-from tillroll.operators.latest import latest_per_key
+from tillroll.operators.latest import latest_per_key, since_first
 from tillroll.schemas import EVENT_COLUMNS, LONG, TEXT, TIME, columns_of, json_key, record
 from tillroll.sinks.batches import BatchLog
 from tillroll.sinks.files import labels_in
 from tillroll.sinks.tables import KeyedTable
 from tillroll.sources.requests import EVENTS, RESOURCES, USERS, Endpoint, accepted, rejected, screen
 from tillroll.sources.tables import read_table
-from tillroll.workspace import cached, new_folder
+from tillroll.workspace import cached, materialize, new_folder
 
 QUARANTINE = record(request_id=LONG, received_at=TIME, reason=TEXT, missing_keys=TEXT, body=TEXT)
 ACKNOWLEDGEMENT = record(request_id=LONG, external_id=TEXT)
@@ -35,7 +36,7 @@ def name_batch(requests: DataFrame) -> str:
 
 
 @dataclass(frozen=True)
-class Store:
+class Store(ABC):
     """What the endpoints have in common: each request is either stored or quarantined."""
 
     spark: SparkSession
@@ -43,35 +44,48 @@ class Store:
     endpoint: Endpoint
 
     @property
-    def quarantine(self) -> KeyedTable:
+    def quarantine(self) -> BatchLog:
         return self._per_request("quarantine", QUARANTINE)
 
     @property
-    def acknowledgements(self) -> KeyedTable:
+    def acknowledgements(self) -> BatchLog:
         return self._per_request("acknowledgements", ACKNOWLEDGEMENT)
 
-    def land(self, requests: DataFrame, batch: str | None = None) -> None:
+    def land(self, requests: DataFrame) -> None:
+        """Land those requests that have no answer yet, so a growing table can be offered daily."""
+        self.land_batch(self._unanswered(requests), name_batch(requests))
+
+    def land_batch(self, requests: DataFrame, batch: str) -> None:
         """Validate, store, quarantine and acknowledge; a rerun does only the steps still open.
 
         Storing comes first, so that nothing is acknowledged before it is safe.
         """
-        batch = batch or name_batch(requests)
         with cached(screen(requests, self.endpoint)) as screened:
             valid = accepted(screened)
             self._store(batch, valid)
             receipts = valid.withColumn("external_id", F.col(self.endpoint.key))
             side_by_side(
                 self.spark,
-                lambda: self.quarantine.upsert(batch, rejected(screened), unique=True),
-                lambda: self.acknowledgements.upsert(batch, receipts, unique=True),
+                lambda: self.quarantine.append(batch, rejected(screened)),
+                lambda: self.acknowledgements.append(batch, receipts),
             )
 
+    @abstractmethod
     def _store(self, batch: str, valid: DataFrame) -> None:
-        raise NotImplementedError
+        """Keep the accepted requests, unless a batch of this name was kept before."""
+
+    def _unanswered(self, requests: DataFrame) -> DataFrame:
+        answers = self.quarantine, self.acknowledgements
+        if not any(log.folders() for log in answers):
+            return requests
+        refused, stored = [log.read().select("request_id") for log in answers]
+        new = requests.select("request_id").join(refused.union(stored), "request_id", "left_anti")
+        new = materialize(new, "unanswered")
+        recent = requests.where(F.col("request_id") >= new.select(F.min("request_id")).scalar())
+        return recent.join(new, "request_id", "left_semi")
 
-    def _per_request(self, folder: str, schema: StructType) -> KeyedTable:
-        log = BatchLog(self.spark, f"{self.root}/{folder}/{self.endpoint.name}", schema)
-        return KeyedTable(log, ["request_id"], "request_id")
+    def _per_request(self, folder: str, schema: StructType) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/{folder}/{self.endpoint.name}", schema)
 
 
 @dataclass(frozen=True)
@@ -79,7 +93,7 @@ class EventStore(Store):
     """All accepted versions of all events, appended by day of processing.
 
     A correction may name another day than the version it replaces, so the last write is
-    resolved over the whole store before anything is filtered by day.
+    resolved before anything is filtered by day.
     """
 
     endpoint: Endpoint = EVENTS
@@ -100,6 +114,11 @@ class EventStore(Store):
             versions = versions.select("event_id", "request_id", *columns)
         return latest_per_key(versions, ["event_id"], "request_id")
 
+    def current_where(self, wanted: Column) -> DataFrame:
+        """The last versions that meet a condition, such as lying in one period."""
+        recent = since_first(self.versions(), wanted, "request_id")
+        return latest_per_key(recent, ["event_id"], "request_id").where(wanted)
+
     def days(self) -> set[str]:
         """The labels of all days that any version names, replaced or not."""
         return {day for folder in self.log.folders() for day in self.log.period_folders(folder)}

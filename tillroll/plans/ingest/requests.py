@@ -10,6 +10,7 @@ from tillroll.functions.documents import parse_key_types
 from tillroll.functions.numbers import ratio
 from tillroll.jobs import job
 from tillroll.operators.ordered import OrderedGroups, following, row_number
+from tillroll.operators.sizing import on_all_cores
 from tillroll.sinks.batches import write_snapshot
 from tillroll.sources.requests import ENDPOINTS, Endpoint, accepted, rejected, screen
 from tillroll.sources.tables import read_table
@@ -55,7 +56,7 @@ def payload_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each top-level key and JSON type that callers really send, with how often and when."""
 
     def sightings(requests: DataFrame, _: Endpoint) -> DataFrame:
-        parsed, types = parse_key_types(requests, "body")
+        parsed, types = parse_key_types(on_all_cores(requests), "body")
         # A null entry per body lets the same aggregation count the bodies.
         entries = F.array_append(F.map_entries(types), F.lit(None))
         return parsed.select("received_at", F.inline(entries).alias("field_name", "json_type"))

@@ -16,7 +16,7 @@ from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import OrderedGroups, row_number
 from tillroll.operators.ranking import first_k_per_group
-from tillroll.operators.skew import shuffle_partitions
+from tillroll.operators.sizing import shuffle_partitions
 from tillroll.plans.models.training import DEFAULT_CUTOFF, k_means, training_set
 from tillroll.sources.dimensions import read_feed
 from tillroll.workspace import materialize

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
-from tillroll.operators.skew import shuffle_partitions
+from tillroll.operators.sizing import shuffle_partitions
 from tillroll.workspace import cached
 
 # Models that look ahead learn from what arrived before this day, unless they are given another.

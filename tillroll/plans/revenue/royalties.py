@@ -14,7 +14,7 @@ from tillroll.functions.times import month_before, real_month, received_date, re
 from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.joins import lookup
-from tillroll.operators.latest import latest_per_key
+from tillroll.operators.latest import latest_per_key, since_first
 from tillroll.plans.catalog.categories import rate_periods
 from tillroll.plans.catalog.history import read_resource_states
 from tillroll.schemas import LONG, MONEY, ROYALTY, TEXT, record
@@ -81,15 +81,16 @@ def statements(feed: DataFrame, terms: DataFrame) -> DataFrame:
 
 def settle(feed: DataFrame, terms: DataFrame, out: str, run_date: date | None = None) -> None:
     """Publish the statements of all months, or of the calendar month before ``run_date``."""
-    due = statements(feed, terms)
     if run_date is not None:
         month = month_before(run_date)
-        STATEMENTS.publish(due.where(F.col("report_month") == month), out, [label_of(month)])
+        recent = since_first(feed, F.col("event_time").startswith(month), "delivery_id")
+        due = statements(recent, terms).where(F.col("report_month") == month)
+        STATEMENTS.publish(due, out, [label_of(month)])
     elif STATEMENTS.labels(feed.sparkSession, out):
         # A correction may have moved the last event out of a month that was settled before.
-        STATEMENTS.publish(due, out, labels_in(feed, report_month()))
+        STATEMENTS.publish(statements(feed, terms), out, labels_in(feed, report_month()))
     else:
-        STATEMENTS.publish(due, out)
+        STATEMENTS.publish(statements(feed, terms), out)
 
 
 def historical_royalties(feed: DataFrame, states: DataFrame, rates: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tillroll.sinks.files import folder_label, glob, label_of
 PERIOD = "period"
 
 MAX_BATCHES_SETTING = "spark.tillroll.maxLiveBatches"
-DEFAULT_MAX_BATCHES = 32
+DEFAULT_MAX_BATCHES = 256
 
 _FINISHED = "/_SUCCESS"
 _WHOLE = "whole"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillroll.operators.skew import shuffle_partitions
+from tillroll.operators.sizing import shuffle_partitions
 from tillroll.schemas import TEXT, column_name
 from tillroll.sinks.files import folder_label, glob, labelled_period, labels_in
 from tillroll.workspace import cached

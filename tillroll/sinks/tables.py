@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.joins import narrow_to_keys
 from tillroll.operators.latest import SIGN, latest_per_key, version_changes
 from tillroll.sinks.batches import BatchLog
-from tillroll.sinks.files import labels_in
-from tillroll.workspace import cached
+from tillroll.sinks.files import folder_label
+from tillroll.workspace import materialize_measuring, temporary_results
 
 
 @dataclass(frozen=True)
@@ -123,9 +123,11 @@ class RunningTotals:
     def _write(self, batch: str, change: DataFrame) -> str:
         if not self.log.folders():
             return self.log.write(batch, change)
-        with cached(change):
-            so_far = self.read(labels_in(change, self.log.period))
-            return self.log.write(batch, self._merged(so_far.unionByName(change)))
+        # One value per folder.
+        labels = F.transform(F.collect_set(self.log.period), folder_label)
+        with temporary_results(self.log.spark):
+            change, touched = materialize_measuring(change, "change", labels)
+            return self.log.write(batch, self._merged(self.read(touched).unionByName(change)))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         measures = {self.count: F.sum, **self.measures}

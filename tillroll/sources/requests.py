@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.documents import parse_documents, text_keys
 from tillroll.functions.times import in_utc
+from tillroll.operators.sizing import on_all_cores
 from tillroll.schemas import EVENT_DOCUMENT, RESOURCE_DOCUMENT, USER_DOCUMENT, columns_of
 
 
@@ -42,7 +43,7 @@ def screen(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
     are dropped, and only rejected requests keep their body.
     """
     as_text = [key for key in text_keys(endpoint.document) if key != endpoint.key]
-    parsed, document = parse_documents(requests, "body", as_text)
+    parsed, document = parse_documents(on_all_cores(requests), "body", as_text)
     if endpoint == EVENTS:
         bad_value = F.when(~document.is_int32_or_null("duration"), "bad_duration")
     else:

@@ -16,7 +16,7 @@ from tillroll.workspace import new_folder
 
 def start_landing(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Validate, store, quarantine and acknowledge a stream of requests."""
-    return start(requests, f"{store.endpoint.name}-landing", store.root, store.land, every)
+    return start(requests, f"{store.endpoint.name}-landing", store.root, store.land_batch, every)
 
 
 @job
