@@ -88,7 +88,9 @@ def add_files(folder: Path, **tables: Iterable) -> str:
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
         number = len(list(table.iterdir()))
-        pq.write_table(_arrow(TABLES[name], rows), table / f"{number}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(_arrow(TABLES[name], rows), table / "_unfinished")
+        (table / "_unfinished").rename(table / f"{number}.parquet")
     return str(folder)
 
 

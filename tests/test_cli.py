@@ -1,6 +1,7 @@
 """Each command from files to files."""
 
 import json
+import logging
 from pathlib import Path
 
 import pytest
@@ -35,15 +36,17 @@ def run(spark, tmp_path: Path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
     add_files(tmp_path, usage_events=deliveries({}), resource_docs=RESOURCES, categories=CATEGORIES)
-    return lambda line, *more: main([*line.replace("@", f"{tmp_path}/").split(), *more])
+    yield lambda line, *more: main([*line.replace("@", f"{tmp_path}/").split(), *more])
+    logging.getLogger("tillroll").setLevel(logging.NOTSET)
 
 
-def test_top_ten_from_one_file_per_event(spark, run, out):
+def test_top_ten_from_one_file_per_event(spark, run, out, caplog):
     dimensions = "--resource-lines @resources.jsonl --envelope @envelope.json"
     run(f"top-ten --event-files @events {dimensions} --out @out")
     assert_rows(TOP_TEN.read(spark, out), CHART)
     quarantined = spark.read.parquet(f"{out}/quarantine/objects").select("object_name")
     assert_rows(quarantined, [("events/restored/a b+c%.json",)])
+    assert f"wrote 1 rows to {out}/quarantine/objects" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -85,8 +88,9 @@ def test_check_dumps(spark, run, out):
 
 
 def test_sql_shows_its_result(run, capsys):
-    run("sql --tables @", "SELECT month_total * 11 FROM usage JOIN resources USING (resource_id)")
-    assert "275" in capsys.readouterr().out
+    joined = "usage JOIN resources USING (resource_id) JOIN top_sellers USING (resource_id)"
+    run("sql --tables @", f"SELECT percent_of(position, month_total * 32) FROM {joined}")
+    assert "0.125" in capsys.readouterr().out
 
 
 def test_a_job_takes_its_options(spark, run, out):

@@ -63,7 +63,7 @@ def test_integers_have_no_quotes_dot_or_exponent_and_fit_32_bits(spark):
 
 
 def test_keys_count_at_the_top_level_in_exact_case_even_with_a_null_value(spark):
-    present = ['{"a": null}', '{"\\u0061": "x"}', '{"A": 1, "a": 2}']
+    present = ['{"a": null}', '{"\\u0061": "x"}', '{"A": 1, "a": 2}', '{"a": 1, "a": 2}']
     rows, document = parse(spark, [*present, '{"A": 1}', '{"b": {"a": 1}}', '{"a ": 1}'])
     assert_rows(rows.where(document.has("a")).select("body"), zip(present))
 

@@ -108,6 +108,7 @@ def test_ordered_groups_equal_plain_windows(spark, at_any_size, keys):
         F.zeroifnull(F.sum("value").over(window)),
         F.max("value").over(window),
         F.max("value").over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        F.max("value").over(Window.partitionBy(*keys)),
         F.lag("value").over(window),
         F.lead("value").over(window),
     )
@@ -116,6 +117,7 @@ def test_ordered_groups_equal_plain_windows(spark, at_any_size, keys):
         so_far=ordered.running_sum("value"),
         best=ordered.running_max("value"),
         best_before=ordered.max_before("value"),
+        best_of_all=ordered.group_max("value"),
         before=ordered.previous("value"),
         after=ordered.following("value"),
     )

@@ -58,6 +58,18 @@ def test_publishing_replaces_or_empties_its_own_periods_only(spark, report, out)
     assert files_in(f"{out}/names/day=a") == untouched
 
 
+@pytest.mark.parametrize("limit, is_split", [(1000, False), (999, True)])
+def test_only_a_large_ordered_report_is_split_and_its_files_continue_each_other(
+    spark, out, monkeypatch, limit, is_split
+):
+    monkeypatch.setattr("tillroll.sinks.periods.MAX_LINES_IN_ONE_FILE", limit)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        REPORTS["csv"].publish(frame(spark, LINES, [("a", -n, "x") for n in range(1000)]), out)
+    files = [file.read_text().splitlines()[1:] for file in sorted(files_in(out))]
+    assert (len(files) > 1) == is_split
+    assert [line for file in files for line in file] == [f"{n}|x" for n in range(-999, 1)]
+
+
 def test_a_snapshot_counts_once_it_is_finished_and_can_be_read_by_period(spark, out):
     lines = [("a", 1, "x"), ("b/", 2, "y"), (None, 3, "z")]
     rows = frame(spark, LINES, lines)

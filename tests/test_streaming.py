@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
@@ -23,10 +24,11 @@ from tests.samples import (
     stopping_at,
 )
 from tillroll.jobs import all_jobs
+from tillroll.plans.revenue.royalties import read_terms
 from tillroll.sinks.batches import MAX_BATCHES_SETTING
-from tillroll.sources.tables import MAX_BATCH_BYTES_SETTING
+from tillroll.sources.tables import MAX_BATCH_BYTES_SETTING, stream_table
 from tillroll.streaming import duckdb_sql
-from tillroll.streaming.balances import royalty_ledger, stream_royalty_accrual
+from tillroll.streaming.balances import royalty_ledger, start_royalty_accrual
 from tillroll.streaming.pending import stream_pending_resources
 from tillroll.streaming.reports import stream_top_ten_refresh, stream_usage_refresh
 from tillroll.streaming.sessions import stream_user_sessions
@@ -104,15 +106,18 @@ def test_a_moved_event_empties_its_old_period_and_other_periods_keep_their_files
 
 
 def test_a_reversal_takes_back_what_was_credited_though_the_rate_has_changed(spark, tables, out):
-    stream_royalty_accrual(spark, add_files(tables, usage_events=deliveries({})), out)
-    add_files(
-        tables,
-        usage_events=deliveries({"event_id": "e1", "resource_id": "song"}, first=2),
-        categories=[(3, "CAT.01", "Maps", "0.9")],
-    )
-    assert_rows(stream_royalty_accrual(spark, str(tables), out), [("2024-01", "tone", 1, 5)])
+    feed = stream_table(spark, add_files(tables, usage_events=deliveries({})), "usage_events")
+    query = start_royalty_accrual(feed, lambda: read_terms(spark, str(tables)), out, "1 second")
+    try:
+        query.processAllAvailable()
+        add_files(tables, categories=[(3, "CAT.01", "Maps", "0.9")])
+        add_files(tables, usage_events=deliveries({"event_id": "e1"}, first=2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
     entries = royalty_ledger(spark, out).log.read().select("provider_id", "sign", "royalty")
-    assert_rows(entries, [("ink", 1, 1.25), ("ink", -1, 1.25), ("tone", 1, 5)])
+    old, new = Decimal("1.25"), Decimal(9)
+    assert_rows(entries, [("ink", 1, old), ("ink", -1, old), ("ink", 1, new)])
 
 
 def test_a_late_row_joins_two_sessions_across_midnight(spark, tables, out):

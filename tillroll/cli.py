@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args
@@ -14,18 +15,17 @@ from tillroll.operators.latest import latest_per_key
 from tillroll.plans.charts import daily_job
 from tillroll.plans.charts.top_sellers import CHART_SIZE
 from tillroll.plans.ingest.dumps import DATASETS, load_dump, load_dumps
-from tillroll.plans.ingest.feed import register_views
 from tillroll.plans.ingest.incremental import merge_load, sales_table
 from tillroll.plans.ingest.landing import DocumentStore, EventStore, Store
 from tillroll.plans.usage import monthly_job
 from tillroll.plans.usage.restatement import restate
-from tillroll.plans.usage.totals import event_usage_view
 from tillroll.session import session_builder
 from tillroll.sources import dimensions
 from tillroll.sources.bucket import read_event_files
 from tillroll.sources.envelopes import newest_category_lines, read_envelope_files
 from tillroll.sources.requests import RESOURCES, USERS, read_inbox
 from tillroll.sources.tables import read_as, stream_as
+from tillroll.sql import register_sql
 from tillroll.streaming.landing import start_landing
 from tillroll.streaming.runner import await_all
 from tillroll.workspace import temporary_results
@@ -136,10 +136,8 @@ def check_dumps(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run Spark SQL over the views events, resources, categories and usage."""
-    readers = dimensions.read_feed, dimensions.read_catalog, dimensions.read_categories
-    register_views(*[read(spark, args.tables) for read in readers])
-    event_usage_view(spark, args.tables)
+    """Run Spark SQL over the views events, resources, categories, top_sellers and usage."""
+    register_sql(spark, args.tables)
     return spark.sql(args.query)
 
 
@@ -258,6 +256,7 @@ def _add_table_commands(commands) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """All commands and their arguments."""
     parser = argparse.ArgumentParser(prog="tillroll", description="Marketplace analytics on Spark.")
+    parser.add_argument("--quiet", action="store_true", help="do not log what is written")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     _add_report_commands(commands)
     _add_ingest_commands(commands)
@@ -268,6 +267,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.WARNING if args.quiet else logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder("tillroll").getOrCreate()
     with temporary_results(spark):
         result = args.command(spark, args)

@@ -18,6 +18,16 @@ _WHITE_SPACE = " \t\r\n"
 _NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
 _LONG_INTEGER = r'("\s*:\s*-?[1-9]\d{17})\d+'
 
+# What JSON calls the types of a variant; all others are numbers with a dot or an exponent.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "integer",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 # No sender can know this word, so no text can pretend to have ended.
 _END = secrets.token_hex(8)
 
@@ -107,16 +117,9 @@ def parse_key_types(rows: DataFrame, text: str) -> tuple[DataFrame, Column]:
 
 
 def _json_type(value: Column) -> Column:
-    name = F.schema_of_variant(value)
-    return (
-        F.when(name == "STRING", "string")
-        .when(name == "BIGINT", "integer")
-        .when(name == "BOOLEAN", "boolean")
-        .when(name == "VOID", "null")
-        .when(name.startswith("ARRAY"), "array")
-        .when(name.startswith("OBJECT"), "object")
-        .otherwise("float")
-    )
+    names = F.create_map(*[F.lit(word) for pair in _JSON_TYPES.items() for word in pair])
+    outermost = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(names[outermost], F.lit("float"))
 
 
 def _parse_object(rows: DataFrame, text: str, prepared: Column) -> tuple[DataFrame, Document]:

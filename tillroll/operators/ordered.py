@@ -41,6 +41,10 @@ def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def running_sum(value: ColumnOrName) -> OrderedFunction:
     """The sum up to and including this row; nulls add nothing."""
     return OrderedFunction(
@@ -75,6 +79,13 @@ def max_before(value: ColumnOrName) -> OrderedFunction:
     return _greatest(value, _before)
 
 
+def group_max(value: ColumnOrName) -> OrderedFunction:
+    """The greatest value in the whole group."""
+    return replace(
+        _greatest(value, _whole), across=lambda summary, window: F.max(summary).over(_whole(window))
+    )
+
+
 def _neighbour(value: ColumnOrName, shift: Callable, outermost: Callable) -> OrderedFunction:
     # Boxing tells a neighbour whose value is null from no neighbour at all.
     boxed = F.struct(as_column(value).alias("value"))

@@ -26,8 +26,10 @@ def daily_sales(events: DataFrame, *more_keys: str) -> DataFrame:
 
 def calendar_sales(events: DataFrame) -> DataFrame:
     """:func:`daily_sales` of named resources on real dates, for arithmetic on the calendar."""
-    dated = events.select(real_date(report_date()).alias("report_date"), "resource_id").dropna()
-    return dated.groupBy("report_date", "resource_id").agg(F.count("*").alias("purchases"))
+    sales = daily_sales(events).withColumn("report_date", real_date("report_date"))
+    # Tied to the count, the check runs once per group instead of being pushed down to every event.
+    counted = F.when(F.isnotnull("report_date") & F.isnotnull("resource_id"), F.col("purchases"))
+    return sales.where(counted > 0)
 
 
 def with_category(sales: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -106,8 +108,7 @@ def trailing_charts(
         )
     )
     chart = top_k_per_group(windows, ["report_date", "category_id"], "week_purchases", k)
-    dates = sales.groupBy("report_date").agg(F.sum("purchases").alias("sold")).where("sold > 0")
-    return chart.join(dates, "report_date", "left_semi")
+    return join_groups(chart, sales.select("report_date").distinct(), ["report_date"], "left_semi")
 
 
 @job

@@ -23,10 +23,25 @@ def event_versions(spark: SparkSession, out: str, *columns: str) -> VersionLog:
 
 
 def last_deliveries(feed: DataFrame) -> DataFrame:
-    """Each event's last delivery, whole, and the number of its distinct deliveries."""
-    rows = feed.select(*EVENT_COLUMNS, "delivery_id", "received_at")
-    versions = F.count_distinct("delivery_id")
-    return latest_per_key(rows, ["event_id"], "delivery_id", versions=versions)
+    """Each event's last delivery, whole, and the number of its distinct deliveries.
+
+    A distinct count would shuffle the whole rows twice. Instead all rows are counted, and the
+    further copies, which the ids alone reveal, are taken off.
+    """
+    # Unlike the id this is never null, so the join keeps the partitioning of the aggregation.
+    key = F.coalesce(F.concat("event_id", F.lit(".")), F.lit("")).alias("key")
+    copies = (
+        feed.groupBy(key, "delivery_id")
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy("key")
+        .agg(F.sum(F.col("count") - 1).alias("copies"))
+    )
+    values = [*EVENT_COLUMNS[1:], "delivery_id", "received_at"]
+    last = latest_per_key(feed.select(key, *values), ["key"], "delivery_id", seen=F.count("*"))
+    event_id = F.when(F.col("key") != "", F.left("key", F.length("key") - 1)).alias("event_id")
+    versions = (F.col("seen") - F.zeroifnull("copies")).alias("versions")
+    return last.join(copies, "key", "left").select(event_id, *values, versions)
 
 
 def with_periods(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import AMOUNT_PATTERN, percent_of, total
 from tillroll.functions.times import DAY, received_date, report_date, utc_seconds
 from tillroll.jobs import job
-from tillroll.operators.ordered import OrderedGroups, following, previous
+from tillroll.operators.ordered import OrderedGroups, group_max, previous
 from tillroll.schemas import EVENT_COLUMNS
 from tillroll.sources.dimensions import read_feed
 
@@ -17,32 +17,24 @@ def redeliveries(feed: DataFrame) -> DataFrame:
     A replay is a further copy of a delivery. Of the rest, an event's earliest is its first; a
     later one is a retry if it says the same as the one before, else a correction.
     """
-    deliveries = feed.groupBy("delivery_id", *EVENT_COLUMNS).agg(F.count("*").alias("copies"))
-    event = F.struct(*EVENT_COLUMNS)
-    by_event = OrderedGroups.of(deliveries, ["event_id"], ["delivery_id"], like=feed)
-    compared = by_event.with_columns(before=previous(event), after=following("delivery_id")).rows
-
-    before = F.col("before")
-    kind = F.when(before.isNull(), "first").when(before == event, "retry").otherwise("correction")
-    shares = F.array(
-        _share(kind, F.lit(1), F.col("after").isNull()),
-        _share(F.lit("replay"), F.col("copies") - 1, F.lit(False)),
+    # Chance only puts equal copies in an order, so that any number of them can be sliced.
+    rows = feed.drop("received_at").withColumn("copy", F.rand(seed=1))
+    delivery, event = F.col("delivery_id"), F.struct(*EVENT_COLUMNS)
+    by_event = OrderedGroups.of(rows, ["event_id"], ["delivery_id", "copy"], like=rows)
+    compared = by_event.with_columns(
+        delivery_before=previous(delivery), event_before=previous(event), last=group_max(delivery)
     )
-    return (
-        compared.select(report_date(), "duration", F.inline(shares))
-        .where(F.col("rows") > 0)
-        .groupBy("report_date", "kind")
-        .agg(
-            F.sum("rows").alias("deliveries"),
-            total(F.col("rows") * F.col("duration")).alias("seconds"),
-            F.count_if("survives").alias("surviving"),
-        )
+    kind = (
+        F.when(F.col("delivery_before").isNull(), "first")
+        .when(F.col("delivery_before") == delivery, "replay")
+        .when(F.col("event_before") == event, "retry")
+        .otherwise("correction")
+    )
+    return compared.rows.groupBy(report_date(), kind.alias("kind")).agg(
+        F.count("*").alias("deliveries"),
+        total("duration").alias("seconds"),
+        F.count_if((delivery == F.col("last")) & (kind != "replay")).alias("surviving"),
     )
-
-
-def _share(kind: Column, rows: Column, survives: Column) -> Column:
-    rows = rows.cast("bigint")
-    return F.struct(kind.alias("kind"), rows.alias("rows"), survives.alias("survives"))
 
 
 def field_rules() -> dict[str, Column]:

@@ -4,6 +4,7 @@ A folder counts once Spark has marked it with ``_SUCCESS``. Nothing is changed i
 stop at any moment leaves the table as it was. Each table has one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ _FINISHED = "/_SUCCESS"
 _WHOLE = "whole"
 _DIGITS = 9
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -71,6 +74,8 @@ class BatchLog:
             writer = labelled.hint("rebalance", PERIOD).write.partitionBy(PERIOD)
         marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         marked.format(self.file_format).save(folder)
+        if _logger.isEnabledFor(logging.INFO):
+            _logger.info("wrote %d rows to %s", self.read([folder]).count(), folder)
         return folder
 
     def replace(self, rows: DataFrame) -> str:

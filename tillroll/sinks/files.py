@@ -1,6 +1,7 @@
 """Folder names and listings, on whichever file system a path names."""
 
 import re
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,10 +48,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match ``pattern``, in order."""
+def glob(spark: SparkSession, pattern: str, limit: int | None = None) -> list[str]:
+    """The paths that match ``pattern``, or any ``limit`` of them, in order."""
     file_system, located = locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(located) or ())
+    matches = islice(file_system.globStatus(located) or (), limit)
+    return sorted(status.getPath().toString() for status in matches)
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:

@@ -1,5 +1,6 @@
 """Published reports: one folder per day or month."""
 
+import logging
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -8,10 +9,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tillroll.operators.sizing import shuffle_partitions
 from tillroll.schemas import TEXT, column_name
-from tillroll.sinks.files import folder_label, glob, labelled_period, labels_in
-from tillroll.workspace import cached
+from tillroll.sinks.files import folder_label, glob, labelled_period
+from tillroll.workspace import materialize_measuring, temporary_results
+
+MAX_LINES_IN_ONE_FILE = 1_000_000
 
 # Pipe-separated text with a header. Quotes are doubled and nothing is trimmed, so any name
 # survives; null is an empty field and empty text is "".
@@ -25,13 +27,15 @@ PIPE_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class PeriodReport:
     """The layout of a report that lies in ``<out>/<folder>/<period>=<label>/``.
 
     ``schema`` names the columns in the files; DataFrames spell them in snake case and hold the
-    period as one more column.
+    period as one more column. With a ``line_order``, a period's files continue each other.
     """
 
     folder: str
@@ -47,16 +51,18 @@ class PeriodReport:
         ``covering`` holds labels of periods for which ``rows`` is known to be complete. Where
         one of them has no rows any more, its standing report is replaced by an empty one.
         """
-        standing = set(covering) and set(covering) & self.labels(rows.sparkSession, out)
-        if not standing:
-            self._write(rows, out)
-            return
-        with cached(rows):
+        spark = rows.sparkSession
+        standing = set(covering) & self.labels(spark, out)
+        folders = [f"{out}/{self.folder}/{self.period}={label}" for label in standing]
+        old_files = {folder: glob(spark, f"{folder}/part-*", limit=1) for folder in folders}
+        with temporary_results(spark):
             self._write(rows, out)
-            emptied = standing - labels_in(rows, self.period)
-        nothing = rows.limit(0).select(self._file_columns())
-        for label in emptied:
-            self._writer(nothing).save(f"{out}/{self.folder}/{self.period}={label}")
+        _logger.info("published %s/%s", out, self.folder)
+        for folder, files in old_files.items():
+            # Every write names its files anew, so an old file is left only where no rows came.
+            if any(glob(spark, file) for file in files):
+                self._writer(rows.limit(0).select(self._file_columns())).save(folder)
+                _logger.info("emptied %s", folder)
 
     def labels(self, spark: SparkSession, out: str) -> set[str]:
         """The labels of the periods that have a folder."""
@@ -89,8 +95,12 @@ class PeriodReport:
         if not self.line_order:
             return lines.hint("rebalance", self.period)
         order = [self.period, *self.line_order]
-        ranges = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), *order)
-        return ranges.sortWithinPartitions(*order)
+        size = F.array(F.count("*"), F.approx_count_distinct(self.period))
+        lines, (count, periods) = materialize_measuring(lines, "lines", size)
+        if count > MAX_LINES_IN_ONE_FILE:
+            return lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        tasks = min(periods + 1, lines.sparkSession.sparkContext.defaultParallelism)
+        return lines.repartition(tasks, self.period).sortWithinPartitions(*order)
 
     def _writer(self, lines: DataFrame) -> DataFrameWriter:
         return lines.write.format(self.file_format).options(**self.options).mode("overwrite")

@@ -1,5 +1,7 @@
 """Live totals: usage per hour, and the royalties that providers have accrued."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,16 +57,16 @@ def royalty_ledger(spark: SparkSession, out: str) -> VersionLog:
 
 
 def start_royalty_accrual(
-    feed: DataFrame, terms: DataFrame, out: str, every: str | None = None
+    feed: DataFrame, terms: Callable[[], DataFrame], out: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each batch's credits and reversals to the ledger.
+    """Append each batch's credits, at what ``terms`` then gives, and reversals to the ledger.
 
     A reversal repeats the credit that it cancels, so it is right even if the terms have changed.
     """
     ledger = royalty_ledger(feed.sparkSession, out)
 
     def accrue(sales: DataFrame, batch: str) -> None:
-        rated = lookup(sales, terms, ["resource_id"])
+        rated = lookup(sales, terms(), ["resource_id"])
         ledger.apply(batch, rated.withColumn("royalty", royalty_on("price", "rate")))
 
     sales = feed.select("event_id", "delivery_id", report_month(), "resource_id", price())
@@ -99,5 +101,5 @@ def stream_royalty_accrual(
     """Stream the feed into the royalty ledger and return each provider's monthly balance."""
     out = out or new_folder(spark, "ledger")
     feed = stream_table(spark, tables_dir, "usage_events")
-    await_all(start_royalty_accrual(feed, read_terms(spark, tables_dir), out, every))
+    await_all(start_royalty_accrual(feed, lambda: read_terms(spark, tables_dir), out, every))
     return royalty_balances(royalty_ledger(spark, out).log.read())

@@ -26,9 +26,7 @@ def stream_event_landing(
     """Land event requests as they come; returns each event's last write and how many it had."""
     store = EventStore(spark, out or new_folder(spark, "store"))
     await_all(start_landing(stream_table(spark, tables_dir, EVENTS.table), store, every))
-    current = latest_per_key(
-        store.versions(), ["event_id"], "request_id", versions=F.count_distinct("request_id")
-    )
+    current = latest_per_key(store.versions(), ["event_id"], "request_id", versions=F.count("*"))
     return current.withColumn("item_price", amount("item_price"))
 
 

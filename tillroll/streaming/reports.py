@@ -4,6 +4,8 @@ A batch adds its new versions to running totals and takes back those they replac
 periods that this touches are published again, from their totals rather than their events.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,9 +31,15 @@ CURRENT_SALES = record(report_date=TEXT, resource_id=TEXT, purchases=LONG)
 
 
 def start_top_ten_refresh(
-    feed: DataFrame, catalog: DataFrame, categories: DataFrame, out: str, every: str | None = None
+    feed: DataFrame,
+    dimensions: Callable[[], tuple[DataFrame, DataFrame]],
+    out: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the daily top-ten reports under ``out`` in step with the feed."""
+    """Keep the daily top-ten reports under ``out`` in step with the feed.
+
+    ``dimensions`` gives the catalog and the categories, and is asked anew for each batch.
+    """
     spark, state = feed.sparkSession, f"{out}/state/top_ten"
     versions = event_versions(spark, state, "process_time", "resource_id")
     by_day = BatchLog(spark, f"{state}/sales", CURRENT_SALES, "report_date")
@@ -41,7 +49,7 @@ def start_top_ten_refresh(
         changes = versions.apply(batch, rows)
         deltas = changes.select(report_date(), "resource_id", F.col(SIGN).alias("purchases"))
         days = sales.add(batch, deltas)
-        TOP_TEN.publish(category_charts(sales.read(days), catalog, categories), out, days)
+        TOP_TEN.publish(category_charts(sales.read(days), *dimensions()), out, days)
 
     return start(feed, "top-ten", out, refresh, every)
 
@@ -62,10 +70,13 @@ def stream_top_ten_refresh(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stream the feed into the daily top-ten reports and return what is published."""
+
+    def dimensions() -> tuple[DataFrame, DataFrame]:
+        return read_catalog(spark, tables_dir), read_categories(spark, tables_dir)
+
     out = out or new_folder(spark, "reports")
     feed = stream_table(spark, tables_dir, "usage_events")
-    dimensions = read_catalog(spark, tables_dir), read_categories(spark, tables_dir)
-    await_all(start_top_ten_refresh(feed, *dimensions, out, every))
+    await_all(start_top_ten_refresh(feed, dimensions, out, every))
     return TOP_TEN.read(spark, out)
 
 
