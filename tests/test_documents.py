@@ -2,11 +2,15 @@
 
 import json
 from random import Random
+from urllib.parse import urlencode
+
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, plan_of
 from tests.samples import event_body, frame, requests, resource_body
 from tillroll.functions.documents import parse_documents, parse_key_types
-from tillroll.sources.requests import EVENTS, RESOURCES, accepted, screen
+from tillroll.plans.ingest.repairs import repair, request_repairs
+from tillroll.sources.requests import ENDPOINTS, EVENTS, RESOURCES, accepted, rejected, screen
 
 
 def parse(spark, texts):
@@ -111,3 +115,36 @@ def test_a_resource_needs_a_string_id_and_other_types_of_promotion_are_null(spar
 def test_each_body_is_parsed_once(spark):
     valid = accepted(screen(requests(spark, event_body()), EVENTS))
     assert plan_of(valid).count("parseJson") == 1
+
+
+def test_a_repair_gives_back_the_body_that_was_meant(spark):
+    meant = event_body(item_price="0.0001")
+    sent = meant.replace('"0.0001"', "0.0001")
+    repairable = [
+        f" [{sent}]",
+        sent.replace('"', "'"),
+        urlencode(json.loads(meant)),
+        sent.replace("itemPrice", "Item_Price"),
+        sent.replace('"userId": "u"', '"details": {"userId": "u", "eventId": "inner"}'),
+        sent.replace("25", '"25"'),
+        sent.replace("25", "24.5"),
+    ]
+    all_keys = ",".join(EVENTS.document.names)
+    lost = {
+        sent.replace("25", "2147483648"): "duration",
+        sent.replace("userId", "buyer"): "userId",
+        **dict.fromkeys([f"[{sent}, {sent}]", sent[:-9], None], all_keys),
+    }
+    failures = rejected(screen(requests(spark, *repairable, *lost), EVENTS))
+    compact = json.dumps(json.loads(meant), separators=(",", ":"))
+    assert_rows(
+        repair(failures, EVENTS).select("repaired_body", "unresolved_keys"),
+        [(compact, None)] * len(repairable) + [(None, keys) for keys in lost.values()],
+    )
+
+
+def test_every_repaired_body_is_accepted(spark, data_dir):
+    repairs = request_repairs(spark, str(data_dir / "sf0.1")).where(F.isnull("unresolved_keys"))
+    for endpoint in ENDPOINTS:
+        bodies = repairs.where(F.col("endpoint") == endpoint.name).select("repaired_body")
+        assert_rows(screen(bodies.toDF("body"), endpoint).select("reason").distinct(), [(None,)])

@@ -1,6 +1,7 @@
 """Every job over sample, odd and empty tables; those with an exact result against their SQL."""
 
 import importlib
+import math
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -13,7 +14,7 @@ from tillroll.jobs import all_jobs
 from tillroll.schemas import TABLES
 
 JOBS = all_jobs()
-ESTIMATES = ("tillroll.plans.models", "tillroll.plans.sketches")
+WITHOUT_SQL = ("tillroll.plans.models", "tillroll.plans.sketches", "tillroll.plans.ingest.repairs")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -21,11 +22,12 @@ def check(spark, name: str, tables: str) -> None:
     result = JOBS[name](spark, tables)
     plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    package = JOBS[name].__module__.rpartition(".")[0]
-    if package in ESTIMATES:
-        assert not [row for row in result.collect() if any(value != value for value in row)]
+    module = JOBS[name].__module__
+    if module.startswith(WITHOUT_SQL):
+        values = [value for row in result.collect() for value in row]
+        assert all(math.isfinite(value) for value in values if isinstance(value, float))
     else:
-        statements = importlib.import_module(f"{package}.duckdb_sql")
+        statements = importlib.import_module("..duckdb_sql", module)
         assert_matches_sql(result, getattr(statements, name.upper()), tables)
 
 

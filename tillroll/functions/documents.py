@@ -14,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from tillroll.schemas import FLAG, INT, TEXT, column_name
 
+NUMBER_PATTERN = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+
 _WHITE_SPACE = " \t\r\n"
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
 _LONG_INTEGER = r'("\s*:\s*-?[1-9]\d{17})\d+'
 
 # What JSON calls the types of a variant; all others are numbers with a dot or an exponent.
@@ -101,7 +102,7 @@ def parse_documents(
     Numbers under the keys ``as_text`` are put in quotes first, so that ``4.50`` keeps its spelling.
     """
     # Looking for a digit before looking at the key makes the search twice as fast.
-    member = rf'"(?=\s*:\s*[-\d])(?<="(?:{"|".join(as_text)})")(\s*:\s*)({_NUMBER})'
+    member = rf'"(?=\s*:\s*[-\d])(?<="(?:{"|".join(as_text)})")(\s*:\s*)({NUMBER_PATTERN})'
     return _parse_object(rows, text, F.regexp_replace(text, member, '"$1"$2"'))
 
 

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import side_by_side
 from tillroll.functions.times import received_before
 from tillroll.jobs import job
-from tillroll.plans.charts.top_sellers import CHART_SIZE, category_charts, daily_sales
+from tillroll.plans.charts.top_sellers import (
+    CHART_SIZE,
+    category_charts,
+    daily_sales,
+    top_sellers_daily,
+)
 from tillroll.plans.ingest.landing import land_events, upsert_documents
 from tillroll.schemas import INT, TEXT, record
 from tillroll.sinks.batches import write_snapshot
@@ -20,6 +25,7 @@ from tillroll.sources.dimensions import (
     clean_categories,
     read_catalog,
     read_categories,
+    read_dimensions,
     read_feed,
 )
 from tillroll.sources.envelopes import newest_category_lines
@@ -27,6 +33,8 @@ from tillroll.sources.requests import EVENTS, RESOURCES
 from tillroll.sources.tables import read_table
 from tillroll.workspace import new_folder
 
+FIRST_RUN = date(2024, 3, 23)
+
 TOP_TEN = PeriodReport(
     folder="top_ten",
     period="report_date",
@@ -85,6 +93,32 @@ def publish_from_feed(
     publish_top_ten(daily_sales(feed), catalog, categories, out, day, k)
 
 
+def stale_days(published: DataFrame, charts: DataFrame) -> DataFrame:
+    """The days whose published lines are not those of ``charts``, and by how much they differ."""
+    is_published, is_current = F.col("published").isNotNull(), F.col("current").isNotNull()
+    current = charts.select(*published.columns, F.lit(1).alias("current"))
+    return (
+        published.withColumn("published", F.lit(1))
+        .unionByName(current, allowMissingColumns=True)
+        .groupBy(*published.columns)
+        .agg(F.max("published").alias("published"), F.max("current").alias("current"))
+        .groupBy("report_date")
+        .agg(
+            F.count_if(is_published & is_current).alias("correct_lines"),
+            F.count_if(~is_current).alias("outdated_lines"),
+            F.count_if(~is_published).alias("missing_lines"),
+        )
+        .where(F.col("outdated_lines") + F.col("missing_lines") > 0)
+    )
+
+
+def _backfill(spark: SparkSession, tables_dir: str, out: str, first_run: date) -> None:
+    """Where ``out`` holds no reports yet, build them as they stood on ``first_run``."""
+    if not TOP_TEN.labels(spark, out):
+        arrived = read_feed(spark, tables_dir).where(received_before(first_run))
+        publish_from_feed(arrived, *read_dimensions(spark, tables_dir), out)
+
+
 @job
 def top_ten_daily_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """From bucket to CSV: each category's ten best sellers of each day, as published."""
@@ -126,16 +160,26 @@ def top_ten_day_rerun(
     tables_dir: str,
     out: str | None = None,
     day: str = "2024-03-22",
-    first_run: date = date(2024, 3, 23),
+    first_run: date = FIRST_RUN,
 ) -> DataFrame:
     """Rerun the report for ``day`` alone, late events included; returns all that is published.
 
     Where ``out`` holds no reports yet, they are first built as they stood on ``first_run``.
     """
     out = out or new_folder(spark, "reports")
-    feed = read_feed(spark, tables_dir)
-    dimensions = read_catalog(spark, tables_dir), read_categories(spark, tables_dir)
-    if not TOP_TEN.labels(spark, out):
-        publish_from_feed(feed.where(received_before(first_run)), *dimensions, out)
-    publish_from_feed(feed, *dimensions, out, day)
+    _backfill(spark, tables_dir, out, first_run)
+    publish_from_feed(read_feed(spark, tables_dir), *read_dimensions(spark, tables_dir), out, day)
     return TOP_TEN.read(spark, out)
+
+
+@job
+def top_ten_stale_days(
+    spark: SparkSession, tables_dir: str, out: str | None = None, first_run: date = FIRST_RUN
+) -> DataFrame:
+    """The days whose published report a rerun would change, for late events or a new catalog.
+
+    Where ``out`` holds no reports yet, they are first built as they stood on ``first_run``.
+    """
+    out = out or new_folder(spark, "reports")
+    _backfill(spark, tables_dir, out, first_run)
+    return stale_days(TOP_TEN.read(spark, out), top_sellers_daily(spark, tables_dir))

@@ -12,7 +12,7 @@ from tillroll.functions.times import real_date, report_date, report_month
 from tillroll.jobs import job
 from tillroll.operators.joins import join_groups
 from tillroll.operators.ranking import ranked_values, top_k_per_group
-from tillroll.sources.dimensions import read_catalog, read_categories, read_feed
+from tillroll.sources.dimensions import read_catalog, read_dimensions, read_feed
 
 CHART_SIZE = 10
 CHART_COLUMNS = ("position", "category_id", "category_name", "resource_id", "resource_name")
@@ -114,25 +114,16 @@ def trailing_charts(
 @job
 def top_sellers_daily(spark: SparkSession, tables_dir: str, k: int = CHART_SIZE) -> DataFrame:
     """The best-selling resources of each category and day in the feed, with their purchases."""
-    return category_charts(
-        daily_sales(read_feed(spark, tables_dir)),
-        read_catalog(spark, tables_dir),
-        read_categories(spark, tables_dir),
-        k,
-    )
+    sales = daily_sales(read_feed(spark, tables_dir))
+    return category_charts(sales, *read_dimensions(spark, tables_dir), k)
 
 
 @job
 def top_sellers_monthly(spark: SparkSession, tables_dir: str, k: int = CHART_SIZE) -> DataFrame:
     """The best-selling resources of each category over each month of the usage reports."""
     by_month = read_feed(spark, tables_dir).groupBy(report_month(), "resource_id")
-    return category_charts(
-        by_month.agg(F.count("*").alias("purchases")),
-        read_catalog(spark, tables_dir),
-        read_categories(spark, tables_dir),
-        k,
-        period="report_month",
-    )
+    sales = by_month.agg(F.count("*").alias("purchases"))
+    return category_charts(sales, *read_dimensions(spark, tables_dir), k, period="report_month")
 
 
 @job

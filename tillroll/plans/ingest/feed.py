@@ -11,7 +11,7 @@ from tillroll.operators.latest import SIGN, latest_per_key
 from tillroll.schemas import EVENT_COLUMNS, FEED, INT
 from tillroll.sinks.batches import BatchLog, write_snapshot
 from tillroll.sinks.tables import VersionLog
-from tillroll.sources.dimensions import read_catalog, read_categories, read_feed
+from tillroll.sources.dimensions import read_dimensions, read_feed
 from tillroll.workspace import materialize, new_folder
 
 
@@ -77,7 +77,7 @@ def event_latest_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 @job
 def events_enriched(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write every event with its periods, resource and category, and register the SQL views."""
-    inputs = [read(spark, tables_dir) for read in (read_feed, read_catalog, read_categories)]
+    inputs = read_feed(spark, tables_dir), *read_dimensions(spark, tables_dir)
     register_views(*inputs)
     enriched = write_snapshot(enrich(*inputs), out or new_folder(spark, "enriched"))
     enriched.createOrReplaceTempView("events_enriched")

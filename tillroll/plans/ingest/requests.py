@@ -17,9 +17,10 @@ from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, new_folder
 
 
-def _of_all_endpoints(
+def of_all_endpoints(
     spark: SparkSession, tables_dir: str, rows: Callable[[DataFrame, Endpoint], DataFrame]
 ) -> DataFrame:
+    """What ``rows`` makes of each request table, as one table with the ``endpoint`` in front."""
     parts = [
         rows(read_table(spark, tables_dir, endpoint.table), endpoint).select(
             F.lit(endpoint.name).alias("endpoint"), "*"
@@ -32,7 +33,7 @@ def _of_all_endpoints(
 @job
 def request_quarantine(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write and return every rejected request with its reason, for callers to fix and resend."""
-    failures = _of_all_endpoints(
+    failures = of_all_endpoints(
         spark, tables_dir, lambda requests, endpoint: rejected(screen(requests, endpoint))
     )
     return write_snapshot(failures, out or new_folder(spark, "quarantine"))
@@ -46,7 +47,7 @@ def request_acknowledgements(spark: SparkSession, tables_dir: str) -> DataFrame:
         valid = accepted(screen(requests, endpoint))
         return valid.select("request_id", F.col(endpoint.key).alias("external_id"))
 
-    writes = materialize(_of_all_endpoints(spark, tables_dir, receipts), "receipts")
+    writes = materialize(of_all_endpoints(spark, tables_dir, receipts), "receipts")
     by_record = OrderedGroups.of(writes, ["endpoint", "external_id"], ["request_id"])
     return by_record.with_columns(version=row_number(), superseded_by=following("request_id")).rows
 
@@ -62,7 +63,7 @@ def payload_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         return parsed.select("received_at", F.inline(entries).alias("field_name", "json_type"))
 
     profile = (
-        _of_all_endpoints(spark, tables_dir, sightings)
+        of_all_endpoints(spark, tables_dir, sightings)
         .groupBy("endpoint", "field_name", "json_type")
         .agg(
             F.count("*").alias("requests"),

@@ -6,11 +6,10 @@ from operator import mul
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import money_total, total
+from tillroll.functions.numbers import money_total, price, total
 from tillroll.functions.times import received_date
 from tillroll.jobs import job
 from tillroll.operators.joins import lookup
-from tillroll.plans.revenue.royalties import price
 from tillroll.sources.dimensions import current_events, read_catalog, read_feed
 from tillroll.sources.tables import read_table
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import price
 from tillroll.functions.times import received_date
 from tillroll.jobs import job
-from tillroll.plans.revenue.royalties import price
 from tillroll.sources.dimensions import read_feed
 
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import price
 from tillroll.functions.times import utc_seconds
 from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.joins import narrow_to_keys
-from tillroll.plans.revenue.royalties import price
 from tillroll.sources.dimensions import current_events, read_feed
 from tillroll.workspace import materialize
 

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import amount, money_total, royalty_on, total
+from tillroll.functions.numbers import money_total, price, royalty_on, total
 from tillroll.functions.times import month_before, real_month, received_date, report_month
 from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
@@ -31,11 +31,6 @@ STATEMENTS = PeriodReport(
 )
 
 
-def price() -> Column:
-    """An event's price, null where the text is none."""
-    return amount("item_price").alias("price")
-
-
 def current_sales(feed: DataFrame, *more_columns: str) -> DataFrame:
     """Month, resource and price of each event's last delivery, where it has a month."""
     events = current_events(feed, report_month(), "resource_id", price(), *more_columns)

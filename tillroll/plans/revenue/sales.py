@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import money_total, percent_of, ratio
+from tillroll.functions.numbers import money_total, percent_of, price, ratio
 from tillroll.functions.times import received_date
 from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.joins import join_groups, lookup
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog.history import read_resource_states
-from tillroll.plans.revenue.royalties import current_sales, price
+from tillroll.plans.revenue.royalties import current_sales
 from tillroll.sources.dimensions import read_catalog, read_feed
 from tillroll.workspace import materialize
 

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a task takes only 32 of the bucket's tiny files.
+    "spark.sql.files.openCostInBytes": "256k",
     # Of a key that is twice in one object the last counts; by default the object is refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams and iterations repeat more plans than Spark keeps compiled by default.

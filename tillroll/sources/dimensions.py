@@ -49,3 +49,8 @@ def read_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The category list, cleaned."""
     return clean_categories(read_table(spark, tables_dir, "categories"))
+
+
+def read_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The catalog and the categories."""
+    return read_catalog(spark, tables_dir), read_categories(spark, tables_dir)

@@ -11,6 +11,9 @@ from tillroll.functions.times import in_utc
 from tillroll.operators.sizing import on_all_cores
 from tillroll.schemas import EVENT_DOCUMENT, RESOURCE_DOCUMENT, USER_DOCUMENT, columns_of
 
+# A stream takes an inbox's backlog in batches of this size.
+BATCH_FILES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -78,7 +81,8 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def read_inbox(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Requests from a folder with one body per file, each named ``<arrival number>.json``."""
-    files = (spark.readStream if streaming else spark.read).text(folder, wholetext=True)
+    reader = spark.readStream.option("maxFilesPerTrigger", BATCH_FILES) if streaming else spark.read
+    files = reader.text(folder, wholetext=True)
     name = F.col("_metadata.file_name")
     number = F.substring_index(name, ".", 1).try_cast("bigint")
     unnumbered = F.raise_error(F.concat(F.lit("inbox file without an arrival number: "), name))

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from tillroll.plans.charts.top_sellers import top_sellers_daily
 from tillroll.plans.ingest.feed import register_views
 from tillroll.plans.usage.totals import event_usage_view
-from tillroll.sources.dimensions import read_catalog, read_categories, read_feed
+from tillroll.sources.dimensions import read_dimensions, read_feed
 
 PERCENT_OF = """
 CREATE OR REPLACE TEMPORARY FUNCTION percent_of(part DOUBLE, whole DOUBLE) RETURNS DOUBLE
@@ -19,7 +19,7 @@ def register_sql(spark: SparkSession, tables_dir: str) -> None:
     ``events``, ``resources`` and ``categories`` are the cleaned inputs, ``top_sellers`` is the
     daily top ten, and ``usage`` has every event beside its monthly totals.
     """
-    inputs = [read(spark, tables_dir) for read in (read_feed, read_catalog, read_categories)]
+    inputs = read_feed(spark, tables_dir), *read_dimensions(spark, tables_dir)
     register_views(*inputs)
     top_sellers_daily(spark, tables_dir).createOrReplaceTempView("top_sellers")
     event_usage_view(spark, tables_dir)

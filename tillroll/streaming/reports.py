@@ -22,7 +22,7 @@ from tillroll.plans.usage.totals import DIMENSIONS
 from tillroll.schemas import LONG, TEXT, record
 from tillroll.sinks.batches import BatchLog
 from tillroll.sinks.tables import RunningTotals
-from tillroll.sources.dimensions import read_catalog, read_categories
+from tillroll.sources.dimensions import read_dimensions
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import await_all, start
 from tillroll.workspace import new_folder
@@ -70,13 +70,9 @@ def stream_top_ten_refresh(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Stream the feed into the daily top-ten reports and return what is published."""
-
-    def dimensions() -> tuple[DataFrame, DataFrame]:
-        return read_catalog(spark, tables_dir), read_categories(spark, tables_dir)
-
     out = out or new_folder(spark, "reports")
     feed = stream_table(spark, tables_dir, "usage_events")
-    await_all(start_top_ten_refresh(feed, dimensions, out, every))
+    await_all(start_top_ten_refresh(feed, lambda: read_dimensions(spark, tables_dir), out, every))
     return TOP_TEN.read(spark, out)
 
 

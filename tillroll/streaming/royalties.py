@@ -1,4 +1,4 @@
-"""Live totals: usage per hour, and the royalties that providers have accrued."""
+"""A running ledger of the royalties that providers have accrued."""
 
 from collections.abc import Callable
 
@@ -6,51 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.numbers import royalty_on, total
-from tillroll.functions.times import HOUR, report_month, timestamp_at, utc_seconds
+from tillroll.functions.numbers import price, royalty_on, total
+from tillroll.functions.times import report_month
 from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.operators.latest import SIGN
-from tillroll.plans.revenue.royalties import price, read_terms
-from tillroll.schemas import INT, LONG, ROYALTY, TEXT, TIME, record
+from tillroll.plans.revenue.royalties import read_terms
+from tillroll.schemas import INT, LONG, ROYALTY, TEXT, record
 from tillroll.sinks.batches import BatchLog
-from tillroll.sinks.tables import KeyedTable, VersionLog
+from tillroll.sinks.tables import VersionLog
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.runner import await_all, start
 from tillroll.workspace import new_folder
 
-HOURLY_USAGE = record(hour_start=TIME, country_code=TEXT, purchases=LONG, seconds=LONG)
 LEDGER = record(
     event_id=TEXT, delivery_id=LONG, report_month=TEXT, provider_id=TEXT, royalty=ROYALTY, sign=INT
 )
 
 
-def hourly_table(spark: SparkSession, out: str) -> KeyedTable:
-    """Usage per UTC hour and country. Purchases only grow, so the greater count is the newer."""
-    log = BatchLog(spark, f"{out}/hourly_usage", HOURLY_USAGE)
-    return KeyedTable(log, ["hour_start", "country_code"], "purchases")
-
-
-def start_hourly_usage(feed: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
-    """Upsert the hours that each batch changes; the state is one row per hour and country."""
-    hour_start = timestamp_at(F.floor(utc_seconds("event_time") / HOUR) * HOUR)
-    hours = (
-        feed.withColumn("hour_start", hour_start)
-        .where(F.col("hour_start").isNotNull())
-        .groupBy("hour_start", "country_code")
-        .agg(F.count("*").alias("purchases"), total("duration").alias("seconds"))
-    )
-    table = hourly_table(feed.sparkSession, out)
-
-    def upsert(changed: DataFrame, batch: str) -> None:
-        if table.log.folder_of(batch):
-            # A replayed batch must still be run through, or its state is not saved.
-            changed.write.format("noop").mode("append").save()
-        table.upsert(batch, changed, unique=True)
-
-    return start(hours, "hourly-usage", out, upsert, every, output_mode="update")
-
-
 def royalty_ledger(spark: SparkSession, out: str) -> VersionLog:
     """A credit (``sign`` 1) for each event version, and a reversal (-1) once it is replaced."""
     return VersionLog(BatchLog(spark, f"{out}/royalty_ledger", LEDGER), ["event_id"], "delivery_id")
@@ -84,16 +57,6 @@ def royalty_balances(ledger: DataFrame) -> DataFrame:
     )
 
 
-@job
-def stream_hourly_usage(
-    spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
-) -> DataFrame:
-    """Stream the feed into a table of purchases and usage time per country and hour."""
-    out = out or new_folder(spark, "hourly")
-    await_all(start_hourly_usage(stream_table(spark, tables_dir, "usage_events"), out, every))
-    return hourly_table(spark, out).read()
-
-
 @job
 def stream_royalty_accrual(
     spark: SparkSession, tables_dir: str, out: str | None = None, every: str | None = None
