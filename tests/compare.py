@@ -54,6 +54,12 @@ def plan_of(frame: DataFrame) -> str:
     return utils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def executed_plan_of(frame: DataFrame) -> str:
+    """The plan that adaptive execution ends with, in which a reused shuffle has no scan."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 def files_in(folder: str) -> set[Path]:
     """The data files in and below a folder; Spark gives every file it writes a new name."""
     return set(Path(folder).rglob("part-*"))

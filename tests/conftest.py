@@ -11,6 +11,9 @@ from tests.samples import AS_IF_HUGE, settings
 from tillroll.session import session_builder
 from tillroll.workspace import CHECKPOINT_SETTING
 
+# Tiny jobs are over before the optimising compiler pays off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -20,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.leafNodeDefaultParallelism", "2")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.ui.showConsoleProgress", "false")
         # No result may depend on the session's zone, so the tests use an awkward one.
         .config("spark.sql.session.timeZone", "America/St_Johns")

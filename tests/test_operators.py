@@ -17,7 +17,7 @@ from tillroll.operators.graphs import connected_components, page_rank
 from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.latest import latest_per_key, since_first
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.operators.sizing import on_all_cores
+from tillroll.operators.sizing import fits_broadcast, on_all_cores
 from tillroll.operators.spans import assign_sessions, split_spans
 
 MANY_TASKS = {
@@ -86,6 +86,14 @@ def test_lookup_spreads_a_hot_key_when_it_may_not_broadcast(spark, as_if_huge):
         assert share_of_largest_task(found) < 0.15
 
 
+def test_a_summary_is_broadcast_by_its_own_size_not_by_that_of_its_input(spark):
+    rows = spark.range(3_000_000).select((F.col("id") % 3).alias("key"))
+    assert not fits_broadcast(rows)
+    assert "hashpartitioning" not in plan_of(
+        joins.join_summary(rows, rows.groupBy("key").count(), ["key"])
+    )
+
+
 @pytest.mark.parametrize("limit, broadcasts", [(2, True), (1, False)])
 def test_only_few_wanted_keys_are_broadcast(spark, as_if_huge, monkeypatch, limit, broadcasts):
     monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", limit)

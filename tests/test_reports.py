@@ -1,11 +1,12 @@
 """The daily and the monthly job: results worked out by hand, their files, and reruns."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.compare import assert_rows, files_in, plan_of
+from tests.compare import assert_rows, executed_plan_of, files_in
 from tests.samples import (
     CATEGORIES,
     NOON,
@@ -29,6 +30,7 @@ from tillroll.plans.usage import monthly_job
 from tillroll.plans.usage.monthly_job import read_usage, requests_to_usage
 from tillroll.plans.usage.restatement import RESOURCE_TOTALS, restate, usage_late_restatement
 from tillroll.plans.usage.shares import usage_by_country, usage_shares, uses
+from tillroll.workspace import materialize
 
 IN_ITALY = {"country_code": "IT", "event_time": "2024-01-31T23:30:00-01:00"}
 SONG = {"resource_id": "song"}
@@ -191,15 +193,20 @@ def test_the_monthly_path_recovers_and_empties_a_corrected_month(spark, tables,
 @pytest.mark.parametrize(
     "job, columns",
     [
-        (top_sellers_daily, "process_time:string,resource_id:string"),
-        (usage_by_country, "event_time:string,resource_id:string,country_code:string,duration:int"),
+        (top_sellers_daily, "process_time,resource_id"),
+        (usage_by_country, "event_time,resource_id,country_code,duration"),
     ],
 )
 def test_a_report_scans_the_feed_once_and_only_the_columns_it_needs(
-    spark, data_dir, at_any_size, job, columns
+    spark, data_dir, at_any_size, monkeypatch, job, columns
 ):
-    report = job(spark, str(data_dir / "sf0.001"))
-    report.collect()
-    final_plan = report._jdf.queryExecution().executedPlan().executedPlan().toString()
-    assert final_plan.count(f"FileScan parquet [{columns.partition(':')[0]}") == 1
-    assert f"ReadSchema: struct<{columns}>" in plan_of(report)
+    steps = []
+
+    def recording(rows, label):
+        steps.append(rows)
+        return materialize(rows, label)
+
+    monkeypatch.setattr("tillroll.operators.sizing.materialize", recording)
+    steps.append(job(spark, str(data_dir / "sf0.001")))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(map(executed_plan_of, steps)))
+    assert [re.sub(r"#\d+", "", scan) for scan in scans if "_time" in scan] == [columns]

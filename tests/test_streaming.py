@@ -28,9 +28,9 @@ from tillroll.plans.revenue.royalties import read_terms
 from tillroll.sinks.batches import MAX_BATCHES_SETTING
 from tillroll.sources.tables import MAX_BATCH_BYTES_SETTING, stream_table
 from tillroll.streaming import duckdb_sql
-from tillroll.streaming.balances import royalty_ledger, start_royalty_accrual
 from tillroll.streaming.pending import stream_pending_resources
 from tillroll.streaming.reports import stream_top_ten_refresh, stream_usage_refresh
+from tillroll.streaming.royalties import royalty_ledger, start_royalty_accrual
 from tillroll.streaming.sessions import stream_user_sessions
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}

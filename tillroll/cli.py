@@ -25,7 +25,7 @@ from tillroll.sources.bucket import read_event_files
 from tillroll.sources.envelopes import newest_category_lines, read_envelope_files
 from tillroll.sources.requests import RESOURCES, USERS, read_inbox
 from tillroll.sources.tables import read_as, stream_as
-from tillroll.sql import register_sql
+from tillroll.sql import DERIVED_VIEWS, register_sql
 from tillroll.streaming.landing import start_landing
 from tillroll.streaming.runner import await_all
 from tillroll.workspace import temporary_results
@@ -137,7 +137,7 @@ def check_dumps(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run Spark SQL over the views events, resources, categories, top_sellers and usage."""
-    register_sql(spark, args.tables)
+    register_sql(spark, args.tables, [name for name in DERIVED_VIEWS if name in args.query.lower()])
     return spark.sql(args.query)
 
 

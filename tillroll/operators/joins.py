@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import fits_broadcast
+from tillroll.operators.sizing import fits_broadcast, staged
 from tillroll.operators.skew import SALT, Salting
 
 MAX_BROADCAST_HASHES = 4_000_000
@@ -24,20 +24,31 @@ def join_groups(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    like: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
-    """Left-join a table with one row per key to rows of which one key may hold most.
+    """Join a table with one row per key to rows of which one key may hold most.
 
     A table that is small enough is broadcast. Otherwise hot keys are salted; they are looked for
     in ``rows``, or in ``like``: a cheaper frame with much the same keys. Null matches null.
     """
     if fits_broadcast(table):
-        return join_groups(rows, F.broadcast(table), keys, "left")
+        return join_groups(rows, F.broadcast(table), keys, how)
     salting = Salting.measure(rows if like is None else like, keys)
-    joined = join_groups(salting.spread(rows), salting.replicate(table), salting.join_keys, "left")
+    joined = join_groups(salting.spread(rows), salting.replicate(table), salting.join_keys, how)
     return joined.drop(SALT)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """An inner :func:`lookup` in an aggregate, which is worked out first to learn its size."""
+    return lookup(rows, staged(summary, "summary"), keys, like, "inner")
+
+
 def narrow_to_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``stored`` rows whose key occurs in ``wanted`` and, by hash collision, rarely others.
 

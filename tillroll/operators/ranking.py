@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_groups
+from tillroll.operators.joins import join_summary
 
 
 def ranked_values(rows: DataFrame, groups: Sequence[str], measure: str, name: str) -> DataFrame:
@@ -25,9 +25,10 @@ def top_k_per_group(
 
     Ties all stay, and a null measure ranks last. Only distinct values are ranked, each task
     passing on its best ``k`` per group, so any number of tied rows stays spread over the cluster.
+    ``rows`` are read twice.
     """
     best = ranked_values(rows, groups, measure, name).where(F.col(name) <= k)
-    return join_groups(rows, best, [*groups, measure])
+    return join_summary(rows, best, [*groups, measure])
 
 
 def first_k_per_group(

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_groups
+from tillroll.operators.joins import join_summary
+from tillroll.operators.sizing import staged
 
 
 def with_share_totals(
@@ -15,11 +16,11 @@ def with_share_totals(
     are groups like any other. The input is aggregated once; after that no window holds more than
     one row per area.
     """
-    cells = rows.groupBy(period, item, area).agg(F.sum(measure).alias(measure))
+    cells = staged(rows.groupBy(period, item, area).agg(F.sum(measure).alias(measure)), "cells")
     areas = (
         cells.groupBy(period, area)
         .agg(F.sum(measure).alias("area_total"))
         .withColumn("period_total", F.sum("area_total").over(Window.partitionBy(period)))
     )
     items = cells.withColumn("item_total", F.sum(measure).over(Window.partitionBy(period, item)))
-    return join_groups(items, areas, [period, area])
+    return join_summary(items, areas, [period, area], like=cells)

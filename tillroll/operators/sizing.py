@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.workspace import materialize
+
 # In compressed bytes: less is not worth a task, and more is split by the scan itself.
 _MIN_TASK_BYTES = 256 * 2**10
 _ROW_GROUP_BYTES = 128 * 2**20
@@ -13,15 +15,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size, as ``explain("cost")`` shows it; huge where it has none."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` reads, as ``explain("cost")`` shows it; huge where unknown."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within the session's broadcast limit."""
+    """Whether a table that does not multiply its inputs is within the session's broadcast limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+    return input_bytes(table) <= limit
+
+
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Write out rows that come from large inputs, to learn their size and to reuse them."""
+    return rows if fits_broadcast(rows) else materialize(rows, label)
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -31,7 +39,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_TASK_BYTES)
     scan_tasks = 1 + size // _ROW_GROUP_BYTES
     return rows.repartition(tasks) if tasks >= 4 * scan_tasks else rows

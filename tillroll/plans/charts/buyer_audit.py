@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs import job
-from tillroll.operators.joins import join_groups
+from tillroll.operators.joins import join_summary
 from tillroll.operators.ranking import ranked_values, top_k_per_group
 from tillroll.plans.charts.top_sellers import CHART_SIZE, daily_sales, with_category
 from tillroll.sources.dimensions import read_catalog, read_feed
-from tillroll.workspace import materialize
 
 
 def audit_buyers(events: DataFrame, catalog: DataFrame, k: int = CHART_SIZE) -> DataFrame:
@@ -20,11 +19,11 @@ def audit_buyers(events: DataFrame, catalog: DataFrame, k: int = CHART_SIZE) ->
         F.count("user_id").alias("buyers"),
         F.min(F.when(F.col("user_id").isNotNull(), keenness)).alias("keenest"),
     )
-    sales = materialize(with_category(sales, catalog), "buyers")
+    sales = with_category(sales, catalog)
     group = ["report_date", "category_id"]
     chart = top_k_per_group(sales, group, "purchases", k)
     by_buyers = ranked_values(sales, group, "buyers", "position_by_buyers")
-    return join_groups(chart, by_buyers, [*group, "buyers"]).select(
+    return join_summary(chart, by_buyers, [*group, "buyers"]).select(
         *group,
         "resource_id",
         "position",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import ratio, total
 from tillroll.functions.times import real_date
 from tillroll.jobs import job
-from tillroll.operators.joins import join_groups
+from tillroll.operators.joins import join_summary
+from tillroll.operators.sizing import staged
 from tillroll.plans.charts.daily_job import TOP_TEN
 from tillroll.plans.charts.top_sellers import calendar_charts, calendar_sales
 from tillroll.schemas import INT, TEXT, record
@@ -33,13 +34,13 @@ def day_to_day_moves(charts: DataFrame) -> DataFrame:
         .when(position > previous, "down")
         .otherwise("same")
     )
-    return (
+    moves = (
         today.unionByName(yesterday, allowMissingColumns=True)
         .groupBy("report_date", "category_id", "resource_id")
         .agg(F.max(position).alias("position"), F.max(previous).alias("previous_position"))
-        .join(charts.select("report_date").distinct(), "report_date", "left_semi")
         .withColumn("movement", movement)
     )
+    return join_summary(moves, charts.select("report_date").distinct(), ["report_date"], charts)
 
 
 def moves_without_repeats(feed: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def spikes(
     events: DataFrame, prior_days: int = 28, min_purchases: int = 10, min_lift: int = 5
 ) -> DataFrame:
     """Days on which a resource's share of all purchases is many times its share before."""
-    sales = calendar_sales(events)
+    sales = staged(calendar_sales(events), "sales")
     day = F.unix_date("report_date")
     before = Window.partitionBy("resource_id").orderBy(day).rangeBetween(-prior_days, -1)
     candidates = sales.withColumn("prior_purchases", F.zeroifnull(F.sum("purchases").over(before)))
@@ -102,7 +103,7 @@ def spikes(
     seen = F.col("purchases").cast("decimal(19,0)") * F.col("prior_total")
     usual = (F.col("prior_purchases") + 1).cast("decimal(19,0)") * F.col("day_total")
     return (
-        join_groups(candidates, platform, ["report_date"])
+        join_summary(candidates, platform, ["report_date"], like=sales)
         .where((F.col("purchases") >= min_purchases) & (seen >= usual * min_lift))
         .select(
             "report_date",

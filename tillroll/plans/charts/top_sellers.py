@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import total
 from tillroll.functions.times import real_date, report_date, report_month
 from tillroll.jobs import job
-from tillroll.operators.joins import join_groups
+from tillroll.operators.joins import join_groups, join_summary
 from tillroll.operators.ranking import ranked_values, top_k_per_group
+from tillroll.operators.sizing import staged
 from tillroll.sources.dimensions import read_catalog, read_dimensions, read_feed
+from tillroll.workspace import materialize
 
 CHART_SIZE = 10
 CHART_COLUMNS = ("position", "category_id", "category_name", "resource_id", "resource_name")
@@ -33,8 +35,9 @@ def calendar_sales(events: DataFrame) -> DataFrame:
 
 
 def with_category(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``category_id`` to aggregated sales; unknown resources share the null category."""
-    return join_groups(sales, catalog.select("resource_id", "category_id"), ["resource_id"], "left")
+    """Aggregated sales with ``category_id``, ready to rank; unknown resources get a null one."""
+    categories = catalog.select("resource_id", "category_id")
+    return staged(join_groups(sales, categories, ["resource_id"], "left"), "sales")
 
 
 def category_charts(
@@ -69,15 +72,14 @@ def calendar_charts(events: DataFrame, catalog: DataFrame, k: int = CHART_SIZE)
 def country_charts(events: DataFrame, catalog: DataFrame, k: int = CHART_SIZE) -> DataFrame:
     """The top ``k`` of each country and month, with each entry's rank over all countries."""
     sold = events.dropna(subset=["event_time", "resource_id"])
-    sales = sold.groupBy(report_month(), "country_code", "resource_id").agg(
-        F.count("*").alias("purchases")
-    )
+    by_country = sold.groupBy(report_month(), "country_code", "resource_id")
+    sales = materialize(by_country.agg(F.count("*").alias("purchases")), "sales")
     world = sales.groupBy("report_month", "resource_id").agg(F.sum("purchases").alias("worldwide"))
     world_ranks = ranked_values(world, ["report_month"], "worldwide", "world_position")
     chart = top_k_per_group(sales, ["report_month", "country_code"], "purchases", k)
-    chart = join_groups(chart, world, ["report_month", "resource_id"])
+    chart = chart.join(world, ["report_month", "resource_id"])
     return (
-        join_groups(chart, world_ranks, ["report_month", "worldwide"])
+        join_summary(chart, world_ranks, ["report_month", "worldwide"])
         .join(catalog, "resource_id", "left")
         .select(
             "report_month",
@@ -95,7 +97,7 @@ def trailing_charts(
     events: DataFrame, catalog: DataFrame, days: int = 7, k: int = CHART_SIZE
 ) -> DataFrame:
     """For each date with sales, the top ``k`` of each category over the last ``days`` days."""
-    sales = calendar_sales(events)
+    sales = staged(calendar_sales(events), "sales")
     # Partitioned by resource, the lookup and the sum over days share one shuffle.
     by_resource = sales.repartition("resource_id").join(catalog, "resource_id", "left")
     windows = (
@@ -107,8 +109,9 @@ def trailing_charts(
             total(F.when(F.col("age") == 0, F.col("purchases"))).alias("day_purchases"),
         )
     )
+    windows = staged(windows, "weeks")
     chart = top_k_per_group(windows, ["report_date", "category_id"], "week_purchases", k)
-    return join_groups(chart, sales.select("report_date").distinct(), ["report_date"], "left_semi")
+    return join_summary(chart, sales.select("report_date").distinct(), ["report_date"])
 
 
 @job

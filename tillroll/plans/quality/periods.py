@@ -18,7 +18,7 @@ from tillroll.functions.times import (
     utc_seconds,
 )
 from tillroll.jobs import job
-from tillroll.operators.joins import join_groups
+from tillroll.operators.joins import join_summary
 from tillroll.operators.ordered import OrderedGroups, running_sum
 from tillroll.sources.dimensions import read_feed
 from tillroll.workspace import materialize
@@ -70,7 +70,7 @@ def processing_lag(events: DataFrame, percentiles: Sequence[int] = (50, 95, 99))
     )
     reached = {p: F.col("so_far") * 100 >= F.col("purchases") * p for p in percentiles}
     return (
-        join_groups(running.rows, days, ["report_date"])
+        join_summary(running.rows, days, ["report_date"], like=histogram)
         .groupBy("report_date", "purchases")
         .agg(
             *[F.min(F.when(there, lag)).alias(f"lag_p{p}") for p, there in reached.items()],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import money_total, ratio
 from tillroll.functions.times import is_plausible_use, real_month
 from tillroll.jobs import job
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import join_summary, lookup
 from tillroll.plans.revenue.royalties import current_sales, read_terms, statements
 from tillroll.schemas import ROYALTY
 from tillroll.sources.dimensions import read_catalog, read_feed
@@ -79,7 +79,8 @@ def revenue_splits(feed: DataFrame, catalog: DataFrame) -> DataFrame:
             F.sum(earned).alias("per_user_revenue"),
         )
     )
-    pooled = providers.join(spending.groupBy("report_month").agg(per_second), "report_month")
+    months = spending.groupBy("report_month").agg(per_second)
+    pooled = join_summary(providers, months, ["report_month"], like=spending)
     return pooled.withColumn("pooled_revenue", earned).drop("per_second")
 
 

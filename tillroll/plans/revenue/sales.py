@@ -7,7 +7,7 @@ from tillroll.functions.numbers import money_total, percent_of, price, ratio
 from tillroll.functions.times import received_date
 from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
-from tillroll.operators.joins import join_groups, lookup
+from tillroll.operators.joins import join_summary, lookup
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.plans.catalog.history import read_resource_states
 from tillroll.plans.revenue.royalties import current_sales
@@ -29,7 +29,7 @@ def top_providers(feed: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame
     )
     providers = materialize(providers, "provider-revenue")
     categories = providers.groupBy(*group).agg(F.sum("revenue").alias("category_revenue"))
-    return join_groups(top_k_per_group(providers, group, "revenue", k), categories, group).select(
+    return join_summary(top_k_per_group(providers, group, "revenue", k), categories, group).select(
         *providers.columns,
         percent_of("revenue", "category_revenue").alias("revenue_percent"),
         "position",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import percent_of, total
 from tillroll.functions.times import real_month, report_month, time_zone
 from tillroll.jobs import job
-from tillroll.operators.joins import join_groups, lookup
+from tillroll.operators.joins import join_summary, lookup
 from tillroll.operators.ordered import OrderedGroups, row_number, running_sum
 from tillroll.operators.shares import with_share_totals
 from tillroll.sources.dimensions import read_catalog, read_feed
@@ -94,7 +94,7 @@ def provider_trend(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("first_day", real_month("report_month"))
         .where(first_day.isNotNull())
     )
-    shares = join_groups(monthly, months, ["report_month"]).withColumn(
+    shares = join_summary(monthly, months, ["report_month"]).withColumn(
         "usage_percent", percent_of("seconds", "month_seconds")
     )
     in_order = Window.partitionBy("provider_id").orderBy(first_day)
@@ -120,7 +120,7 @@ def concentration(events: DataFrame) -> DataFrame:
         totals.withColumn("fewer", -F.col("seconds")), ["report_month"], ["fewer", "resource_id"]
     ).with_columns(place=row_number(), running_seconds=running_sum("seconds"))
     return (
-        join_groups(curve.rows, months, ["report_month"])
+        join_summary(curve.rows, months, ["report_month"], like=totals)
         .withColumn("running_percent", percent_of("running_seconds", "month_seconds"))
         .drop("fewer", "month_seconds")
     )

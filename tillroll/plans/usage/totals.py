@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.jobs import job
-from tillroll.operators.joins import join_groups, lookup
+from tillroll.operators.joins import join_summary, lookup
+from tillroll.operators.sizing import staged
 from tillroll.plans.usage.shares import uses
 from tillroll.sources.dimensions import read_feed
 
@@ -54,7 +55,7 @@ def with_monthly_totals(events: DataFrame) -> DataFrame:
 
     The totals are put together per cell first, so the events themselves are joined only once.
     """
-    cells = usage_cells(events).drop("purchases")
+    cells = staged(usage_cells(events).drop("purchases"), "cells")
     places = ["report_month", "country_code", "time_zone"]
     per_place = cells.groupBy(*places).agg(F.sum("seconds").alias("seconds"))
     per_cell = cells
@@ -63,7 +64,7 @@ def with_monthly_totals(events: DataFrame) -> DataFrame:
             per_cell = per_cell.withColumn(f"{name}_total", _total_over("report_month", *keys))
         else:
             per_place = per_place.withColumn(f"{name}_total", _total_over("report_month", *keys))
-    totals = join_groups(per_cell.drop("seconds"), per_place.drop("seconds"), places)
+    totals = join_summary(per_cell.drop("seconds"), per_place.drop("seconds"), places, like=cells)
     return lookup(uses(events, "delivery_id"), totals, CELL).select(
         "delivery_id",
         "report_month",

@@ -1,5 +1,7 @@
 """Everything that an analyst can use from Spark SQL."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 from tillroll.plans.charts.top_sellers import top_sellers_daily
@@ -12,15 +14,18 @@ CREATE OR REPLACE TEMPORARY FUNCTION percent_of(part DOUBLE, whole DOUBLE) RETUR
 RETURN try_divide(part, whole) * 100
 """
 
+# The daily top ten, and every event beside its monthly totals.
+DERIVED_VIEWS = {"top_sellers": top_sellers_daily, "usage": event_usage_view}
+
 
-def register_sql(spark: SparkSession, tables_dir: str) -> None:
-    """Define five views and the function ``percent_of(part, whole)`` in the session.
+def register_sql(
+    spark: SparkSession, tables_dir: str, derived: Collection[str] = tuple(DERIVED_VIEWS)
+) -> None:
+    """Define ``percent_of(part, whole)`` and the views ``events``, ``resources``, ``categories``.
 
-    ``events``, ``resources`` and ``categories`` are the cleaned inputs, ``top_sellers`` is the
-    daily top ten, and ``usage`` has every event beside its monthly totals.
+    Of the ``derived`` views name only those needed, since each aggregates the feed at once.
     """
-    inputs = read_feed(spark, tables_dir), *read_dimensions(spark, tables_dir)
-    register_views(*inputs)
-    top_sellers_daily(spark, tables_dir).createOrReplaceTempView("top_sellers")
-    event_usage_view(spark, tables_dir)
     spark.sql(PERCENT_OF)
+    register_views(read_feed(spark, tables_dir), *read_dimensions(spark, tables_dir))
+    for name in derived:
+        DERIVED_VIEWS[name](spark, tables_dir).createOrReplaceTempView(name)
