@@ -18,6 +18,7 @@ from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.latest import latest_per_key, since_first
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.sizing import fits_broadcast, on_all_cores
+from tillroll.operators.skew import Salting
 from tillroll.operators.spans import assign_sessions, split_spans
 
 MANY_TASKS = {
@@ -86,6 +87,16 @@ def test_lookup_spreads_a_hot_key_when_it_may_not_broadcast(spark, as_if_huge):
         assert share_of_largest_task(found) < 0.15
 
 
+def test_a_salt_does_not_depend_on_rounding(spark, as_if_huge):
+    salting = Salting.measure(hot_rows(spark), ["key"])
+    first, again = [
+        salting.spread(hot_rows(spark).withColumn("sum", F.lit(total))).drop("sum")
+        for total in (0.1 + 0.2, 0.3)
+    ]
+    assert salting.hot
+    assert_rows(again, first.collect())
+
+
 def test_a_summary_is_broadcast_by_its_own_size_not_by_that_of_its_input(spark):
     rows = spark.range(3_000_000).select((F.col("id") % 3).alias("key"))
     assert not fits_broadcast(rows)

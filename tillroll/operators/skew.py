@@ -4,6 +4,7 @@ A sample only decides where the work is divided; results never depend on it. The
 and all that is collected from it, is bounded by the number of shuffle partitions.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -61,7 +62,9 @@ class Salting:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt. A retried task picks the same; equal rows still part ways."""
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._ways())
+        # A floating-point sum may differ when its task is run again; maps have no hash.
+        stable = [name for name, kind in rows.dtypes if not re.search("double|float|map<", kind)]
+        salt = F.pmod(F.hash(*stable, F.spark_partition_id()), self._ways())
         return rows.withColumn(SALT, salt) if self.hot else rows
 
     def replicate(self, table: DataFrame) -> DataFrame:
