@@ -67,6 +67,7 @@ def test_an_empty_folder_gives_empty_reports(spark, run, tmp_path, out):
 @pytest.mark.parametrize("mode", ["", "--stream"])
 def test_from_the_inboxes_to_the_top_ten(spark, run, out, mode):
     run(f"land-events --inbox @event-inbox --store @store {mode}")
+    run("compact-events --store @store")
     stored = "--start-as @resource_docs.parquet"
     run(f"upsert resources --inbox @resource-inbox --store @store {stored} {mode}")
     dimensions = "--resource-store @store --category-lines @categories.jsonl"

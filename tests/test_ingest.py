@@ -64,6 +64,16 @@ def test_loads_may_overlap_and_the_store_is_laid_out_by_day(spark, out):
     assert "userId" in spark.read.parquet(f"{out}/events").columns
 
 
+def test_a_compacted_store_keeps_all_versions_and_still_knows_its_batches(spark, out):
+    store = EventStore(spark, out)
+    for number in (1, 2, 2):
+        store.land_batch(requests(spark, event_body(), first=number), f"load-{number}")
+        store.compact()
+    assert len(store.log.live_folders()) == 1
+    assert_rows(store.versions().select("request_id"), [(1,), (2,)])
+    assert_rows(store.acknowledgements.read(), [(1, "e"), (2, "e")])
+
+
 def test_a_stopped_upsert_leaves_the_table_as_it_was(spark, out):
     store = DocumentStore(spark, out, USERS)
     store.start_as(frame(spark, "user_profiles", [("a@example.org", "A", 30)]))

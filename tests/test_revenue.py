@@ -1,14 +1,17 @@
 """Royalties, payouts and refunds, worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.compare import assert_rows
-from tests.samples import dimensions, feed, frame, on
+from tests.samples import NOON, RESOURCES, calls, dimensions, feed, frame, on, requests
+from tillroll.plans.catalog.categories import rate_periods
+from tillroll.plans.catalog.history import resource_states
 from tillroll.plans.revenue.payouts import payouts, revenue_splits
 from tillroll.plans.revenue.refunds import match_refunds
 from tillroll.plans.revenue.royalties import (
     STATEMENTS,
+    historical_royalties,
     late_adjustments,
     royalty_terms,
     settle,
@@ -47,6 +50,16 @@ def test_an_event_that_moves_to_another_month_is_not_paid_twice(spark, out):
     assert_rows(STATEMENTS.read(spark, out).select("report_month"), [("2024-02",)])
 
 
+def test_the_rate_in_force_outlasts_a_fetch_that_omits_its_category(spark):
+    listing = '{{"content": [{{"id": "CAT.01", "percent": {}}}]}}'.format
+    fetches = calls(listing(0.1), '{"content": []}', listing(0.5))
+    rates = rate_periods(frame(spark, "category_responses", fetches))
+    sales = [{"received_at": NOON + timedelta(minutes=n), "event_time": str(n)} for n in range(4)]
+    states = resource_states(frame(spark, "resource_docs", RESOURCES), requests(spark))
+    owed = historical_royalties(feed(spark, *sales), states, rates).drop("provider_id")
+    assert_rows(owed, [("0", 1, 0), ("1", 1, 1), ("2", 1, 1), ("3", 1, 5)])
+
+
 def test_a_correction_at_the_close_is_an_adjustment(spark):
     corrected = {"event_id": "e1", "resource_id": "song", "received_at": datetime(2024, 2, 1)}
     owed = late_adjustments(feed(spark, {}, corrected), royalty_terms(*dimensions(spark)))

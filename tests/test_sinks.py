@@ -1,6 +1,7 @@
 """Published reports, the tables kept between runs, and intermediate results."""
 
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -70,6 +71,14 @@ def test_only_a_large_ordered_report_is_split_and_its_files_continue_each_other(
     assert [line for file in files for line in file] == [f"{n}|x" for n in range(-999, 1)]
 
 
+def test_lines_stay_in_order_where_one_task_writes_many_periods(spark, out):
+    numbers = Random(0).sample(range(3000), 3000)
+    REPORTS["csv"].publish(frame(spark, LINES, [(f"d{n % 30}", n, "x") for n in numbers]), out)
+    for day in range(30):
+        (file,) = files_in(f"{out}/names/day=d{day}")
+        assert file.read_text().splitlines()[1:] == [f"{n}|x" for n in range(day, 3000, 30)]
+
+
 def test_a_snapshot_counts_once_it_is_finished_and_can_be_read_by_period(spark, out):
     lines = [("a", 1, "x"), ("b/", 2, "y"), (None, 3, "z")]
     rows = frame(spark, LINES, lines)

@@ -112,6 +112,11 @@ def land_events(spark: SparkSession, args: Arguments) -> None:
     _land(EventStore(spark, args.store), args)
 
 
+def compact_events(spark: SparkSession, args: Arguments) -> None:
+    """Merge the batches of an event store, while nothing is landing in it."""
+    EventStore(spark, args.store).compact()
+
+
 def upsert(spark: SparkSession, args: Arguments) -> None:
     """Validate resource or user requests and merge them into their table."""
     store = DocumentStore(spark, args.store, RESOURCES if args.table == "resources" else USERS)
@@ -213,6 +218,9 @@ def _add_ingest_commands(commands) -> None:
         parser.add_argument("--stream", action="store_true", help="read only files not seen yet")
         parser.add_argument("--every", help="keep streaming at an interval such as '5 minutes'")
 
+    compacting = _add_command(commands, compact_events)
+    compacting.add_argument("--store", required=True, help="folder of the store")
+
     restating = _add_command(commands, restate_usage)
     _add_result(restating)
     for parser in (_add_command(commands, merge_sales), restating):

@@ -30,7 +30,7 @@ def lookup(
     like: DataFrame | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Join a table with one row per key to rows of which one key may hold most.
+    """Join a table with one or a few rows per key to rows of which one key may hold most.
 
     A table that is small enough is broadcast. Otherwise hot keys are salted; they are looked for
     in ``rows``, or in ``like``: a cheaper frame with much the same keys. Null matches null.

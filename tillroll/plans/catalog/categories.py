@@ -70,20 +70,21 @@ def change_log(responses: DataFrame) -> DataFrame:
 
 
 def rate_periods(responses: DataFrame) -> DataFrame:
-    """For each category, one row per stretch of time with one rate; the last has no end.
+    """For each category, stretches of time with one rate each, which together cover all time.
 
-    The rate at any time is that of the greatest fetch made by then that lists the category. The
-    windows hold one row per fetch.
+    The rate at any time is that of the greatest fetch made by then that lists the category, so
+    the first stretch has neither a start nor a rate. The windows hold one row per fetch.
     """
     told = _listings(responses).groupBy(
         catalog_category_id("id").alias("category_id"), F.col("fetched_at").alias("valid_from")
     )
+    told = told.agg(F.max(F.struct("fetch_id", "rate")).alias("told"))
     over_time = Window.partitionBy("category_id").orderBy("valid_from")
     return (
-        told.agg(F.max(F.struct("fetch_id", "rate")).alias("told"))
+        told.unionByName(told.select("category_id").distinct(), allowMissingColumns=True)
         .withColumn("rate", F.max("told").over(over_time)["rate"])
         .withColumn("unchanged", F.col("rate").eqNullSafe(F.lag("rate").over(over_time)))
-        .where(~F.col("unchanged"))
+        .where(F.col("valid_from").isNull() | ~F.col("unchanged"))
         .withColumn("valid_to", F.lead("valid_from").over(over_time))
         .select("category_id", "valid_from", "valid_to", "rate")
     )

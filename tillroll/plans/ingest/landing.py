@@ -121,12 +121,18 @@ class EventStore(Store):
 
     def days(self) -> set[str]:
         """The labels of all days that any version names, replaced or not."""
-        return {day for folder in self.log.folders() for day in self.log.period_folders(folder)}
+        return set().union(*map(self.log.period_folders, self.log.live_folders()))
 
     def months(self) -> set[str]:
         """The labels of all months that any version names, replaced or not."""
         return labels_in(self.versions(), report_month())
 
+    def compact(self) -> None:
+        """Rewrite the many small batches that a stream leaves as one, with few files per day."""
+        for log in (self.log, self.quarantine, self.acknowledgements):
+            if len(log.live_folders()) > 1:
+                log.replace(log.read())
+
     def _store(self, batch: str, valid: DataFrame) -> None:
         self.log.append(batch, valid.toDF(*map(json_key, valid.columns)))
 

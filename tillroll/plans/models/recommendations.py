@@ -53,7 +53,7 @@ def rank_by_taste(owned: DataFrame, tastes: DataFrame, popularity: DataFrame) ->
     The score is the number of buyers of that taste, plus a fraction that grows with all buyers.
     """
     overall = F.col("buyers") / (F.col("buyers") + 1)
-    within = owned.join(tastes, "user_id").groupBy("taste", "resource_id").count()
+    within = lookup(owned, tastes, ["user_id"], how="inner").groupBy("taste", "resource_id").count()
     scores = within.join(popularity, "resource_id").unionByName(
         popularity.withColumns({"taste": F.lit(_EVERYONE), "count": F.lit(0)})
     )

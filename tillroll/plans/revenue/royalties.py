@@ -95,14 +95,12 @@ def historical_royalties(feed: DataFrame, states: DataFrame, rates: DataFrame) -
     )
     sales = current_sales(feed, "received_at")
     sales = as_of_join(sales, versions, ["resource_id"], "received_at", "request_id", like=feed)
-    arrived = sales["received_at"]
-    in_force = (
-        (sales["category_id"] == rates["category_id"])
-        & (rates["valid_from"] <= arrived)
-        & (rates["valid_to"].isNull() | (arrived < rates["valid_to"]))
-    )
+    sales = sales.select("report_month", "provider_id", "category_id", "received_at", "price")
+    arrived = F.col("received_at")
+    outside = (arrived < F.col("valid_from")) | (arrived >= F.col("valid_to"))
     return (
-        sales.join(rates, in_force, "left")
+        lookup(sales, rates, ["category_id"])
+        .where(~F.coalesce(outside, F.lit(False)))
         .groupBy("report_month", "provider_id")
         .agg(F.count("*").alias("purchases"), royalty_total("price").alias("royalty"))
     )
