@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import total
 from tillroll.operators.joins import lookup
+from tillroll.operators.sizing import tasks_for
 from tillroll.operators.skew import Salting
 from tillroll.workspace import cached, materialize, materialize_measuring
 
@@ -58,11 +59,12 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         nodes.withColumn("number", F.monotonically_increasing_id()), "nodes", F.count("*")
     )
     count = max(count, 1)
-    shares = materialize(_numbered_shares(nodes, edges), "edges")
+    shares, links = materialize_measuring(_numbered_shares(nodes, edges), "edges", F.count("*"))
     hubs = Salting.measure(shares, ["number"])
     keys = hubs.join_keys
     # The edges are partitioned and sorted once; each step shuffles only the flows.
-    with cached(hubs.spread(shares).repartition(*keys).sortWithinPartitions(*keys)) as shares:
+    by_source = hubs.spread(shares).repartition(tasks_for(nodes.sparkSession, links), *keys)
+    with cached(by_source.sortWithinPartitions(*keys)) as shares:
         even, flows = 1 / count, nodes.limit(0).select("number", F.lit(0.0).alias("flow"))
         for _ in range(iterations):
             # With ``even`` outside the sums, the code compiled for the edges serves every step.

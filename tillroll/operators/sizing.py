@@ -1,4 +1,4 @@
-"""Choices that depend on how large a table is, made without reading it."""
+"""Choices that depend on how large a table is."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,8 @@ from tillroll.workspace import materialize
 _MIN_TASK_BYTES = 256 * 2**10
 _ROW_GROUP_BYTES = 128 * 2**20
 
+_MIN_TASK_ROWS = 25_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle starts with."""
@@ -15,6 +17,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many partitions to keep ``rows`` in where every step of an iteration pays for each."""
+    return min(shuffle_partitions(spark), 1 + rows // _MIN_TASK_ROWS)
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of all that ``rows`` reads, as ``explain("cost")`` shows it; huge where unknown."""
     inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()

@@ -38,7 +38,8 @@ def learn_tastes(owned: DataFrame, popularity: DataFrame) -> DataFrame:
         .agg(F.collect_list("resource_id").alias("resources"))
     )
     hashing = HashingTF(inputCol="resources", outputCol="owned", numFeatures=4 * FEATURE_RESOURCES)
-    with training_set(hashing.transform(libraries).drop("resources"), "user_id") as users:
+    vectors = hashing.transform(libraries).drop("resources")
+    with training_set(vectors, "user_id", owned.count()) as users:
         if users.isEmpty():
             return users.select("user_id", F.lit(_EVERYONE).alias("taste"))
         weighted = IDF(inputCol="owned", outputCol="weighted").fit(users).transform(users)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
-from tillroll.operators.sizing import shuffle_partitions
+from tillroll.operators.sizing import tasks_for
 from tillroll.workspace import cached
 
 # Models that look ahead learn from what arrived before this day, unless they are given another.
@@ -14,10 +14,13 @@ DEFAULT_CUTOFF = date(2024, 3, 1)
 SEED = 1
 
 
-def training_set(examples: DataFrame, *keys: str) -> AbstractContextManager[DataFrame]:
-    """The examples, cached in an order that only their keys decide, so that a fit repeats."""
-    partitions = shuffle_partitions(examples.sparkSession)
-    return cached(examples.repartition(partitions, *keys).sortWithinPartitions(*keys))
+def training_set(examples: DataFrame, key: str, weight: int) -> AbstractContextManager[DataFrame]:
+    """The examples, cached in an order that only their key decides, so that a fit repeats.
+
+    ``weight`` is the number of rows that they are made from.
+    """
+    partitions = tasks_for(examples.sparkSession, weight)
+    return cached(examples.repartition(partitions, key).sortWithinPartitions(key))
 
 
 def k_means(k: int, label: str, **settings) -> KMeans:

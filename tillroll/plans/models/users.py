@@ -97,11 +97,12 @@ def segments(events: DataFrame, k: int = 6) -> DataFrame:
     )
     users = materialize(users, "user-features")
     point = F.array(*_standardized(users, [F.log1p(name) for name in users.columns[1:]]))
-    with training_set(users.withColumn("features", array_to_vector(point)), "user_id") as points:
+    placed = users.withColumn("features", array_to_vector(point))
+    with training_set(placed, "user_id", users.count()) as points:
         if points.isEmpty():
             return users.withColumn("segment", F.lit(0))
         model = k_means(k, "segment", maxIter=40, tol=0.01).fit(points)
-    return model.transform(users.withColumn("features", array_to_vector(point))).drop("features")
+    return model.transform(placed).drop("features")
 
 
 @job
