@@ -7,7 +7,7 @@ from tillroll.functions.numbers import total
 from tillroll.operators.joins import lookup
 from tillroll.operators.sizing import tasks_for
 from tillroll.operators.skew import Salting
-from tillroll.workspace import cached, materialize, materialize_measuring
+from tillroll.workspace import cached, materialize, materialize_measuring, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     links = materialize(ends.where(F.col("high") != F.col("low")).distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links), like=links), "links")
+        before, links = links, materialize(_small_star(_large_star(links), like=links), "links")
+        release(before)
     return links.toDF("node", "component")
 
 
@@ -59,11 +60,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         nodes.withColumn("number", F.monotonically_increasing_id()), "nodes", F.count("*")
     )
     count = max(count, 1)
-    shares, links = materialize_measuring(_numbered_shares(nodes, edges), "edges", F.count("*"))
-    hubs = Salting.measure(shares, ["number"])
+    numbered, links = materialize_measuring(_numbered_shares(nodes, edges), "edges", F.count("*"))
+    hubs = Salting.measure(numbered, ["number"])
     keys = hubs.join_keys
     # The edges are partitioned and sorted once; each step shuffles only the flows.
-    by_source = hubs.spread(shares).repartition(tasks_for(nodes.sparkSession, links), *keys)
+    by_source = hubs.spread(numbered).repartition(tasks_for(nodes.sparkSession, links), *keys)
     with cached(by_source.sortWithinPartitions(*keys)) as shares:
         even, flows = 1 / count, nodes.limit(0).select("number", F.lit(0.0).alias("flow"))
         for _ in range(iterations):
@@ -74,8 +75,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
                 .groupBy(F.col("to").alias("number"))
                 .agg((damping * passed).alias("flow"))
             )
+            before = flows
             flows, flowing = materialize_measuring(arriving, "flows", total("flow"))
+            release(before)
             even = (1 - flowing) / count
+    release(numbered)
     scored = nodes.join(flows, "number", "left")
     return scored.withColumn("score", even + F.zeroifnull("flow")).drop("number", "flow")
 

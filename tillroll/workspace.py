@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -14,6 +15,7 @@ from tillroll.sinks.files import locate
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,7 +45,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     _temporary_folders.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folder_of[written] = path
+    return written
 
 
 def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
@@ -53,6 +57,22 @@ def materialize_measuring(rows: DataFrame, label: str, measure: Column) -> tuple
     return written, observation.get["measure"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove the folders behind results of :func:`materialize` that nothing will read again."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            _remove(table.sparkSession, folder)
+
+
+def materialize_alone(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove all that it wrote on the way."""
+    with temporary_results(spark):
+        result = materialize(build(), label)
+        _temporary_folders.get().remove(_folder_of[result])
+    _temporary_folders.get([]).append(_folder_of[result])
+    return result
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that :func:`materialize` has created within it."""
@@ -63,8 +83,12 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folders.reset(outer)
         for folder in created:
-            file_system, path = locate(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = locate(spark, folder)
+    file_system.delete(path, True)
 
 
 @contextmanager
