@@ -4,8 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
-
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -72,12 +71,12 @@ def eights(data: np.ndarray) -> np.ndarray:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of all bytes of each span."""
     loads, lengths = eights(data), ends - starts
-    hashes = mix(loads[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
+    hashes = mix(loads[starts] & LOW_BYTES[np.minimum(lengths, 8)])
     long = np.flatnonzero(lengths > 8)
     pieces = (lengths[long] - 1) // 8
     owner, place = unroll(pieces)
     at = starts[long][owner] + 8 * (place + 1)
-    rest = mix(loads[at] & _LOW_BYTES[np.minimum(ends[long][owner] - at, 8)])
+    rest = mix(loads[at] & LOW_BYTES[np.minimum(ends[long][owner] - at, 8)])
     rest = mix(rest + (place + 1).astype(np.uint64) * ODD)
     hashes[long] += np.add.reduceat(rest, offsets_of(pieces)[:-1])
     return mix(hashes + lengths.astype(np.uint64) * ODD)

@@ -1,6 +1,8 @@
 """The corpus tables, and the form in which operators take documents."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,8 @@ TABLES = {
     "benchmark": "item_id long, text string",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
     """The table ``name`` in a folder of tables."""
@@ -63,7 +67,29 @@ def labelled_sample(labels: DataFrame, columns: list[str], max_rows: int) -> Dat
     agreed = [F.when(F.min(flag) == F.max(flag), F.min(flag)).alias(n) for n, flag in flags.items()]
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(*agreed)
     known = known.dropna(subset="doc_id").dropna(how="all", subset=columns)
-    return F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    return F.broadcast(bounded_sample(known, ["doc_id"], max_rows))
+
+
+def bounded_sample(rows: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
+    """The ``max_rows`` rows whose keys draw the least lots. Few more than those leave their task."""
+    share = (1.2 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(lot(*keys) < share).orderBy(lot(*keys), *keys).limit(max_rows)
+
+
+def lot(*keys: str | Column) -> Column:
+    """A number from 0 to 1 that looks random, but is the same when a task is run again."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+
+
+@contextmanager
+def without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query in the block as soon as that query ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def _add_library_to_worker_path(spark: SparkSession) -> None:

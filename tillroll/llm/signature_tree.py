@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
@@ -35,29 +36,25 @@ class SignatureTree:
         self.percent = percent
         self.comparisons = 0
         self._parents = list(range(len(sets)))
-        self._root = _subtree(sorted(_leaves(sets), key=lambda leaf: (leaf.bitmap, leaf.smallest)))
+        self._leaves = list(_leaves(sets))
+        self._root = _subtree(sorted(self._leaves, key=lambda leaf: (leaf.bitmap, leaf.smallest)))
 
     def links(self) -> list[tuple[int, int]]:
         """The numbers of every two similar sets."""
-        return list(self._within(self._root))
+        return [link for siblings in _siblings(self._root) for link in self._between(*siblings)]
 
     def components(self) -> list[int]:
         """For each set, the least number that it reaches by links.
 
         Nodes that are already connected are not compared, so near copies take linear time.
         """
-        for one, other in self._within(self._root):
-            low, high = sorted((self._find(one), self._find(other)))
-            self._parents[high] = low
+        for left, right in _siblings(self._root):
+            first_try = self._between(self._leaves[left.member], self._leaves[right.member])
+            for one, other in chain(first_try, self._between(left, right)):
+                low, high = sorted((self._find(one), self._find(other)))
+                self._parents[high] = low
         return [self._find(member) for member in range(len(self._parents))]
 
-    def _within(self, node: _Node) -> Iterator[tuple[int, int]]:
-        if node.children:
-            left, right = node.children
-            yield from self._within(left)
-            yield from self._within(right)
-            yield from self._between(left, right)
-
     def _between(self, one: _Node, other: _Node) -> Iterator[tuple[int, int]]:
         pairs = [(one, other)]
         while pairs:
@@ -94,6 +91,14 @@ class SignatureTree:
         return member
 
 
+def _siblings(node: _Node) -> Iterator[tuple[_Node, ...]]:
+    """The two children of every node, from the leaves up."""
+    if node.children:
+        for child in node.children:
+            yield from _siblings(child)
+        yield node.children
+
+
 def _leaves(sets: list[np.ndarray]) -> Iterator[_Node]:
     """Frequent tokens take the high bits, so that sorting by bitmap puts like sets together."""
     _, tokens, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)

@@ -90,10 +90,12 @@ class Texts:
         return span_hashes(self.data, spans.starts, spans.ends)
 
 
-def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of ``text``. No text is cut."""
+def slices(
+    batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes in ``column``. No value is cut."""
     for batch in batches:
-        lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1
+        lengths = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + 1
         for start, count in zip(*runs((np.cumsum(lengths) - lengths) // size)):
             yield batch.slice(start, count)
 
