@@ -1,14 +1,13 @@
 """The corpus tables, and the form in which operators take documents."""
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.sizing import fits_broadcast
+from tillroll.workers import add_library_to_worker_path
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -17,6 +16,14 @@ TABLES = {
 }
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Tasks need buffers of the same sizes slice after slice. By default each would go back to the
+# kernel and be faulted in again, which on a virtual machine can cost more than the work on it.
+_REUSE_FREED_MEMORY = {
+    "MALLOC_MMAP_THRESHOLD_": str(2**25),
+    "MALLOC_TRIM_THRESHOLD_": str(2**28),
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+}
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -39,7 +46,9 @@ def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
 
 def document_bytes(docs: DataFrame, *columns: str) -> DataFrame:
     """:func:`distinct_documents` for Python tasks: ``text`` is UTF-8 bytes and never null."""
-    _add_library_to_worker_path(docs.sparkSession)
+    add_library_to_worker_path(docs.sparkSession)
+    for name, value in _REUSE_FREED_MEMORY.items():
+        docs.sparkSession.sparkContext.environment.setdefault(name, value)
     return distinct_documents(docs, *columns).withColumn("text", utf8("text"))
 
 
@@ -90,11 +99,3 @@ def without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def _add_library_to_worker_path(spark: SparkSession) -> None:
-    """Let workers import a checkout that they can see; elsewhere ``--py-files`` brings the code."""
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in known:
-        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
