@@ -178,6 +178,15 @@ def test_recommendations_hit_more_often_than_the_best_sellers(spark, tables, exa
     assert hits > baseline
 
 
+def test_buyers_of_rare_resources_get_offers_from_their_own_taste(spark):
+    """Each of 5,000 common resources has more buyers than any rare one."""
+    common = [(f"u{(n + 7 * copy) % 50}", f"common{n}") for n in range(5000) for copy in range(6)]
+    rare = [(f"fan{n}", f"rare{(n + step) % 600}") for n in range(600) for step in range(5)]
+    offers = recommend(frame(spark, "user_id string, resource_id string", common + rare))
+    to_fans = offers.where("user_id LIKE 'fan%'").select("resource_id").collect()
+    assert sum(key.startswith("rare") for (key,) in to_fans) > 0.5 * len(to_fans)
+
+
 def test_a_user_is_offered_all_that_is_left_where_that_is_less_than_ten(spark):
     owned = {"some": "a", "most": "ab", "all": "abc"}
     events = [{"user_id": user, "resource_id": key} for user in owned for key in owned[user]]

@@ -5,7 +5,7 @@ Both also predict a held-out part of the known values, so that their quality can
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from tillroll.operators.joins import lookup
 from tillroll.sources.dimensions import read_catalog, read_categories, read_feed
 from tillroll.workspace import materialize, materialize_measuring
 
-VOCABULARY_SIZE = 65_536
+# Every word is hashed to one of so many features.
+WORD_FEATURES = 2**15
 # A mean is taken as if this many more rows had shown the wider mean.
 PRIOR_ROWS = 3
 
@@ -28,8 +29,7 @@ def suggest_categories(catalog: DataFrame, categories: DataFrame, hold_out: Colu
         catalog.select("resource_id", "resource_name", "category_id"), listed, ["category_id"]
     )
     name = F.lower(F.coalesce("resource_name", F.lit("")))
-    # The empty word is in every name, so that even nameless resources give a vocabulary.
-    words = F.array_union(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0), F.lit([""]))
+    words = F.array_distinct(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0))
     labelled = F.col("listed").isNotNull()
     resources, examples = materialize_measuring(
         resources.select(
@@ -47,11 +47,11 @@ def suggest_categories(catalog: DataFrame, categories: DataFrame, hold_out: Colu
     if examples:
         stages = [
             StringIndexer(inputCol="category_id", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
-            NaiveBayes(smoothing=0.1),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_FEATURES),
+            NaiveBayes(smoothing=0.02),
         ]
-        labels, vocabulary, bayes = Pipeline(stages=stages).fit(resources.where("trains")).stages
-        asked = bayes.transform(vocabulary.transform(asked))
+        labels, hashing, bayes = Pipeline(stages=stages).fit(resources.where("trains")).stages
+        asked = bayes.transform(hashing.transform(asked))
         suggestion = F.lit(labels.labels)[F.col("prediction").cast("int")]
         confidence = F.array_max(vector_to_array("probability"))
     return asked.select(

@@ -22,22 +22,24 @@ from tillroll.sources.dimensions import read_feed
 from tillroll.workspace import materialize
 
 TASTES = 24
-# Tastes are told apart by the most bought resources; any resource can be recommended.
-FEATURE_RESOURCES = 4_096
+# Every resource is hashed to one of so many features.
+FEATURES = 2**14
 
 _EVERYONE = -1
 _PLACES_PER_TASK = 10_000
 
 
-def learn_tastes(owned: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The ``taste`` of each user who owns a feature resource, by k-means on TF-IDF vectors."""
-    telling = popularity.orderBy(F.desc("buyers"), "resource_id").limit(FEATURE_RESOURCES)
+def learn_tastes(owned: DataFrame) -> DataFrame:
+    """The ``taste`` of each user, by k-means on TF-IDF vectors of all that they own."""
+    # A first, finer hash bounds the list of even the largest library.
+    code = F.pmod(F.xxhash64("resource_id"), F.lit(16 * FEATURES))
     libraries = (
-        owned.join(F.broadcast(telling), "resource_id", "left_semi")
+        owned.select("user_id", code.alias("code"))
+        .distinct()
         .groupBy("user_id")
-        .agg(F.collect_list("resource_id").alias("resources"))
+        .agg(F.collect_list("code").alias("resources"))
     )
-    hashing = HashingTF(inputCol="resources", outputCol="owned", numFeatures=4 * FEATURE_RESOURCES)
+    hashing = HashingTF(inputCol="resources", outputCol="owned", numFeatures=FEATURES)
     vectors = hashing.transform(libraries).drop("resources")
     with training_set(vectors, "user_id", owned.count()) as users:
         if users.isEmpty():
@@ -89,7 +91,7 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     owned = materialize(events.select("user_id", "resource_id").dropna().distinct(), "owned")
     popularity = owned.groupBy("resource_id").agg(F.count("*").alias("buyers"))
     popularity = materialize(popularity, "popularity")
-    tastes = learn_tastes(owned, popularity)
+    tastes = learn_tastes(owned)
     rankings = materialize(rank_by_taste(owned, tastes, popularity), "rankings")
     places = materialize(_places_to_offer(owned, tastes, rankings, k), "places")
     offers = (

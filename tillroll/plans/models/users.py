@@ -18,13 +18,13 @@ LOOKBACK_DAYS = (7, 21, 56)
 TRAINING_HORIZONS = 2
 
 
-def _churn_examples(events: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Each user as seen from the cutoff (``back`` 0) and from whole horizons before it."""
+def _churn_examples(events: DataFrame, cutoff: date, horizon: int, horizons: int) -> DataFrame:
+    """Each user as seen from the cutoff (``back`` 0) and from whole ``horizons`` before it."""
     days = (
         events.where(F.col("user_id").isNotNull() & received_before(cutoff))
         .groupBy("user_id", F.datediff(F.lit(cutoff), received_date()).alias("age"))
         .count()
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_HORIZONS))))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(horizons))))
     )
     age = F.col("age") - F.col("back") * horizon
     purchases, idle_days = total(F.when(age > 0, F.col("count"))), F.min(F.when(age > 0, age))
@@ -47,12 +47,17 @@ def _churn_examples(events: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     )
 
 
-def churn_scores(events: DataFrame, cutoff: date, horizon: int = 14) -> DataFrame:
+def churn_scores(
+    events: DataFrame, cutoff: date, horizon: int = 14, training_horizons: int = TRAINING_HORIZONS
+) -> DataFrame:
     """The chance that a user buys nothing in the ``horizon`` days from ``cutoff``.
 
     A logistic regression learns it from earlier horizons, whose outcome the history already holds.
+    ``training_horizons`` says from how many, and so bounds the labelled rows per user. The signals
+    of every row come from the user's whole history.
     """
-    examples = materialize(_churn_examples(events, cutoff, horizon), "churn-examples")
+    examples = _churn_examples(events, cutoff, horizon, training_horizons)
+    examples = materialize(examples, "churn-examples")
     known, current = examples.where(F.col("back") > 0), examples.where(F.col("back") == 0)
     count, churned = known.agg(F.count("*"), total("label")).first()
     if 0 < churned < count:
@@ -107,10 +112,16 @@ def segments(events: DataFrame, k: int = 6) -> DataFrame:
 
 @job
 def user_churn_scores(
-    spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    tables_dir: str,
+    cutoff: date = DEFAULT_CUTOFF,
+    training_horizons: int = TRAINING_HORIZONS,
 ) -> DataFrame:
-    """How likely each user is to buy nothing in the two weeks from ``cutoff``."""
-    return churn_scores(read_feed(spark, tables_dir), cutoff)
+    """How likely each user is to buy nothing in the two weeks from ``cutoff``.
+
+    The model takes its labels from the ``training_horizons`` fortnights before that day.
+    """
+    return churn_scores(read_feed(spark, tables_dir), cutoff, training_horizons=training_horizons)
 
 
 @job
