@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, plan_of
-from tests.samples import frame, settings
+from tests.samples import AS_IF_HUGE, frame, settings
 from tillroll.operators import joins, ordered
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.companions import top_companions
@@ -18,8 +18,9 @@ from tillroll.operators.itemsets import frequent_itemsets
 from tillroll.operators.latest import latest_per_key, since_first
 from tillroll.operators.ranking import top_k_per_group
 from tillroll.operators.sizing import fits_broadcast, on_all_cores
-from tillroll.operators.skew import Salting
+from tillroll.operators.skew import MIN_SLICE_ROWS_SETTING, Salting
 from tillroll.operators.spans import assign_sessions, split_spans
+from tillroll.workspace import materialize
 
 MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16",
@@ -232,6 +233,30 @@ def test_companions_equal_counting_all_pairs(spark, baskets, bulk_size):
     assert_rows(top_companions(members_of(spark, baskets), 3, 2, bulk_size), expected)
 
 
+def test_giant_baskets_and_a_hot_item_propose_only_linearly_many_pairs(spark, monkeypatch):
+    count, proposed = 1200, []
+    smaller = [[0, *range(first, first + 10)] for first in range(1, count, 10)]
+
+    def counting(rows, label):
+        written = materialize(rows, label)
+        proposed.append(written.count() if label == "proposed" else 0)
+        return written
+
+    monkeypatch.setattr("tillroll.operators.companions.materialize", counting)
+    members = members_of(spark, [range(count + 1), *smaller] * 2)
+    with settings(spark, AS_IF_HUGE | {MIN_SLICE_ROWS_SETTING: "100"}):
+        best = top_companions(members, 1, 2, bulk_size=8)
+        assert_rows(best, [(0, 1, 4, 1)] + [(item, 0, 4, 1) for item in range(1, count + 1)])
+    assert sum(proposed) < 25 * count
+
+
+def test_itemsets_with_a_hot_item_and_a_giant_basket(spark, as_if_huge):
+    baskets = [["hot", f"i{n}"] for n in range(300)] * 2 + [["hot", *(f"i{n}" for n in range(300))]]
+    members = [(number, item) for number, items in enumerate(baskets) for item in items]
+    found = frequent_itemsets(frame(spark, "basket int, item string", members), 3, bulk_size=8)
+    assert_rows(found, [(["hot", f"i{n}"], 3) for n in range(300)])
+
+
 @pytest.mark.parametrize("bulk_size", [100, 6, 3])
 def test_itemsets_equal_counting_all_subsets(spark, baskets, bulk_size):
     frequent = {item for item in range(40) if sum(item in items for items in baskets) >= 5}

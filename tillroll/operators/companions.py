@@ -2,7 +2,8 @@
 
 Pairs are counted directly only in baskets of bounded size, so their number grows with the input
 and not with its square. Bulk baskets are searched instead: an item looks through them in the
-order of companion ids, and stops as soon as no later companion could enter its list.
+order of companion ids, leaves out its largest ones as its list gets harder to enter, and stops as
+soon as no later companion could enter it.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.ordered import OrderedGroups, row_number
 from tillroll.operators.ranking import first_k_per_group
 from tillroll.operators.sizing import shuffle_partitions
-from tillroll.workspace import materialize, materialize_measuring
+from tillroll.workspace import materialize, materialize_measuring, release
 
 BULK_SIZE = 128
 _STRETCH_GROWTH = 4
@@ -73,13 +74,12 @@ def _add_bulk_baskets(pairs: DataFrame, bulk: DataFrame, reach: DataFrame) -> Da
     sized = lookup(sized, reach.toDF("companion", "its_reach"), ["companion"], like=pairs)
     rarer_first = F.when(F.col("reach") <= F.col("its_reach"), F.array("item", "companion"))
     rarer_first = rarer_first.otherwise(F.array("companion", "item"))
-    probes = sized.dropna().select(rarer_first[0].alias("item"), rarer_first[1].alias("other"))
+    probes = sized.dropna().select(rarer_first[0], rarer_first[1]).toDF("item", "companion")
     shared = (
-        probes.join(bulk.drop("size"), "item")
-        .join(bulk.select("basket", F.col("item").alias("other")), ["basket", "other"], "left_semi")
+        _confirmed(materialize(probes, "probes"), bulk, bulk)
         .select(
-            F.least("item", "other").alias("item"),
-            F.greatest("item", "other").alias("companion"),
+            F.least("item", "companion").alias("item"),
+            F.greatest("item", "companion").alias("companion"),
             F.lit(1).alias("together"),
         )
     )
@@ -87,6 +87,14 @@ def _add_bulk_baskets(pairs: DataFrame, bulk: DataFrame, reach: DataFrame) -> Da
     return both.groupBy("item", "companion").agg(F.sum("together").alias("together"))
 
 
+def _confirmed(pairs: DataFrame, probed: DataFrame, members: DataFrame) -> DataFrame:
+    """Each pair once for every ``probed`` basket of its item that holds the companion too."""
+    items = probed.select("item", "basket")
+    places = lookup(pairs.select("item", "companion"), items, ["item"], how="inner")
+    companions = members.select("basket", F.col("item").alias("companion"))
+    return places.join(companions, ["basket", "companion"], "left_semi")
+
+
 def _search_bulk_baskets(
     bulk: DataFrame, reach: DataFrame, k: int, min_together: int, bulk_size: int
 ) -> DataFrame:
@@ -94,6 +102,8 @@ def _search_bulk_baskets(
 
     A later companion loses ties. It is counted only if it is in more baskets than the item shares
     with the last on its list, and an item is done once that last one shares all its baskets.
+    A companion in ``needed`` of an item's baskets is in one that is not among the ``needed - 1``
+    largest. So only the others propose companions, and the largest merely confirm them.
     """
     able = OrderedGroups.of(reach.where(F.col("reach") >= min_together), [], ["item"])
     items, count = materialize_measuring(
@@ -101,10 +111,15 @@ def _search_bulk_baskets(
     )
     # Each basket is spread over tasks in proportion to its size.
     ways = F.least(F.ceil(F.col("size") / bulk_size), F.lit(shuffle_partitions(bulk.sparkSession)))
-    members = materialize(bulk.join(items, "item").withColumn("ways", ways), "bulk-search")
-
+    members = lookup(bulk, items, ["item"], how="inner").withColumn("ways", ways)
+    members = materialize(members, "bulk-search")
+    by_size = members.withColumn("smallness", -F.col("size"))
+    ranked = OrderedGroups.of(by_size, ["item"], ["smallness", "basket"]).with_columns(
+        rank=row_number()
+    )
     way, needed = F.pmod(F.hash("item"), "ways").alias("way"), F.lit(min_together).alias("needed")
-    seeking = members.select("basket", "item", "reach", way, needed)
+    seeking = ranked.rows.select("basket", "item", "reach", "rank", way, needed)
+    proposes = F.col("rank") >= F.col("needed")
     best = _best(_count_pairs(members.limit(0)), k, min_together)
     seen, stretch = 0, bulk_size
     while seen < count and not seeking.isEmpty():
@@ -114,18 +129,28 @@ def _search_bulk_baskets(
             F.col("reach").alias("its_reach"),
             F.explode(F.sequence(F.lit(0), F.col("ways") - 1)).alias("way"),
         )
-        found = (
-            seeking.repartition(shuffle_partitions(bulk.sparkSession), "basket", "way")
+        proposed = (
+            seeking.where(proposes)
+            .repartition(shuffle_partitions(bulk.sparkSession), "basket", "way")
             .join(offered, ["basket", "way"])
             .where((F.col("its_reach") >= F.col("needed")) & (F.col("item") != F.col("companion")))
             .groupBy("item", "companion")
             .agg(F.count("*").alias("together"))
         )
+        proposed = materialize(proposed, "proposed")
+        confirmed = _confirmed(proposed, seeking.where(~proposes), members)
+        found = (
+            proposed.union(confirmed.select("item", "companion", F.lit(1)))
+            .groupBy("item", "companion")
+            .agg(F.sum("together").alias("together"))
+        )
+        outdated = best, seeking, proposed
         best = materialize(_best(best.drop("position").unionByName(found), k, min_together), "best")
         last = best.where(F.col("position") == k).select("item", "together")
-        raised = seeking.join(last, "item", "left").withColumn(
+        raised = lookup(seeking, last, ["item"], like=members).withColumn(
             "needed", F.coalesce(F.col("together") + 1, "needed")
         )
         seeking = materialize(raised.drop("together").where("needed <= reach"), "seeking")
+        release(*outdated)
         seen, stretch = seen + stretch, stretch * _STRETCH_GROWTH
     return best

@@ -2,7 +2,9 @@
 
 Each row is a basket seen from one frequent set: the ``itemset``, and the ``rest`` of the basket's
 items that could still extend it. Unlike a pattern tree this keeps nothing in memory per item, so
-neither a very common item nor a very long basket has to fit one task.
+neither a very common item nor a very long basket has to fit one task. Items are numbered from
+rare to common and a set grows only by greater numbers, so the items in most baskets have the
+shortest rests.
 """
 
 from functools import reduce
@@ -12,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.companions import BULK_SIZE
 from tillroll.operators.joins import lookup
+from tillroll.operators.ordered import OrderedGroups, row_number
 from tillroll.operators.sizing import shuffle_partitions
-from tillroll.workspace import materialize, materialize_measuring
+from tillroll.workspace import materialize, materialize_measuring, release
 
 
 def frequent_itemsets(
@@ -24,30 +27,39 @@ def frequent_itemsets(
     ``members`` holds distinct rows of ``basket`` and ``item`` and is read more than once.
     ``bulk_size`` decides which way a basket is handled, and has no effect on the result.
     """
-    growing, left = _single_items(members, min_baskets, bulk_size), True
-    levels = []
+    support = members.groupBy("item").agg(F.count("*").alias("baskets"))
+    frequent = materialize(support.where(F.col("baskets") >= min_baskets), "frequent-items")
+    numbers = OrderedGroups.of(frequent, [], ["baskets", "item"]).with_columns(number=row_number())
+    numbers = materialize(numbers.rows.select("item", F.col("number").cast("int")), "item-numbers")
+    numbered = lookup(members, numbers, ["item"], how="inner")
+    growing, left = _single_items(numbered, min_baskets, bulk_size), True
+    levels, steps = [], []
     while left:
         levels.append(_extensions(growing, min_baskets))
         narrowed = _narrowed(growing, levels[-1]).where(F.size("rest") > 1)
         narrowed, left = materialize_measuring(narrowed, "growing", F.count("*"))
-        growing = _extended(narrowed)
+        release(*steps)
+        growing, steps = _extended(narrowed), [narrowed]
     found = reduce(DataFrame.unionByName, levels)
-    return found.select(F.array_append("itemset", F.col("item")).alias("itemset"), "baskets")
+    found = found.select(F.array_append("itemset", F.col("item")).alias("numbers"), "baskets")
+    return (
+        lookup(found.withColumn("number", F.explode("numbers")), numbers, ["number"])
+        .groupBy("numbers", "baskets")
+        .agg(F.sort_array(F.collect_list("item")).alias("itemset"))
+        .select("itemset", "baskets")
+    )
 
 
-def _single_items(members: DataFrame, min_baskets: int, bulk_size: int) -> DataFrame:
+def _single_items(numbered: DataFrame, min_baskets: int, bulk_size: int) -> DataFrame:
     """The baskets seen from each frequent item; equal baskets are one row with their ``copies``.
 
     Where the threshold is one basket in n, at most n times the mean basket size of items are
     frequent, whatever the size of the input. That bounds every list collected in this module.
     """
-    support = members.groupBy("item").agg(F.count("*").alias("baskets"))
     is_bulk = F.col("size") > bulk_size
     contents, bulk_baskets = materialize_measuring(
-        lookup(members, support.where(F.col("baskets") >= min_baskets), ["item"])
-        .where(F.col("baskets").isNotNull())
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        numbered.groupBy("basket")
+        .agg(F.sort_array(F.collect_list("number")).alias("rest"))
         .where(F.size("rest") > 1)
         .groupBy("rest", F.size("rest").alias("size"))
         .agg(F.count("*").alias("copies")),
@@ -60,11 +72,27 @@ def _single_items(members: DataFrame, min_baskets: int, bulk_size: int) -> DataF
         return ordinary
     if bulk_baskets < min_baskets:
         # Too few to make a pair frequent on their own: they only confirm the others' pairs.
-        bulk = _narrowed(bulk, _extensions(ordinary, min_baskets - bulk_baskets))
-    tasks = shuffle_partitions(members.sparkSession)
+        pairs = _extensions(ordinary, min_baskets - bulk_baskets)
+        bulk = materialize(_confirming(contents.where(is_bulk), pairs), "bulk-baskets")
+    tasks = shuffle_partitions(numbered.sparkSession)
     return ordinary.unionByName(bulk.repartition(tasks, "itemset"))
 
 
+def _confirming(contents: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Baskets seen from each item, with only the given pairs as rest. No basket is copied."""
+    basket = F.sha2(F.col("rest").cast("string"), 256).alias("basket")
+    named = materialize(contents.select(basket, "rest", "copies"), "bulk-baskets")
+    members = named.select("basket", "copies", F.explode("rest").alias("item"))
+    firsts = members.select("basket", "copies", F.array("item").alias("itemset"))
+    return (
+        lookup(pairs, firsts, ["itemset"], how="inner")
+        .join(members, ["basket", "item"], "left_semi")
+        .groupBy("basket", "itemset", "copies")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .drop("basket")
+    )
+
+
 def _extensions(growing: DataFrame, min_baskets: int) -> DataFrame:
     """Each ``item`` that enough ``baskets`` hold together with an ``itemset``."""
     counted = (
