@@ -127,11 +127,12 @@ def test_a_repair_gives_back_the_body_that_was_meant(spark):
         sent.replace("itemPrice", "Item_Price"),
         sent.replace('"userId": "u"', '"details": {"userId": "u", "eventId": "inner"}'),
         sent.replace("25", '"25"'),
-        sent.replace("25", "24.5"),
+        sent.replace("25", "25.0"),
     ]
     all_keys = ",".join(EVENTS.document.names)
     lost = {
         sent.replace("25", "2147483648"): "duration",
+        sent.replace("25", "2.5"): "duration",
         sent.replace("userId", "buyer"): "userId",
         **dict.fromkeys([f"[{sent}, {sent}]", sent[:-9], None], all_keys),
     }
@@ -143,6 +144,16 @@ def test_a_repair_gives_back_the_body_that_was_meant(spark):
     )
 
 
+def test_a_repair_changes_no_value_and_borrows_none_from_another_object(spark):
+    meant = resource_body("r", name="Rock 'n': 2 hits, \"x\": 3", promotion="maybe")
+    owned = meant.replace('"id": "r"', '"owner": {"id": "USR.9"}')
+    failures = rejected(screen(requests(spark, meant.replace('"id"', '"ID"'), owned), RESOURCES))
+    assert_rows(
+        repair(failures, RESOURCES).select("repaired_body", "unresolved_keys"),
+        [(json.dumps(json.loads(meant), separators=(",", ":")), None), (None, "id")],
+    )
+
+
 def test_every_repaired_body_is_accepted(spark, data_dir):
     repairs = request_repairs(spark, str(data_dir / "sf0.1")).where(F.isnull("unresolved_keys"))
     for endpoint in ENDPOINTS:

@@ -10,29 +10,39 @@ from pyspark.sql.types import StructField
 from tillroll.functions.documents import NUMBER_PATTERN, to_document
 from tillroll.jobs import job
 from tillroll.plans.ingest.requests import of_all_endpoints
-from tillroll.schemas import INT, column_name
+from tillroll.schemas import INT, TEXT, column_name
 from tillroll.sources.requests import EVENTS, Endpoint, rejected, screen
 from tillroll.workspace import materialize
 
+# Names of inner objects that only group a record's own keys.
+WRAPPERS = ("attributes", "body", "data", "details", "fields", "payload")
+
 _MEMBERS = "map<string,string>"
+_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
+_UP_TO_A_NUMBER = rf"""\G((?:{_STRING}|[^"'\d-]++)*+)({NUMBER_PATTERN})"""
 
 
 def repair(failures: DataFrame, endpoint: Endpoint) -> DataFrame:
     """Each rejected request with its ``repaired_body``, or else the ``unresolved_keys``.
 
     Single quotes, form text and an array around the object are undone. A key may be miscased or
-    lie one level down, and an integer may be quoted or fractional, in which case it is rounded.
+    lie in a wrapper, and a whole number may be quoted or end in zeros. No value is changed: one
+    that the endpoint takes as it is stays so, and a duration with a fraction is unresolved.
     """
     rows = failures.withColumn("_members", _members("body"))
-    rows = rows.withColumn("_members", _with_inner_members("_members"))
+    rows = rows.withColumn("_members", _with_wrapped_members("_members", endpoint))
     rows = rows.withColumns({f"_sent_{key}": _find(key) for key in endpoint.document.names})
     values, unresolved = {}, []
     for key in endpoint.document:
         sent, name = F.col(f"_sent_{key.name}"), column_name(key.name)
-        values[name] = _typed(sent["value"], key)
-        is_lost = sent.isNull() | (sent["value"].isNotNull() & F.col(name).isNull())
-        if name == endpoint.key and endpoint != EVENTS:
-            is_lost = F.coalesce(name, F.lit("")) == ""
+        values[name], is_lost = sent["value"], sent.isNull()
+        if key.dataType != TEXT:
+            typed = _typed(sent["value"], key)
+            values[name] = F.coalesce(typed.cast("variant"), sent["value"].cast("variant"))
+            if endpoint == EVENTS:
+                is_lost |= sent["value"].isNotNull() & typed.isNull()
+        elif name == endpoint.key and endpoint != EVENTS:
+            is_lost = F.coalesce(sent["value"], F.lit("")) == ""
         unresolved.append(F.when(is_lost, key.name))
     left = F.concat_ws(",", *unresolved)
     return rows.withColumns(values).select(
@@ -46,7 +56,7 @@ def repair(failures: DataFrame, endpoint: Endpoint) -> DataFrame:
 def _members(body: str) -> Column:
     """The keys and values of a body that is form text or loosely one JSON object."""
     # In quotes, a number keeps its spelling.
-    text = F.regexp_replace(body, rf"""(\w["']\s*:\s*)({NUMBER_PATTERN})""", '$1"$2"')
+    text = F.regexp_replace(body, _UP_TO_A_NUMBER, '$1"$2"')
     bare = F.regexp_replace(text, r"(?s)\A\s*\[(.*)\]\s*\z", "$1")
     objects = F.from_json(F.concat(F.lit("["), bare, F.lit("]")), f"array<{_MEMBERS}>")
     return F.when(F.col(body).rlike(r"\A\w+="), F.transform(F.split(body, "&"), _form_field)).when(
@@ -60,8 +70,10 @@ def _form_field(field: Column) -> Column:
     return F.struct(key.alias("key"), F.coalesce(F.try_url_decode(value), value).alias("value"))
 
 
-def _with_inner_members(members: str) -> Column:
-    inner = F.transform(members, lambda outer: F.map_entries(F.from_json(outer["value"], _MEMBERS)))
+def _with_wrapped_members(members: str, endpoint: Endpoint) -> Column:
+    """Add the members of wrappers. Any other inner object describes something else."""
+    wrappers = F.filter(members, lambda outer: F.lower(outer["key"]).isin(*WRAPPERS, endpoint.name))
+    inner = F.transform(wrappers["value"], lambda text: F.map_entries(F.from_json(text, _MEMBERS)))
     return F.concat(members, F.flatten(F.array_compact(inner)))
 
 
@@ -76,8 +88,10 @@ def _find(key: str) -> Column:
 
 
 def _typed(text: Column, key: StructField) -> Column:
-    number = F.round(text.try_cast("decimal(38,9)"))
-    return (number if key.dataType == INT else text).try_cast(key.dataType)
+    """The integer or boolean that a text spells exactly, else null."""
+    if key.dataType == INT:
+        return F.regexp_extract(text, r"\A(-?[0-9]+)([.]0+)?\z", 1).try_cast(INT)
+    return F.when(F.lower(text).isin("true", "false"), text.try_cast(key.dataType))
 
 
 @job
