@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillroll.schemas import TABLES, json_key
 from tillroll.sinks.batches import BatchLog
+from tillroll.sinks.files import PartitionedFolder
 from tillroll.sources.dimensions import clean_catalog, clean_categories
 
 # Nothing fits a broadcast, and a few dozen rows make a key hot.
@@ -58,7 +60,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def stopping_at(folder: str) -> Iterator[None]:
     """Expect the block to fail, because each write below ``folder`` stops just short of its end."""
-    write = BatchLog.write
+    write, replace = BatchLog.write, PartitionedFolder.replace
 
     def stop(log: BatchLog, batch: str, rows: DataFrame) -> str:
         written = write(log, batch, rows)
@@ -67,10 +69,33 @@ def stopping_at(folder: str) -> Iterator[None]:
         Path(written, "_SUCCESS").unlink()
         raise OSError("stopped by the test")
 
-    with patch.object(BatchLog, "write", stop), pytest.raises(Exception, match="stopped by the"):
+    def fail(table: PartitionedFolder, rows: DataFrame, covering=()) -> None:
+        failing = F.assert_true(F.spark_partition_id() < 0, "stopped by the test").isNull()
+        if table.path.startswith(folder):
+            rows = rows.union(rows.where(failing))
+        replace(table, rows, covering)
+
+    with (
+        patch.object(BatchLog, "write", stop),
+        patch.object(PartitionedFolder, "replace", fail),
+        pytest.raises(Exception, match="stopped by the"),
+    ):
         yield
 
 
+@contextmanager
+def batches_read() -> Iterator[list[str]]:
+    """The folders that kept tables open within the block."""
+    opened, read = [], BatchLog.read
+
+    def noting(log: BatchLog, folders=None) -> DataFrame:
+        opened.extend(log.live_folders() if folders is None else folders)
+        return read(log, folders)
+
+    with patch.object(BatchLog, "read", noting):
+        yield opened
+
+
 def _arrow(schema: StructType, rows: Iterable) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

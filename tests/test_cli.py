@@ -11,11 +11,13 @@ from tests.samples import CATEGORIES, RESOURCES, add_files, deliveries, event_bo
 from tillroll.cli import build_parser, main
 from tillroll.plans.charts.daily_job import TOP_TEN
 from tillroll.plans.ingest.incremental import sales_table
+from tillroll.plans.ingest.landing import EventStore
 from tillroll.plans.revenue.royalties import STATEMENTS
 from tillroll.plans.usage.monthly_job import read_usage
 
 MUSIC = {"id": "CAT.02", "name": "Music", "percent": 0.5}
 CHART = [("2024-01-19", 1, "CAT.002", "Music", "map", "New")]
+STATEMENT = [("2024-01", "tone", 1, 0, 10, 5)]
 
 
 @pytest.fixture
@@ -65,7 +67,7 @@ def test_an_empty_folder_gives_empty_reports(spark, run, tmp_path, out):
 
 
 @pytest.mark.parametrize("mode", ["", "--stream"])
-def test_from_the_inboxes_to_the_top_ten(spark, run, out, mode):
+def test_from_the_inboxes_to_the_top_ten_and_the_royalties(spark, run, out, mode):
     run(f"land-events --inbox @event-inbox --store @store {mode}")
     run("compact-events --store @store")
     stored = "--start-as @resource_docs.parquet"
@@ -73,6 +75,52 @@ def test_from_the_inboxes_to_the_top_ten(spark, run, out, mode):
     dimensions = "--resource-store @store --category-lines @categories.jsonl"
     run(f"top-ten --store @store {dimensions} --day 2024-01-19 --out @out")
     assert_rows(TOP_TEN.read(spark, out), CHART)
+    run(f"royalties --store @store {dimensions} --run-date 2024-02-01 --out @out")
+    assert_rows(STATEMENTS.read(spark, out), STATEMENT)
+
+
+def test_no_inbox_file_is_lost_or_stops_the_stream(spark, run, tmp_path):
+    for name, text in {"11.json": "", "_12.json": event_body(), "notes.txt": "hello"}.items():
+        (tmp_path / "event-inbox" / name).write_text(text)
+    for mode in ("--stream", ""):
+        run(f"land-events --inbox @event-inbox --store @store {mode}")
+        store = EventStore(spark, str(tmp_path / "store"))
+        assert_rows(store.versions().select("request_id"), [(9,), (10,)])
+        assert_rows(
+            store.quarantine.read().select("request_id", "reason", "stray_file"),
+            [
+                (11, "not_json_object", None),
+                (None, "unnumbered_file", "_12.json"),
+                (None, "unnumbered_file", "notes.txt"),
+            ],
+        )
+
+
+def test_royalties_from_files_pay_a_restored_copy_once(spark, run, tmp_path, out):
+    (tmp_path / "events/restored/_event-e.json").write_text(event_body(item_price="99"))
+    dimensions = "--resource-lines @resources.jsonl --envelope @envelope.json"
+    run(f"royalties --event-files @events {dimensions} --out @out")
+    assert_rows(STATEMENTS.read(spark, out), STATEMENT)
+
+
+@pytest.mark.parametrize("requests, events", [("", 0), ("--inbox @event-inbox", 1)])
+def test_upkeep_of_a_folder_of_files(spark, run, tmp_path, out, requests, events):
+    (tmp_path / "bucket/events").mkdir(parents=True)
+    (tmp_path / "bucket/events/.hidden").write_text("{}")
+    run(f"upkeep --bucket @bucket {requests} --out @out")
+    statuses = spark.read.parquet(f"{out}/audit").select("status")
+    assert_rows(statuses, [("misnamed",)] + [("ok",)] * events)
+    assert spark.read.parquet(f"{out}/events").count() == 1 + events
+
+
+def test_stale_days_are_listed_and_nothing_is_published(spark, run, tmp_path, out):
+    run("stale-days --tables @ --out @out --result @unpublished")
+    assert_rows(spark.read.parquet(f"{tmp_path}/unpublished"), [("2024-01-19", 0, 0, 1)])
+    assert not Path(out).exists()
+    dimensions = "--resource-lines @resources.jsonl --envelope @envelope.json"
+    run(f"top-ten --feed @usage_events.parquet {dimensions} --out @out")
+    run("stale-days --tables @ --out @out --result @renamed")
+    assert_rows(spark.read.parquet(f"{tmp_path}/renamed"), [("2024-01-19", 0, 1, 1)])
 
 
 def test_named_loads(spark, run, out):

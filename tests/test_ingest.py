@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, files_in
+from tests.odd_tables import odd_tables
 from tests.samples import (
     CATEGORIES,
     NOON,
     RESOURCES,
     add_files,
+    batches_read,
     calls,
     deliveries,
     event_body,
@@ -23,16 +25,24 @@ from tests.samples import (
     resource_body,
     stopping_at,
 )
+from tillroll.jobs import all_jobs
 from tillroll.plans.catalog.categories import load_envelopes
 from tillroll.plans.catalog.history import record_history
 from tillroll.plans.ingest.bucket import compact_bucket, export_documents, merge_into_bucket
-from tillroll.plans.ingest.dumps import load_dump, load_dumps, write_dump
+from tillroll.plans.ingest.dumps import DATASETS, line_schema, load_dump, load_dumps, write_dump
 from tillroll.plans.ingest.feed import events_enriched
 from tillroll.plans.ingest.incremental import catch_up, merge_load, sales_table
-from tillroll.plans.ingest.landing import DocumentStore, EventStore, land_events
-from tillroll.schemas import TABLES
-from tillroll.sinks.batches import read_snapshot
+from tillroll.plans.ingest.landing import DocumentStore, EventStore, event_landing, land_events
+from tillroll.schemas import TABLES, columns_of
+from tillroll.sinks.snapshots import read_snapshot
 from tillroll.sources.requests import USERS
+from tillroll.streaming.landing import stream_event_landing
+
+
+def assert_landed_once(store: EventStore, stored: list[int], refused: list[int]) -> None:
+    assert_rows(store.versions().select("request_id"), zip(stored))
+    assert_rows(store.acknowledgements.read().select("request_id"), zip(stored))
+    assert_rows(store.quarantine.read().select("request_id"), zip(refused))
 
 
 @pytest.mark.parametrize("stage", ["events", "quarantine", "acknowledgements"])
@@ -52,6 +62,32 @@ def test_landing_again_after_a_stop_neither_loses_nor_doubles(spark, out, stage)
     assert files_in(out) == written
 
 
+@pytest.mark.parametrize("stage", ["quarantine", "acknowledgements"])
+def test_new_requests_after_a_stop_double_none_of_the_earlier_ones(spark, out, stage):
+    bodies, store = [event_body(), "[]", event_body(), "{}"], EventStore(spark, out)
+    with stopping_at(f"{out}/{stage}"):
+        store.land(requests(spark, *bodies[:2]))
+    store.land(requests(spark, *bodies))
+    assert_landed_once(store, [1, 3], [2, 4])
+
+
+def test_a_stream_after_a_batch_run_doubles_nothing(spark, tmp_path, out):
+    event_landing(spark, add_files(tmp_path, event_requests=calls(event_body(), "[]")), out)
+    tables = add_files(tmp_path, event_requests=calls(event_body(), first=3))
+    assert_rows(stream_event_landing(spark, tables, out).select("versions"), [(2,)])
+    assert_landed_once(EventStore(spark, out), [1, 3], [2])
+
+
+def test_landing_opens_only_the_batches_that_can_hold_an_offered_request(spark, out):
+    with batches_read() as opened:
+        for first in (10, 20, 30):
+            store = land_events(requests(spark, event_body(), "[]", first=first), out)
+        assert not opened
+        land_events(requests(spark, event_body(), event_body(), first=29), out)
+        assert opened and all(folder.endswith("-31") for folder in opened)
+    assert_landed_once(store, [10, 20, 29, 30], [11, 21, 31])
+
+
 def test_loads_may_overlap_and_the_store_is_laid_out_by_day(spark, out):
     bodies = [event_body(), "[]", event_body(process_time="2024-01-01T00:00:00Z")]
     land_events(requests(spark, *bodies[1:], first=2), out)
@@ -98,8 +134,31 @@ def test_merging_overwrites_by_name_and_merging_again_changes_nothing(spark, out
     assert json.loads(contents["events/event-None.json"])["eventId"] is None
     assert contents["tmp/x"] == " kept as it is "
     assert_rows(spark.read.parquet(f"{out}/quarantine").select("request_id"), [(4,)])
+    rows, files = merged.collect(), files_in(f"{out}/objects")
     merge_into_bucket(merged, sent, out)
-    assert_rows(read_snapshot(spark, f"{out}/objects", merged.schema), merged.collect())
+    assert_rows(read_snapshot(spark, f"{out}/objects", merged.schema), rows)
+    assert files_in(f"{out}/objects") == files
+    merge_into_bucket(merged, requests(spark, event_body(event_id="next day"), first=2000), out)
+    (changed,) = files ^ files_in(f"{out}/objects")
+    assert changed.parent.name == "period=2024-01-20"
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("request_quarantine", ""),
+        ("event_bucket_compaction", "events"),
+        ("event_store_merge", "objects"),
+        ("resource_history", "history"),
+        ("event_json_export", ""),
+        ("events_enriched", ""),
+    ],
+)
+def test_any_reader_finds_one_copy_after_a_rerun(spark, data_dir, out, name, table):
+    for _ in range(2):
+        result = all_jobs()[name](spark, str(data_dir / "sf0.001"), out)
+    file_format = "text" if name == "event_json_export" else "parquet"
+    assert spark.read.load(f"{out}/{table}", file_format).count() == result.count() > 0
 
 
 def test_compaction_recovers_misspelled_user_ids_and_can_be_read_by_day(spark, out):
@@ -125,6 +184,19 @@ def test_a_dump_is_loaded_back_exactly(spark, tmp_path, out):
     assert_rows(load_dump(spark, "user_profiles", str(tmp_path / "dump"), out), users)
 
 
+def test_control_totals_of_all_four_dumps_equal_those_of_their_tables(spark, tmp_path, out):
+    tables, paths, expected = odd_tables(), {}, []
+    for dataset in DATASETS:
+        paths[dataset] = str(tmp_path / dataset)
+        write_dump(frame(spark, dataset, tables[dataset]), dataset, paths[dataset])
+        for column in columns_of(line_schema(dataset)):
+            rows = len(tables[dataset])
+            values = [str(row[column]) for row in tables[dataset] if row.get(column) is not None]
+            totals = rows, rows - len(values), len(set(values)), len("".join(values))
+            expected.append((dataset, column, *totals))
+    assert_rows(load_dumps(spark, paths, out), expected)
+
+
 def test_lines_that_do_not_fit_are_quarantined(spark, tmp_path, out):
     misfits = ['{"age": "30"}', '{"age": 1} {"age": 2}', "[]", '{"age": ']
     (tmp_path / "users").write_text("\n".join(['{"age": 30, "other": 1}', " ", *misfits]))

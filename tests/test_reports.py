@@ -26,6 +26,7 @@ from tillroll.plans.charts import daily_job
 from tillroll.plans.charts.daily_job import TOP_TEN, requests_to_top_ten
 from tillroll.plans.charts.top_sellers import category_charts, daily_sales, top_sellers_daily
 from tillroll.plans.ingest.landing import EventStore
+from tillroll.plans.revenue.royalties import requests_to_royalties
 from tillroll.plans.usage import monthly_job
 from tillroll.plans.usage.monthly_job import read_usage, requests_to_usage
 from tillroll.plans.usage.restatement import RESOURCE_TOTALS, restate, usage_late_restatement
@@ -161,6 +162,13 @@ def test_a_restatement_run_again_takes_in_what_has_come_since(spark, tmp_path, o
     assert_rows(changes, [("2024-01", "map", "changed", 25, 50)])
 
 
+def test_a_restatement_without_new_rows_rewrites_no_file(spark, tmp_path, out):
+    tables = add_files(tmp_path, usage_events=deliveries(on("2024-01-01"), on("2024-03-25")))
+    changes, files = usage_late_restatement(spark, tables, out).collect(), files_in(out)
+    assert_rows(usage_late_restatement(spark, tables, out), changes)
+    assert files_in(out) == files
+
+
 @pytest.fixture
 def tables(tmp_path: Path) -> str:
     return add_files(
@@ -169,9 +177,18 @@ def tables(tmp_path: Path) -> str:
         resource_requests=calls(resource_body("map"), "[]"),
         resource_docs=RESOURCES,
         categories=CATEGORIES,
+        category_responses=calls('{"content": [{"id": "CAT.02", "percent": 0.25}]}', "{}"),
     )
 
 
+def test_the_royalty_path_recovers_from_a_stop_in_every_stage(spark, tables, out):
+    for stage in ("events", "acknowledgements", "royalties"):
+        with stopping_at(f"{out}/{stage}"):
+            requests_to_royalties(spark, tables, out)
+    assert_rows(requests_to_royalties(spark, tables, out), [("2024-01", "tone", 1, 0, 10, 2.5)])
+    assert_rows(EventStore(spark, out).versions().select("request_id"), [(1,), (3,)])
+
+
 def test_the_daily_path_recovers_from_a_stop_in_every_stage(spark, tables, out):
     for stage in ("resources", "quarantine/resource", "charts"):
         with stopping_at(f"{out}/{stage}"):

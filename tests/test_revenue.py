@@ -3,16 +3,24 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests.compare import assert_rows
 from tests.samples import NOON, RESOURCES, calls, dimensions, feed, frame, on, requests
 from tillroll.plans.catalog.categories import rate_periods
 from tillroll.plans.catalog.history import resource_states
-from tillroll.plans.revenue.payouts import payouts, revenue_splits
+from tillroll.plans.revenue.payouts import (
+    payouts,
+    provider_payouts,
+    revenue_by_usage_time,
+    revenue_splits,
+)
 from tillroll.plans.revenue.refunds import match_refunds
 from tillroll.plans.revenue.royalties import (
     STATEMENTS,
     historical_royalties,
     late_adjustments,
+    royalties_monthly,
     royalty_terms,
     settle,
     statements,
@@ -66,16 +74,17 @@ def test_a_correction_at_the_close_is_an_adjustment(spark):
     assert_rows(owed.drop("report_month"), [("ink", 1.25, 0, -1.25), ("tone", 0, 5, 5)])
 
 
-def test_small_balances_debts_and_parts_of_a_cent_are_carried_forward(spark):
+def test_small_balances_debts_and_parts_of_a_cent_are_carried_and_odd_statements_held(spark):
     months = [
         ("2024-01", "0", "24.99999999", "0", "24.99999999"),
         ("2024-02", "24.99999999", "0.00000002", "25", "0.00000001"),
         ("2024-04", "0.00000001", "-10", "0", "-9.99999999"),
         ("2024-05", "-9.99999999", "40.019", "30.01", "0.00900001"),
     ]
-    expected = [(month, "ink", *map(Decimal, amounts)) for month, *amounts in months]
+    expected = [(month, "ink", *map(Decimal, amounts), 0) for month, *amounts in months]
     due = [(month, provider, royalty) for month, provider, _, royalty, *_ in reversed(expected)]
     due += [("2024-13", "ink", Decimal(99)), ("2024-01", None, Decimal(99))]
+    expected += [(month, provider, 0, 99, 0, 0, 99) for month, provider, _ in due[-2:]]
     schema = "report_month string, provider_id string, royalty decimal(38,8)"
     assert_rows(payouts(frame(spark, schema, due)), expected)
 
@@ -93,6 +102,36 @@ def test_revenue_is_divided_by_everyones_time_and_by_each_users_own(spark):
     )
 
 
+def test_revenue_that_cannot_be_divided_stays_with_its_seller(spark):
+    unknown_user = {"user_id": None, "duration": 75, "resource_id": "song"}
+    events = feed(spark, {}, {"duration": 0, "item_price": "7"}, unknown_user)
+    assert_rows(
+        revenue_splits(events, dimensions(spark)[0]).drop("report_month"),
+        [("ink", 25, 17, 17.0, 12.0), ("tone", 75, 10, 10.0, 15.0)],
+    )
+
+
+def test_payouts_and_splits_add_up_to_the_statements(spark, data_dir):
+    tables = str(data_dir / "sf0.01")
+    revenue, royalty = royalties_monthly(spark, tables).groupBy().sum("revenue", "royalty").first()
+    splits = revenue_by_usage_time(spark, tables).groupBy()
+    sold, *divided = splits.sum("sold_revenue", "per_user_revenue", "pooled_revenue").first()
+    assert sold == revenue and divided == pytest.approx([float(revenue)] * 2)
+    rows = provider_payouts(spark, tables).collect()
+    carried = sum(row.carried_forward - row.brought_forward for row in rows)
+    assert sum(row.paid + row.held for row in rows) + carried == royalty
+
+
+def test_refunds_of_one_purchase_add_up(spark):
+    prices = ["10", "-4", "-6", "-10"]
+    events = [on(f"2024-01-0{n}", item_price=p) for n, p in enumerate(prices, 1)]
+    refunds = match_refunds(feed(spark, *events, {"event_time": "soon", "item_price": "-1"}))
+    assert_rows(
+        refunds.select("delivery_id", "refunded_so_far", "status"),
+        [(2, 4, "partial"), (3, 10, "full"), (4, 20, "excess"), (5, None, "undated")],
+    )
+
+
 def test_a_refund_is_matched_to_the_last_purchase_before_it(spark):
     prices = ["-10", "10", "-10", "4", "-3", "-10"]
     events = feed(spark, *[on(f"2024-01-0{n}", item_price=p) for n, p in enumerate(prices, 1)])

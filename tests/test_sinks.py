@@ -11,11 +11,19 @@ from tests.compare import assert_rows, files_in
 from tests.samples import frame, settings, stopping_at
 from tillroll.concurrency import side_by_side
 from tillroll.schemas import INT, LONG, TEXT, record
-from tillroll.sinks.batches import MAX_BATCHES_SETTING, BatchLog, read_snapshot, write_snapshot
-from tillroll.sinks.files import label_of
+from tillroll.sinks.batches import MAX_BATCHES_SETTING, BatchLog, RecentBatch
+from tillroll.sinks.files import glob, label_of
 from tillroll.sinks.periods import PIPE_CSV, PeriodReport
+from tillroll.sinks.snapshots import read_snapshot, write_snapshot
 from tillroll.sinks.tables import KeyedTable, RunningTotals, VersionLog
-from tillroll.workspace import CHECKPOINT_SETTING, materialize, shared_root, temporary_results
+from tillroll.workspace import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_alone,
+    release,
+    shared_root,
+    temporary_results,
+)
 
 LINES = "day string, number int, name string"
 REPORTS = {
@@ -59,15 +67,15 @@ def test_publishing_replaces_or_empties_its_own_periods_only(spark, report, out)
     assert files_in(f"{out}/names/day=a") == untouched
 
 
-@pytest.mark.parametrize("limit, is_split", [(1000, False), (999, True)])
-def test_only_a_large_ordered_report_is_split_and_its_files_continue_each_other(
-    spark, out, monkeypatch, limit, is_split
+@pytest.mark.parametrize("limit, sizes", [(2000, [1000]), (1000, [1000]), (400, [400, 400, 200])])
+def test_a_periods_own_lines_decide_its_files_which_continue_each_other(
+    spark, out, monkeypatch, limit, sizes
 ):
-    monkeypatch.setattr("tillroll.sinks.periods.MAX_LINES_IN_ONE_FILE", limit)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
-        REPORTS["csv"].publish(frame(spark, LINES, [("a", -n, "x") for n in range(1000)]), out)
-    files = [file.read_text().splitlines()[1:] for file in sorted(files_in(out))]
-    assert (len(files) > 1) == is_split
+    monkeypatch.setattr("tillroll.sinks.periods.LINES_PER_FILE", limit)
+    lines = [(day, -n, "x") for day, count in (("a", 1000), ("b", 300)) for n in range(count)]
+    REPORTS["csv"].publish(frame(spark, LINES, lines), out)
+    files = [file.read_text().splitlines()[1:] for file in sorted(files_in(f"{out}/names/day=a"))]
+    assert list(map(len, files)) == sizes and len(files_in(f"{out}/names/day=b")) == 1
     assert [line for file in files for line in file] == [f"{n}|x" for n in range(-999, 1)]
 
 
@@ -90,6 +98,28 @@ def test_a_snapshot_counts_once_it_is_finished_and_can_be_read_by_period(spark,
     assert_rows(read_snapshot(spark, out, rows.schema, ["b/"]), lines[1:2])
 
 
+def test_a_snapshot_drops_the_periods_it_no_longer_has_and_leaves_other_files(spark, out):
+    rows = frame(spark, LINES, [("a", 1, "x"), ("b", 2, "y")])
+    write_snapshot(rows, out, period="day")
+    Path(out, "_notes.txt").write_text("kept")
+    write_snapshot(rows.where("number = 2"), out, period="day")
+    assert_rows(spark.read.parquet(out).select("number"), [(2,)])
+    assert Path(out, "_notes.txt").exists()
+
+
+def test_a_recent_batch_lists_only_the_newest_shelves(spark, out, monkeypatch):
+    for number, name in ((1, "old"), (600, "whole"), (1100, "x"), (1600, "whole")):
+        folder = Path(out, f"shelf={number // 500:06d}", f"batch={number:09d}-{name}")
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    listed, log = [], BatchLog(spark, out, record(id=LONG))
+    monkeypatch.setattr("tillroll.sinks.batches.glob", lambda *a: listed.append(a[1]) or glob(*a))
+    assert log.append(RecentBatch("new"), spark.range(1)).endswith("batch=000001601-new")
+    assert len(log.live_folders()) == 2
+    assert not [pattern for pattern in listed if "=000000/" in pattern or "=000001/" in pattern]
+    assert log.folder_of("old")
+
+
 def test_a_keyed_table_keeps_the_greatest_sequence(spark, out, any_compaction):
     table = KeyedTable(BatchLog(spark, out, record(key=TEXT, at=INT)), ["key"], "at")
     batches = [("1", [("a", 5), (None, 1)]), ("2", [("a", 3), (None, 2)]), ("3", [("b", 1)])]
@@ -136,6 +166,14 @@ def test_only_a_blocks_own_intermediate_results_are_removed(spark):
     assert not any(path.exists() for path in removed)
 
 
+def test_steps_on_the_way_to_a_result_are_removed_and_then_the_result_can_be(spark):
+    before = files_in(shared_root(spark))
+    result = materialize_alone(spark, "last", lambda: materialize(spark.range(1), "step"))
+    assert {file.parent.name[:4] for file in files_in(shared_root(spark)) - before} == {"last"}
+    release(result, spark.range(1))
+    assert files_in(shared_root(spark)) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

@@ -16,6 +16,7 @@ from tests.samples import (
     NOON,
     RESOURCES,
     add_files,
+    batches_read,
     calls,
     deliveries,
     on,
@@ -30,8 +31,12 @@ from tillroll.sources.tables import MAX_BATCH_BYTES_SETTING, stream_table
 from tillroll.streaming import duckdb_sql
 from tillroll.streaming.pending import stream_pending_resources
 from tillroll.streaming.reports import stream_top_ten_refresh, stream_usage_refresh
-from tillroll.streaming.royalties import royalty_ledger, start_royalty_accrual
-from tillroll.streaming.sessions import stream_user_sessions
+from tillroll.streaming.royalties import (
+    royalty_ledger,
+    start_royalty_accrual,
+    stream_royalty_accrual,
+)
+from tillroll.streaming.sessions import start_user_sessions, stream_user_sessions
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 STREAMED_TABLES = ("usage_events", "event_requests", "resource_requests", "user_requests")
@@ -120,6 +125,28 @@ def test_a_reversal_takes_back_what_was_credited_though_the_rate_has_changed(spa
     assert_rows(entries, [("ink", 1, old), ("ink", -1, old), ("ink", 1, new)])
 
 
+def test_a_batch_reads_the_history_back_only_to_the_versions_it_replaces(spark, tables, out):
+    def batches_opened_for(number: int, event: dict) -> set[int]:
+        add_files(tables, usage_events=deliveries(event, first=number))
+        with batches_read() as opened:
+            feed = stream_table(spark, str(tables), "usage_events")
+            start_royalty_accrual(feed, lambda: read_terms(spark, tables), out).awaitTermination()
+        return {1 + int(folder.rpartition("-")[2]) for folder in opened} - {number}
+
+    assert not any(batches_opened_for(number, {}) for number in range(1, 5))
+    assert batches_opened_for(5, {"event_id": "e4"}) == {3, 4}
+    assert batches_opened_for(6, {"event_id": "e1"}) == {1, 2, 3, 4, 5}
+    assert_rows(stream_royalty_accrual(spark, str(tables), out), [("2024-01", "ink", 4, 5)])
+
+
+def test_new_sessions_open_no_folder_of_an_earlier_week(spark, tables, out):
+    stream_user_sessions(spark, add_files(tables, usage_events=deliveries(on("2024-01-01"))), out)
+    later = add_files(tables, usage_events=deliveries(on("2024-01-09")))
+    with batches_read() as opened:
+        start_user_sessions(stream_table(spark, later, "usage_events"), out).awaitTermination()
+    assert not opened
+
+
 def test_a_late_row_joins_two_sessions_across_midnight(spark, tables, out):
     before, midnight, after = [NOON + timedelta(hours=hours) for hours in (11.5, 12, 12.5)]
     add_files(tables, usage_events=deliveries({"received_at": before}, {"received_at": after}))

@@ -14,21 +14,23 @@ from tillroll.jobs import all_jobs
 from tillroll.operators.latest import latest_per_key
 from tillroll.plans.charts import daily_job
 from tillroll.plans.charts.top_sellers import CHART_SIZE
+from tillroll.plans.ingest.bucket import keep_up_folder
 from tillroll.plans.ingest.dumps import DATASETS, load_dump, load_dumps
 from tillroll.plans.ingest.incremental import merge_load, sales_table
 from tillroll.plans.ingest.landing import DocumentStore, EventStore, Store
+from tillroll.plans.revenue.royalties import royalty_terms, settle, settle_bucket, settle_store
 from tillroll.plans.usage import monthly_job
 from tillroll.plans.usage.restatement import restate
 from tillroll.session import session_builder
 from tillroll.sources import dimensions
 from tillroll.sources.bucket import read_event_files
 from tillroll.sources.envelopes import newest_category_lines, read_envelope_files
-from tillroll.sources.requests import RESOURCES, USERS, read_inbox
+from tillroll.sources.requests import RESOURCES, USERS, read_inbox, stream_inbox, unstreamed_inbox
 from tillroll.sources.tables import read_as, stream_as
 from tillroll.sql import DERIVED_VIEWS, register_sql
 from tillroll.streaming.landing import start_landing
 from tillroll.streaming.runner import await_all
-from tillroll.workspace import temporary_results
+from tillroll.workspace import materialize, temporary_results
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -74,11 +76,20 @@ def _category_lines(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_as(spark, args.categories, "categories")
 
 
+def _dimensions(spark: SparkSession, args: Arguments) -> tuple[DataFrame, DataFrame]:
+    catalog = dimensions.clean_catalog(_resources(spark, args))
+    return catalog, dimensions.clean_categories(_category_lines(spark, args))
+
+
+def _requests(spark: SparkSession, args: Arguments) -> DataFrame | None:
+    if args.inbox:
+        return materialize(read_inbox(spark, args.inbox), "inbox")
+    return read_as(spark, args.requests, "event_requests") if args.requests else None
+
+
 def top_ten(spark: SparkSession, args: Arguments) -> None:
     """Publish the best sellers of each category, as one CSV folder per day."""
-    catalog = dimensions.clean_catalog(_resources(spark, args))
-    categories = dimensions.clean_categories(_category_lines(spark, args))
-    settings = catalog, categories, args.out, args.day, args.k
+    settings = *_dimensions(spark, args), args.out, args.day, args.k
     if (objects := _objects(spark, args)) is not None:
         daily_job.publish_from_bucket(objects, *settings)
     else:
@@ -94,17 +105,40 @@ def usage(spark: SparkSession, args: Arguments) -> None:
         monthly_job.publish_from_feed(feed, args.out, args.month)
 
 
+def royalties(spark: SparkSession, args: Arguments) -> None:
+    """Publish each provider's royalty statement, as one Parquet folder per month."""
+    settings = royalty_terms(*_dimensions(spark, args)), args.out, args.run_date
+    if (objects := _objects(spark, args)) is not None:
+        settle_bucket(objects, *settings)
+    elif args.store:
+        settle_store(EventStore(spark, args.store), *settings)
+    else:
+        settle(read_as(spark, args.feed, "usage_events"), *settings)
+
+
+def stale_days(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the days whose published top ten a rerun would change."""
+    return daily_job.find_stale_days(spark, args.tables, args.out)
+
+
+def upkeep(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge requests into a folder of event files, audit every file and compact the events."""
+    files = keep_up_folder(spark, args.bucket, args.out, _requests(spark, args))
+    return files.groupBy("status").count()
+
+
 def _land(store: Store, args: Arguments) -> None:
-    streaming = args.stream or args.every is not None
-    if args.inbox:
-        requests = read_inbox(store.spark, args.inbox, streaming)
+    spark = store.spark
+    if not args.stream and args.every is None:
+        store.land(_requests(spark, args))
+    elif args.inbox:
+        passed_over = materialize(unstreamed_inbox(spark, args.inbox), "inbox")
+        if not passed_over.isEmpty():
+            store.land(passed_over)
+        await_all(start_landing(stream_inbox(spark, args.inbox), store, args.every))
     else:
-        read = stream_as if streaming else read_as
-        requests = read(store.spark, args.requests, store.endpoint.table)
-    if streaming:
+        requests = stream_as(spark, args.requests, store.endpoint.table)
         await_all(start_landing(requests, store, args.every))
-    else:
-        store.land(requests)
 
 
 def land_events(spark: SparkSession, args: Arguments) -> None:
@@ -168,8 +202,8 @@ def _add_command(commands, command: Command) -> argparse.ArgumentParser:
     return parser
 
 
-def _one_of(parser: argparse.ArgumentParser, **paths: str) -> None:
-    group = parser.add_mutually_exclusive_group(required=True)
+def _one_of(parser: argparse.ArgumentParser, required: bool = True, **paths: str) -> None:
+    group = parser.add_mutually_exclusive_group(required=required)
     for name, meaning in paths.items():
         group.add_argument("--" + name.replace("_", "-"), metavar="PATH", help=meaning)
 
@@ -180,44 +214,61 @@ def _add_result(parser: argparse.ArgumentParser) -> None:
 
 def _add_report_commands(commands) -> None:
     daily, monthly = _add_command(commands, top_ten), _add_command(commands, usage)
-    for parser in (daily, monthly):
+    settling = _add_command(commands, royalties)
+    for parser in (daily, monthly, settling):
         _one_of(
             parser,
             event_files="folder with one JSON file per event",
-            event_lines="events as JSON lines",
             objects="Parquet table of bucket objects",
             feed="Parquet table of typed events",
             store="store that land-events keeps",
+            **({} if parser is settling else {"event_lines": "events as JSON lines"}),
         )
         parser.add_argument("--out", required=True, help="folder of the published reports")
-    _one_of(
-        daily,
-        resources="Parquet table of resources",
-        resource_lines="resources as JSON lines",
-        resource_store="store that upsert keeps",
-    )
-    _one_of(
-        daily,
-        categories="Parquet table of categories",
-        category_lines="categories as JSON lines",
-        envelope="saved answer of the category service",
-        responses="Parquet table of such answers",
-    )
+    for parser in (daily, settling):
+        _one_of(
+            parser,
+            resources="Parquet table of resources",
+            resource_lines="resources as JSON lines",
+            resource_store="store that upsert keeps",
+        )
+        _one_of(
+            parser,
+            categories="Parquet table of categories",
+            category_lines="categories as JSON lines",
+            envelope="saved answer of the category service",
+            responses="Parquet table of such answers",
+        )
     daily.add_argument("--day", help="publish only this yyyy-MM-dd")
     daily.add_argument("--k", type=int, default=CHART_SIZE, help="positions in each chart")
     monthly.add_argument("--month", help="publish only this yyyy-MM")
+    settling.add_argument(
+        "--run-date", type=date.fromisoformat, help="settle only the month before this yyyy-MM-dd"
+    )
+
+    auditing = _add_command(commands, stale_days)
+    auditing.add_argument("--tables", required=True, help="folder of <table>.parquet")
+    auditing.add_argument("--out", required=True, help="folder of the published reports")
+    _add_result(auditing)
 
 
 def _add_ingest_commands(commands) -> None:
     events, documents = _add_command(commands, land_events), _add_command(commands, upsert)
     documents.add_argument("table", choices=["resources", "users"])
     documents.add_argument("--start-as", help="Parquet documents that a new table begins with")
+    requests = {"requests": "Parquet table of requests", "inbox": "folder of <number>.json files"}
     for parser in (events, documents):
-        _one_of(parser, requests="Parquet table of requests", inbox="folder of <number>.json files")
+        _one_of(parser, **requests)
         parser.add_argument("--store", required=True, help="folder of the store")
         parser.add_argument("--stream", action="store_true", help="read only files not seen yet")
         parser.add_argument("--every", help="keep streaming at an interval such as '5 minutes'")
 
+    keeping = _add_command(commands, upkeep)
+    keeping.add_argument("--bucket", required=True, help="folder with the event files in events/")
+    keeping.add_argument("--out", required=True, help="folder for the audit and the event table")
+    _one_of(keeping, required=False, **requests)
+    _add_result(keeping)
+
     compacting = _add_command(commands, compact_events)
     compacting.add_argument("--store", required=True, help="folder of the store")
 

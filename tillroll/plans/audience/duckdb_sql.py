@@ -110,3 +110,28 @@ SELECT array_to_string(ids, ',') AS bundle, len(ids)::INT AS bundle_size, count(
     count(*) / {_BASKET_COUNT} AS support
 FROM holdings WHERE len(ids) > 1 GROUP BY ids
 """
+
+INACTIVE_USER_ERASURE = f"""
+WITH objects AS (
+    SELECT *, doc ->> 'userId' AS new_id, doc ->> 'useId' AS old_id
+    FROM {sql.parsed("event_objects", "content")}),
+named(id, seen) AS (
+    SELECT user_id, received_at FROM usage_events
+    UNION ALL SELECT unnest([new_id, old_id]), updated_at FROM objects),
+expired AS MATERIALIZED (
+    SELECT id FROM named WHERE id IS NOT NULL GROUP BY id HAVING max(seen) < '2024-03-01')
+SELECT 'feed' AS store, delivery_id::VARCHAR AS record_key,
+    if(gone, 'stripped', 'kept') AS action, count(*) AS stored_rows, if(gone, NULL, id) AS user_id
+FROM (SELECT delivery_id, user_id AS id, user_id IN (FROM expired) AS gone FROM usage_events)
+GROUP BY ALL
+UNION ALL
+SELECT 'bucket', object_name,
+    CASE WHEN doc IS NULL THEN 'unreadable'
+        WHEN new_gone OR old_gone THEN 'stripped' ELSE 'kept' END,
+    1, coalesce(if(new_gone, NULL, new_id), if(old_gone, NULL, old_id))
+FROM (SELECT *, new_id IN (FROM expired) AS new_gone, old_id IN (FROM expired) AS old_gone
+    FROM objects)
+UNION ALL
+SELECT 'profiles', email, if(gone, 'deleted', 'kept'), if(gone, 0, 1), if(gone, NULL, id)
+FROM (SELECT *, id IN (FROM expired) AS gone FROM user_profiles)
+"""

@@ -8,7 +8,7 @@ from tillroll.functions.text import catalog_category_id
 from tillroll.jobs import job
 from tillroll.operators.latest import latest_per_key
 from tillroll.operators.ordered import OrderedGroups, following
-from tillroll.sinks.batches import write_snapshot
+from tillroll.sinks.snapshots import write_snapshot
 from tillroll.sources.envelopes import category_lines, open_envelopes, snapshots
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, new_folder

@@ -7,7 +7,8 @@ from tillroll.jobs import job
 from tillroll.operators.ordered import OrderedGroups, following, previous, row_number
 from tillroll.plans.ingest.landing import name_batch
 from tillroll.schemas import LONG, RESOURCE_DOCUMENT, TIME, columns_of, record
-from tillroll.sinks.batches import BatchLog, write_snapshot
+from tillroll.sinks.batches import BatchLog
+from tillroll.sinks.snapshots import write_snapshot
 from tillroll.sinks.tables import KeyedTable
 from tillroll.sources.requests import RESOURCES, accepted, screen
 from tillroll.sources.tables import read_table
@@ -53,7 +54,7 @@ def record_history(stored: DataFrame, requests: DataFrame, out: str) -> DataFram
     """Add requests to the states in ``<out>/states`` and write ``<out>/history`` from them all."""
     log = BatchLog(requests.sparkSession, f"{out}/states", STATE)
     states = KeyedTable(log, ["id", "request_id"], "request_id")
-    unseen = stored.limit(0) if log.folders() else stored
+    unseen = stored.limit(0) if log.is_begun() else stored
     states.upsert(name_batch(requests), resource_states(unseen, requests), unique=True)
     return write_snapshot(versions(states.read()), f"{out}/history")
 

@@ -16,9 +16,9 @@ from tillroll.plans.charts.top_sellers import (
 )
 from tillroll.plans.ingest.landing import land_events, upsert_documents
 from tillroll.schemas import INT, TEXT, record
-from tillroll.sinks.batches import write_snapshot
 from tillroll.sinks.files import label_of
 from tillroll.sinks.periods import PIPE_CSV, PeriodReport
+from tillroll.sinks.snapshots import write_snapshot
 from tillroll.sources.bucket import summarize_objects
 from tillroll.sources.dimensions import (
     clean_catalog,
@@ -112,7 +112,12 @@ def stale_days(published: DataFrame, charts: DataFrame) -> DataFrame:
     )
 
 
-def _backfill(spark: SparkSession, tables_dir: str, out: str, first_run: date) -> None:
+def find_stale_days(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """The days whose report under ``out`` a rerun would change. Nothing is written there."""
+    return stale_days(TOP_TEN.read(spark, out), top_sellers_daily(spark, tables_dir))
+
+
+def backfill(spark: SparkSession, tables_dir: str, out: str, first_run: date) -> None:
     """Where ``out`` holds no reports yet, build them as they stood on ``first_run``."""
     if not TOP_TEN.labels(spark, out):
         arrived = read_feed(spark, tables_dir).where(received_before(first_run))
@@ -167,19 +172,6 @@ def top_ten_day_rerun(
     Where ``out`` holds no reports yet, they are first built as they stood on ``first_run``.
     """
     out = out or new_folder(spark, "reports")
-    _backfill(spark, tables_dir, out, first_run)
+    backfill(spark, tables_dir, out, first_run)
     publish_from_feed(read_feed(spark, tables_dir), *read_dimensions(spark, tables_dir), out, day)
     return TOP_TEN.read(spark, out)
-
-
-@job
-def top_ten_stale_days(
-    spark: SparkSession, tables_dir: str, out: str | None = None, first_run: date = FIRST_RUN
-) -> DataFrame:
-    """The days whose published report a rerun would change, for late events or a new catalog.
-
-    Where ``out`` holds no reports yet, they are first built as they stood on ``first_run``.
-    """
-    out = out or new_folder(spark, "reports")
-    _backfill(spark, tables_dir, out, first_run)
-    return stale_days(TOP_TEN.read(spark, out), top_sellers_daily(spark, tables_dir))

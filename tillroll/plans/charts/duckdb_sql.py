@@ -44,19 +44,6 @@ TOP_TEN_DAY_RERUN = published_charts(
     "(FROM usage_events WHERE received_at < '2024-03-23' OR left(process_time, 10) = '2024-03-22')"
 )
 
-TOP_TEN_STALE_DAYS = f"""
-WITH published AS ({published_charts("(FROM usage_events WHERE received_at < '2024-03-23')")}),
-due AS ({published_charts("usage_events")}),
-lines AS (
-    SELECT report_date, 'correct' AS state FROM (FROM published INTERSECT FROM due)
-    UNION ALL SELECT report_date, 'outdated' FROM (FROM published EXCEPT FROM due)
-    UNION ALL SELECT report_date, 'missing' FROM (FROM due EXCEPT FROM published))
-SELECT report_date, count(*) FILTER (state = 'correct') AS correct_lines,
-    count(*) FILTER (state = 'outdated') AS outdated_lines,
-    count(*) FILTER (state = 'missing') AS missing_lines
-FROM lines GROUP BY report_date HAVING correct_lines < count(*)
-"""
-
 TOP_SELLERS_BY_COUNTRY = """
 WITH sales AS (
     SELECT left(event_time, 7) AS report_month, country_code, resource_id, count(*) AS purchases

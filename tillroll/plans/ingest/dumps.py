@@ -11,7 +11,7 @@ from tillroll.concurrency import side_by_side
 from tillroll.functions.documents import to_document
 from tillroll.functions.numbers import total
 from tillroll.schemas import TABLES, json_key, record
-from tillroll.sinks.batches import write_snapshot
+from tillroll.sinks.snapshots import write_snapshot
 from tillroll.sources.json_lines import read_json_lines
 from tillroll.workspace import materialize
 

@@ -9,7 +9,8 @@ from tillroll.jobs import job
 from tillroll.operators.joins import lookup
 from tillroll.operators.latest import SIGN, latest_per_key
 from tillroll.schemas import EVENT_COLUMNS, FEED, INT
-from tillroll.sinks.batches import BatchLog, write_snapshot
+from tillroll.sinks.batches import BatchLog
+from tillroll.sinks.snapshots import write_snapshot
 from tillroll.sinks.tables import VersionLog
 from tillroll.sources.dimensions import read_dimensions, read_feed
 from tillroll.workspace import materialize, new_folder

@@ -19,12 +19,23 @@ from tillroll.operators.latest import latest_per_key, since_first
 from tillroll.schemas import EVENT_COLUMNS, LONG, TEXT, TIME, columns_of, json_key, record
 from tillroll.sinks.batches import BatchLog
 from tillroll.sinks.files import labels_in
-from tillroll.sinks.tables import KeyedTable
-from tillroll.sources.requests import EVENTS, RESOURCES, USERS, Endpoint, accepted, rejected, screen
+from tillroll.sinks.tables import AppendOnce, KeyedTable, id_range
+from tillroll.sources.requests import (
+    EVENTS,
+    RESOURCES,
+    STRAY_FILE,
+    USERS,
+    Endpoint,
+    accepted,
+    rejected,
+    screen,
+)
 from tillroll.sources.tables import read_table
 from tillroll.workspace import cached, materialize, new_folder
 
-QUARANTINE = record(request_id=LONG, received_at=TIME, reason=TEXT, missing_keys=TEXT, body=TEXT)
+QUARANTINE = record(
+    request_id=LONG, received_at=TIME, reason=TEXT, missing_keys=TEXT, body=TEXT, stray_file=TEXT
+)
 ACKNOWLEDGEMENT = record(request_id=LONG, external_id=TEXT)
 
 
@@ -35,6 +46,11 @@ def name_batch(requests: DataFrame) -> str:
     return f"{count}-requests-{mixed.lower()}"
 
 
+def _with_stray_files(requests: DataFrame) -> DataFrame:
+    none = F.lit(None).cast(TEXT)
+    return requests if STRAY_FILE in requests.columns else requests.withColumn(STRAY_FILE, none)
+
+
 @dataclass(frozen=True)
 class Store(ABC):
     """What the endpoints have in common: each request is either stored or quarantined."""
@@ -56,33 +72,43 @@ class Store(ABC):
         self.land_batch(self._unanswered(requests), name_batch(requests))
 
     def land_batch(self, requests: DataFrame, batch: str) -> None:
-        """Validate, store, quarantine and acknowledge; a rerun does only the steps still open.
+        """Validate, store, quarantine and acknowledge, each at most once for any request.
 
         Storing comes first, so that nothing is acknowledged before it is safe.
         """
-        with cached(screen(requests, self.endpoint)) as screened:
-            valid = accepted(screened)
-            self._store(batch, valid)
+        with cached(screen(_with_stray_files(requests), self.endpoint)) as screened:
+            valid, ids = accepted(screened), id_range(screened, "request_id")
+            self._store(batch, valid, ids)
             receipts = valid.withColumn("external_id", F.col(self.endpoint.key))
+            refused, acknowledged = self._answers
             side_by_side(
                 self.spark,
-                lambda: self.quarantine.append(batch, rejected(screened)),
-                lambda: self.acknowledgements.append(batch, receipts),
+                lambda: refused.add(rejected(screened), ids),
+                lambda: acknowledged.add(receipts, ids),
             )
 
     @abstractmethod
-    def _store(self, batch: str, valid: DataFrame) -> None:
-        """Keep the accepted requests, unless a batch of this name was kept before."""
+    def _store(self, batch: str, valid: DataFrame, ids: range) -> None:
+        """Keep the accepted requests in such a way that offering one again changes nothing."""
+
+    @property
+    def _answers(self) -> tuple[AppendOnce, AppendOnce]:
+        return (
+            AppendOnce(self.quarantine, ["request_id", STRAY_FILE]),
+            AppendOnce(self.acknowledgements, ["request_id"]),
+        )
 
     def _unanswered(self, requests: DataFrame) -> DataFrame:
-        answers = self.quarantine, self.acknowledgements
-        if not any(log.folders() for log in answers):
+        if not self.acknowledgements.is_begun():
             return requests
-        refused, stored = [log.read().select("request_id") for log in answers]
-        new = requests.select("request_id").join(refused.union(stored), "request_id", "left_anti")
-        new = materialize(new, "unanswered")
-        recent = requests.where(F.col("request_id") >= new.select(F.min("request_id")).scalar())
-        return recent.join(new, "request_id", "left_semi")
+        new = _with_stray_files(requests).select("request_id", STRAY_FILE)
+        ids, number = id_range(new, "request_id"), F.col("request_id")
+        for answers in self._answers:
+            new = answers.missing(new, ids)
+        new = materialize(new.select(number), "unanswered")
+        recent = requests.where(number >= new.select(F.min(number)).scalar())
+        strays = requests.where(number.isNull())
+        return recent.join(new, "request_id", "left_semi").unionByName(strays)
 
     def _per_request(self, folder: str, schema: StructType) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/{folder}/{self.endpoint.name}", schema)
@@ -133,8 +159,8 @@ class EventStore(Store):
             if len(log.live_folders()) > 1:
                 log.replace(log.read())
 
-    def _store(self, batch: str, valid: DataFrame) -> None:
-        self.log.append(batch, valid.toDF(*map(json_key, valid.columns)))
+    def _store(self, batch: str, valid: DataFrame, ids: range) -> None:
+        AppendOnce(self.log, ["requestId"]).add(valid.toDF(*map(json_key, valid.columns)), ids)
 
 
 @dataclass(frozen=True)
@@ -154,7 +180,7 @@ class DocumentStore(Store):
     def current(self) -> DataFrame:
         return self.table.read()
 
-    def _store(self, batch: str, valid: DataFrame) -> None:
+    def _store(self, batch: str, valid: DataFrame, ids: range) -> None:
         self.table.upsert(batch, valid)
 
 

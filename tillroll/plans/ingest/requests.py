@@ -11,7 +11,7 @@ from tillroll.functions.numbers import ratio
 from tillroll.jobs import job
 from tillroll.operators.ordered import OrderedGroups, following, row_number
 from tillroll.operators.sizing import on_all_cores
-from tillroll.sinks.batches import write_snapshot
+from tillroll.sinks.snapshots import write_snapshot
 from tillroll.sources.requests import ENDPOINTS, Endpoint, accepted, rejected, screen
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, new_folder

@@ -3,23 +3,36 @@
 from tillroll.plans import duckdb_sql as sql
 
 
-def _sales(events: str) -> str:
+def _sales(
+    events: str, catalog: str = "resource_docs", categories: str = sql.LISTED_CATEGORIES
+) -> str:
     return f"""(SELECT e.*, left(event_time, 7) AS report_month,
         {sql.amount("item_price")} AS price, category_id, provider_id, rate
-    FROM {events} e LEFT JOIN resource_docs ON id = resource_id
-    LEFT JOIN {sql.LISTED_CATEGORIES} USING (category_id) WHERE event_time IS NOT NULL)"""
+    FROM {events} e LEFT JOIN {catalog} ON id = resource_id
+    LEFT JOIN {categories} USING (category_id) WHERE event_time IS NOT NULL)"""
 
 
-_CURRENT_SALES = _sales(sql.CURRENT_EVENTS)
-
-ROYALTIES_MONTHLY = f"""
+def _statements(sales: str) -> str:
+    return f"""
 SELECT report_month, provider_id, count(*) AS purchases,
     count_if(price IS NULL OR rate IS NULL)::BIGINT AS unrated_purchases,
     coalesce(sum(price), 0) AS revenue, sum({sql.earned("price", "rate")}) AS royalty
-FROM {_CURRENT_SALES} GROUP BY ALL
+FROM {sales} GROUP BY ALL
 """
 
 
+_CURRENT_SALES = _sales(sql.CURRENT_EVENTS)
+_NEWEST_CATEGORIES = sql.listed(
+    f"(FROM {sql.SNAPSHOT_LINES} WHERE fetch_id = (SELECT max(fetch_id) FROM {sql.SNAPSHOTS}))"
+)
+
+ROYALTIES_MONTHLY = _statements(_CURRENT_SALES)
+
+REQUESTS_TO_ROYALTIES = _statements(
+    _sales(sql.LANDED_EVENTS, sql.MERGED_RESOURCES, _NEWEST_CATEGORIES)
+)
+
+
 def _with_state_in_force(events: str) -> str:
     return f"""(
     SELECT e.*, s.provider_id, s.category_id, s.promotion
@@ -115,34 +128,45 @@ accounts AS (
     FROM (SELECT *, brought_forward + royalty AS balance FROM accounts NATURAL JOIN due))
 SELECT report_month, provider_id, brought_forward, royalty,
     if(brought_forward + royalty >= 25, trunc(brought_forward + royalty, 2), 0) AS paid,
-    brought_forward + royalty - paid AS carried_forward
+    brought_forward + royalty - paid AS carried_forward, 0::DECIMAL(38,8) AS held
 FROM accounts NATURAL JOIN due
+UNION ALL SELECT report_month, provider_id, 0, royalty, 0, 0, royalty
+FROM ({ROYALTIES_MONTHLY}) ANTI JOIN due USING (report_month, provider_id)
 """
 
 REVENUE_BY_USAGE_TIME = f"""
 WITH divided AS (
-    SELECT *, duration * (sum(price) OVER own / sum(duration) OVER own) AS per_user,
-        duration * (sum(price) OVER pool / sum(duration) OVER pool) AS pooled
-    FROM {_CURRENT_SALES}
-    WHERE user_id IS NOT NULL AND price IS NOT NULL AND duration BETWEEN 1 AND 86400
-    WINDOW own AS (PARTITION BY report_month, user_id), pool AS (PARTITION BY report_month))
-SELECT report_month, provider_id, sum(duration)::BIGINT AS seconds, sum(price) AS sold_revenue,
-    sum(per_user) AS per_user_revenue, sum(pooled) AS pooled_revenue
+    SELECT *, seconds * (sum(price) OVER own / sum(seconds) OVER own) AS per_user,
+        seconds * (sum(price) OVER pool / sum(seconds) OVER pool) AS pooled
+    FROM (SELECT *, if(duration BETWEEN 1 AND 86400, duration, NULL) AS seconds
+        FROM {_CURRENT_SALES} WHERE price IS NOT NULL)
+    WINDOW own AS (PARTITION BY report_month, seconds IS NULL, user_id),
+        pool AS (PARTITION BY report_month, seconds IS NULL))
+SELECT report_month, provider_id, coalesce(sum(seconds), 0)::BIGINT AS seconds,
+    sum(price) AS sold_revenue,
+    sum(if(user_id IS NULL, price, coalesce(per_user, price))) AS per_user_revenue,
+    sum(coalesce(pooled, price)) AS pooled_revenue
 FROM divided GROUP BY ALL
 """
 
 REFUND_MATCHES = f"""
 WITH events AS MATERIALIZED (
     SELECT *, {sql.amount("item_price")} AS price, {sql.utc_time("event_time")} AS instant
-    FROM {sql.CURRENT_EVENTS})
-SELECT r.delivery_id, r.user_id, r.resource_id, -r.price AS refunded,
-    p.delivery_id AS purchase_delivery_id, p.price AS paid,
-    date_diff('second', p.instant, r.instant) AS seconds_later,
-    CASE WHEN paid IS NULL THEN 'unmatched' WHEN refunded < paid THEN 'partial'
-        WHEN refunded > paid THEN 'excess' ELSE 'full' END AS status
-FROM events r LEFT JOIN (FROM events WHERE price > 0) p
-    ON p.user_id = r.user_id AND p.resource_id = r.resource_id AND p.instant <= r.instant
-WHERE r.price < 0
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY r.delivery_id ORDER BY p.instant DESC, p.delivery_id DESC)
+    FROM {sql.CURRENT_EVENTS}),
+matched AS (
+    SELECT r.delivery_id, r.user_id, r.resource_id, -r.price AS refunded,
+        p.delivery_id AS purchase_delivery_id, p.price AS paid,
+        date_diff('second', p.instant, r.instant) AS seconds_later, r.instant
+    FROM events r LEFT JOIN (FROM events WHERE price > 0) p
+        ON p.user_id = r.user_id AND p.resource_id = r.resource_id AND p.instant <= r.instant
+    WHERE r.price < 0
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY r.delivery_id ORDER BY p.instant DESC, p.delivery_id DESC))
+SELECT * EXCLUDE (instant),
+    CASE WHEN instant IS NULL THEN 'undated' WHEN paid IS NULL THEN 'unmatched'
+        WHEN refunded_so_far < paid THEN 'partial' WHEN refunded_so_far > paid THEN 'excess'
+        ELSE 'full' END AS status
+FROM (SELECT *, if(paid IS NULL, NULL, sum(refunded) OVER (
+        PARTITION BY purchase_delivery_id ORDER BY instant, delivery_id)) AS refunded_so_far
+    FROM matched)
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import money_total, ratio
+from tillroll.functions.numbers import money_total, ratio, total
 from tillroll.functions.times import is_plausible_use, real_month
 from tillroll.jobs import job
 from tillroll.operators.joins import join_summary, lookup
@@ -19,10 +19,11 @@ _BALANCE = "decimal(34,8)"
 
 
 def payouts(due: DataFrame, minimum: int = MINIMUM_PAYOUT) -> DataFrame:
-    """What each provider is paid after each statement of a real month.
+    """What each provider is paid after each statement.
 
     A balance of at least ``minimum`` is paid in whole cents. The rest, and any debt from refunds,
-    is carried to the next statement. A provider's list holds one entry per calendar month at most.
+    is carried to the next statement. A statement without a provider or a real month is ``held``
+    until someone clears it up, so what is paid, held and last carried adds up to all statements.
     """
 
     def settle_next(carried: Column, month: Column) -> Column:
@@ -30,9 +31,12 @@ def payouts(due: DataFrame, minimum: int = MINIMUM_PAYOUT) -> DataFrame:
         left = F.when(balance >= minimum, balance - F.floor(balance, 2)).otherwise(balance)
         return F.array_append(carried, left.cast(_BALANCE))
 
+    due = materialize(due.select("report_month", "provider_id", "royalty"), "statements")
+    payable = F.col("provider_id").isNotNull() & real_month("report_month").isNotNull()
     month = F.struct("report_month", F.col("royalty").cast(_BALANCE).alias("royalty"))
+    # A provider's list holds one entry per calendar month at most.
     accounts = (
-        due.where(F.col("provider_id").isNotNull() & real_month("report_month").isNotNull())
+        due.where(payable)
         .groupBy("provider_id")
         .agg(F.sort_array(F.collect_list(month)).alias("months"))
         .withColumn("carried", F.aggregate("months", F.array(F.lit(0).cast(_BALANCE)), settle_next))
@@ -45,43 +49,53 @@ def payouts(due: DataFrame, minimum: int = MINIMUM_PAYOUT) -> DataFrame:
         "paid": before + F.col("month.royalty") - after,
         "carried_forward": after,
     }
-    return accounts.select(
-        "month.report_month",
-        "provider_id",
-        *[value.cast(ROYALTY).alias(name) for name, value in amounts.items()],
-    )
+    settled = accounts.withColumns(amounts).select("month.report_month", "provider_id", *amounts)
+    held = due.where(~payable).withColumn("held", F.col("royalty"))
+    exact = {name: F.zeroifnull(name).cast(ROYALTY) for name in (*amounts, "held")}
+    return settled.unionByName(held, allowMissingColumns=True).withColumns(exact)
 
 
 def revenue_splits(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each provider's monthly revenue as sold, and as it would be if usage time divided it.
 
     ``pooled_revenue`` divides the month's revenue by all usage time, ``per_user_revenue`` divides
-    each user's spending by their own. All three add up to the same sum: that of the events with a
-    user, a price and a plausible duration.
+    each user's spending by their own. A sale that lacks a plausible duration, or in the second case
+    a user, stays with its seller. So all three add up to the month's whole revenue.
     """
-    sales = current_sales(feed, "user_id", "duration").where(is_plausible_use("duration"))
-    sales = sales.dropna(subset=["user_id", "price"])
+    sales = current_sales(feed, "user_id", "duration").where(F.col("price").isNotNull())
+    timed = is_plausible_use("duration")
     spending = materialize(
         lookup(sales, catalog.select("resource_id", "provider_id"), ["resource_id"], like=feed)
         .groupBy("report_month", "user_id", "provider_id")
-        .agg(F.sum("duration").alias("seconds"), F.sum("price").alias("revenue")),
+        .agg(
+            total(F.when(timed, F.col("duration"))).alias("seconds"),
+            total(F.when(timed, F.col("price"))).alias("divisible"),
+            F.sum("price").alias("revenue"),
+        ),
         "spending",
     )
-    per_second = ratio(F.sum("revenue"), F.sum("seconds")).alias("per_second")
-    earned = F.col("seconds") * F.col("per_second")
+    per_second = ratio(F.sum("divisible"), F.sum("seconds")).alias("per_second")
+
+    def divided(revenue: str) -> Column:
+        undivided = (F.col(revenue) - F.col("divisible")).cast("double")
+        return undivided + F.col("seconds") * F.zeroifnull("per_second")
+
     user = ["report_month", "user_id"]
+    by_user = F.when(F.col("user_id").isNull(), F.col("revenue")).otherwise(divided("revenue"))
     providers = (
         lookup(spending, spending.groupBy(*user).agg(per_second), user)
         .groupBy("report_month", "provider_id")
         .agg(
             F.sum("seconds").alias("seconds"),
             money_total("revenue").alias("sold_revenue"),
-            F.sum(earned).alias("per_user_revenue"),
+            F.sum(by_user).alias("per_user_revenue"),
+            F.sum("divisible").alias("divisible"),
         )
     )
     months = spending.groupBy("report_month").agg(per_second)
     pooled = join_summary(providers, months, ["report_month"], like=spending)
-    return pooled.withColumn("pooled_revenue", earned).drop("per_second")
+    pooled = pooled.withColumn("pooled_revenue", divided("sold_revenue"))
+    return pooled.drop("per_second", "divisible")
 
 
 @job

@@ -8,6 +8,8 @@ from tillroll.functions.times import utc_seconds
 from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
 from tillroll.operators.joins import narrow_to_keys
+from tillroll.operators.ordered import OrderedGroups, running_sum
+from tillroll.schemas import MONEY
 from tillroll.sources.dimensions import current_events, read_feed
 from tillroll.workspace import materialize
 
@@ -15,8 +17,9 @@ from tillroll.workspace import materialize
 def match_refunds(feed: DataFrame) -> DataFrame:
     """Each refund beside the same user's last purchase of the resource up to that time.
 
-    The ``status`` is ``full``, ``partial`` or ``excess`` by how the amounts compare, and
-    ``unmatched`` without such a purchase or without a valid time.
+    ``refunded_so_far`` adds up that purchase's refunds until this one. The ``status`` is ``full``,
+    ``partial`` or ``excess`` by how the sum compares with what was paid, ``unmatched`` without such
+    a purchase, and ``undated`` for a refund without a valid time.
     """
     keys = ["user_id", "resource_id"]
     events = current_events(feed, *keys, "event_time", price())
@@ -30,21 +33,28 @@ def match_refunds(feed: DataFrame) -> DataFrame:
         F.struct(at, "delivery_id").alias("purchase"),
         F.col("price").alias("paid"),
     )
-    status = (
-        F.when(F.col("paid").isNull(), "unmatched")
-        .when(F.col("refunded") < F.col("paid"), "partial")
-        .when(F.col("refunded") > F.col("paid"), "excess")
-        .otherwise("full")
-    )
-    return as_of_join(refunds, purchases.dropna(subset=["at"]), keys, "at", "purchase").select(
+    matched = as_of_join(refunds, purchases.dropna(subset=["at"]), keys, "at", "purchase").select(
         "delivery_id",
         *keys,
         "refunded",
         F.col("purchase.delivery_id").alias("purchase_delivery_id"),
         "paid",
         (F.col("at") - F.col("purchase.at")).alias("seconds_later"),
-        status.alias("status"),
+        "at",
+    )
+    matched = materialize(matched, "refunds")
+    in_order = OrderedGroups.of(matched, ["purchase_delivery_id"], ["at", "delivery_id"])
+    paid, so_far = F.col("paid"), F.col("refunded_so_far")
+    status = (
+        F.when(F.col("at").isNull(), "undated")
+        .when(paid.isNull(), "unmatched")
+        .when(so_far < paid, "partial")
+        .when(so_far > paid, "excess")
+        .otherwise("full")
     )
+    judged = {"refunded_so_far": F.when(paid.isNotNull(), so_far).cast(MONEY), "status": status}
+    summed = in_order.with_columns(refunded_so_far=running_sum("refunded")).rows
+    return summed.withColumns(judged).drop("at")
 
 
 @job

@@ -9,7 +9,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.concurrency import side_by_side
 from tillroll.functions.numbers import money_total, price, royalty_on, total
+from tillroll.functions.text import object_name
 from tillroll.functions.times import month_before, real_month, received_date, report_month
 from tillroll.jobs import job
 from tillroll.operators.as_of import as_of_join
@@ -17,10 +19,22 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.latest import latest_per_key, since_first
 from tillroll.plans.catalog.categories import rate_periods
 from tillroll.plans.catalog.history import read_resource_states
+from tillroll.plans.ingest.landing import EventStore, land_events, upsert_documents
 from tillroll.schemas import LONG, MONEY, ROYALTY, TEXT, record
 from tillroll.sinks.files import label_of, labels_in
 from tillroll.sinks.periods import PeriodReport
-from tillroll.sources.dimensions import current_events, read_catalog, read_categories, read_feed
+from tillroll.sinks.snapshots import write_snapshot
+from tillroll.sources.bucket import screen_objects, split_unreadable
+from tillroll.sources.dimensions import (
+    clean_catalog,
+    clean_categories,
+    current_events,
+    read_catalog,
+    read_categories,
+    read_feed,
+)
+from tillroll.sources.envelopes import newest_category_lines
+from tillroll.sources.requests import EVENTS, RESOURCES
 from tillroll.sources.tables import read_table
 from tillroll.workspace import materialize, new_folder
 
@@ -88,6 +102,23 @@ def settle(feed: DataFrame, terms: DataFrame, out: str, run_date: date | None =
         STATEMENTS.publish(statements(feed, terms), out)
 
 
+def settle_store(store: EventStore, terms: DataFrame, out: str, run_date: date | None) -> None:
+    """:func:`settle` the landed events, each in the version of its last request."""
+    settle(store.versions().withColumnRenamed("request_id", "delivery_id"), terms, out, run_date)
+
+
+def settle_bucket(objects: DataFrame, terms: DataFrame, out: str, run_date: date | None) -> None:
+    """:func:`settle` the bucket's events; objects that are no events are quarantined.
+
+    An event that is stored twice is paid once, from the object of its own name if there is one.
+    """
+    events, unreadable = split_unreadable(materialize(screen_objects(objects), "events"))
+    write_snapshot(unreadable, f"{out}/quarantine/objects")
+    is_original = F.col("object_name") == object_name("event_id")
+    precedence = F.when(is_original, 2**63 - 1).otherwise(F.xxhash64("object_name"))
+    settle(events.withColumn("delivery_id", precedence), terms, out, run_date)
+
+
 def historical_royalties(feed: DataFrame, states: DataFrame, rates: DataFrame) -> DataFrame:
     """Royalties by the provider, category and rate that were in force when each event arrived."""
     versions = states.select(
@@ -96,11 +127,12 @@ def historical_royalties(feed: DataFrame, states: DataFrame, rates: DataFrame) -
     sales = current_sales(feed, "received_at")
     sales = as_of_join(sales, versions, ["resource_id"], "received_at", "request_id", like=feed)
     sales = sales.select("report_month", "provider_id", "category_id", "received_at", "price")
-    arrived = F.col("received_at")
-    outside = (arrived < F.col("valid_from")) | (arrived >= F.col("valid_to"))
+    # A category has at most one stretch per fetch; the first has no start and sorts first.
+    stretches = F.sort_array(F.collect_list(F.struct("valid_from", "rate"))).alias("stretches")
+    begun = F.size(F.filter("stretches", lambda told: told["valid_from"] <= F.col("received_at")))
     return (
-        lookup(sales, rates, ["category_id"])
-        .where(~F.coalesce(outside, F.lit(False)))
+        lookup(sales, rates.groupBy("category_id").agg(stretches), ["category_id"])
+        .withColumn("rate", F.get("stretches", begun)["rate"])
         .groupBy("report_month", "provider_id")
         .agg(F.count("*").alias("purchases"), royalty_total("price").alias("royalty"))
     )
@@ -149,6 +181,28 @@ def royalties_monthly(
     return STATEMENTS.read(spark, out)
 
 
+@job
+def requests_to_royalties(
+    spark: SparkSession, tables_dir: str, out: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """The whole royalty path: land the events, upsert the catalog, settle at the newest rates.
+
+    Run again with the same ``out`` after a stop, it skips the writes that were finished.
+    """
+    out = out or new_folder(spark, "royalties")
+    stored = read_table(spark, tables_dir, "resource_docs")
+    requests = read_table(spark, tables_dir, RESOURCES.table)
+    events, catalog = side_by_side(
+        spark,
+        lambda: land_events(read_table(spark, tables_dir, EVENTS.table), out),
+        lambda: upsert_documents(RESOURCES, stored, requests, out),
+    )
+    lines = newest_category_lines(read_table(spark, tables_dir, "category_responses"))
+    terms = royalty_terms(clean_catalog(catalog), clean_categories(lines))
+    settle_store(events, terms, out, run_date)
+    return STATEMENTS.read(spark, out)
+
+
 @job
 def royalties_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly royalties under the catalog and the rates as they were when each event arrived."""

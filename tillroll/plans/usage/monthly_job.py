@@ -15,9 +15,9 @@ from tillroll.plans.ingest.landing import land_events
 from tillroll.plans.usage.shares import USAGE_FIELDS, usage_shares
 from tillroll.plans.usage.totals import usage_cells
 from tillroll.schemas import DOUBLE, LONG, TEXT, column_name, record
-from tillroll.sinks.batches import write_snapshot
 from tillroll.sinks.files import label_of
 from tillroll.sinks.periods import PeriodReport
+from tillroll.sinks.snapshots import write_snapshot
 from tillroll.sources.bucket import summarize_objects
 from tillroll.sources.dimensions import read_feed
 from tillroll.sources.requests import EVENTS

@@ -71,7 +71,10 @@ def restate(feed: DataFrame, batch: str, out: str) -> DataFrame:
     book = UsageBook(feed.sparkSession, f"{out}/state/resource_totals", ["resource_id"])
     months = book.apply(batch, feed)
     named = F.col("resource_id").isNotNull()
-    RESOURCE_TOTALS.publish(book.read(months).where(named), out, months)
+    published = BatchLog(book.spark, f"{book.path}/published", record(batch=TEXT))
+    if not published.folder_of(batch):
+        RESOURCE_TOTALS.publish(book.read(months).where(named), out, months)
+        published.write(batch, book.spark.range(0, 1, 1, 1).select(F.lit(batch).alias("batch")))
     old, new = (side.where(named) for side in book.around(batch))
     return _differences(old, new)
 

@@ -9,10 +9,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # By default a task takes only 32 of the bucket's tiny files.
+    # By default a task takes only 32 of a streamed inbox's tiny files.
     "spark.sql.files.openCostInBytes": "256k",
     # Of a key that is twice in one object the last counts; by default the object is refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # One row of state per event does not fit the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Streams and iterations repeat more plans than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates planning time.

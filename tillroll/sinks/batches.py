@@ -5,57 +5,74 @@ stop at any moment leaves the table as it was. Each table has one writer at a ti
 """
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.sinks.files import folder_label, glob, label_of
-
-PERIOD = "period"
+from tillroll.sinks.files import PERIOD, folder_label, glob, label_of
 
 MAX_BATCHES_SETTING = "spark.tillroll.maxLiveBatches"
 DEFAULT_MAX_BATCHES = 256
 
+WHOLE = "whole"
+
 _FINISHED = "/_SUCCESS"
-_WHOLE = "whole"
 _DIGITS = 9
+_SHELF_BATCHES = 500
 
 _logger = logging.getLogger(__name__)
 
 
+class RecentBatch(str):
+    """The name of a batch that can only be offered again before the next one, as a stream's can."""
+
+
 @dataclass(frozen=True)
 class BatchLog:
-    """Rows in ``<path>/batch=<number>-<name>/``, optionally in one subfolder per period."""
+    """Rows in ``<path>/shelf=<n>/batch=<number>-<name>/``, optionally in one subfolder per period.
+
+    A shelf takes 500 batches. Listings go from the newest shelf back and only as far as they must,
+    so they do not grow with the age of a table. Within a file, rows are in ``order``.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     period: Column | str | None = None
-    file_format: str = "parquet"
+    order: Sequence[str] = ()
 
-    def folders(self) -> list[str]:
-        """The finished batches, oldest first."""
-        return self._finished("*")
+    def newest_first(self) -> Iterator[str]:
+        """The finished batches, listed as they are asked for."""
+        return self._matching("*", _FINISHED)
+
+    def is_begun(self) -> bool:
+        """Whether any batch was finished."""
+        return any(self.newest_first())
 
     def live_folders(self, before: str | None = None) -> list[str]:
         """The batches that make up the table now, or did just ``before`` a folder was written."""
-        folders = self.folders()
-        if before is not None:
-            folders = folders[: folders.index(before)]
-        wholes = [at for at, folder in enumerate(folders) if _batch_name(folder) == _WHOLE]
-        return folders[max(wholes, default=0) :]
+        return list(self.live_newest_first(before))[::-1]
+
+    def live_newest_first(self, before: str | None = None) -> Iterator[str]:
+        """:meth:`live_folders` from the newest back, listed as they are asked for."""
+        for folder in dropwhile(lambda at: before and at >= before, self.newest_first()):
+            yield folder
+            if batch_name(folder) == WHOLE:
+                return
 
     def names(self) -> list[str]:
-        """The names of the finished batches as their folders spell them, oldest first."""
-        return [_batch_name(folder) for folder in self.folders()]
+        """The names of all finished batches as their folders spell them, oldest first."""
+        return list(map(batch_name, self.newest_first()))[::-1]
 
     def folder_of(self, batch: str) -> str | None:
         """Where the batch of this name lies, if it was finished."""
-        if batch == _WHOLE:
-            raise ValueError(f"the batch name {_WHOLE!r} is reserved")
-        return min(self._finished(f"{'?' * _DIGITS}-{label_of(batch)}"), default=None)
+        if batch == WHOLE:
+            raise ValueError(f"the batch name {WHOLE!r} is reserved")
+        shelves = 2 if isinstance(batch, RecentBatch) else None
+        return next(self._matching(f"{'?' * _DIGITS}-{label_of(batch)}", _FINISHED, shelves), None)
 
     def append(self, batch: str, rows: DataFrame) -> str:
         """Write a batch unless it is there already, and return its folder."""
@@ -63,24 +80,23 @@ class BatchLog:
 
     def write(self, batch: str, rows: DataFrame) -> str:
         """Write ``rows`` after all batches so far, finished or not, and return the folder."""
-        begun = glob(self.spark, f"{self.path}/batch=*")
-        number = 1 + max(map(_batch_number, begun), default=0)
-        folder = f"{self.path}/batch={number:0{_DIGITS}d}-{label_of(batch)}"
+        number = 1 + next(map(_batch_number, self._matching("*")), 0)
+        shelf = f"{self.path}/shelf={number // _SHELF_BATCHES:06d}"
+        folder = f"{shelf}/batch={number:0{_DIGITS}d}-{label_of(batch)}"
         rows = rows.select(*[rows[f.name].cast(f.dataType) for f in self.schema])
         if self.period is None:
-            writer = rows.write
+            writer = (rows.sortWithinPartitions(*self.order) if self.order else rows).write
         else:
             labelled = rows.withColumn(PERIOD, folder_label(self.period))
             writer = labelled.hint("rebalance", PERIOD).write.partitionBy(PERIOD)
-        marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        marked.format(self.file_format).save(folder)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         if _logger.isEnabledFor(logging.INFO):
             _logger.info("wrote %d rows to %s", self.read([folder]).count(), folder)
         return folder
 
     def replace(self, rows: DataFrame) -> str:
         """Write ``rows`` as the whole table; readers start from there."""
-        return self.write(_WHOLE, rows)
+        return self.write(WHOLE, rows)
 
     def compact_if_due(self, content: Callable[[], DataFrame]) -> None:
         """Write the table whole once a reader would have to open too many batches."""
@@ -95,38 +111,22 @@ class BatchLog:
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows in ``folders``, by default those of all live batches."""
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        reader = self.spark.read.format("parquet").schema(self.schema)
         paths = self.live_folders() if folders is None else list(folders)
         return reader.option("recursiveFileLookup", "true").load(paths)
 
-    def _finished(self, pattern: str) -> list[str]:
-        markers = glob(self.spark, f"{self.path}/batch={pattern}{_FINISHED}")
-        return [marker.removesuffix(_FINISHED) for marker in markers]
+    def _matching(
+        self, pattern: str, marker: str = "", shelves: int | None = None
+    ) -> Iterator[str]:
+        for shelf in glob(self.spark, f"{self.path}/shelf=*")[::-1][:shelves]:
+            for found in reversed(glob(self.spark, f"{shelf}/batch={pattern}{marker}")):
+                yield found.removesuffix(marker)
 
 
-def _batch_name(folder: str) -> str:
+def batch_name(folder: str) -> str:
+    """The name of the batch in a folder, as the folder spells it."""
     return folder.rpartition("/batch=")[2].partition("-")[2]
 
 
 def _batch_number(folder: str) -> int:
     return int(folder.rpartition("/batch=")[2].partition("-")[0])
-
-
-def write_snapshot(
-    rows: DataFrame, path: str, period: str | None = None, file_format: str = "parquet"
-) -> DataFrame:
-    """Make ``rows`` the new whole content of the table at ``path``, and read them back."""
-    log = BatchLog(rows.sparkSession, path, rows.schema, period, file_format)
-    return log.read([log.replace(rows)])
-
-
-def read_snapshot(
-    spark: SparkSession, path: str, schema: StructType, periods: Collection[str] | None = None
-) -> DataFrame:
-    """The last finished Parquet snapshot; with ``periods``, only their folders are opened."""
-    log = BatchLog(spark, path, schema)
-    newest = log.folders()[-1:]
-    if periods is None or not newest:
-        return log.read(newest)
-    wanted = set(map(label_of, periods))
-    return log.read([at for label, at in log.period_folders(newest[0]).items() if label in wanted])

@@ -1,14 +1,18 @@
 """Folder names and listings, on whichever file system a path names."""
 
 import re
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 from itertools import islice
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import ColumnOrName, as_column
 
+PERIOD = "period"
+
 _PLAIN = "[0-9a-z-]+"
 _ESCAPED = "hex_"
 
@@ -56,7 +60,43 @@ def glob(spark: SparkSession, pattern: str, limit: int | None = None) -> list[st
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """``path`` as Spark spells it in a file's metadata."""
+    """``path`` as an absolute URI, with the session's default file system if it names none."""
     file_system, located = locate(spark, path)
-    plain = file_system.makeQualified(located).toString()
-    return locate(spark, plain)[1].toUri().toString()
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
+@dataclass(frozen=True)
+class PartitionedFolder:
+    """Rows in ``<path>/<column>=<label>/``. Nothing else in ``path`` is ever touched."""
+
+    spark: SparkSession
+    path: str
+    column: str
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def of(self, label: str) -> str:
+        """The folder of one partition."""
+        return f"{self.path}/{self.column}={label}"
+
+    def labels(self) -> set[str]:
+        """The labels of the partitions that have a folder."""
+        return {folder.rpartition("=")[2] for folder in glob(self.spark, self.of("*"))}
+
+    def replace(self, rows: DataFrame, covering: Collection[str] = ()) -> None:
+        """Replace the partitions that ``rows`` have, and empty the other ones of ``covering``."""
+        standing = set(covering) & self.labels() if covering else ()
+        old_files = {label: glob(self.spark, f"{self.of(label)}/part-*", 1) for label in standing}
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.column).save(self.path)
+        for label, files in old_files.items():
+            # Every write names its files anew, so an old file is left only where no rows came.
+            if any(glob(self.spark, file) for file in files):
+                self.empty(label, rows)
+
+    def empty(self, label: str, like: DataFrame) -> None:
+        """Leave a partition with the columns of ``like`` and no rows."""
+        self._writer(like.limit(0).drop(self.column)).save(self.of(label))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).options(**self.options).mode("overwrite")

@@ -5,15 +5,16 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillroll.operators.ordered import OrderedGroups, row_number
 from tillroll.schemas import TEXT, column_name
-from tillroll.sinks.files import folder_label, glob, labelled_period
+from tillroll.sinks.files import PartitionedFolder, folder_label, glob, labelled_period
 from tillroll.workspace import materialize_measuring, temporary_results
 
-MAX_LINES_IN_ONE_FILE = 1_000_000
+LINES_PER_FILE = 1_000_000
 
 # Pipe-separated text with a header. Quotes are doubled and nothing is trimmed, so any name
 # survives; null is an empty field and empty text is "".
@@ -35,7 +36,8 @@ class PeriodReport:
     """The layout of a report that lies in ``<out>/<folder>/<period>=<label>/``.
 
     ``schema`` names the columns in the files; DataFrames spell them in snake case and hold the
-    period as one more column. With a ``line_order``, a period's files continue each other.
+    period as one more column. With a ``line_order``, a period's files continue each other, and all
+    but its last have a million lines.
     """
 
     folder: str
@@ -51,23 +53,16 @@ class PeriodReport:
         ``covering`` holds labels of periods for which ``rows`` is known to be complete. Where
         one of them has no rows any more, its standing report is replaced by an empty one.
         """
-        spark = rows.sparkSession
-        standing = set(covering) & self.labels(spark, out)
-        folders = [f"{out}/{self.folder}/{self.period}={label}" for label in standing]
-        old_files = {folder: glob(spark, f"{folder}/part-*", limit=1) for folder in folders}
-        with temporary_results(spark):
-            self._write(rows, out)
+        label = folder_label(self.period).alias(self.period)
+        columns = [F.col(column_name(name)).alias(name) for name in self.schema.names]
+        lines = rows.where(F.col(self.period).isNotNull()).select(label, *columns)
+        with temporary_results(rows.sparkSession):
+            self._folder(rows.sparkSession, out).replace(self._arranged(lines), covering)
         _logger.info("published %s/%s", out, self.folder)
-        for folder, files in old_files.items():
-            # Every write names its files anew, so an old file is left only where no rows came.
-            if any(glob(spark, file) for file in files):
-                self._writer(rows.limit(0).select(self._file_columns())).save(folder)
-                _logger.info("emptied %s", folder)
 
     def labels(self, spark: SparkSession, out: str) -> set[str]:
         """The labels of the periods that have a folder."""
-        folders = glob(spark, f"{out}/{self.folder}/{self.period}=*")
-        return {folder.rpartition("=")[2] for folder in folders}
+        return self._folder(spark, out).labels()
 
     def read(self, spark: SparkSession, out: str) -> DataFrame:
         """All that is published, each period taken from its folder's name."""
@@ -81,26 +76,24 @@ class PeriodReport:
             *[F.col(name).alias(column_name(name)) for name in self.schema.names],
         )
 
-    def _file_columns(self) -> list[Column]:
-        return [F.col(column_name(name)).alias(name) for name in self.schema.names]
-
-    def _write(self, rows: DataFrame, out: str) -> None:
-        label = folder_label(self.period).alias(self.period)
-        lines = rows.where(F.col(self.period).isNotNull()).select(label, *self._file_columns())
-        writer = self._writer(self._arranged(lines)).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.period).save(f"{out}/{self.folder}")
+    def _folder(self, spark: SparkSession, out: str) -> PartitionedFolder:
+        options = {"maxRecordsPerFile": LINES_PER_FILE if self.line_order else 0, **self.options}
+        path = f"{out}/{self.folder}"
+        return PartitionedFolder(spark, path, self.period, self.file_format, options)
 
     def _arranged(self, lines: DataFrame) -> DataFrame:
         """Few files per period, yet several tasks for a large one."""
         if not self.line_order:
             return lines.hint("rebalance", self.period)
-        order = [self.period, *self.line_order]
         size = F.array(F.count("*"), F.approx_count_distinct(self.period))
         lines, (count, periods) = materialize_measuring(lines, "lines", size)
-        if count > MAX_LINES_IN_ONE_FILE:
-            return lines.repartitionByRange(*order).sortWithinPartitions(*order)
         tasks = min(periods + 1, lines.sparkSession.sparkContext.defaultParallelism)
-        return lines.repartition(tasks, self.period).sortWithinPartitions(*order)
-
-    def _writer(self, lines: DataFrame) -> DataFrameWriter:
-        return lines.write.format(self.file_format).options(**self.options).mode("overwrite")
+        if count <= LINES_PER_FILE:
+            # No period can need a second file, so the same layout is had without numbering.
+            dealt = lines.repartition(tasks, self.period)
+        else:
+            in_order = OrderedGroups.of(lines, [self.period], self.line_order)
+            numbered = in_order.with_columns(_line=row_number()).rows
+            file = F.ceil(F.col("_line") / LINES_PER_FILE)
+            dealt = numbered.repartitionByRange(tasks + count // LINES_PER_FILE, self.period, file)
+        return dealt.drop("_line").sortWithinPartitions(self.period, *self.line_order)

@@ -5,16 +5,72 @@ Offering a batch again changes nothing, which is what makes the jobs on top rest
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import narrow_to_keys
+from tillroll.operators.joins import join_groups, narrow_to_keys
 from tillroll.operators.latest import SIGN, latest_per_key, version_changes
-from tillroll.sinks.batches import BatchLog
+from tillroll.sinks.batches import WHOLE, BatchLog, batch_name
 from tillroll.sinks.files import folder_label
 from tillroll.workspace import materialize_measuring, temporary_results
 
+SEEN_BEFORE = "seen_before"
+
+_LEAST_ID = -(2**63)
+
+
+@dataclass(frozen=True)
+class AppendOnce:
+    """Rows that are appended once, however they are cut into batches and however often offered.
+
+    They are told apart by ``keys``, of which the first is an id that tends to grow. A batch is
+    named after the greatest id so far, so only batches that can hold an offered id are opened.
+    """
+
+    log: BatchLog
+    keys: Sequence[str]
+
+    def add(self, rows: DataFrame, ids: range) -> None:
+        """Append those of ``rows`` that are new; ``ids`` comes from :func:`id_range`."""
+        if folders := self._reaching(ids):
+            rows = self._without(rows, folders, ids)
+            if rows.isEmpty():
+                return
+        names = (name for name in map(batch_name, self.log.newest_first()) if name != WHOLE)
+        self.log.write(str(max(ids[-1], int(next(names, _LEAST_ID)))), rows)
+
+    def missing(self, rows: DataFrame, ids: range) -> DataFrame:
+        """Those of ``rows`` that are not there yet."""
+        folders = self._reaching(ids)
+        return self._without(rows, folders, ids) if folders else rows
+
+    def _reaching(self, ids: range) -> list[str]:
+        folders, whole = [], []
+        for folder in self.log.newest_first():
+            if batch_name(folder) == WHOLE:
+                whole = whole or [folder]
+            elif int(batch_name(folder)) < ids[0]:
+                break
+            elif whole:
+                return folders + whole
+            else:
+                folders.append(folder)
+        return folders
+
+    def _without(self, rows: DataFrame, folders: list[str], ids: range) -> DataFrame:
+        number = F.col(self.keys[0])
+        near = self.log.read(folders).where(number.between(ids[0], ids[-1]) | number.isNull())
+        return join_groups(rows, near.select(*self.keys), self.keys, "left_anti")
+
+
+def id_range(rows: DataFrame, column: str) -> range:
+    """A range that is not empty and holds all ids in a column; null counts as the least of all."""
+    number = F.coalesce(column, F.lit(_LEAST_ID))
+    low, high = rows.agg(F.min(number), F.max(number)).first()
+    return range(_LEAST_ID, _LEAST_ID + 1) if low is None else range(low, high + 1)
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -29,7 +85,7 @@ class KeyedTable:
 
     def start_as(self, rows: DataFrame) -> None:
         """Fill a table that does not exist yet with ``rows``, which are unique by key."""
-        if not self.log.folders():
+        if not self.log.is_begun():
             self.log.replace(rows)
 
     def upsert(self, batch: str, rows: DataFrame, unique: bool = False) -> None:
@@ -40,13 +96,17 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
-        With ``matching``, a frame of columns that never change for a key, rows that match none
-        of it may be left out, which saves shuffling them.
+        With ``matching``, a frame of one column that never changes for a key, rows that match none
+        of it may be left out. Files and pages beyond its range are not read.
         """
         folders = self.log.live_folders()
         rows = self.log.read(folders)
         if matching is not None and folders:
-            rows = narrow_to_keys(rows, matching, matching.columns)
+            (column,) = matching.columns
+            low, high = matching.agg(F.min(column), F.max(column)).first()
+            if low is None:
+                return rows.limit(0)
+            rows = narrow_to_keys(rows.where(F.col(column).between(low, high)), matching, [column])
         return self._resolved(rows) if len(folders) > 1 else rows
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
@@ -65,9 +125,15 @@ class VersionLog:
     sequence: str
 
     def apply(self, batch: str, rows: DataFrame) -> DataFrame:
-        """Record a batch and return its signed changes; a repeated batch returns the same."""
-        folder = self.log.folder_of(batch) or self.log.write(batch, self._changes(rows))
-        self.log.compact_if_due(lambda: self._current(self.log.read()))
+        """Record a batch and return its signed changes; a repeated batch returns the same.
+
+        Where ``rows`` say which keys were ``seen_before``, the log is read back only as far as the
+        last version of those, and is never rewritten. Else all of it is searched.
+        """
+        with temporary_results(self.log.spark):
+            folder = self.log.folder_of(batch) or self.log.write(batch, self._changes(rows))
+        if SEEN_BEFORE not in rows.columns:
+            self.log.compact_if_due(lambda: self._current(self.log.read()))
         return self.log.read([folder])
 
     def _current(self, entries: DataFrame) -> DataFrame:
@@ -76,11 +142,25 @@ class VersionLog:
     def _changes(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in self.log.schema.names if name != SIGN]
         arriving = latest_per_key(rows.select(*columns), self.keys, self.sequence)
-        if not self.log.folders():
+        if not self.log.is_begun():
             return arriving.withColumn(SIGN, F.lit(1))
-        current = self._current(narrow_to_keys(self.log.read(), rows, self.keys))
+        if SEEN_BEFORE in rows.columns:
+            current = self._last_versions(rows.where(SEEN_BEFORE).select(*self.keys))
+        else:
+            current = self._current(narrow_to_keys(self.log.read(), rows, self.keys))
         return version_changes(current, arriving, self.keys, self.sequence)
 
+    def _last_versions(self, wanted: DataFrame) -> DataFrame:
+        """Search ever longer stretches of the log, newest first, until every key is found."""
+        folders, found = self.log.live_newest_first(), self.log.read([])
+        needed, count, stretch = wanted.count(), 0, 2
+        while count < needed and (some := list(islice(folders, stretch))):
+            entries = narrow_to_keys(self.log.read(some), wanted, self.keys)
+            found = self._current(found.union(join_groups(entries, wanted, self.keys, "left_semi")))
+            found, count = materialize_measuring(found, "versions", F.count("*"))
+            stretch *= 4
+        return found
+
 
 @dataclass(frozen=True)
 class RunningTotals:
@@ -104,6 +184,11 @@ class RunningTotals:
         """The current totals of all periods, or of those with the given labels."""
         return self._as_of(self.log.live_folders(), labels)
 
+    def read_from(self, label: str) -> DataFrame:
+        """The current totals of the periods whose labels are not less than ``label``."""
+        newest = self._newest(self.log.live_folders(), None)
+        return self._read([path for other, path in newest.items() if other >= label])
+
     def around(self, batch: str) -> tuple[DataFrame, DataFrame]:
         """The periods that ``batch`` touched, as they were just before it and just after."""
         own = self.log.folder_of(batch)
@@ -111,17 +196,23 @@ class RunningTotals:
         return self._as_of(self.log.live_folders(before=own), touched), self._as_of([own], touched)
 
     def _as_of(self, folders: Sequence[str], labels: Collection[str] | None) -> DataFrame:
+        newest = self._newest(folders, labels)
+        return self._read([at for label, at in newest.items() if labels is None or label in labels])
+
+    def _newest(self, folders: Sequence[str], labels: Collection[str] | None) -> dict[str, str]:
         newest: dict[str, str] = {}
         for folder in reversed(folders):
             newest = self.log.period_folders(folder) | newest
             if labels is not None and newest.keys() >= set(labels):
                 break
-        wanted = [path for label, path in newest.items() if labels is None or label in labels]
+        return newest
+
+    def _read(self, paths: Sequence[str]) -> DataFrame:
         # Emptied groups are written once more, so that an emptied period hides its older folder.
-        return self.log.read(wanted).where(F.col(self.count) != 0)
+        return self.log.read(paths).where(F.col(self.count) != 0)
 
     def _write(self, batch: str, change: DataFrame) -> str:
-        if not self.log.folders():
+        if not self.log.is_begun():
             return self.log.write(batch, change)
         # One value per folder.
         labels = F.transform(F.collect_set(self.log.period), folder_label)

@@ -10,10 +10,14 @@ from tillroll.functions.documents import parse_documents, text_keys
 from tillroll.functions.times import in_utc
 from tillroll.operators.sizing import on_all_cores
 from tillroll.schemas import EVENT_DOCUMENT, RESOURCE_DOCUMENT, USER_DOCUMENT, columns_of
+from tillroll.sources.folders import read_folder
 
 # A stream takes an inbox's backlog in batches of this size.
 BATCH_FILES = 1_000_000
 
+# The name of an inbox file that has no arrival number, and so no request id.
+STRAY_FILE = "stray_file"
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -59,6 +63,8 @@ def screen(requests: DataFrame, endpoint: Endpoint) -> DataFrame:
         .when(F.col("_missing") != "", "missing_keys")
         .otherwise(bad_value)
     )
+    if STRAY_FILE in requests.columns:
+        reason = F.when(F.col(STRAY_FILE).isNotNull(), "unnumbered_file").otherwise(reason)
     screened = parsed.select(
         *requests.columns,
         reason.alias("reason"),
@@ -76,19 +82,34 @@ def accepted(screened: DataFrame) -> DataFrame:
 def rejected(screened: DataFrame) -> DataFrame:
     """The screened requests that failed, with all that a caller needs to fix them."""
     failed = screened.where(F.col("reason").isNotNull())
-    return failed.select("request_id", "received_at", "reason", "missing_keys", "body")
+    stray = [STRAY_FILE] if STRAY_FILE in screened.columns else []
+    return failed.select("request_id", "received_at", "reason", "missing_keys", "body", *stray)
 
 
-def read_inbox(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
     """Requests from a folder with one body per file, each named ``<arrival number>.json``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", BATCH_FILES) if streaming else spark.read
-    files = reader.text(folder, wholetext=True)
-    name = F.col("_metadata.file_name")
-    number = F.substring_index(name, ".", 1).try_cast("bigint")
-    unnumbered = F.raise_error(F.concat(F.lit("inbox file without an arrival number: "), name))
-    written = F.col("_metadata.file_modification_time")
+    return _as_requests(read_folder(spark, folder))
+
+
+def stream_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`read_inbox` as a stream, which lacks the files of :func:`unstreamed_inbox`."""
+    reader = spark.readStream.option("maxFilesPerTrigger", BATCH_FILES)
+    written = in_utc("_metadata.file_modification_time")
+    files = reader.text(folder, wholetext=True).select("_metadata.file_name", written, "value")
+    return _as_requests(files.toDF("object_name", "updated_at", "content"))
+
+
+def unstreamed_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that Spark's file stream passes over: empty, hidden or in a subfolder."""
+    passed_over = (F.col("content") == "") | F.col("object_name").rlike(r"\A[_.]|/")
+    return _as_requests(read_folder(spark, folder).where(passed_over))
+
+
+def _as_requests(files: DataFrame) -> DataFrame:
+    number = F.regexp_extract("object_name", r"\A([0-9]+)[.]json\z", 1).try_cast("bigint")
     return files.select(
-        F.coalesce(number, unnumbered).alias("request_id"),
-        in_utc(written).alias("received_at"),
-        F.col("value").alias("body"),
+        number.alias("request_id"),
+        F.col("updated_at").alias("received_at"),
+        F.col("content").alias("body"),
+        F.when(number.isNull(), F.col("object_name")).alias(STRAY_FILE),
     )

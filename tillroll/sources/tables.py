@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet at any path, under the schema of the table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(path)
+    return spark.read.schema(TABLES[name]).parquet(path).select(TABLES[name].names)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

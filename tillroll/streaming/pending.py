@@ -66,7 +66,8 @@ class WaitingRoom:
         self.events.upsert(batch, matched.where(is_news))
 
     def _first_request_wins(self, folder: str, schema: StructType, key: str) -> KeyedTable:
-        log = BatchLog(self.catalog.sparkSession, f"{self.out}/{folder}", schema)
+        path = f"{self.out}/{folder}"
+        log = BatchLog(self.catalog.sparkSession, path, schema, order=["resource_id"])
         return KeyedTable(log, [key], F.bitwise_not("request_id"))
 
 

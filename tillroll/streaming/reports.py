@@ -18,13 +18,14 @@ from tillroll.plans.charts.top_sellers import category_charts
 from tillroll.plans.ingest.feed import event_versions
 from tillroll.plans.usage.monthly_job import publish_usage, read_usage
 from tillroll.plans.usage.restatement import UsageBook
+from tillroll.plans.usage.shares import USAGE_FIELDS
 from tillroll.plans.usage.totals import DIMENSIONS
 from tillroll.schemas import LONG, TEXT, record
 from tillroll.sinks.batches import BatchLog
 from tillroll.sinks.tables import RunningTotals
 from tillroll.sources.dimensions import read_dimensions
 from tillroll.sources.tables import stream_table
-from tillroll.streaming.runner import await_all, start
+from tillroll.streaming.runner import await_all, start_on_versions
 from tillroll.workspace import new_folder
 
 CURRENT_SALES = record(report_date=TEXT, resource_id=TEXT, purchases=LONG)
@@ -51,7 +52,8 @@ def start_top_ten_refresh(
         days = sales.add(batch, deltas)
         TOP_TEN.publish(category_charts(sales.read(days), *dimensions()), out, days)
 
-    return start(feed, "top-ten", out, refresh, every)
+    narrow = feed.select("event_id", "delivery_id", "process_time", "resource_id")
+    return start_on_versions(narrow, "top-ten", out, refresh, every)
 
 
 def start_usage_refresh(feed: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
@@ -62,7 +64,8 @@ def start_usage_refresh(feed: DataFrame, out: str, every: str | None = None) ->
         months = book.apply(batch, rows)
         publish_usage(book.read(months), out, months)
 
-    return start(feed, "usage", out, refresh, every)
+    narrow = feed.select("event_id", "delivery_id", *USAGE_FIELDS)
+    return start_on_versions(narrow, "usage", out, refresh, every)
 
 
 @job

@@ -16,7 +16,7 @@ from tillroll.schemas import INT, LONG, ROYALTY, TEXT, record
 from tillroll.sinks.batches import BatchLog
 from tillroll.sinks.tables import VersionLog
 from tillroll.sources.tables import stream_table
-from tillroll.streaming.runner import await_all, start
+from tillroll.streaming.runner import await_all, start_on_versions
 from tillroll.workspace import new_folder
 
 LEDGER = record(
@@ -43,7 +43,7 @@ def start_royalty_accrual(
         ledger.apply(batch, rated.withColumn("royalty", royalty_on("price", "rate")))
 
     sales = feed.select("event_id", "delivery_id", report_month(), "resource_id", price())
-    return start(sales, "royalties", out, accrue, every)
+    return start_on_versions(sales, "royalties", out, accrue, every)
 
 
 def royalty_balances(ledger: DataFrame) -> DataFrame:

@@ -3,9 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.workspace import temporary_results
+from tillroll.operators.latest import latest_per_key
+from tillroll.sinks.batches import RecentBatch
+from tillroll.sinks.tables import SEEN_BEFORE
+from tillroll.workspace import materialize, temporary_results
 
 
 def start(
@@ -23,7 +27,7 @@ def start(
 
     def run_batch(rows: DataFrame, number: int) -> None:
         with temporary_results(rows.sparkSession):
-            handle(rows, f"{name}-{number}")
+            handle(rows, RecentBatch(f"{name}-{number}"))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
@@ -35,6 +39,29 @@ def start(
     )
 
 
+def start_on_versions(
+    feed: DataFrame,
+    name: str,
+    out: str,
+    handle: Callable[[DataFrame, str], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """:func:`start`, where a batch is the current version of each event that was delivered in it.
+
+    Spark's state store keeps one row per event. It tells which were ``seen_before``, so that a new
+    event is never looked for in the history.
+    """
+    in_several_batches = {SEEN_BEFORE: F.min("_batch_time") != F.max("_batch_time")}
+    timed = feed.withColumn("_batch_time", F.current_timestamp())
+    versions = latest_per_key(timed, ["event_id"], "delivery_id", **in_several_batches)
+
+    def handle_written(rows: DataFrame, batch: str) -> None:
+        # The state is saved by running a batch through, which must happen exactly once.
+        handle(materialize(rows.drop("_batch_time"), "versions"), batch)
+
+    return start(versions, name, out, handle_written, every, output_mode="update")
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for the queries to end; if one fails, stop the others."""
     try:

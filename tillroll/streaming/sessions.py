@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.numbers import total
-from tillroll.functions.times import received_date, start_of
+from tillroll.functions.times import received_date
 from tillroll.jobs import job
 from tillroll.operators.joins import narrow_to_keys
 from tillroll.operators.ordered import OrderedGroups
@@ -25,9 +25,9 @@ SESSION = record(user_id=TEXT, first_at=TIME, last_at=TIME, purchases=LONG, seco
 
 
 def session_table(spark: SparkSession, out: str) -> RunningTotals:
-    """Sessions by the day they began. One that is merged into another is left without purchases."""
-    log = BatchLog(spark, f"{out}/sessions", SESSION, F.to_date("first_at"))
-    return RunningTotals(log, "purchases", {"last_at": F.max, "seconds": F.sum})
+    """Sessions by the day they end. One that has grown into another is left without purchases."""
+    log = BatchLog(spark, f"{out}/sessions", SESSION, F.to_date("last_at"))
+    return RunningTotals(log, "purchases", {"seconds": F.sum})
 
 
 def start_user_sessions(feed: DataFrame, out: str, every: str | None = None) -> StreamingQuery:
@@ -38,8 +38,8 @@ def start_user_sessions(feed: DataFrame, out: str, every: str | None = None) ->
         spans, first_day = materialize_measuring(
             _bursts(rows), "bursts", F.min(F.to_date("first_at"))
         )
-        if first_day and table.log.folders():
-            recent = table.read().where(F.col("last_at") >= start_of(first_day - timedelta(days=1)))
+        if first_day and table.log.is_begun():
+            recent = table.read_from(str(first_day - timedelta(days=1)))
             stored = narrow_to_keys(recent, spans, ["user_id"]).withColumn("stored", F.lit(True))
             spans = spans.unionByName(materialize(stored, "open-sessions"))
         table.add(batch, _session_changes(spans))
@@ -66,24 +66,23 @@ def _bursts(rows: DataFrame) -> DataFrame:
 def _session_changes(spans: DataFrame) -> DataFrame:
     """Every span is added to its session, and a stored one is taken from where it was."""
 
-    def entry(first_at: str, sign: Column) -> Column:
+    def entry(first_at: str, last_at: str, sign: Column) -> Column:
         amounts = [(sign * F.col(name)).alias(name) for name in ("purchases", "seconds")]
-        return F.struct(F.col(first_at).alias("first_at"), *amounts)
+        times = F.col(first_at).alias("first_at"), F.col(last_at).alias("last_at")
+        return F.struct(*times, *amounts)
 
     idle = F.expr(f"INTERVAL {IDLE_MINUTES} MINUTES")
     taken = -F.col("stored").cast("int")
-    moves = F.array(entry("session_start", F.lit(1)), entry("first_at", taken))
+    moves = [entry("session_start", "session_end", F.lit(1)), entry("first_at", "last_at", taken)]
+    end = F.max("last_at").over(Window.partitionBy("user_id", "session_start"))
     # A user has at most one burst and one stored session per slot, so no group needs slicing.
     by_user = OrderedGroups(spans, ["user_id"], ["first_at", "stored"])
     return (
         assign_sessions(by_user, "last_at", idle)
-        .select("user_id", "last_at", F.inline(moves))
-        .groupBy("user_id", "first_at")
-        .agg(
-            F.max("last_at").alias("last_at"),
-            F.sum("purchases").alias("purchases"),
-            F.sum("seconds").alias("seconds"),
-        )
+        .withColumn("session_end", end)
+        .select("user_id", F.inline(F.array(*moves)))
+        .groupBy("user_id", "first_at", "last_at")
+        .agg(F.sum("purchases").alias("purchases"), F.sum("seconds").alias("seconds"))
         .where(F.col("purchases") != 0)
     )
 
