@@ -4,24 +4,49 @@ import importlib
 import math
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.compare import assert_matches_sql, plan_of
+from tests.compare import assert_matches_sql
 from tests.odd_tables import odd_tables
 from tests.samples import AS_IF_HUGE, add_files, settings
 from tillroll.jobs import all_jobs
 from tillroll.schemas import TABLES
+from tillroll.workspace import materialize
 
 JOBS = all_jobs()
 WITHOUT_SQL = ("tillroll.plans.models", "tillroll.plans.sketches", "tillroll.plans.ingest.repairs")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes() -> Iterator[None]:
+    """Check the plan of everything that a job writes on the way to its result."""
+    create = DataFrameWriter.__init__
+
+    def checking(writer: DataFrameWriter, rows: DataFrame) -> None:
+        assert_scalable(rows)
+        create(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", checking):
+        yield
+
+
+def test_the_plan_check_sees_a_written_step(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
+
+
 def check(spark, name: str, tables: str) -> None:
     result = JOBS[name](spark, tables)
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
     module = JOBS[name].__module__
     if module.startswith(WITHOUT_SQL):
         values = [value for row in result.collect() for value in row]
