@@ -42,7 +42,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with placeholders for personal data; ``n_chars`` counts the new text."""
     docs = _documents(docs)
-    return redact(docs, find_personal_data(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact(docs, find_personal_data(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
