@@ -74,15 +74,15 @@ def test_the_sample_corpus(spark, tables):
 def test_patterns_of_seeds_discover_identifiers_round_by_round(spark):
     passages = [f"Reach me at user{n}@example.com today." for n in range(40)]
     passages += [f"Reach me at ZX-{n}-4471 today. My pager: ZX-{n}-4471" for n in range(10, 18)]
-    passages += [f"My pager: +1 555 010 99{n}" for n in range(10, 16)]
+    passages += [f"My pager: +1 555 010 99{n}" for n in range(10, 18)]
     passages += [f"See order AB{n}00123 for details." for n in range(30)]
     passages += ["See order a@example.com for details."] * 50 + ["My pager: 77-1234-99", "77-1234-99"]
     texts = {at: f"{prose(at, 12)}\n{passage}" for at, passage in enumerate(passages)}
     first, later = found_in(spark, texts, rounds=1), found_in(spark, texts)
     assert first[0] == [("email", "user0@example.com")]
     assert first[40] == [("identifier", "ZX-10-4471")] * 2
-    assert not first[134] and later[134] == later[135] == [("identifier", "77-1234-99")]
-    assert not any(later[at] for at in range(54, 84))
+    assert not first[136] and later[136] == later[137] == [("identifier", "77-1234-99")]
+    assert not any(later[at] for at in range(56, 86))
 
 
 def test_redaction_of_odd_rows(spark):

@@ -53,7 +53,8 @@ def test_the_classifier_on_labels_that_it_has_not_seen(spark, data_dir):
 
 def test_each_view_learns_what_only_the_other_could_tell_it(spark):
     """Labelled spam says "casino". Its source also has "lottery", and so has an unlabelled one."""
-    kinds = [("", "news"), ("casino", "ads"), ("lottery", "ads"), ("", "blog"), ("lottery", "new")]
+    words = ["science", "casino", "lottery", "science", "lottery"]
+    kinds = list(zip(words, ["news", "ads", "ads", "blog", "new"]))
     rows = [
         (at, f"{prose(at, 30)} {kinds[at % 5][0]}", "en", kinds[at % 5][1], 0) for at in range(2000)
     ]
