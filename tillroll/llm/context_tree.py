@@ -9,6 +9,7 @@ on. The *key* of a node is laid out alike, with the decision in place of the byt
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.sizing import shuffle_partitions
+from tillroll.llm.arrays import mix
+from tillroll.llm.postings import pack, packed_schema, unpack
 
 MIN_DEPTH = 2
 MAX_DEPTH = 6
 
-_GRAMS_PER_SHARD = 2**15
+COUNTS = {"key": np.int64, "count": np.int64}
+VALUES = {"key": np.int64, "value": np.float64}
+
 # The key of a node at depth 1 is two bytes.
 _TOP_KEYS = 2**16
 
@@ -34,33 +38,33 @@ class _Nodes(NamedTuple):
     """The log of the weighted probability of what the node has seen; None below the leaves."""
 
 
-def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
-    """For each ``gram`` with its training ``count``, the ``log10`` probability of its byte.
+def shard_of(grams: np.ndarray, count: int) -> np.ndarray:
+    """Which of ``count`` shards has each gram. The subtrees from depth 2 on are never parted."""
+    return mix((grams >> 8) % _TOP_KEYS) % count
+
+
+def gram_probabilities(grams: DataFrame, depth: int, buckets: int) -> DataFrame:
+    """The log10 probability of each gram's byte, as :data:`VALUES` packed by the gram's hash.
 
-    The count may be 0, for a gram that is only to be scored. The subtrees from depth 2 on are
-    independent and are weighed in shards. Only their sums at depth 1, 65,536 at most, are gathered.
+    ``grams`` has the :data:`COUNTS` in training, packed by :func:`shard_of`; a gram that is only to
+    be scored has a count of 0. Each shard is weighed by a task, and only the sums at depth 1,
+    65,536 at most, are gathered.
     """
-    spark, rows = grams.sparkSession, grams.count()
-    count = max(-(-rows // _GRAMS_PER_SHARD), min(3 * shuffle_partitions(spark), 1 + rows // 256))
-    decisions = grams.select("gram", "count", F.explode(F.lit(list(range(8)))).alias("below"))
-    shards = decisions.selectExpr(
-        "gram",
-        "count",
-        "(gram & -256) | shiftright(256 | (gram & 255), below + 1) AS key",
-        "(shiftright(gram, below) & 1) = 1 AS bit",
-    )
-    shard = F.pmod(F.xxhash64(F.col("key") % (256 * _TOP_KEYS)), F.lit(count))
-    shards = shards.withColumn("shard", shard).groupBy("shard")
+    shards = grams.groupBy("bucket")
+
+    def weigh_shard(shard: pa.Table) -> Iterator[tuple]:
+        """For each of the eight decisions: every gram's key and bit, and what its levels give."""
+        gram, seen = unpack(shard, COUNTS).values()
+        for below in range(8):
+            key, bit = gram & -256 | (256 | gram & 255) >> below + 1, gram >> below & 1
+            nodes = _Nodes(key, seen * (1 - bit), seen * bit, None)
+            yield key, bit, *_weigh(nodes, depth, MIN_DEPTH)
 
-    def weigh_shard(table: pa.Table) -> tuple[_Nodes, np.ndarray, np.ndarray]:
-        key, seen, bit = (table[name].to_numpy() for name in ("key", "count", "bit"))
-        return _weigh(_Nodes(key, seen * ~bit, seen * bit, None), depth, MIN_DEPTH)
+    def roots(shard: pa.Table) -> pa.Table:
+        return pa.concat_tables(pa.table(found._asdict()) for _, _, found, *_ in weigh_shard(shard))
 
     sums = (
-        shards.applyInArrow(
-            lambda table: pa.table(weigh_shard(table)[0]._asdict()),
-            "key long, zeros double, ones double, weighted double",
-        )
+        shards.applyInArrow(roots, "key long, zeros double, ones double, weighted double")
         .groupBy((F.col("key") % _TOP_KEYS).alias("key"))
         .sum("zeros", "ones", "weighted")
         .toArrow()
@@ -68,16 +72,17 @@ def gram_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     below_top = _Nodes(*(column.to_numpy() for column in sums.columns))
     mixture = np.zeros((2, _TOP_KEYS))
     mixture[:, below_top.key] = _weigh(below_top, MIN_DEPTH - 1, 0)[1:]
-    top = spark.sparkContext.broadcast(mixture)
+    top = grams.sparkSession.sparkContext.broadcast(mixture)
 
-    def predict(table: pa.Table) -> pa.Table:
-        own, passed_on = top.value[:, table["key"].to_numpy() % _TOP_KEYS]
-        one = own + passed_on * weigh_shard(table)[1]
-        chance = np.where(table["bit"].to_numpy(), one, 1 - one)
-        return pa.table({"gram": table["gram"], "log10": np.log10(chance)})
+    def predict(shard: pa.Table) -> pa.Table:
+        logs, gram = 0.0, unpack(shard, COUNTS)["key"]
+        for key, bit, _, below, _ in weigh_shard(shard):
+            own, passed_on = top.value[:, key % _TOP_KEYS]
+            one = own + passed_on * below
+            logs += np.log10(np.where(bit, one, 1 - one))
+        return pa.table(pack({"key": gram, "value": logs}, mix(gram) % buckets))
 
-    predicted = shards.applyInArrow(predict, "gram long, log10 double")
-    return predicted.groupBy("gram").agg(F.sum("log10").alias("log10"))
+    return shards.applyInArrow(predict, packed_schema(VALUES))
 
 
 def _weigh(nodes: _Nodes, deepest: int, shallowest: int) -> tuple[_Nodes, np.ndarray, np.ndarray]:

@@ -73,12 +73,16 @@ class Buckets:
 
     def pack(self, records: Columns) -> pa.RecordBatch:
         """One row per bucket. The upper half of a 64-bit ``key`` picks it; the lower is sent."""
-        bucket = ((records["key"] >> 32) % self.count).astype(np.min_scalar_type(self.count))
-        order = np.argsort(bucket, kind="stable")
-        starts, sizes = runs(bucket[order])
         sent = records | {"key": records["key"].astype(np.uint32)}
-        packed = {name: to_binary(sent[name][order], offsets_of(sizes)) for name in sent}
-        return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **packed})
+        return pack(sent, (records["key"] >> 32) % self.count)
+
+
+def pack(records: Columns, buckets: np.ndarray) -> pa.RecordBatch:
+    """One row for each ``bucket`` that any record goes to, with its records' fields as arrays."""
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    starts, sizes = runs(buckets[order])
+    packed = {name: to_binary(values[order], offsets_of(sizes)) for name, values in records.items()}
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **packed})
 
 
 def packed_schema(layout: dict) -> str:

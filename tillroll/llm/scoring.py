@@ -2,7 +2,9 @@
 
 The models grow with the corpus, so no task ever holds one. Documents are dealt into blocks; each
 block reports its distinct words and byte contexts with their counts, and later gets back the
-models' values for just those. Even the most frequent word thus has only one row per block.
+models' values for just those. Even the most frequent word thus has only one entry per block.
+
+Both kinds of entry have a 64-bit key: a gram is not negative, and a word is a negative hash.
 """
 
 from collections.abc import Iterator
@@ -10,14 +12,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
-from tillroll.llm.context_tree import MAX_DEPTH, MIN_DEPTH, gram_probabilities
+from tillroll.llm.context_tree import (
+    COUNTS,
+    MAX_DEPTH,
+    MIN_DEPTH,
+    VALUES,
+    gram_probabilities,
+    shard_of,
+)
 from tillroll.llm.corpus import document_bytes, read_corpus, total_bytes, without_leftover_shuffles
-from tillroll.llm.texts import NOT_SPACE, Texts, slices
+from tillroll.llm.postings import Columns, pack, packed_schema, take, unpack
+from tillroll.llm.texts import Texts, slices
 from tillroll.operators.sizing import shuffle_partitions
 from tillroll.workspace import materialize, materialize_alone
 
@@ -25,10 +34,11 @@ DEPTH = 4
 BLOCK_BYTES = 32 * 2**20
 
 _MIN_BLOCK_BYTES = 2**19
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**20
 # This byte is never in UTF-8. It ends a text, and fills the context before its start.
 _BOUNDARY = 0xFF
-_TALLIES = "block long, word binary, gram long, count long"
+_END_OF_TEXT = -1
+_TALLIES = COUNTS | {"block": np.int32}
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double, bits_per_byte double"
@@ -55,17 +65,16 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> Da
     blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).groupBy("block")
 
     def build() -> DataFrame:
-        tallies = blocks.applyInArrow(lambda block: _tally(block, depth), _TALLIES)
-        tallies = materialize(tallies, "tallies")
-        words, grams = (tallies.select("block", key, "count").dropna() for key in ("word", "gram"))
-        total = F.sum("count").alias("count")
-        vocabulary = materialize(words.where("count > 0").groupBy("word").agg(total), "words")
-        tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-        counted = materialize(grams.groupBy("gram").agg(total), "grams")
-        model = materialize(gram_probabilities(counted, depth), "model")
-        known = words.drop("count").join(vocabulary, "word")
-        answers = known.unionByName(grams.drop("count").join(model, "gram"), True)
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(
+        tallies = blocks.applyInArrow(lambda b: _tally(b, depth, count), packed_schema(_TALLIES))
+        tallies = materialize(tallies, "tallies").groupBy("bucket")
+        totals = f"{packed_schema(COUNTS)}, tokens long, words long"
+        totals = materialize(tallies.applyInArrow(lambda b: _totals(b, count), totals), "totals")
+        tokens, distinct = totals.groupBy().sum("tokens", "words").first()
+        model = gram_probabilities(totals.select("bucket", *COUNTS).dropna(), depth, count)
+        answers = tallies.cogroup(model.groupBy("bucket")).applyInArrow(
+            _answers, packed_schema(VALUES)
+        )
+        return blocks.cogroup(answers.groupBy("bucket")).applyInArrow(
             lambda block, values: _score(block, values, depth, tokens, distinct), _SCORES
         )
 
@@ -84,12 +93,11 @@ def _parts(block: pa.Table) -> Iterator[tuple[Texts, np.ndarray]]:
         yield Texts.of(batch).lowered(), batch["held_out"].to_numpy(zero_copy_only=False)
 
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, pa.Array]:
-    """The row and the bytes of each word, and then of each text's end, which is the empty word."""
+def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the key of each word, and then of each text's end."""
     words = texts.words()
-    sizes = np.concatenate([words.ends - words.starts, np.zeros(len(texts), np.int64)])
-    tokens = arrays.to_binary(texts.data[texts.among(NOT_SPACE)], arrays.offsets_of(sizes))
-    return np.concatenate([words.rows, np.arange(len(texts))]), tokens
+    keys = texts.hashes(words).view(np.int64) | -(2**63), np.full(len(texts), _END_OF_TEXT)
+    return np.concatenate([words.rows, np.arange(len(texts))]), np.concatenate(keys)
 
 
 def _grams(texts: Texts, depth: int) -> np.ndarray:
@@ -104,41 +112,63 @@ def _grams(texts: Texts, depth: int) -> np.ndarray:
     return grams
 
 
-def _tally(block: pa.Table, depth: int) -> pa.Table:
-    def summed(table: pa.Table) -> pa.Table:
-        groups = table.group_by(table.column_names[0], use_threads=False)
-        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[Columns, np.ndarray]:
+    """Each distinct key with the sum of its counts, and the place of every given key among them."""
+    places, distinct = pd.factorize(keys)
+    return {"key": distinct, "count": np.bincount(places, counts).astype(np.int64)}, places
+
+
+def _tally(block: pa.Table, depth: int, buckets: int) -> pa.Table:
+    """A block's distinct keys with their counts in training, packed by their hashes."""
+    keys, counts = [], []
+    for trains in (True, False):
+        for texts, _ in _parts(block.filter(block["held_out"].to_numpy() != trains)):
+            for found in (_tokens(texts)[1], _grams(texts, depth)):
+                found.sort()
+                firsts, sizes = arrays.runs(found)
+                keys.append(found[firsts])
+                counts.append(sizes * trains)
+    tally, _ = _summed(np.concatenate(keys), np.concatenate(counts))
+    tally["block"] = np.full(len(tally["key"]), block["block"][0].as_py(), np.int32)
+    return pa.table(pack(tally, arrays.mix(tally["key"]) % buckets))
+
+
+def _totals(bucket: pa.Table, shards: int) -> pa.Table:
+    """A bucket's grams, packed by shard, and one more row with its ``tokens`` and ``words``."""
+    totals, _ = _summed(*unpack(bucket, COUNTS).values())
+    grams, counts = take(totals, totals["key"] >= 0), totals["count"][totals["key"] < 0]
+    sums = pa.table({"tokens": [counts.sum()], "words": [np.count_nonzero(counts)]})
+    packed = pa.table(pack(grams, shard_of(grams["key"], shards)))
+    return pa.concat_tables([packed, sums], promote_options="default")
+
+
+def _answers(bucket: pa.Table, model: pa.Table) -> pa.Table:
+    """The count of each word and the probability of each gram, packed by the block that asked."""
+    asked, known = unpack(bucket, _TALLIES), unpack(model, VALUES)
+    totals, places = _summed(asked["key"], asked["count"])
+    values = totals["count"].astype(np.float64)
+    values[pd.Index(totals["key"]).get_indexer(known["key"])] = known["value"]
+    return pa.table(pack({"key": asked["key"], "value": values[places]}, asked["block"]))
+
+
+def _score(block: pa.Table, answers: pa.Table, depth: int, tokens: int, distinct: int) -> pa.Table:
+    keys, values = unpack(answers, VALUES).values()
+    index, scored = pd.Index(keys.view(np.uint64) * arrays.ODD), []
+
+    def values_of(wanted: np.ndarray) -> np.ndarray:
+        return values[index.get_indexer(wanted.view(np.uint64) * arrays.ODD)]
 
-    words, grams = [], []
-    for texts, held_out in _parts(block):
-        counts, (rows, tokens) = (~held_out).astype(np.int8), _tokens(texts)
-        words.append(summed(pa.table({"word": tokens, "count": counts[rows]})))
-        counts = np.repeat(counts, np.diff(texts.offsets))
-        grams.append(summed(pa.table({"gram": _grams(texts, depth), "count": counts})))
-    both = [summed(pa.concat_tables(tables)) for tables in (words, grams)]
-    tallies = pa.concat_tables(both, promote_options="default")
-    return tallies.append_column("block", pa.repeat(block["block"][0], len(tallies)))
-
-
-def _score(block: pa.Table, values: pa.Table, depth: int, tokens: int, distinct: int) -> pa.Table:
-    vocabulary = values.select(["word", "count"]).drop_null()
-    model = values.select(["gram", "log10"]).drop_null()
-    # An unknown word finds the last count.
-    counts = np.append(vocabulary["count"].to_numpy(), 0)
-    chances = np.log10((counts + 1) / (tokens + distinct + 1))
-    grams, logs = pd.Index(model["gram"].to_numpy()), model["log10"].to_numpy()
-    scored = []
     for texts, held_out in _parts(block):
         rows, words = _tokens(texts)
-        found = pc.index_in(words, vocabulary["word"]).fill_null(-1).to_numpy()
-        score = np.add.reduceat(logs[grams.get_indexer(_grams(texts, depth))], texts.offsets[:-1])
+        counts = values_of(words)
+        score = np.add.reduceat(values_of(_grams(texts, depth)), texts.offsets[:-1])
         columns = {
             "doc_id": texts.ids,
             "held_out": held_out,
             "n_tokens": np.bincount(rows),
-            "n_known": np.bincount(rows[found >= 0], minlength=len(texts)),
+            "n_known": np.bincount(rows[counts > 0], minlength=len(texts)),
             "train_tokens": np.full(len(texts), tokens),
-            "base_score": np.bincount(rows, chances[found]),
+            "base_score": np.bincount(rows, np.log10((counts + 1) / (tokens + distinct + 1))),
             "score": score,
             "bits_per_byte": -score / np.log10(2) / np.diff(texts.offsets),
         }
