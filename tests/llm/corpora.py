@@ -14,7 +14,7 @@ _SYLLABLES = "ka lo mi ne su ra ti po ve da ri mé ñu zo ßa bel tan".split()
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     "bucket block count hub component_id kept score spans start length ids piece quality toxic "
-    "item_id sequence_id row key"
+    "item_id sequence_id row key _spans metadata held_out lines"
 ).split()
 
 
@@ -71,7 +71,7 @@ ODD_TEXTS = {
 
 def odd_corpus(spark: SparkSession, texts: dict[int, str | None] = ODD_TEXTS) -> DataFrame:
     """``texts`` with null metadata, rows without an id, repeated ids and clashing columns."""
-    more = [(None, prose(1, 70)), (None, None), (4, texts[4]), (4, texts[4]), (2, "less"), (2, None)]
+    more = [(None, prose(1, 70)), (None, None), *[(4, texts[4])] * 2, (2, "less"), (2, None)]
     rows = [(key, text, None, None, None) for key, text in [*texts.items(), *more]]
     docs = spark.createDataFrame(rows, TABLES["documents"])
     return docs.withColumns({name: docs.lang for name in CLASHING_COLUMNS})

@@ -41,7 +41,7 @@ def test_the_sample_corpus(spark, tables):
     rows = license_scan(spark, tables).collect()
     assert len(rows) == len(texts) and any(row.families for row in rows)
     for row in rows:
-        expected = [family for family, words in SAMPLE_NOTICES.items() if words in texts[row.doc_id]]
+        expected = [name for name, words in SAMPLE_NOTICES.items() if words in texts[row.doc_id]]
         assert row.families == ",".join(expected) and row.license in (expected or ["none"])
 
 

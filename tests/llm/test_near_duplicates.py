@@ -87,7 +87,8 @@ def test_the_sample_corpus(spark, tables):
 
 
 def test_a_similarity_of_exactly_the_threshold_links(spark):
-    texts = {1: "a b c d e f g h i", 2: "A b c d e\tf g h", 3: "p q r s t u v w", 4: "p q r s t u v"}
+    texts = {1: "a b c d e f g h i", 2: "A b c d e\tf g h"}
+    texts |= {3: "p q r s t u v w", 4: "p q r s t u v"}
     expected = [(1, 5, 1), (2, 4, 1), (3, 4, 3), (4, 3, 4)]
     assert_rows(near_duplicate_groups(corpus(spark, texts)), expected)
 

@@ -30,6 +30,7 @@ RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 8 <= len(digits(text)) <= 15),
 }
+PIECES = [*"a@.-+ (é017", "@b.c", ".25", "256", "1.2.3", "+1 555", "4111111111111111"]
 
 
 def by_rules(text: str) -> list[tuple]:
@@ -47,12 +48,7 @@ def found_in(spark, texts: dict, **options) -> dict:
 
 
 @settings(deadline=None, database=None, max_examples=1500)
-@given(
-    st.lists(
-        st.sampled_from([*"a@.-+ (é017", "@b.c", ".25", "256", "1.2.3", "+1 555", "4111111111111111"]),
-        max_size=14,
-    ).map("".join)
-)
+@given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_the_rules_equal_their_regular_expressions(text):
     assert list(seed_spans(text)) == by_rules(text)
 
@@ -76,7 +72,8 @@ def test_patterns_of_seeds_discover_identifiers_round_by_round(spark):
     passages += [f"Reach me at ZX-{n}-4471 today. My pager: ZX-{n}-4471" for n in range(10, 18)]
     passages += [f"My pager: +1 555 010 99{n}" for n in range(10, 18)]
     passages += [f"See order AB{n}00123 for details." for n in range(30)]
-    passages += ["See order a@example.com for details."] * 50 + ["My pager: 77-1234-99", "77-1234-99"]
+    passages += ["See order a@example.com for details."] * 50
+    passages += ["My pager: 77-1234-99", "77-1234-99"]
     texts = {at: f"{prose(at, 12)}\n{passage}" for at, passage in enumerate(passages)}
     first, later = found_in(spark, texts, rounds=1), found_in(spark, texts)
     assert first[0] == [("email", "user0@example.com")]

@@ -1,8 +1,8 @@
 """The co-trained classifier and the line rules, on held-out labels and against plain counts."""
 
-import itertools
 import math
 from collections import Counter
+from itertools import pairwise, product, starmap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -84,8 +84,8 @@ def test_the_chain_model_against_all_labellings():
     features, best, normalizer = chance.normal(size=(sizes.sum(), 3)), [], 0.0
     for chain in np.split(features @ model.weights, np.cumsum(sizes)[:-1]):
         scores = {
-            labels: chain @ labels + sum(model.transitions[step] for step in zip(labels, labels[1:]))
-            for labels in itertools.product((0, 1), repeat=len(chain))
+            labels: chain @ labels + sum(model.transitions[step] for step in pairwise(labels))
+            for labels in product((0, 1), repeat=len(chain))
         }
         best += max(scores, key=scores.get)
         normalizer += math.log(sum(map(math.exp, scores.values())))
@@ -103,7 +103,7 @@ def test_the_chain_model_learns_from_neighbours():
 def test_the_counts_of_the_sample_corpus(spark, tables):
     texts = texts_of(read_corpus(spark, tables))
     verdicts = quality_rule_verdicts(spark, tables)
-    assert_rows(verdicts.select(COUNTS), itertools.starmap(plain_counts, texts.items()))
+    assert_rows(verdicts.select(COUNTS), starmap(plain_counts, texts.items()))
     assert verdicts.where("base_failed AND kept").isEmpty()
 
 
@@ -124,7 +124,7 @@ def test_the_rules_on_odd_rows_and_no_rows(spark):
     docs, none = odd_corpus(spark), corpus(spark, {})
     labels = labels_of(spark, [(key, key % 2, None) for key in ODD_TEXTS] + [(None, 1, 1)])
     verdicts = apply_quality_rules(docs, fit_line_model(weakly_labelled_lines(docs, labels)))
-    assert_rows(verdicts.select(COUNTS), itertools.starmap(plain_counts, ODD_TEXTS.items()))
+    assert_rows(verdicts.select(COUNTS), starmap(plain_counts, ODD_TEXTS.items()))
     untrained = fit_line_model(weakly_labelled_lines(none, labels))
     assert apply_quality_rules(corpus(spark, {1: prose(1, 50)}), untrained).first().kept
     assert not apply_quality_rules(none, untrained).collect()

@@ -15,6 +15,8 @@ from tillroll.llm.corpus import read_corpus
 from tillroll.llm.repeats import remove_repeats, repeated_passage_removal
 from tillroll.llm.suffix_sort import suffix_ranks
 
+PIECES = [b"a" * 19, b"ab", b"\0", b"\xff", b"b" * 7]
+
 
 def brute_force(texts: dict, width: int = 50) -> dict:
     seen, results = set(), {}
@@ -39,7 +41,7 @@ def results_of(frame) -> dict:
 
 @settings(deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"a" * 19, b"ab", b"\0", b"\xff", b"b" * 7]), min_size=1, max_size=60),
+    st.lists(st.sampled_from(PIECES), min_size=1, max_size=60),
     st.sampled_from([3, 8, 16, 21, 50]),
 )
 def test_suffixes_are_ranked_in_order(pieces, depth):

@@ -65,7 +65,8 @@ def test_each_bit_costs_what_it_would_take_from_the_weighted_probability(spark,
 def test_the_sample_corpus(spark, tables):
     scores = language_model_scores(spark, tables)
     texts = texts_of(read_corpus(spark, tables))
-    assert_rows(scores.select(BASE), word_scores(texts, lambda key: zlib.crc32(b"%d" % key) % 7 == 2))
+    expected = word_scores(texts, lambda key: zlib.crc32(b"%d" % key) % 7 == 2)
+    assert_rows(scores.select(BASE), expected)
     assert 1 < scores.where("held_out").agg(F.median("bits_per_byte")).first()[0] < 3
 
 

@@ -141,7 +141,7 @@ def test_the_packing_of_the_sample_corpus(spark, tables):
     result = best_fit_packing(spark, tables)
     expected = pieces_of(texts_of(read_corpus(spark, tables)), 2048)
     assert result.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()
-    assert_rows(result.drop("sequence_id", "offset"), [(*p[:4], zlib.crc32(p[4])) for p in expected])
+    assert_rows(result.select(result.columns[:5]), [(*p[:4], zlib.crc32(p[4])) for p in expected])
     assert_best_fit(result.select("sequence_id", "offset", "length").collect(), 2048)
 
 

@@ -80,7 +80,7 @@ def labelled_sample(labels: DataFrame, columns: list[str], max_rows: int) -> Dat
 
 
 def bounded_sample(rows: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
-    """The ``max_rows`` rows whose keys draw the least lots. Few more than those leave their task."""
+    """The ``max_rows`` rows whose keys draw the least lots. Few others leave their task."""
     share = (1.2 * max_rows + 100) / max(rows.count(), 1)
     return rows.where(lot(*keys) < share).orderBy(lot(*keys), *keys).limit(max_rows)
 

@@ -49,7 +49,7 @@ def benchmark_matches(
     are empty, documents without an id are left out, and an id counts once.
     """
     if not (0 <= max_edit_share < 0.5 and 0 < target_recall < 1):
-        raise ValueError("max_edit_share must be from 0 to below 0.5, target_recall between 0 and 1")
+        raise ValueError("max_edit_share must be in [0, 0.5) and target_recall in (0, 1)")
     spark, docs = docs.sparkSession, document_bytes(docs)
 
     def search(block: DataFrame) -> DataFrame:

@@ -60,8 +60,8 @@ class LicenseModel:
         wording = [text for text, name in _examples([], random.Random(0)) if name != NO_LICENSE]
         vocabulary = np.unique(_features_of([*wording, *license_texts.ORDINARY]).keys)
         held_out = np.random.default_rng(0).random(len(labels)) < 0.2
-        training = features.of_rows(~held_out)
-        classifier = LogisticModel.fit(training, labels[~held_out], len(CLASSES), vocabulary, l2=0.3)
+        training = features.of_rows(~held_out), labels[~held_out]
+        classifier = LogisticModel.fit(*training, len(CLASSES), vocabulary, l2=0.3)
         scores, truth = classifier.scores(features.of_rows(held_out)), labels[held_out]
         aims = np.eye(len(CLASSES))[truth] * (1 - 1 / len(truth)) + 1 / len(truth) / len(CLASSES)
 
@@ -85,7 +85,10 @@ class LicenseModel:
 
 
 def fit_license_model(docs: DataFrame, max_background: int = MAX_BACKGROUND) -> LicenseModel:
-    """Train the classifier with one line each of at most ``max_background`` documents."""
+    """Train the classifier, with a sample of the corpus to show it ordinary text.
+
+    The sample is up to 2,000 characters from one line each of ``max_background`` documents.
+    """
     lines = F.split(F.make_valid_utf8("text"), "\n")
     line = F.get(lines, F.pmod(F.hash("doc_id"), F.size(lines)))
     drawn = docs.select("doc_id", F.left(line, F.lit(2000)).alias("line"))
@@ -97,10 +100,10 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """For each ``doc_id`` the ``findings`` among all its paragraphs, in order.
 
     A finding has a ``family``, ``start`` and ``end`` in UTF-8 bytes, the classifier's
-    ``confidence``, and as ``similarity`` how much of the family's closest template it holds. A notice
-    is ``unknown`` unless classifier and template agree on its family. A paragraph is a line, or
-    short lines that run on in mid-sentence. A null or empty text has no findings, rows without an
-    id are left out, and an id counts once.
+    ``confidence``, and as ``similarity`` how much of the family's closest template it holds. A
+    notice is ``unknown`` unless classifier and template agree on its family. A paragraph is a line,
+    or short lines that run on in mid-sentence. A null or empty text has no findings, rows without
+    an id are left out, and an id counts once.
     """
     return document_bytes(docs).mapInArrow(
         partial(_findings, model=model), f"doc_id long, findings array<struct<{_FINDINGS}>>"
@@ -141,7 +144,7 @@ def _similarity(terms: frozenset, templates: Sequence[frozenset]) -> float:
 
 
 def _examples(background: Sequence[str], chance: random.Random) -> Iterator[tuple[str, str]]:
-    """Labelled paragraphs: notices of every class, and ordinary text with and without their words."""
+    """Labelled paragraphs: notices of every class, and ordinary text, some with their words."""
 
     def amid(text: str) -> str:
         words = chance.choice(background).split() if background and chance.random() < 0.5 else []
@@ -161,7 +164,7 @@ def _examples(background: Sequence[str], chance: random.Random) -> Iterator[tupl
             notice = granted(names) if names and chance.random() < 0.6 else notice
             loose_words += [word for word in notice.split() if not _LEGAL_TERMS.search(word)]
             # A grant outweighs the reservation that often comes before it.
-            owner = chance.choice(["", "", "", "Copyright (c) ", "Copyright. All rights reserved. "])
+            owner = chance.choice([""] * 3 + ["Copyright (c) ", "Copyright. All rights reserved. "])
             yield amid(owner + notice), family
         yield amid(granted(license_texts.UNLISTED_NAMES, license_texts.GRANTS[1:])), UNKNOWN
         yield amid(chance.choice(license_texts.ORDINARY)), NO_LICENSE

@@ -98,12 +98,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def sequences(packed: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -126,8 +127,8 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
 
     A frequent length is dealt into stripes, which are numbered apart and then put end to end.
     """
-    spark = pieces.sparkSession
-    stripe_rows = 1 + sum(histogram.values()) // (_STRIPES_PER_PARTITION * shuffle_partitions(spark))
+    spark, total = pieces.sparkSession, sum(histogram.values())
+    stripe_rows = 1 + total // (_STRIPES_PER_PARTITION * shuffle_partitions(spark))
     stripes = [(length, -(-count // stripe_rows)) for length, count in histogram.items()]
     striped = (
         pieces.select("length", F.struct("*").alias("row"))

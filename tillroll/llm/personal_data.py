@@ -9,6 +9,7 @@ marked wherever they occur.
 
 import re
 import string
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -71,7 +72,8 @@ def find_personal_data(
 
     def build() -> DataFrame:
         fields = "kind:string,start:long,end:long,value:string,patterns:array<string>"
-        found = document_bytes(docs).mapInArrow(_mentions, f"doc_id long, all array<struct<{fields}>>")
+        schema = f"doc_id long, all array<struct<{fields}>>"
+        found = document_bytes(docs).mapInArrow(_mentions, schema)
         found = materialize(found.withColumn("all", F.transform("all", _hashed)), "mentions")
         mentions = found.select("doc_id", F.inline("all"))
         discovered = _bootstrap(mentions, rounds, min_confidence)
@@ -94,11 +96,12 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     Overlapping spans become one. Texts without spans, null ones too, stay as they are.
     """
-    found = materialize(found.where(F.size("spans") > 0).toDF("doc_id", "_spans"), "spans")
-    touched = F.col("_spans").isNotNull()
-    replaced = F.pandas_udf(_redacted, "string")(F.when(touched, utf8("text")), "_spans")
+    spans = f"spans_{uuid.uuid4().hex}"
+    found = materialize(found.where(F.size("spans") > 0).toDF("doc_id", spans), "spans")
+    touched = F.col(spans).isNotNull()
+    replaced = F.pandas_udf(_redacted, "string")(F.when(touched, utf8("text")), spans)
     text = F.when(touched, replaced).otherwise(F.col("text"))
-    return join_by_id(docs, found, "left").withColumn("text", text).drop("_spans")
+    return join_by_id(docs, found, "left").withColumn("text", text).drop(spans)
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,7 +207,8 @@ def seed_spans(text: str) -> Iterator[Span]:
         if 8 <= len(_digits(match[0])) <= 15:
             yield "phone", *match.span()
     for match in _ASSIGNED_VALUE.finditer(text):
-        if _digits(match[1]) and _SECRET_NAME.search(text, max(match.start() - 12, 0), match.start()):
+        name = text[max(match.start() - 12, 0) : match.start()]
+        if _digits(match[1]) and _SECRET_NAME.search(name):
             yield "secret", *match.span(1)
 
 

@@ -85,7 +85,8 @@ def quality_verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def quality_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scores and the verdict of every document."""
-    return quality_verdicts(read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "labels"))
+    labels = read_corpus(spark, tables_dir, "labels")
+    return quality_verdicts(read_corpus(spark, tables_dir), labels)
 
 
 @dataclass(frozen=True)
@@ -139,7 +140,7 @@ class _Classifier:
         return cls(views, math.log((ones + 1) / (len(truth) - ones + 1)))
 
     def chances(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        """Both views together as ``score``, taken as independent given the class, and each alone."""
+        """Each view alone, and as ``score`` both, taken as independent given the class."""
         alone = {name: view.log_odds(_unpacked(batch[name])) for name, view in self.views.items()}
         log_odds = {"score": sum(alone.values()) - self.prior, **alone}
         return {name: sigmoid(values) for name, values in log_odds.items()}
@@ -159,7 +160,8 @@ def _telling_keys(features: Features, labels: np.ndarray) -> np.ndarray:
     def entropy_terms(*cells: np.ndarray) -> np.ndarray:
         return sum(cell * np.log(np.maximum(cell, 1)) for cell in cells)
 
-    joint = entropy_terms(with_one, seen - with_one, ones - with_one, total - ones - seen + with_one)
+    with_zero = seen - with_one
+    joint = entropy_terms(with_one, with_zero, ones - with_one, total - ones - with_zero)
     apart = entropy_terms(seen, total - seen, ones, total - ones) - entropy_terms(total)
     return keys[joint - apart > math.log(1 + len(keys))]
 

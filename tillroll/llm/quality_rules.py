@@ -58,9 +58,9 @@ def weakly_labelled_lines(
     documents with the same longest line count as related. Other lines are content.
     """
     docs = distinct_documents(docs).fillna({"text": ""}).withColumn("lines", F.split("text", "\n"))
-    longest = F.array_max(F.transform("lines", lambda x: F.struct(F.octet_length(x), F.xxhash64(x))))
+    measured = F.transform("lines", lambda line: F.struct(F.octet_length(line), F.xxhash64(line)))
     recurring = (
-        docs.select(F.xxhash64(longest).alias("body"), "lines")
+        docs.select(F.xxhash64(F.array_max(measured)).alias("body"), "lines")
         .select("body", F.explode("lines").alias("line"))
         .where(F.octet_length("line") <= max_line_bytes)
         .groupBy(F.xxhash64("line").alias("line"))
@@ -88,7 +88,8 @@ def fit_line_model(labelled: DataFrame, max_chains: int = 2 * MAX_LABELLED) -> C
     chains = document_bytes(labelled, "is_content").mapInArrow(
         _chains, "doc_id long, chain long, features binary, labels binary"
     )
-    sample = bounded_sample(materialize(chains, "chains"), ["doc_id", "chain"], max_chains).toArrow()
+    chains = materialize(chains, "chains")
+    sample = bounded_sample(chains, ["doc_id", "chain"], max_chains).toArrow()
     features = arrays.from_binary(sample["features"])[0].view(np.float64).reshape(-1, _FEATURES)
     flags, offsets = arrays.from_binary(sample["labels"])
     return ChainModel.fit(features, flags.astype(np.int64), np.diff(offsets))
@@ -102,9 +103,9 @@ def apply_quality_rules(
     ``word_chars`` counts the code points in words and ``n_symbols`` those of ``#*$%&|<>``.
     ``n_dup_lines`` are lines with a word that equal an earlier one, and ``n_repeat_words`` lie in
     three-word windows that the text has twice. ``base_failed`` means under 50 words, or over half
-    of them in repeats. Other documents are kept if content lines hold ``min_content_share`` of their
-    word characters. A null or empty text has counts of 0 and fails. Rows without an id are left
-    out, and an id counts once.
+    of them in repeats. Other documents are kept if content lines hold ``min_content_share`` of
+    their word characters. A null or empty text has counts of 0 and fails. Rows without an id are
+    left out, and an id counts once.
     """
     measured = document_bytes(docs).mapInArrow(partial(_measured, model=model), _VERDICTS)
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
@@ -116,9 +117,9 @@ def apply_quality_rules(
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts and the verdict of every document, with a line model learned from the corpus."""
-    docs = read_corpus(spark, tables_dir)
+    docs, labels = read_corpus(spark, tables_dir), read_corpus(spark, tables_dir, "labels")
     with temporary_results(spark):
-        model = fit_line_model(weakly_labelled_lines(docs, read_corpus(spark, tables_dir, "labels")))
+        model = fit_line_model(weakly_labelled_lines(docs, labels))
     lines = {
         "n_lines": F.size("is_content"),
         "n_content_lines": F.size(F.array_remove("is_content", False)),

@@ -7,6 +7,7 @@ from tillroll.llm.texts import ALPHANUMERIC, CAPITALS, DIGITS, NOT_SPACE, Texts,
 
 _PUNCTUATION = byte_set(b".,;:'\"()?-")
 _OTHER_SIGNS = NOT_SPACE & ~ALPHANUMERIC & ~_PUNCTUATION
+_KINDS_OF_BYTES = CAPITALS, DIGITS, _PUNCTUATION, _OTHER_SIGNS
 
 
 def style_of(texts: Texts, starts: np.ndarray) -> np.ndarray:
@@ -16,7 +17,7 @@ def style_of(texts: Texts, starts: np.ndarray) -> np.ndarray:
     no letter or digit, those that equal the word before, and those that equal any earlier one.
     """
     sizes = np.diff(starts, append=len(texts.data))
-    of_bytes = [texts.count(kind, starts) for kind in (CAPITALS, DIGITS, _PUNCTUATION, _OTHER_SIGNS)]
+    of_bytes = [texts.count(kind, starts) for kind in _KINDS_OF_BYTES]
     words = texts.words()
     counts = np.diff(np.searchsorted(words.starts, starts), append=len(words.starts))
     owners, hashes = np.repeat(np.arange(len(starts)), counts), texts.hashes(words)

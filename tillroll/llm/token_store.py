@@ -4,9 +4,9 @@ The array runs in ascending order of ``doc_id`` and is stored in segments of who
 tasks write and read independently. A store is a folder with two Parquet tables:
 
 ``segments``
-    ``first_doc_id`` and ``last_doc_id``; the ``tokens``, as little-endian numbers of ``token_bytes``
-    bytes; and two Elias-Fano codes: ``doc_ids`` less the first, and the ``bounds`` of the documents
-    within ``tokens``.
+    ``first_doc_id`` and ``last_doc_id``; the ``tokens``, as little-endian numbers of
+    ``token_bytes`` bytes; and two Elias-Fano codes: ``doc_ids`` less the first, and the ``bounds``
+    of the documents within ``tokens``.
 ``index``
     ``first_doc_id`` and ``first_token``, the place of each segment in the whole array. It is
     written last, so a store that has it is complete.
@@ -71,7 +71,8 @@ def read_token_store(
     ``start`` is the place in the whole array, and ``ids`` are little-endian 32-bit numbers. Only
     the files that can hold a named document are read.
     """
-    segments, index = _read_segments(spark, path), spark.read.schema(_INDEX).parquet(f"{path}/index")
+    segments = _read_segments(spark, path)
+    index = spark.read.schema(_INDEX).parquet(f"{path}/index")
     if doc_ids is not None:
         low, high = min(doc_ids, default=0), max(doc_ids, default=0)
         segments = segments.where((F.col("last_doc_id") >= low) & (F.col("first_doc_id") <= high))
