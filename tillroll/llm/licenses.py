@@ -157,7 +157,8 @@ def _examples(background: Sequence[str], chance: random.Random) -> Iterator[tupl
         notice = chance.choice(grants).format(name)
         return notice.replace("icense", "icence") if chance.random() < 0.1 else notice
 
-    loose_words = []
+    every_name = [name for names in license_texts.NAMES.values() for name in names]
+    spelled_out, loose_words = [name for name in every_name if name.endswith(" License")], []
     for _ in range(_EXAMPLES_PER_CLASS):
         for family in FAMILIES:
             names, notice = license_texts.NAMES.get(family), chance.choice(_templates(family))
@@ -168,6 +169,9 @@ def _examples(background: Sequence[str], chance: random.Random) -> Iterator[tupl
             yield amid(owner + notice), family
         yield amid(granted(license_texts.UNLISTED_NAMES, license_texts.GRANTS[1:])), UNKNOWN
         yield amid(chance.choice(license_texts.ORDINARY)), NO_LICENSE
+        # The words of a name mean nothing unless they stand together.
+        apart = " x ".join(chance.choice(spelled_out).split())
+        yield f"{apart} x {chance.choice(license_texts.ORDINARY)}", NO_LICENSE
     common = [word for word in loose_words if word.lower() == word]
     for _ in range(2 * _EXAMPLES_PER_CLASS):
         yield " x ".join(chance.sample(common, chance.randrange(40))), NO_LICENSE
