@@ -9,7 +9,7 @@ import re
 from collections.abc import Collection, Iterator
 from datetime import date
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +55,7 @@ def erase_inactive_users(
         # Profiles come first: once no event names an id, nothing tells that it has expired.
         write("user_profiles", users.where(~_is_hit()))
         write_snapshot(named.where("NOT readable").select("object_name"), f"{out}/review")
-        stripped = documents.where(_is_hit()).mapInPandas(_stripped, documents.schema)
+        stripped = documents.where(_is_hit()).mapInArrow(_stripped, documents.schema)
         write("event_objects", documents.where(~_is_hit()).union(stripped))
         write("usage_events", rows.withColumn("user_id", _unless_expired("user_id")))
         return report
@@ -77,10 +77,11 @@ def without_values(document: str, keys: Collection[str]) -> str:
     return "".join(parts) + document[done:]
 
 
-def _stripped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _stripped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        contents = map(without_values, batch.content, map(set, batch.expired))
-        yield batch.assign(content=list(contents))
+        contents = map(without_values, batch["content"].to_pylist(), batch["expired"].to_pylist())
+        at = batch.schema.get_field_index("content")
+        yield batch.set_column(at, batch.field(at), pa.array(contents, batch.field(at).type))
 
 
 def _expired_ids(feed: DataFrame, named: DataFrame, cutoff: date) -> DataFrame:
