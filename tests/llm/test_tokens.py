@@ -74,7 +74,8 @@ def assert_best_fit(places: list[tuple[int, int, int]], capacity: int) -> None:
 def test_encoding_word_by_word_changes_no_id(name):
     definition = Path(tokenizer_path(name)).read_text(encoding="utf-8")
     encoder, plain = Encoder(definition), Tokenizer.from_str(definition)
-    signs = [*"  \n\ta1.é漢Σ\x00\x1c\x85\xa0 　́﻿", "'s", "the", "<|endoftext|>"]
+    signs = [*"  \n\n\ta1.,é漢Σ\x00\x1c\x85\xa0 　́﻿", "'s", "the"]
+    signs += ["<|endoftext|>", "\ufdd0"]
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(signs)).map("".join), min_size=1))

@@ -1,6 +1,7 @@
 """Turning texts into token ids with a file of the ``tokenizers`` library."""
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from pathlib import Path
@@ -11,19 +12,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from tillroll.llm import arrays
-from tillroll.llm.texts import byte_set, slices
+from tillroll.llm.texts import LINE_BREAK, byte_set, slices
 
 END_ID = 0
 
 _SLICE_BYTES = 2**22
 _MEMORY_BYTES = 2**26
-_WORDS_PER_CALL = 1024
+_WORDS_PER_CALL = 128
+# A code point that Unicode reserves for a program's own use.
+_SEPARATOR = "\ufdd0"
 # The bytes that start no white space and no control character in UTF-8.
 _VISIBLE = byte_set([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_PROBE = "It's  a test: 12 345 ,\n \n of the Größe \t e ́x 漢字 ... in the end "
+_ASCII_LETTERS = byte_set(string.ascii_letters.encode())
+_PROBE = "It's  a test: 12 345 ,\n \n of the.\nGröße,\n\ne.g. x.com \t e \u0301x\u00a0漢字 ... end "
 
 
 class Encoded(NamedTuple):
@@ -47,9 +51,10 @@ def shared_encoder(spark: SparkSession, path: str) -> Broadcast:
 class Encoder:
     """Encodes texts without special tokens, and appends :data:`END_ID` to each.
 
-    Most tokenizers never merge across the space before a word. With those, each distinct word is
-    encoded once and remembered in bounded memory, which gives the same ids several times faster.
-    A probe text tells them from the others, which get whole texts.
+    Many tokenizers never merge a word with what stands before its space, with a line break, or
+    with its full stop or comma. With those, each distinct word is encoded once and remembered in
+    bounded memory, which gives the same ids several times faster. A probe text tells them from the
+    others, which get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -74,6 +79,13 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _separating(self) -> Tokenizer:
+        """The same tokenizer with one more token, by which many words can share a call."""
+        tokenizer = Tokenizer.from_str(self._tokenizer.to_str())
+        tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=True)])
+        return tokenizer
+
     @cached_property
     def _keeps_words_apart(self) -> bool:
         probe = np.frombuffer(_PROBE.encode(), np.uint8)
@@ -81,13 +93,10 @@ class Encoder:
         return np.array_equal(*results)
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray, by_word: bool) -> tuple:
-        is_cut = np.zeros(len(data) + 1, bool)
-        if by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces[_VISIBLE[data[spaces + 1]]]] = True
-            is_cut[offsets[1:] - 1] = False
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        if not by_word:
+            encoded = self._one_by_one(arrays.to_binary(data, offsets).to_pylist())
+            return encoded.flatten().to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
+        cuts = _word_bounds(data, offsets)
         words = arrays.to_binary(data, cuts).dictionary_encode()
         tokens = self._tokens_of(words.dictionary).take(words.indices)
         starts = tokens.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
@@ -104,11 +113,36 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._tokens = pa.concat_arrays([self._tokens, *map(self._call, calls)])
+        self._tokens = pa.concat_arrays([self._tokens, *map(self._together, calls)])
         self._words = pa.concat_arrays([self._words, new])
         return self._tokens.take(places)
 
-    def _call(self, words: pa.Array) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words.to_pylist()]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _together(self, words: pa.Array) -> pa.Array:
+        joined = _SEPARATOR.encode().join(words.to_pylist()).decode(errors="replace")
+        (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
+        tokens = np.array(encoding.ids, np.uint32)
+        between = np.flatnonzero(tokens == self._separating.token_to_id(_SEPARATOR))
+        if len(between) != len(words) - 1:
+            return self._one_by_one(words.to_pylist())
+        ends = np.append(between, len(tokens)) - np.arange(len(words))
+        offsets = np.append(0, ends).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(tokens, between))
+
+    def _one_by_one(self, texts: list[bytes]) -> pa.Array:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], self._tokens.type)
+
+
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places at which texts that lie end to end are cut into words, their own ends included."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == LINE_BREAK))
+    blanks = blanks[_VISIBLE.take(data.take(blanks + 1))]
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[blanks] = True
+    is_cut[offsets[1:] - 1] = False
+    is_cut[blanks[data.take(blanks) == LINE_BREAK] + 1] = True
+    is_cut[marks[_ASCII_LETTERS.take(data.take(marks))] + 1] = True
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)
