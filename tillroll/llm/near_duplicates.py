@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 from tillroll.llm.corpus import document_bytes, join_by_id, read_corpus
-from tillroll.llm.postings import Buckets, Columns, gathered, packed_schema, unpack
+from tillroll.llm.postings import Buckets, Columns, unpack
 from tillroll.llm.signature_tree import SignatureTree
 from tillroll.llm.texts import Texts, ngrams, slices
 from tillroll.operators.graphs import connected_components
@@ -139,15 +139,16 @@ class _Join:
     def components(self) -> DataFrame:
         """``node`` and ``component`` of the originals that link with a smaller one.
 
-        In a large block each member first goes to two tiles, which connects a group of near copies
-        in linear time. Then only the members outside the block's largest component meet all others.
+        In a large block each member first goes to two small tiles, which connects a group of near
+        copies in linear time. Then only those outside the block's largest component meet all others.
         """
         blocks = self.members.groupBy("hub").agg(self._tiles().alias("tiles"), F.count("*").alias("n"))
         blocks, most_tiles = materialize_measuring(
             blocks.where(F.col("n") > 1).drop("n"), "tiles", F.max("tiles")
         )
         members = lookup(self.members, blocks, ["hub"], how="inner")
-        two_tiles = F.array_distinct(F.array(*(_tile(F.col("tiles"), seed) for seed in (1, 2))))
+        small_tiles = F.when(F.col("tiles") > 1, 8 * F.col("tiles")).otherwise(1)
+        two_tiles = F.array_distinct(F.array(*(_tile(small_tiles, seed) for seed in (1, 2))))
         cells = members.select("hub", F.explode(two_tiles).alias("cell"), "doc_id")
         found = connected_components(self._join_cells(cells, spanning=True))
         if (most_tiles or 0) <= 1:
@@ -249,9 +250,6 @@ def _tallies(docs: DataFrame, words: int) -> DataFrame:
         light = arrays.find(heavy.value["key"], keys) < 0
         return {"key": keys[light], "doc_id": texts.ids[rows[light]]}
 
-    def send_light(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(buckets.pack, gathered(light_postings(Texts.of(b)) for b in slices(batches)))
-
     def tally_at_home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in map(Texts.of, slices(batches)):
             rows, keys = _shingles(texts, words)
@@ -264,9 +262,9 @@ def _tallies(docs: DataFrame, words: int) -> DataFrame:
             frequencies, hubs = _HEAVY + heavy.value["hits"][at], heavy.value["first"][at]
             yield from _tally(texts.ids[rows], frequencies, hubs).to_batches()
 
-    counted = docs.mapInArrow(send_light, packed_schema(_POSTINGS)).groupBy("bucket")
     return (
-        counted.applyInArrow(_tally_bucket, _TALLIES)
+        buckets.deal(docs, light_postings, _POSTINGS)
+        .applyInArrow(_tally_bucket, _TALLIES)
         .union(docs.mapInArrow(tally_at_home, _TALLIES))
         .groupBy("doc_id", "frequency", "hub")
         .agg(F.sum("shingles").alias("shingles"))

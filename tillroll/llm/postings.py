@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import from_binary, offsets_of, runs, to_binary
@@ -23,6 +23,7 @@ DEFAULT_BUCKET_BYTES = 8 * 2**20
 MAX_HEAVY_KEYS = 2**18
 
 _SAMPLED_HITS = 32
+_SAMPLED = {"key": np.uint32, "whole_key": np.int64, "doc_id": np.int64}
 
 Columns = dict[str, np.ndarray]
 
@@ -51,18 +52,14 @@ class Buckets:
         :data:`MAX_HEAVY_KEYS` keys. It only decides how work is divided, never a result.
         """
 
-        def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for texts in map(Texts.of, slices(batches)):
-                rows, keys = keys_of(texts)
-                yield pa.record_batch({"doc_id": texts.ids[rows], "key": keys.view(np.int64)})
+        def occurrences(texts: Texts) -> Columns:
+            rows, keys = keys_of(texts)
+            return {"key": keys, "whole_key": keys, "doc_id": texts.ids[rows]}
 
-        heavy_from = max(self.share // 128, 2 * _SAMPLED_HITS)
+        sample = docs.sample(_SAMPLED_HITS / max(self.share // 128, 2 * _SAMPLED_HITS), seed=0)
         found = (
-            docs.sample(_SAMPLED_HITS / heavy_from, seed=0)
-            .mapInArrow(occurrences, "doc_id long, key long")
-            .groupBy("key")
-            .agg(F.count("*").alias("hits"), F.min("doc_id").alias("first"))
-            .where(F.col("hits") >= _SAMPLED_HITS)
+            self.deal(sample, occurrences, _SAMPLED)
+            .applyInArrow(_often_sampled, "key long, hits long, first long")
             .orderBy(F.desc("hits"), "key")
             .limit(MAX_HEAVY_KEYS)
             .toArrow()
@@ -71,6 +68,16 @@ class Buckets:
         columns["key"] = columns["key"].view(np.uint64)
         return docs.sparkSession.sparkContext.broadcast(take(columns, np.argsort(columns["key"])))
 
+    def deal(
+        self, docs: DataFrame, records_of: Callable[[Texts], Columns], layout: dict
+    ) -> GroupedData:
+        """The records that ``records_of`` finds in all texts, grouped in their buckets."""
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(self.pack, gathered(records_of(Texts.of(batch)) for batch in slices(batches)))
+
+        return docs.mapInArrow(send, packed_schema(layout)).groupBy("bucket")
+
     def pack(self, records: Columns) -> pa.RecordBatch:
         """One row per bucket. The upper half of a 64-bit ``key`` picks it; the lower is sent."""
         sent = records | {"key": records["key"].astype(np.uint32)}
@@ -113,5 +120,13 @@ def gathered(parts: Iterable[Columns], size: int = 16 * 2**20) -> Iterator[Colum
         yield _joined(held)
 
 
+def _often_sampled(bucket: pa.Table) -> pa.Table:
+    records = unpack(bucket, _SAMPLED)
+    records = take(records, np.lexsort((records["doc_id"], records["whole_key"])))
+    firsts, hits = runs(records["whole_key"])
+    counted = {"key": records["whole_key"][firsts], "hits": hits, "first": records["doc_id"][firsts]}
+    return pa.table(take(counted, hits >= _SAMPLED_HITS))
+
+
 def _joined(parts: list[Columns]) -> Columns:
     return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
