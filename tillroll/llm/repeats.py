@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
-from tillroll.llm.corpus import document_bytes, read_corpus
+from tillroll.llm.corpus import document_bytes, read_corpus, without_leftover_shuffles
 from tillroll.llm.postings import Buckets, Columns, gathered, packed_schema, take, unpack
 from tillroll.llm.suffix_sort import suffix_ranks
 from tillroll.llm.texts import Texts, slices
+from tillroll.workspace import materialize
 
 MIN_BYTES = 50
 
@@ -49,12 +50,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     heavy = buckets.heavy_keys(docs, partial(_anchor_occurrences, width=min_bytes))
     search = _Search(min_bytes, buckets, heavy)
     shared = (
-        docs.mapInArrow(search.anchors, packed_schema(_ANCHORS))
-        .groupBy("bucket")
+        buckets.deal(docs, search.light_anchors, _ANCHORS)
         .applyInArrow(_shared_anchors, "doc_id long, start int")
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("shared"))
     )
+    with without_leftover_shuffles(docs.sparkSession):
+        shared = materialize(shared, "anchors")
     repeated = (
         docs.join(shared, "doc_id", "left")
         .mapInArrow(search.fragments, packed_schema(search.layout))
@@ -143,14 +145,10 @@ class _Search:
     def _row_bytes(self) -> int:
         return self.width + _FRAGMENT_SUFFIXES
 
-    def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send off all anchors but the heavy ones, which are taken to be shared."""
-
-        def light(texts: Texts) -> Columns:
-            found = _anchored_runs(texts, self.width)
-            return _addresses(texts, take(found, ~self._is_heavy(found)))
-
-        return map(self.buckets.pack, gathered(light(Texts.of(b)) for b in slices(batches)))
+    def light_anchors(self, texts: Texts) -> Columns:
+        """All anchors but the heavy ones, which are taken to be shared."""
+        found = _anchored_runs(texts, self.width)
+        return _addresses(texts, take(found, ~self._is_heavy(found)))
 
     def fragments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send off the fragments of shared anchors, with the bytes of equal ones only once."""
