@@ -7,7 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer, models
@@ -79,6 +79,7 @@ def test_encoding_word_by_word_changes_no_id(name):
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(signs)).map("".join), min_size=1))
+    @example(["a\n\n<|endoftext|>  <|endoftext|>.\n"])
     def check(texts):
         expected = [[*plain.encode(text, add_special_tokens=False).ids, 0] for text in texts]
         assert encoded_by(encoder, texts) == expected

@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillroll.llm import arrays
 from tillroll.llm.texts import LINE_BREAK, byte_set, slices
@@ -21,12 +22,15 @@ END_ID = 0
 
 _SLICE_BYTES = 2**22
 _MEMORY_BYTES = 2**26
-_WORDS_PER_CALL = 128
+_WORDS_PER_CALL = 2048
+_WORDS_PER_TEXT = 16
 # A code point that Unicode reserves for a program's own use.
 _SEPARATOR = "\ufdd0"
 # The bytes that start no white space and no control character in UTF-8.
 _VISIBLE = byte_set([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _ASCII_LETTERS = byte_set(string.ascii_letters.encode())
+# Latin and Cyrillic letters in UTF-8, after at most one space.
+_PLAIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc9\xd0\xd1][\x80-\xbf])+$"
 _PROBE = "It's  a test: 12 345 ,\n \n of the.\nGröße,\n\ne.g. x.com \t e \u0301x\u00a0漢字 ... end "
 
 
@@ -80,11 +84,26 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _separating(self) -> Tokenizer:
-        """The same tokenizer with one more token, by which many words can share a call."""
+    def _for_any_words(self) -> tuple[Tokenizer, str]:
+        """The same tokenizer with one more token, and that token, which can separate words."""
         tokenizer = Tokenizer.from_str(self._tokenizer.to_str())
         tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=True)])
-        return tokenizer
+        return tokenizer, _SEPARATOR
+
+    @cached_property
+    def _for_plain_words(self) -> tuple[Tokenizer, str]:
+        """A byte-level tokenizer would not split such a word, so it need not search them."""
+        if self._tokenizer.normalizer or not isinstance(self._tokenizer.pre_tokenizer, ByteLevel):
+            return self._for_any_words
+        tokenizer = Tokenizer.from_str(self._tokenizer.to_str())
+        tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer, "\0"
+
+    @cached_property
+    def _word_starts(self) -> np.ndarray:
+        """White space before a special token is encoded as at a text's end, and is not cut."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        return _VISIBLE & ~byte_set(token.content.encode()[0] for token in added)
 
     @cached_property
     def _keeps_words_apart(self) -> bool:
@@ -94,9 +113,9 @@ class Encoder:
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray, by_word: bool) -> tuple:
         if not by_word:
-            encoded = self._one_by_one(arrays.to_binary(data, offsets).to_pylist())
+            encoded = _encoded(arrays.to_binary(data, offsets), self._tokenizer)
             return encoded.flatten().to_numpy(), encoded.offsets.to_numpy().astype(np.int64)
-        cuts = _word_bounds(data, offsets)
+        cuts = _word_bounds(data, offsets, self._word_starts)
         words = arrays.to_binary(data, cuts).dictionary_encode()
         tokens = self._tokens_of(words.dictionary).take(words.indices)
         starts = tokens.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
@@ -110,35 +129,44 @@ class Encoder:
         wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._tokens = pa.concat_arrays([self._tokens, *map(self._together, calls)])
-        self._words = pa.concat_arrays([self._words, new])
+        is_new = places < 0
+        is_plain = np.zeros(len(words), bool)
+        is_plain[is_new] = pc.match_substring_regex(words.filter(is_new), _PLAIN_WORD)
+        known, tokens = [self._words], [self._tokens]
+        ways = self._for_plain_words, self._for_any_words
+        for kind, way in zip((is_plain, is_new & ~is_plain), ways):
+            new = words.filter(kind)
+            places[kind] = sum(map(len, known)) + np.arange(len(new))
+            known.append(new)
+            for at in range(0, len(new), _WORDS_PER_CALL):
+                tokens.append(self._together(new[at : at + _WORDS_PER_CALL], *way))
+        self._words, self._tokens = pa.concat_arrays(known), pa.concat_arrays(tokens)
         return self._tokens.take(places)
 
-    def _together(self, words: pa.Array) -> pa.Array:
-        joined = _SEPARATOR.encode().join(words.to_pylist()).decode(errors="replace")
-        (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
-        tokens = np.array(encoding.ids, np.uint32)
-        between = np.flatnonzero(tokens == self._separating.token_to_id(_SEPARATOR))
-        if len(between) != len(words) - 1:
-            return self._one_by_one(words.to_pylist())
-        ends = np.append(between, len(tokens)) - np.arange(len(words))
-        offsets = np.append(0, ends).astype(np.int32)
+    def _together(self, words: pa.Array, tokenizer: Tokenizer, separator: str) -> pa.Array:
+        """Encode words in short texts, in which each is followed by a token of its own."""
+        ends = pa.scalar(separator.encode()), pa.scalar(b"")
+        data, offsets = arrays.from_binary(pc.binary_join_element_wise(words, *ends))
+        texts = arrays.to_binary(data, np.append(offsets[:-1:_WORDS_PER_TEXT], len(data)))
+        tokens = _encoded(texts, tokenizer).flatten().to_numpy()
+        between = np.flatnonzero(tokens == tokens[-1])
+        if len(between) != len(words):
+            return _encoded(words, self._tokenizer)
+        offsets = np.append(0, between - np.arange(len(words))).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.delete(tokens, between))
 
-    def _one_by_one(self, texts: list[bytes]) -> pa.Array:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._tokens.type)
+
+def _encoded(texts: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
+    encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
 
 
-def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_bounds(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The places at which texts that lie end to end are cut into words, their own ends included."""
     is_cut = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == LINE_BREAK))
-    blanks = blanks[_VISIBLE.take(data.take(blanks + 1))]
+    blanks = blanks[starts.take(data.take(blanks + 1))]
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[blanks] = True
     is_cut[offsets[1:] - 1] = False
