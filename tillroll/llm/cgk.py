@@ -15,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tillroll.llm import arrays
 
@@ -23,15 +24,20 @@ MAX_WALKS = 256
 
 _TRIALS = 1000
 _WINDOWS_AT_ONCE = 2**14
+_LANES = 128
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Windows of one width in some strings: all bytes, and each window's string and start."""
+    """Windows of one width in some strings."""
 
-    eights: np.ndarray
+    tiles: np.ndarray
+    """Their bytes and a closing zero, by tile, place in the window and lane.
+
+    Walks keep roughly in step, so with 128 windows side by side they read neighbouring bytes.
+    """
     rows: np.ndarray
-    starts: np.ndarray
+    """The string of each window."""
     places: np.ndarray
     """Where each window starts within its own string."""
 
@@ -39,9 +45,11 @@ class Windows:
     def of(cls, strings: Sequence[bytes], width: int, stride: int) -> "Windows":
         sizes = np.array([len(string) for string in strings], np.int64)
         rows, numbers = arrays.unroll(np.maximum((sizes - width) // stride + 1, 0))
-        starts = arrays.offsets_of(sizes)[rows] + numbers * stride
-        data = np.frombuffer(b"".join(strings), np.uint8)
-        return cls(arrays.eights(data), rows, starts, numbers * stride)
+        starts = np.pad(arrays.offsets_of(sizes)[rows] + numbers * stride, (0, -len(rows) % _LANES))
+        data = np.frombuffer(b"".join([*strings, bytes(width + 1)]), np.uint8)
+        tiles = sliding_window_view(data, width + 1)[starts.reshape(-1, _LANES)].mT.copy()
+        tiles[:, -1] = 0
+        return cls(tiles, rows, numbers * stride)
 
 
 class Walk:
@@ -56,29 +64,23 @@ class Walk:
         self._sampled = (spread * steps / samples).astype(np.int64)
         self._weights = chance.integers(0, 256, (*self._sampled.shape, 1), np.uint8) | 1
 
-    def embed(self, eights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """What each step writes for each window; zeros follow a window's end.
-
-        Eight bytes are fetched for eight steps, and a walk moves on by shifting them.
-        """
-        written = np.empty((len(self._factors), len(starts)), np.uint8)
-        at, ends = starts, starts + self.width
-        for first in range(0, len(written), 8):
-            ahead, moved = eights[at], np.zeros(len(starts), np.uint8)
-            if first + 8 > self.width:
-                ahead &= arrays.LOW_BYTES.take(ends - at, mode="clip")
-            for step, row in enumerate(written[first : first + 8], first):
-                row[:] = ahead
-                moves = (row * self._factors[step] + self._addends[step] > 127).view(np.uint8)
-                ahead >>= moves * np.uint8(8)
-                moved += moves
-            at = np.minimum(at + moved, ends)
+    def embed(self, tiles: np.ndarray) -> np.ndarray:
+        """What each step writes for each window; a walk ends on its window's closing zero."""
+        written, data = np.empty((len(self._factors), len(tiles) * _LANES), np.uint8), tiles.ravel()
+        at = (np.arange(len(tiles))[:, None] * tiles[0].size + np.arange(_LANES)).ravel()
+        ends = at + self.width * _LANES
+        for step, row in enumerate(written):
+            data.take(at, out=row, mode="wrap")
+            # The top bit of the hash is the random bit, and also the way to the window's next byte.
+            at += row * self._factors[step] + self._addends[step] & _LANES
+            if step >= self.width:
+                np.minimum(at, ends, out=at)
         return written
 
-    def keys(self, eights: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def keys(self, tiles: np.ndarray) -> np.ndarray:
         """A 32-bit hash of the sampled steps, for each sampling and window."""
-        written = self.embed(eights, starts)
-        parts = np.zeros((4, SAMPLINGS_PER_WALK, len(starts)), np.uint8)
+        written = self.embed(tiles)
+        parts = np.zeros((4, SAMPLINGS_PER_WALK, written.shape[1]), np.uint8)
         for number, (steps, weights) in enumerate(zip(self._sampled, self._weights)):
             parts[number % 4] += written[steps] * weights
         halves = parts[:2].astype(np.uint16) << 8 | parts[2:]
@@ -111,9 +113,10 @@ class _Table:
             yield at[passed[which] % len(at)], self._strings[firsts[which] + skipped]
 
     def _keys(self, windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        count = len(windows.starts)
-        for at in np.array_split(np.arange(count), -(-count // _WINDOWS_AT_ONCE)) if count else ():
-            yield at, self._walk.keys(windows.eights, windows.starts[at])
+        for first in range(0, len(windows.rows), _WINDOWS_AT_ONCE):
+            at = np.arange(first, min(first + _WINDOWS_AT_ONCE, len(windows.rows)))
+            tiles = windows.tiles[first // _LANES : at[-1] // _LANES + 1]
+            yield at, self._walk.keys(tiles)[:, : len(at)]
 
     def _bits(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         scrambled = keys * np.uint32(0x9E3779B1) >> self._shift
@@ -174,7 +177,7 @@ def _add_walks(
     ]
     trials, found = Windows.of(copies, group.width, group.stride), np.zeros(_TRIALS, bool)
     # A byte of text is worth about three bits; twelve to spare keep chance matches rare.
-    samples = math.ceil((math.log2(len(indexed.starts)) + 12) / 3)
+    samples = math.ceil((math.log2(len(indexed.rows)) + 12) / 3)
     margin = 2 * math.sqrt(recall * (1 - recall) / _TRIALS)
     while not group.tables or found.mean() < min(recall + margin, 1):
         if len(group.tables) == MAX_WALKS:
