@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
@@ -62,7 +62,8 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> Da
     docs = document_bytes(docs.withColumn("held_out", held_out.eqNullSafe(True)), "held_out")
     size = total_bytes(docs)
     count = max(size // BLOCK_BYTES, min(size // _MIN_BLOCK_BYTES, shuffle_partitions(spark))) + 1
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count))).groupBy("block")
+    numbered = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)))
+    blocks = _one_task_each(numbered, "block", count)
 
     def build() -> DataFrame:
         tallies = blocks.applyInArrow(lambda b: _tally(b, depth, count), packed_schema(_TALLIES))
@@ -74,7 +75,7 @@ def score_documents(docs: DataFrame, held_out: Column, depth: int = DEPTH) -> Da
         answers = tallies.cogroup(model.groupBy("bucket")).applyInArrow(
             _answers, packed_schema(VALUES)
         )
-        return blocks.cogroup(answers.groupBy("bucket")).applyInArrow(
+        return blocks.cogroup(_one_task_each(answers, "bucket", count)).applyInArrow(
             lambda block, values: _score(block, values, depth, tokens, distinct), _SCORES
         )
 
@@ -88,6 +89,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_documents(read_corpus(spark, tables_dir), held_out)
 
 
+def _one_task_each(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a number below ``count``. Hashing it would give some tasks several large groups."""
+    rows = rows.withColumn(number, F.col(number).cast("int"))
+    return rows.repartitionById(count, number).groupBy(number)
+
+
 def _parts(block: pa.Table) -> Iterator[tuple[Texts, np.ndarray]]:
     for batch in slices(block.to_batches(), _SLICE_BYTES):
         yield Texts.of(batch).lowered(), batch["held_out"].to_numpy(zero_copy_only=False)
