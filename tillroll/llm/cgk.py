@@ -109,7 +109,8 @@ class _Table:
             firsts = np.searchsorted(self._sorted, keys[passed])
             hit = self._sorted.take(firsts, mode="clip") == keys[passed]
             passed, firsts = passed[hit], firsts[hit]
-            which, skipped = arrays.unroll(self._sorted.searchsorted(keys[passed], "right") - firsts)
+            ends = np.searchsorted(self._sorted, keys[passed], "right")
+            which, skipped = arrays.unroll(ends - firsts)
             yield at[passed[which] % len(at)], self._strings[firsts[which] + skipped]
 
     def _keys(self, windows: Windows) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -40,6 +40,7 @@ _SET_OVERHEAD = 64
 # Heavy shingles are not counted; they rank after all others, by their hits in the sample.
 _HEAVY = 2**62
 _POSTINGS = {"key": np.uint32, "doc_id": np.int64}
+_LINKS = "doc_id long, other_id long"
 _TALLIES = "doc_id long, frequency long, hub long, shingles long"
 
 
@@ -103,7 +104,7 @@ class _Join:
     sizes: DataFrame
     """``doc_id`` and ``n_shingles`` of all documents."""
     copies: DataFrame
-    """``doc_id`` and ``original``, the least id with the same set, of those that may have a link."""
+    """``doc_id`` and ``original``, the least id with the same set, of those that may link."""
     sets: DataFrame
     """``doc_id`` and the packed ``shingles`` of those."""
     members: DataFrame
@@ -140,9 +141,10 @@ class _Join:
         """``node`` and ``component`` of the originals that link with a smaller one.
 
         In a large block each member first goes to two small tiles, which connects a group of near
-        copies in linear time. Then only those outside the block's largest component meet all others.
+        copies in linear time. Then only those outside its largest component meet all others.
         """
-        blocks = self.members.groupBy("hub").agg(self._tiles().alias("tiles"), F.count("*").alias("n"))
+        sizes = self._tiles().alias("tiles"), F.count("*").alias("n")
+        blocks = self.members.groupBy("hub").agg(*sizes)
         blocks, most_tiles = materialize_measuring(
             blocks.where(F.col("n") > 1).drop("n"), "tiles", F.max("tiles")
         )
@@ -160,7 +162,8 @@ class _Join:
         )
         large = materialize(large, "large-blocks")
         weights = large.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
-        largest = weights.groupBy("hub").agg(F.max(F.struct("weight", "component")).alias("largest"))
+        heaviest = F.max(F.struct("weight", "component"))
+        largest = weights.groupBy("hub").agg(heaviest.alias("largest"))
         marked = lookup(large, materialize(largest, "largest"), ["hub"]).withColumn(
             "open", F.col("component") != F.col("largest.component")
         )
@@ -199,7 +202,7 @@ class _Join:
         return (
             cells.join(self.sets, "doc_id")
             .groupBy("hub", "cell")
-            .applyInArrow(lambda cell: _links(cell, percent, spanning), "doc_id long, other_id long")
+            .applyInArrow(lambda cell: _links(cell, percent, spanning), _LINKS)
         )
 
 
@@ -295,9 +298,8 @@ def _prefix_hubs(tallies: DataFrame, percent: int) -> DataFrame:
     """
     document = Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("hub"))
     everything = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = tallies.withColumns(
-        {"left": F.sum("shingles").over(document), "n_shingles": F.last("shingles").over(everything)}
-    )
+    left, size = F.sum("shingles").over(document), F.last("shingles").over(everything)
+    ranked = tallies.withColumns({"left": left, "n_shingles": size})
     in_prefix = (F.col("frequency") > 0) & (100 * F.col("left") >= percent * F.col("n_shingles"))
     hubs = F.collect_set(F.when(in_prefix, F.col("hub")))
     return ranked.groupBy("doc_id", "n_shingles").agg(hubs.alias("hubs"))

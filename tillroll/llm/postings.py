@@ -74,7 +74,7 @@ class Buckets:
         """The records that ``records_of`` finds in all texts, grouped in their buckets."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(self.pack, gathered(records_of(Texts.of(batch)) for batch in slices(batches)))
+            return map(self.pack, gathered(map(records_of, map(Texts.of, slices(batches)))))
 
         return docs.mapInArrow(send, packed_schema(layout)).groupBy("bucket")
 
@@ -122,9 +122,10 @@ def gathered(parts: Iterable[Columns], size: int = 16 * 2**20) -> Iterator[Colum
 
 def _often_sampled(bucket: pa.Table) -> pa.Table:
     records = unpack(bucket, _SAMPLED)
-    records = take(records, np.lexsort((records["doc_id"], records["whole_key"])))
-    firsts, hits = runs(records["whole_key"])
-    counted = {"key": records["whole_key"][firsts], "hits": hits, "first": records["doc_id"][firsts]}
+    order = np.lexsort((records["doc_id"], records["whole_key"]))
+    keys, ids = records["whole_key"][order], records["doc_id"][order]
+    firsts, hits = runs(keys)
+    counted = {"key": keys[firsts], "hits": hits, "first": ids[firsts]}
     return pa.table(take(counted, hits >= _SAMPLED_HITS))
 
 

@@ -83,7 +83,7 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _anchored_runs(texts: Texts, width: int) -> Columns:
-    """The runs of suffixes with one anchor: ``key``, ``row``, ``place`` in the data and ``size``."""
+    """The runs of suffixes with one anchor: ``key``, ``row``, ``place`` and ``size``."""
     length, loads = max(8, width // 16 * 8), arrays.eights(texts.data).copy()
     hashes = loads[: max(len(texts.data) - length + 1, 0)].copy()
     for skip in range(8, length, 8):
@@ -114,8 +114,8 @@ def _anchor_occurrences(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _addresses(texts: Texts, found: Columns) -> Columns:
-    starts = found["place"] - texts.offsets[found["row"]]
-    return {"key": found["key"], "doc_id": texts.ids[found["row"]], "start": starts.astype(np.int32)}
+    starts = (found["place"] - texts.offsets[found["row"]]).astype(np.int32)
+    return {"key": found["key"], "doc_id": texts.ids[found["row"]], "start": starts}
 
 
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
@@ -233,7 +233,7 @@ def _least_per_group(groups: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _settle_copies(records: Columns) -> Columns:
-    """Settle the fragments that equal one of a smaller id. They lose their bytes and go anywhere."""
+    """Settle fragments that equal one of a smaller id. They lose their bytes and go anywhere."""
     kinds, _, least = _distinct_fragments(records)
     settled = records["settled"] | (records["doc_id"] > least[kinds])
     records["bytes"][settled] = b""

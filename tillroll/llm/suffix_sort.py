@@ -12,7 +12,9 @@ SHALLOW_BYTES = 16
 _LEADING_ZEROS = np.array([8 - value.bit_length() for value in range(256)])
 
 
-def suffix_ranks(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
+def suffix_ranks(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+) -> np.ndarray:
     """Each suffix's place in the order of group and first ``depth`` bytes.
 
     Suffixes that agree in both share the first of their places. Groups are numbered from 0, and
@@ -28,7 +30,9 @@ def suffix_ranks(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth
     return ranks
 
 
-def _multikey_quicksort(data: np.ndarray, starts: np.ndarray, ranks: np.ndarray, limit: int) -> None:
+def _multikey_quicksort(
+    data: np.ndarray, starts: np.ndarray, ranks: np.ndarray, limit: int
+) -> None:
     """Refine ``ranks`` by the first ``limit`` bytes, with eight bytes to a character.
 
     A pass splits every open range around a random pivot; only the equal part moves a character on.
@@ -106,7 +110,7 @@ class _BlindTries:
         return edges
 
     def _walk(self, strings: np.ndarray, before: np.ndarray | None = None) -> Iterator[tuple]:
-        """Descend level by level, to the leaves or through the nodes that branch ``before`` a bit."""
+        """Descend level by level, to the leaves or through nodes that branch ``before`` a bit."""
         moving, nodes = np.arange(len(strings)), self.target[self.groups[strings]]
         while len(moving):
             inner = nodes >= 0
