@@ -47,8 +47,8 @@ def test_the_classifier_on_labels_that_it_has_not_seen(spark, data_dir):
     )
     quality, toxic, squared_error = judged.first()
     assert quality > 0.99 and squared_error < 0.01
-    # Calling nothing toxic would score 0.89. Many insults are too rare to learn from 2,000 labels.
-    assert toxic > 0.96
+    # Calling nothing toxic would score 0.89, and whole words without recurring stems 0.97.
+    assert toxic > 0.98
 
 
 def test_each_view_learns_what_only_the_other_could_tell_it(spark):

@@ -22,7 +22,7 @@ from tillroll.llm import arrays
 from tillroll.llm.corpus import document_bytes, labelled_sample, lot, read_corpus
 from tillroll.llm.learning import Features, LogisticModel, minimize, sigmoid
 from tillroll.llm.style import style_of
-from tillroll.llm.texts import ALPHANUMERIC, Texts, slices
+from tillroll.llm.texts import ALPHANUMERIC, Spans, Texts, slices
 from tillroll.workspace import materialize, materialize_alone
 
 MAX_LABELLED = 10_000
@@ -32,6 +32,7 @@ CONFIDENCE = 0.95
 
 _VIEWS = ("content", "metadata")
 _CALIBRATION_SHARE = 0.25
+_STEM_BYTES = 5
 _STYLE_LEVELS = np.array([0.01, 0.02, 0.04, 0.07, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.6, 0.75, 0.9])
 
 
@@ -212,14 +213,15 @@ def _metadata_keys(columns: Sequence[str]) -> Column:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both views as packed 32-bit keys. The content has all words, and levels of its style."""
+    """Both views as packed 32-bit keys. The content has words, recurring stems and style levels."""
     for batch in slices(batches):
         texts = Texts.of(batch)
-        words = texts.words(ALPHANUMERIC)
+        words, lowered = texts.words(ALPHANUMERIC), texts.lowered()
+        stem_rows, stem_keys = _recurring_stems(lowered, words)
         levels = style_of(texts, texts.offsets[:-1])[:, :, None] >= _STYLE_LEVELS
         level_rows, level_keys = np.nonzero(levels.reshape(len(texts), -1))
-        rows = np.concatenate([words.rows, level_rows])
-        keys = np.concatenate([texts.lowered().hashes(words), arrays.mix(level_keys)])
+        rows = np.concatenate([words.rows, stem_rows, level_rows])
+        keys = np.concatenate([lowered.hashes(words), stem_keys, arrays.mix(level_keys)])
         order = np.argsort(rows, kind="stable")
         views = {
             "content": arrays.distinct_per_row(rows[order], keys[order].astype(np.uint32)),
@@ -232,6 +234,18 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns)
 
 
+def _recurring_stems(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """Row and 32-bit key of each beginning that two or more words of one text have.
+
+    This tells a theme from a passing mention, even if each form of its words is too rare to learn.
+    """
+    stems = words._replace(ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
+    pairs = words.rows.astype(np.uint64) << 32 | texts.hashes(stems) >> 32
+    pairs, counts = np.unique(pairs, return_counts=True)
+    recurring = pairs[counts > 1]
+    return (recurring >> 32).astype(np.int64), recurring & 0xFFFFFFFF
+
+
 def _unpacked(column: pa.Array | pa.ChunkedArray) -> Features:
     data, offsets = arrays.from_binary(column)
     rows = np.repeat(np.arange(len(column), dtype=np.int32), np.diff(offsets) // 4)
