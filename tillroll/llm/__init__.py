@@ -9,3 +9,10 @@ input alike:
 - Other columns, whatever their names, have no effect unless an operator says that it reads them.
 - An empty table gives an empty result with the usual columns.
 """
+
+from pyspark import TaskContext
+
+from tillroll.llm.memory import shrink_between_tasks
+
+if TaskContext.get():
+    shrink_between_tasks()

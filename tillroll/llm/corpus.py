@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.memory import apply_memory_defaults
 from tillroll.operators.sizing import fits_broadcast
 from tillroll.workers import add_library_to_worker_path
 
@@ -16,14 +17,6 @@ TABLES = {
 }
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Tasks need buffers of the same sizes slice after slice. By default each would go back to the
-# kernel and be faulted in again, which on a virtual machine can cost more than the work on it.
-_REUSE_FREED_MEMORY = {
-    "MALLOC_MMAP_THRESHOLD_": str(2**25),
-    "MALLOC_TRIM_THRESHOLD_": str(2**28),
-    "ARROW_DEFAULT_MEMORY_POOL": "system",
-    "NUMPY_MADVISE_HUGEPAGE": "0",
-}
 
 
 def read_corpus(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -47,8 +40,7 @@ def distinct_documents(docs: DataFrame, *columns: str) -> DataFrame:
 def document_bytes(docs: DataFrame, *columns: str) -> DataFrame:
     """:func:`distinct_documents` for Python tasks: ``text`` is UTF-8 bytes and never null."""
     add_library_to_worker_path(docs.sparkSession)
-    for name, value in _REUSE_FREED_MEMORY.items():
-        docs.sparkSession.sparkContext.environment.setdefault(name, value)
+    apply_memory_defaults(docs.sparkSession)
     return distinct_documents(docs, *columns).withColumn("text", utf8("text"))
 
 
