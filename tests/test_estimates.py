@@ -1,9 +1,11 @@
 """Sketches against exact counts, and models against held-out data."""
 
+import re
 from collections.abc import Callable, Iterator
 from datetime import date
 from itertools import combinations
 from math import ceil, floor
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -12,6 +14,7 @@ import pytest
 from tests.compare import assert_rows, duckdb_over
 from tests.odd_tables import odd_tables
 from tests.samples import add_files, dimensions, feed, frame
+from tillroll.plans.models import recommendations
 from tillroll.plans.models.abuse import score_accounts
 from tillroll.plans.models.forecast import category_sales_forecast, forecast_platform
 from tillroll.plans.models.gaps import duration_imputation, resource_category_suggestion
@@ -196,6 +199,16 @@ def test_a_user_is_offered_all_that_is_left_where_that_is_less_than_ten(spark):
     )
 
 
+def test_recommending_broadcasts_no_users_resources_or_purchases(spark):
+    owned = [(f"u{n}", f"r{(n + step) % 30}") for n in range(40) for step in range(3)]
+    with patch.object(recommendations, "materialize", wraps=recommendations.materialize) as writes:
+        offers = recommend(frame(spark, "user_id string, resource_id string", owned))
+    steps = [offers, *(call.args[0] for call in writes.call_args_list)]
+    plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in steps)
+    assert not re.findall(r"BroadcastHashJoin.*(?:user_id|resource_id|place)#", plans)
+    assert offers.count() == 400
+
+
 def test_suggested_categories_beat_the_most_common_one(spark, tables, exact):
     rows = resource_category_suggestion(spark, tables).collect()
     true = dict(exact("SELECT id, category_id FROM resource_docs"))

@@ -88,6 +88,15 @@ def test_lookup_spreads_a_hot_key_when_it_may_not_broadcast(spark, as_if_huge):
         assert share_of_largest_task(found) < 0.15
 
 
+def test_lookup_does_not_broadcast_many_rows_that_compress_well(spark):
+    rows = materialize(spark.range(0, 100_000, 1, 1).selectExpr("id % 8 AS key"), "rows")
+    table = materialize(spark.range(20_000).selectExpr("id AS key", "hash(id) AS value"), "table")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        found = joins.lookup(rows, table, ["key"]).where(F.col("value").isNotNull())
+        assert "Broadcast" not in plan_of(found)
+        assert found.count() == 100_000
+
+
 def test_a_salt_does_not_depend_on_rounding(spark, as_if_huge):
     salting = Salting.measure(hot_rows(spark), ["key"])
     first, again = [

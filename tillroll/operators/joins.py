@@ -37,9 +37,23 @@ def lookup(
     """
     if fits_broadcast(table):
         return join_groups(rows, F.broadcast(table), keys, how)
+    return shuffled_lookup(rows, table, keys, like, how)
+
+
+def shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    like: DataFrame | None = None,
+    how: str = "left",
+) -> DataFrame:
+    """A :func:`lookup` that broadcasts neither side.
+
+    Spark judges a side by the size of its files, and millions of regular rows fit a few megabytes.
+    """
     salting = Salting.measure(rows if like is None else like, keys)
-    joined = join_groups(salting.spread(rows), salting.replicate(table), salting.join_keys, how)
-    return joined.drop(SALT)
+    replicated = salting.replicate(table).hint("merge")
+    return join_groups(salting.spread(rows), replicated, salting.join_keys, how).drop(SALT)
 
 
 def join_summary(

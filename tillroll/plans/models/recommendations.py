@@ -3,6 +3,9 @@
 Users are clustered by their purchases, each cluster ranks the resources by its own buyers, and a
 user is offered the best of that ranking that they lack. No user is ever scored against the
 whole catalog, nor a resource against another.
+
+Tables with a row per user, resource or purchase are always joined by shuffle. They compress so well
+that Spark would broadcast them long after they have outgrown the memory of one process.
 """
 
 from datetime import date
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import received_before
 from tillroll.jobs import job
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import shuffled_lookup
 from tillroll.operators.ordered import OrderedGroups, row_number
 from tillroll.operators.ranking import first_k_per_group
 from tillroll.operators.sizing import shuffle_partitions
@@ -56,8 +59,9 @@ def rank_by_taste(owned: DataFrame, tastes: DataFrame, popularity: DataFrame) ->
     The score is the number of buyers of that taste, plus a fraction that grows with all buyers.
     """
     overall = F.col("buyers") / (F.col("buyers") + 1)
-    within = lookup(owned, tastes, ["user_id"], how="inner").groupBy("taste", "resource_id").count()
-    scores = within.join(popularity, "resource_id").unionByName(
+    purchases = shuffled_lookup(owned, tastes, ["user_id"], how="inner")
+    within = purchases.groupBy("taste", "resource_id").count()
+    scores = within.join(popularity.hint("merge"), "resource_id").unionByName(
         popularity.withColumns({"taste": F.lit(_EVERYONE), "count": F.lit(0)})
     )
     scores = scores.select("taste", "resource_id", (F.col("count") + overall).alias("score"))
@@ -77,7 +81,7 @@ def _places_to_offer(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, k
     first, depth = F.col("first"), F.col("depth")
     last = F.least(depth, first + _PLACES_PER_TASK - 1)
     return (
-        users.join(tastes, "user_id", "left")
+        users.join(tastes.hint("merge"), "user_id", "left")
         .join(lengths, "taste", "left")
         .withColumn("taste", F.when(depth <= F.col("length"), F.col("taste")).otherwise(_EVERYONE))
         .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_TASK))))
@@ -95,8 +99,8 @@ def recommend(events: DataFrame, k: int = 10) -> DataFrame:
     rankings = materialize(rank_by_taste(owned, tastes, popularity), "rankings")
     places = materialize(_places_to_offer(owned, tastes, rankings, k), "places")
     offers = (
-        lookup(places, rankings, ["taste", "place"])
-        .join(owned, ["user_id", "resource_id"], "left_anti")
+        shuffled_lookup(places, rankings, ["taste", "place"])
+        .join(owned.hint("merge"), ["user_id", "resource_id"], "left_anti")
         .where(F.col("resource_id").isNotNull())
     )
     best = first_k_per_group(offers, ["user_id"], [F.desc("score"), F.asc("resource_id")], k)
