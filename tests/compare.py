@@ -1,10 +1,13 @@
 """Comparing DataFrames with expected rows and with SQL run in DuckDB."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tillroll.schemas import TABLES
 
@@ -60,6 +63,19 @@ def executed_plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """The physical plan of each frame that is written within the block, one line per step."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def noting(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        create(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", noting):
+        yield plans
+
+
 def files_in(folder: str) -> set[Path]:
     """The data files in and below a folder; Spark gives every file it writes a new name."""
     return set(Path(folder).rglob("part-*"))

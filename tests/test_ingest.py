@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, files_in
+from tests.compare import assert_rows, files_in, plans_written
 from tests.odd_tables import odd_tables
 from tests.samples import (
     CATEGORIES,
@@ -204,6 +204,30 @@ def test_lines_that_do_not_fit_are_quarantined(spark, tmp_path, out):
     assert_rows(spark.read.parquet(f"{out}/user_profiles").select("line"), zip(misfits))
 
 
+def test_a_clean_dump_empties_the_quarantine_without_a_second_scan(spark, tmp_path, out):
+    dump = tmp_path / "users"
+    dump.write_text("[]")
+    load_dump(spark, "user_profiles", str(dump), out)
+    dump.write_text('{"age": 30}\n{"age": 30}\n{"age": null}\n{}')
+    with plans_written() as plans:
+        users = load_dump(spark, "user_profiles", str(dump), out)
+    assert sum(plan.count("FileScan") for plan in plans) == 1
+    assert_rows(users.select("email", "age"), [(None, 30), (None, None)] * 2)
+    quarantine = spark.read.parquet(f"{out}/user_profiles")
+    assert_rows(quarantine.select("file", "line"), [])
+
+
+def test_the_search_for_misfits_reaches_the_scan_and_keeps_repeats(spark, tmp_path, out):
+    # These broken lines are made up for the test.
+    dump, misfits = tmp_path / "users", ["null", "null", '""', '{"email": null, "age": ""}']
+    dump.write_text("\n".join(["{}", "", *misfits, "{}"]))
+    with plans_written() as plans:
+        assert load_dump(spark, "user_profiles", str(dump), out, numbered=True).count() == 2
+    assert "PushedFilters: [IsNotNull(misfit.line)]" in plans[-1]
+    quarantine = spark.read.parquet(f"{out}/user_profiles")
+    assert_rows(quarantine.select("file", "line"), [(f"file:{dump}", line) for line in misfits])
+
+
 def test_an_empty_dump_keeps_its_columns(spark, tmp_path, out):
     (tmp_path / "empty").mkdir()
     totals = load_dumps(spark, {"categories": str(tmp_path / "empty")}, out).drop("dataset")

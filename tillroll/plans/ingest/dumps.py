@@ -13,7 +13,7 @@ from tillroll.functions.numbers import total
 from tillroll.schemas import TABLES, json_key, record
 from tillroll.sinks.snapshots import write_snapshot
 from tillroll.sources.json_lines import read_json_lines
-from tillroll.workspace import materialize
+from tillroll.workspace import materialize_measuring
 
 DATASETS = ("usage_events", "resource_docs", "categories", "user_profiles")
 
@@ -40,10 +40,12 @@ def load_dump(
     ``numbered`` adds ``line_no``, for dumps in which a later line replaces an earlier one.
     """
     lines = read_json_lines(spark, path, line_schema(dataset))
-    lines = materialize(lines if numbered else lines.drop("line_no"), dataset)
-    fits = F.col("misfit").isNull()
-    write_snapshot(lines.where(~fits).select("misfit.*"), f"{quarantine}/{dataset}")
-    return lines.where(fits).drop("misfit")
+    lines = lines if numbered else lines.drop("line_no")
+    lines, misfit_count = materialize_measuring(lines, dataset, F.count("misfit"))
+    # A filter on the field, unlike one on the struct, lets Parquet skip pages without a misfit.
+    misfits = lines.where(F.col("misfit.line").isNotNull()) if misfit_count else lines.limit(0)
+    write_snapshot(misfits.select("misfit.*"), f"{quarantine}/{dataset}")
+    return lines.where(F.col("misfit").isNull()).drop("misfit")
 
 
 def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
