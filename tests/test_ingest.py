@@ -143,6 +143,36 @@ def test_merging_overwrites_by_name_and_merging_again_changes_nothing(spark, out
     assert changed.parent.name == "period=2024-01-20"
 
 
+def test_merging_shuffles_requests_and_objects_by_name_once_each(spark, tmp_path, out):
+    stored, sent = [("events/event-e.json", NOON, "{}")], calls(event_body(), "[]")
+    tables = add_files(tmp_path, event_objects=stored, event_requests=sent)
+    with plans_written() as plans:
+        all_jobs()["event_store_merge"](spark, tables, out)
+    assert sum(plan.count("Exchange hashpartitioning(object_name") for plan in plans) == 2
+    (join,) = [plan for plan in plans if "FullOuter" in plan]
+    assert "InMemoryTableScan" in join
+
+
+def test_merging_copes_with_null_ids_null_texts_and_repeated_rows(spark, out):
+    # These objects and requests, broken ones included, are made up for the test.
+    stored = [("events/event-None.json", NOON, '{"processTime": 1.50}'), ("events/", NOON, None)]
+    stored += [(None, NOON, '{"resourceId": ""}')] * 2
+    bodies = [event_body(event_id="None"), event_body(event_id=None, process_time=None), None]
+    sent = calls(*bodies, event_body(event_id="", process_time="later")) * 2
+    objects = frame(spark, "event_objects", stored)
+    assert_rows(
+        merge_into_bucket(objects, frame(spark, "event_requests", sent), out),
+        [
+            ("events/event-None.json", "replaced", 4, 2, "1.50", None, "map"),
+            ("events/event-.json", "inserted", 2, 4, None, "later", "map"),
+            ("events/", "kept", 0, None, None, None, None),
+            *[(None, "kept", 0, None, None, None, "")] * 2,
+        ],
+    )
+    assert spark.read.parquet(f"{out}/objects").count() == 5
+    assert_rows(spark.read.parquet(f"{out}/quarantine").select("request_id"), [(3,), (3,)])
+
+
 @pytest.mark.parametrize(
     "name, table",
     [
