@@ -208,6 +208,30 @@ def test_exported_documents_give_back_their_events(spark, out):
     assert json.dumps(json.loads(line)) == event_body(**odd)
 
 
+def test_the_export_scans_the_feed_once_and_names_objects_after_the_shuffle(spark, tmp_path, out):
+    tables = add_files(tmp_path, usage_events=deliveries({}))
+    with plans_written() as plans:
+        all_jobs()["event_json_export"](spark, tables, out)
+    (plan,) = [plan for plan in plans if "event_id" in plan]
+    after_shuffle, up_to_shuffle = plan.split("Exchange")
+    assert "object_name" in after_shuffle and "object_name" not in up_to_shuffle
+    assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("earlier, later", [(None, "None"), ("None", None)])
+def test_the_export_keeps_null_empty_and_repeated_ids_as_sent(spark, out, earlier, later):
+    ids = [earlier, later, "", "none", "None "]
+    rows = deliveries(*[{"event_id": event_id, "user_id": None} for event_id in ids]) * 2
+    exported = export_documents(frame(spark, "usage_events", rows), out).collect()
+    assert sorted((row.delivery_id, row.object_name) for row in exported) == [
+        (number, f"events/event-{name}.json") for number, name in enumerate(["None", *ids[2:]], 2)
+    ]
+    for row in exported:
+        sent = event_body(event_id=ids[row.delivery_id - 1], user_id=None)
+        assert json.dumps(json.loads(row.document)) == sent
+    assert_rows(spark.read.text(out).select("value"), [(row.document,) for row in exported])
+
+
 def test_a_dump_is_loaded_back_exactly(spark, tmp_path, out):
     users = [("a\n ", "", -1, None, " é ", '"'), ("b", None, None, "1.50", "\\", "\r")] * 2
     write_dump(frame(spark, "user_profiles", users), "user_profiles", str(tmp_path / "dump"))
