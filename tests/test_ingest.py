@@ -1,13 +1,14 @@
 """Stores, the bucket, dumps and history. The broken bodies are made up for the tests."""
 
 import json
+import re
 from datetime import timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, files_in, plans_written
+from tests.compare import assert_rows, files_in, plan_of, plans_written
 from tests.odd_tables import odd_tables
 from tests.samples import (
     CATEGORIES,
@@ -29,7 +30,14 @@ from tillroll.jobs import all_jobs
 from tillroll.plans.catalog.categories import load_envelopes
 from tillroll.plans.catalog.history import record_history
 from tillroll.plans.ingest.bucket import compact_bucket, export_documents, merge_into_bucket
-from tillroll.plans.ingest.dumps import DATASETS, line_schema, load_dump, load_dumps, write_dump
+from tillroll.plans.ingest.dumps import (
+    DATASETS,
+    control_totals,
+    line_schema,
+    load_dump,
+    load_dumps,
+    write_dump,
+)
 from tillroll.plans.ingest.feed import events_enriched
 from tillroll.plans.ingest.incremental import catch_up, merge_load, sales_table
 from tillroll.plans.ingest.landing import DocumentStore, EventStore, event_landing, land_events
@@ -251,6 +259,29 @@ def test_control_totals_of_all_four_dumps_equal_those_of_their_tables(spark, tmp
     assert_rows(load_dumps(spark, paths, out), expected)
 
 
+def test_control_totals_keep_like_columns_apart_without_shuffling_their_names(spark):
+    cells = [("é", 10), ("", None), (None, 10), ("10", -1)] * 2
+    datasets = {
+        "first": frame(spark, "id string, value int", cells),
+        "empty": frame(spark, "id string", []),
+        "last": frame(spark, "flag boolean, id string", [(True, "é"), (False, None)]),
+    }
+    totals = control_totals(datasets)
+    shuffle_keys = re.findall(r"hashpartitioning\((.*?)\)", plan_of(totals))
+    assert_rows(
+        totals,
+        [
+            ("first", "id", 8, 2, 3, 6),
+            ("first", "value", 8, 2, 2, 12),
+            ("empty", "id", 0, 0, 0, 0),
+            ("last", "flag", 2, 0, 2, 9),
+            ("last", "id", 2, 1, 1, 1),
+        ],
+    )
+    assert len(shuffle_keys) == 2
+    assert not [keys for keys in shuffle_keys if "dataset" in keys or "column_name" in keys]
+
+
 def test_lines_that_do_not_fit_are_quarantined(spark, tmp_path, out):
     misfits = ['{"age": "30"}', '{"age": 1} {"age": 2}', "[]", '{"age": ']
     (tmp_path / "users").write_text("\n".join(['{"age": 30, "other": 1}', " ", *misfits]))

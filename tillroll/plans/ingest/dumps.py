@@ -50,25 +50,33 @@ def load_dump(
 
 def control_totals(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, distinct values and total length of every column, to compare with the source."""
-    cells = reduce(DataFrame.unionByName, [_cells(name, rows) for name, rows in datasets.items()])
-    values = cells.groupBy("dataset", "column_name", "value").agg(F.sum("rows").alias("rows"))
-    rows = F.col("rows")
-    return values.groupBy("dataset", "column_name").agg(
+    # A cell carries its column's number, which is less to hash, hold and shuffle than two names.
+    columns, parts = [], []
+    for dataset, table in datasets.items():
+        parts.append(_cells(table, first_number=len(columns)))
+        columns += [(dataset, name) for name in table.columns]
+    cells = reduce(DataFrame.unionByName, parts)
+    values = cells.groupBy("number", "value").agg(F.sum("rows").alias("rows"))
+    rows, number = F.col("rows"), F.col("number")
+    totals = values.groupBy(number).agg(
+        F.lit([dataset for dataset, _ in columns])[number].alias("dataset"),
+        F.lit([name for _, name in columns])[number].alias("column_name"),
         F.sum(rows).alias("row_count"),
         total(F.when(F.col("value").isNull(), rows)).alias("null_count"),
         F.count("value").alias("distinct_count"),
         total(F.length("value") * rows).alias("total_length"),
     )
+    return totals.drop("number")
 
 
-def _cells(dataset: str, rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame, first_number: int) -> DataFrame:
     # A row of weight 0 keeps the columns of an empty dataset in the totals.
     blank = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("rows"))
     text = rows.select(F.lit(1).alias("rows"), *[F.col(c).cast("string") for c in rows.columns])
     return (
         text.unionByName(blank, allowMissingColumns=True)
-        .unpivot("rows", rows.columns, "column_name", "value")
-        .withColumn("dataset", F.lit(dataset))
+        .select("rows", F.posexplode(F.array(*rows.columns)).alias("number", "value"))
+        .withColumn("number", first_number + F.col("number"))
     )
 
 
